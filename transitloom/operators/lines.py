@@ -1,0 +1,124 @@
+"""Shapes as chains of segments, and the search for the segments that lie nearest to a stop.
+
+Measuring every stop against every segment would be quadratic in the length of a shape. Segments
+are boxed in runs, the boxes in larger boxes, and so on. The search descends one level per join and
+opens only the boxes that could hold something nearer than what it has already seen.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from transitloom.functions.geo import EARTH_RADIUS_M, distance_m, short_way
+from transitloom.operators.ordering import following, position, running_sum
+from transitloom.sources.scratch import materialize
+from transitloom.timetable import SHAPE, Timetable
+
+_FAN_OUT = 16
+_METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180
+_ROUNDING_M = 1e-6
+
+
+def shape_segments(timetable: Timetable) -> DataFrame:
+    """One segment from each point to the next. The last point has one of length 0.
+
+    Columns: the shape, ``place`` from 1, ``lat``, ``lon``, ``end_lat``, ``end_lon``, ``length_m``,
+    and ``end_m``, the distance along the shape at which the segment ends.
+    """
+    order = timetable.shape_order
+    linked = order.scan(timetable.shape_points(), place=position(), to=following("struct(lat, lon)"))
+    segments = linked.selectExpr(
+        "* EXCEPT (to)", "coalesce(to.lat, lat) AS end_lat", "coalesce(to.lon, lon) AS end_lon"
+    ).withColumn("length_m", distance_m("lat", "lon", "end_lat", "end_lon"))
+    return order.scan(segments, end_m=running_sum("length_m")).drop("shape_pt_sequence")
+
+
+def nearest_segments(stops: DataFrame, segments: DataFrame, slack_m: float = 0.0) -> DataFrame:
+    """For each stop and shape, at least the segments within ``slack_m`` of being the nearest.
+
+    Distances are taken in a flat plane centred on the stop.
+
+    Args:
+        stops: Distinct rows of the shape, ``stop_id``, ``stop_lat`` and ``stop_lon``.
+        segments: As from ``shape_segments``.
+
+    Returns:
+        The shape, ``stop_id``, and each segment's nearest spot: its ``offset_m`` from the stop and
+        its distance ``along_m`` the shape.
+    """
+    per_stop = Window.partitionBy(*SHAPE, "stop_id")
+    open_boxes = stops.withColumn("box", F.lit(0))
+    for level in _box_levels(segments):
+        inside = open_boxes.selectExpr(*stops.columns, "box AS parent").join(level, [*SHAPE, "parent"])
+        nearest_seen = F.min(F.hypot(*_on_plane("lat", "lon"))).over(per_stop)
+        open_boxes = inside.withColumn("seen_m", nearest_seen).where(
+            _distance_to_box() <= F.col("seen_m") + slack_m + _ROUNDING_M
+        )
+    return _nearest_spots(open_boxes.selectExpr(*stops.columns, "inline(segments)"))
+
+
+def _box_levels(segments: DataFrame) -> list[DataFrame]:
+    """The levels of boxes, largest first. A box has its bounds and one point that lies in it."""
+    contents = F.struct("lat", "lon", "end_lat", "end_lon", "length_m", "end_m")
+    singles = segments.withColumns(
+        {
+            "parent": F.expr(f"(place - 1) DIV {_FAN_OUT}"),
+            "south": F.least("lat", "end_lat"),
+            "north": F.greatest("lat", "end_lat"),
+            "west": F.least("lon", "end_lon"),
+            "east": F.greatest("lon", "end_lon"),
+        }
+    )
+
+    def enclose(boxes: DataFrame, *extra: Column) -> DataFrame:
+        enclosed = boxes.groupBy(*SHAPE, F.col("parent").alias("box")).agg(
+            *(F.min(side).alias(side) for side in ("south", "west", "place")),
+            *(F.max(side).alias(side) for side in ("north", "east")),
+            *(F.min_by(axis, "place").alias(axis) for axis in ("lat", "lon")),
+            *extra,
+        )
+        return enclosed.withColumn("parent", F.expr(f"box DIV {_FAN_OUT}"))
+
+    levels = [materialize(enclose(singles, F.collect_list(contents).alias("segments")))]
+    last_parent = levels[0].agg(F.max("parent")).first()[0]
+    while last_parent:
+        levels.insert(0, enclose(levels[0]))
+        last_parent //= _FAN_OUT
+    return levels
+
+
+def _nearest_spots(pairs: DataFrame) -> DataFrame:
+    (x, y), (end_x, end_y) = _on_plane("lat", "lon"), _on_plane("end_lat", "end_lon")
+    share = "least(1, greatest(0, try_divide(-(x * dx + y * dy), dx * dx + dy * dy)))"
+    return (
+        pairs.withColumns({"x": x, "y": y, "dx": end_x - x, "dy": end_y - y})
+        .withColumn("share", F.expr(share))
+        .selectExpr(
+            *SHAPE,
+            "stop_id",
+            "hypot(x + share * dx, y + share * dy) AS offset_m",
+            "greatest(0, end_m - (1 - share) * length_m) AS along_m",
+        )
+    )
+
+
+def _on_plane(lat: str, lon: str) -> tuple[Column, Column]:
+    """Metres east and north of the stop."""
+    return _in_metres(short_way(F.col(lon) - F.col("stop_lon")), F.col(lat) - F.col("stop_lat"))
+
+
+def _in_metres(lon_degrees: Column, lat_degrees: Column) -> tuple[Column, Column]:
+    narrowing = F.expr("cos(radians(stop_lat))")
+    return lon_degrees * narrowing * _METRES_PER_DEGREE, lat_degrees * _METRES_PER_DEGREE
+
+
+def _distance_to_box() -> Column:
+    """No segment in the box is nearer to the stop than this."""
+    west = short_way(F.expr("west - stop_lon"))
+    east = west + F.expr("east - west")
+    # A box that reaches past the meridian opposite the stop lies on both sides of the plane.
+    sideways = F.when((west > -180) & (east < 180), F.greatest(west, -east, F.lit(0))).otherwise(0)
+    return F.hypot(*_in_metres(sideways, F.expr("greatest(south - stop_lat, stop_lat - north, 0)")))

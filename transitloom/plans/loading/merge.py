@@ -1,0 +1,389 @@
+"""Merge the current feeds of each region into one valid feed.
+
+Feeds belong to one region if a chain of shared stations connects them. In the merged feed every id
+is ``<feed_id>:<id>``, so nothing collides. What several publishers describe alike is united under
+the smallest of its ids:
+
+* agencies with the same name and time zone;
+* stops with the same name in the same station;
+* routes with the same mode and names, and the same agency if they have no long name;
+* services that run on the same dates;
+* trips with the same route, direction, stops, clocks and headways. The united trip runs on every
+  date on which any of them ran.
+
+Names are compared without regard to case, accents or Unicode form. Fares are never united, and
+each keeps applying where it did.
+"""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from transitloom.functions.fingerprints import set_fingerprint
+from transitloom.functions.identifiers import qualified_id
+from transitloom.functions.layouts import names_by_table
+from transitloom.model import SERVICE_ADDED, TABLES, WEEKDAYS
+from transitloom.operators.calendars import running_dates
+from transitloom.operators.components import connected_components
+from transitloom.operators.fares import CONDITIONS, FARE
+from transitloom.operators.joins import union_all
+from transitloom.operators.ordering import Ordering, oversized_groups, position
+from transitloom.plans.geometry.stops import stops_in_stations
+from transitloom.plans.loading.etl import load_feeds, load_summary
+from transitloom.plans.loading.refresh import refresh_publishers
+from transitloom.plans.quality.inputs import row_counts
+from transitloom.sources.raw import RawFeeds, open_raw
+from transitloom.sources.scratch import materialize, scratch_path
+from transitloom.sources.store import Store, open_output, publish
+from transitloom.timetable import ROUTE, SERVICE, SHAPE, STOP, TRIP, Timetable
+
+ID_MAP = "merged_ids"
+
+_ZONES = ["origin_id", "destination_id", "contains_id"]
+
+
+def merge_regional_feeds(
+    spark: SparkSession, source: str, output: str | None = None, station_radius_m: float = 100.0
+) -> DataFrame:
+    """Publish one feed per region, made of each publisher's newest accepted feed.
+
+    A region's feed is named after its smallest source feed, and passes through the integrity gate
+    like any other. The table ``merged_ids`` leads from every source id to its merged id.
+
+    Args:
+        source: A published store, or a landing folder whose unpacked feeds are first checked.
+
+    Returns:
+        Per region and table: the gate's ``status``, ``n_feeds``, ``source_rows`` and ``merged_rows``.
+    """
+    snapshot = Store(spark, source).snapshot()
+    if not snapshot.version:
+        snapshot = refresh_publishers(Store(spark, scratch_path(spark)), open_raw(spark, source))
+    current = Timetable.from_store(snapshot).newest()
+    merger = RegionMerger(current, station_radius_m)
+
+    run = open_output(spark, output, "regions").begin()
+    run.write(ID_MAP, merger.id_map())
+    merged = load_summary(load_feeds(run, _as_delivery(merger)))
+
+    regions = merger.regions
+    source_rows = (
+        row_counts(current.cleaned, TABLES)
+        .join(regions, "feed_id")
+        .groupBy("region_id", "table_name")
+        .agg(F.sum("row_count").alias("source_rows"))
+    )
+    return (
+        merged.withColumnsRenamed({"feed_id": "region_id", "row_count": "merged_rows"})
+        .where(F.col("table_name").isin(*TABLES) | F.isnull("table_name"))
+        .join(regions.groupBy("region_id").agg(F.count("*").alias("n_feeds")), "region_id")
+        .join(source_rows, ["region_id", "table_name"], "left")
+        .fillna({"source_rows": 0})
+        .select("region_id", "table_name", "status", "n_feeds", "source_rows", "merged_rows")
+    )
+
+
+class RegionMerger:
+    """Builds the merged tables of checked feeds.
+
+    Each ``..._ids`` frame leads from a feed's own id to ``merged_id``, names the ``region_id``, and
+    says whether this row ``is_kept`` as the one that stands for all that were united with it.
+    """
+
+    def __init__(self, timetable: Timetable, station_radius_m: float):
+        self._timetable = timetable
+        self._stations = materialize(
+            stops_in_stations(timetable, station_radius_m).select(*STOP, "station")
+        )
+
+    @cached_property
+    def regions(self) -> DataFrame:
+        """Every delivery with its ``region_id``."""
+        links = self._stations.selectExpr(
+            "station.feed_id AS area", "feed_id AS from_node", "station.feed_id AS to_node"
+        )
+        components = connected_components(materialize(links.distinct())).toDF("feed_id", "group")
+        names = components.groupBy("group").agg(F.min("feed_id").alias("region_id"))
+        feeds = self._timetable.deliveries.join(components.join(names, "group"), "feed_id", "left")
+        return materialize(
+            feeds.withColumn("region_id", F.coalesce("region_id", "feed_id")).drop("group")
+        )
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The eleven merged tables, with the region as their ``feed_id``."""
+        rules = materialize(self._fare_rules())
+        fares = rules.select(*FARE, "merged_id").distinct()
+        tables = {
+            "agency": self._kept(self._agencies, self._agency_ids, "agency_id"),
+            "routes": self._kept(self._routes, self._route_ids, "route_id"),
+            "stops": self._stops(),
+            "shapes": self._shapes(),
+            "calendar": self._calendar(),
+            "calendar_dates": self._calendar_dates(),
+            "trips": self._merged_trips(),
+            "stop_times": self._kept(self._stop_times, self._trip_ids, "trip_id"),
+            "frequencies": self._kept(self._table("frequencies"), self._trip_ids, "trip_id"),
+            "fare_attributes": _translate(self._table("fare_attributes"), fares, "fare_id"),
+            "fare_rules": rules.withColumn("fare_id", F.col("merged_id")),
+        }
+        regions = self.regions.select("feed_id", "region_id")
+        return {
+            name: rows.join(regions, "feed_id").selectExpr("region_id AS feed_id", *TABLES[name].columns)
+            for name, rows in tables.items()
+        }
+
+    def id_map(self) -> DataFrame:
+        """For each agency, route, stop, service and trip of a source feed, its merged id."""
+        ids = {
+            "agency": self._agency_ids,
+            "routes": self._route_ids,
+            "stops": self._stop_ids,
+            "calendar": self._service_ids,
+            "trips": self._trip_ids,
+        }
+        return union_all(
+            rows.selectExpr(
+                "region_id",
+                f"'{name}' AS table_name",
+                "feed_id AS source_feed_id",
+                f"{TABLES[name].key[0]} AS source_id",
+                "merged_id",
+            )
+            for name, rows in ids.items()
+        )
+
+    @cached_property
+    def _agencies(self) -> DataFrame:
+        """A feed with one operator may leave out its id, but a merged feed needs one."""
+        stand_in = F.expr("coalesce(agency_id, 'unnumbered-' || sha2(to_json(struct(*)), 224))")
+        return self._table("agency").withColumn("agency_id", stand_in).distinct()
+
+    @cached_property
+    def _agency_ids(self) -> DataFrame:
+        likeness = F.struct(_name_key("agency_name"), "agency_timezone")
+        return self._unite(self._agencies, "agency_id", likeness)
+
+    @cached_property
+    def _routes(self) -> DataFrame:
+        sole_agency = self._agencies.groupBy("feed_id").agg(
+            F.expr("if(count(*) = 1, min(agency_id), NULL) AS sole_id")
+        )
+        routes = self._table("routes").join(sole_agency, "feed_id", "left")
+        operated = routes.withColumn("agency_id", F.coalesce("agency_id", "sole_id"))
+        return _translate(operated, self._agency_ids, "agency_id")
+
+    @cached_property
+    def _route_ids(self) -> DataFrame:
+        names = (_name_key(name) for name in ("route_short_name", "route_long_name"))
+        operator = F.expr("if(route_long_name IS NULL, agency_id, NULL) AS operator")
+        is_named = F.coalesce("route_short_name", "route_long_name").isNotNull()
+        likeness = F.when(is_named, F.struct("route_type", *names, operator))
+        return self._unite(self._routes, "route_id", likeness)
+
+    @cached_property
+    def _stop_ids(self) -> DataFrame:
+        stops = self._table("stops").join(self._stations, STOP, "left")
+        likeness = F.when(F.col("station").isNotNull(), F.struct("station", _name_key("stop_name")))
+        return self._unite(stops, "stop_id", likeness, "stop_lat", "stop_lon")
+
+    @cached_property
+    def _dates(self) -> DataFrame:
+        return materialize(running_dates(self._timetable))
+
+    @cached_property
+    def _service_ids(self) -> DataFrame:
+        dates = self._dates.groupBy(*SERVICE).agg(set_fingerprint("service_date").alias("dates"))
+        services = self._table("calendar").join(dates, SERVICE, "left")
+        return self._unite(services, "service_id", F.col("dates"))
+
+    @cached_property
+    def _stop_times(self) -> DataFrame:
+        return _translate(self._table("stop_times"), self._stop_ids, "stop_id")
+
+    @cached_property
+    def _trips(self) -> DataFrame:
+        routed = _translate(self._table("trips"), self._route_ids, "route_id")
+        return _translate(routed, self._service_ids, "service_id").where("trip_id IS NOT NULL")
+
+    @cached_property
+    def _trip_ids(self) -> DataFrame:
+        calls = (
+            self._timetable.trip_order.scan(self._stop_times, place=position())
+            .groupBy(*TRIP)
+            .agg(set_fingerprint("place", "stop_id", "arrival_time", "departure_time").alias("calls"))
+        )
+        periods = (
+            self._table("frequencies")
+            .groupBy(*TRIP)
+            .agg(set_fingerprint("start_time", "end_time", "headway_secs").alias("periods"))
+        )
+        trips = materialize(
+            self._trips.join(calls, TRIP, "left")
+            .join(periods, TRIP, "left")
+            .selectExpr(*TRIP, "if(calls IS NULL, NULL, struct(route_id, direction_id, calls, periods)) AS likeness")
+        )
+        shared = (
+            trips.groupBy("likeness")
+            .agg(
+                F.min(qualified_id("trip_id")).alias("merged_id"),
+                F.expr("min(feed_id) != max(feed_id) AS is_shared"),
+            )
+            .where("is_shared")
+        )
+        regional = trips.join(shared, "likeness", "left").join(self.regions, "feed_id")
+        return _finish_ids(regional, "trip_id")
+
+    @cached_property
+    def _joint_services(self) -> DataFrame:
+        """For united trips that had several services: each ``service_id`` and their ``joint_id``."""
+        members = _translate(self._trips, self._trip_ids, "trip_id").select("trip_id", "service_id").distinct()
+        joint = members.groupBy("trip_id").agg(
+            F.concat(F.lit("joint-"), set_fingerprint("service_id")).alias("joint_id"), F.count("*").alias("n_services")
+        )
+        return materialize(members.join(joint.where("n_services > 1"), "trip_id").drop("n_services"))
+
+    @cached_property
+    def _joint_dates(self) -> DataFrame:
+        """The dates of each joint service, under the first feed that has a part in it."""
+        members = self._joint_services.selectExpr("service_id AS merged_id", "joint_id").distinct()
+        return (
+            members.join(self._service_ids.where("is_kept"), "merged_id")
+            .join(self._dates, SERVICE, "left")
+            .groupBy(F.expr("joint_id AS service_id"), F.expr("replace(string(service_date), '-') AS date"))
+            .agg(F.min("feed_id").alias("feed_id"))
+        )
+
+    @cached_property
+    def _zones(self) -> DataFrame:
+        """Each stop's ``merged_zone``. A united stop gets one that stands for all that it had."""
+        zoned = self._table("stops").where("zone_id IS NOT NULL").join(self._stop_ids, STOP)
+        zone = F.min(qualified_id("zone_id"))
+        name = F.when(F.count("*") == 1, zone).otherwise(
+            F.concat(F.lit("joint-"), set_fingerprint("feed_id", "zone_id"))
+        )
+        names = zoned.groupBy("merged_id").agg(name.alias("merged_zone"))
+        return materialize(zoned.select("feed_id", "zone_id", "merged_id").join(names, "merged_id"))
+
+    def _stops(self) -> DataFrame:
+        zones = self._zones.selectExpr("merged_id AS stop_id", "merged_zone AS zone_id").distinct()
+        stops = self._kept(self._table("stops"), self._stop_ids, "stop_id")
+        return stops.drop("zone_id").join(zones, "stop_id", "left")
+
+    def _shapes(self) -> DataFrame:
+        kept_trips = self._kept(self._table("trips"), self._trip_ids, "trip_id")
+        shapes = self._table("shapes").join(kept_trips.select(*SHAPE).distinct(), SHAPE, "semi")
+        return shapes.withColumn("shape_id", qualified_id("shape_id"))
+
+    def _calendar(self) -> DataFrame:
+        # A joint service has no weekdays of its own; all its dates are listed as additions.
+        joint = (
+            self._joint_dates.groupBy("service_id")
+            .agg(
+                F.min("feed_id").alias("feed_id"),
+                F.min("date").alias("start_date"),
+                F.max("date").alias("end_date"),
+            )
+            .selectExpr("*", *(f"0L AS {day}" for day in WEEKDAYS))
+        )
+        return self._kept(self._table("calendar"), self._service_ids, "service_id").unionByName(joint)
+
+    def _calendar_dates(self) -> DataFrame:
+        joint = self._joint_dates.where("date IS NOT NULL")
+        kept = self._kept(self._table("calendar_dates"), self._service_ids, "service_id")
+        return kept.unionByName(joint.selectExpr("*", f"{SERVICE_ADDED}L AS exception_type"))
+
+    def _merged_trips(self) -> DataFrame:
+        joint = self._joint_services.select("trip_id", "joint_id").distinct()
+        trips = self._kept(self._trips, self._trip_ids, "trip_id").join(joint, "trip_id", "left")
+        return trips.withColumns(
+            {
+                "service_id": F.coalesce("joint_id", "service_id"),
+                "block_id": qualified_id("block_id"),
+                "shape_id": qualified_id("shape_id"),
+            }
+        )
+
+    def _fare_rules(self) -> DataFrame:
+        """The rules in merged ids, with ``merged_id`` as the fare that each belongs to."""
+        fares = self._table("fare_attributes").select(*FARE).where("fare_id IS NOT NULL")
+        rules = fares.join(self._table("fare_rules"), FARE, "left")
+        # A fare without conditions held for its own feed only, which now has to be spelled out.
+        general = rules.where(F.coalesce(*CONDITIONS).isNull()).drop("route_id").distinct()
+        scoped = rules.join(general, FARE, "anti").unionByName(
+            general.join(self._route_ids.select(*ROUTE), "feed_id")
+        )
+        merged = _translate(scoped, self._route_ids, "route_id")
+        zones = self._zones.select("feed_id", "zone_id", "merged_zone").distinct()
+        for zone in _ZONES:
+            merged = _translate(merged, zones.toDF("feed_id", zone, "merged_id"), zone)
+        # A fare may have one rule per route, so a rule that was copied to a joint zone takes a copy
+        # of the fare with it.
+        is_copy = " OR ".join(f"NOT contains({zone}, ':')" for zone in _ZONES)
+        suffix = f"'@' || sha2(to_json(struct({', '.join(_ZONES)})), 224)"
+        fare_id = f"fare_id || if(route_id IS NOT NULL AND ({is_copy}), {suffix}, '')"
+        return merged.withColumn("merged_id", qualified_id(fare_id))
+
+    def _table(self, name: str) -> DataFrame:
+        return self._timetable.cleaned(name)
+
+    def _unite(self, rows: DataFrame, id_column: str, likeness: Column, *order: str) -> DataFrame:
+        """Unite rows of different feeds in a region that have the same non-null likeness.
+
+        A feed's own look-alikes, such as two platforms of one name, stay apart: they are put in
+        order, and the n-th of one feed is united with the n-th of another.
+        """
+        named = rows.where(f"{id_column} IS NOT NULL")
+        described = named.select("feed_id", id_column, *order, F.to_json(F.array(likeness)).alias("likeness"))
+        alike = ["feed_id", "likeness"]
+        ordering = Ordering(alike, [*order, id_column], oversized_groups(named, "feed_id"))
+        numbered = ordering.scan(described, occurrence=position()).join(self.regions, "feed_id")
+        match = ["region_id", "likeness", "occurrence"]
+        groups = (
+            numbered.where("likeness != '[null]'")
+            .groupBy(*match)
+            .agg(F.min(qualified_id(id_column)).alias("merged_id"))
+        )
+        return _finish_ids(numbered.join(groups, match, "left"), id_column)
+
+    @staticmethod
+    def _kept(rows: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
+        """The rows of the ids that are kept, under their merged id."""
+        kept = rows.join(ids.where("is_kept"), ["feed_id", id_column], "semi")
+        return kept.withColumn(id_column, qualified_id(id_column))
+
+
+def _finish_ids(matched: DataFrame, id_column: str) -> DataFrame:
+    own_id = qualified_id(id_column)
+    merged_id = F.coalesce("merged_id", own_id)
+    columns = (merged_id.alias("merged_id"), (merged_id == own_id).alias("is_kept"))
+    return materialize(matched.select("region_id", "feed_id", id_column, *columns))
+
+
+def _translate(rows: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
+    """Replace a column by its merged id. An id that nothing defines is only qualified."""
+    key = ["feed_id", id_column]
+    joined = rows.join(ids.select(*key, "merged_id"), key, "left")
+    return joined.withColumn(id_column, F.coalesce("merged_id", qualified_id(id_column))).drop("merged_id")
+
+
+def _name_key(name: str) -> Column:
+    """A hash that names share if they differ only in case, accents, Unicode form or outer spaces."""
+    return F.expr(f"xxhash64(collate(trim({name}), 'UNICODE_CI_AI')) AS {name}")
+
+
+def _as_delivery(merger: RegionMerger) -> RawFeeds:
+    """The merged tables as if a publisher had delivered them, one feed per region."""
+    deliveries = merger.regions.groupBy(F.col("region_id").alias("feed_id")).agg(
+        F.min("publisher_id").alias("publisher_id"),
+        F.max("snapshot_at").alias("snapshot_at"),
+        F.max("received_at").alias("received_at"),
+    )
+    headers = deliveries.select(
+        "feed_id", F.explode(F.lit(list(TABLES))).alias("table_name")
+    ).withColumn("header", names_by_table(lambda table: table.columns))
+    spark = deliveries.sparkSession
+    drafts = Store(spark, scratch_path(spark))
+    return RawFeeds(publish(drafts, deliveries=deliveries, headers=headers, **merger.tables()).read)

@@ -1,0 +1 @@
+FROM stop_visits

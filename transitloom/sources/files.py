@@ -1,0 +1,66 @@
+"""Small files and folders on whatever storage Spark is configured for."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through Hadoop's file system API. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._make_path(str(path))
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._system.makeQualified(given).toString()
+
+    def child(self, name: str) -> str:
+        """The full path of something in the folder."""
+        return f"{self.path}/{name}"
+
+    def has(self, name: str) -> bool:
+        """Whether the file or folder exists."""
+        return self._system.exists(self._at(name))
+
+    def names_in(self, name: str) -> list[str]:
+        """The names inside a subfolder, none if it is missing."""
+        if not self.has(name):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(name)))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears complete or not at all.
+
+        Raises:
+            FileExistsError: The name is taken.
+        """
+        draft, target = self._at(f"{name}.{uuid4().hex}.draft"), self._at(name)
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._system.exists(target) or not self._system.rename(draft, target):
+            self._system.delete(draft, False)
+            raise FileExistsError(self.child(name))
+
+    def make_temporary(self, label: str) -> str:
+        """Create a new, uniquely named subfolder that is removed when the application ends."""
+        name = f"{label}-{uuid4().hex}"
+        created = self._at(name)
+        self._system.mkdirs(created)
+        self._system.deleteOnExit(created)
+        return self.child(name)
+
+    def _at(self, name: str):
+        return self._make_path(self.child(name))

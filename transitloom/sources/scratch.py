@@ -1,0 +1,73 @@
+"""Intermediate results, kept in the shared folder that the cluster names in its settings."""
+
+from __future__ import annotations
+
+import tempfile
+from functools import partial, reduce
+from uuid import uuid4
+from weakref import WeakKeyDictionary
+
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from transitloom.sources.files import Folder
+
+SHARED_FOLDER = "spark.checkpoint.dir"
+
+_scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can read and write.
+
+    Raises:
+        ValueError: The session runs on a cluster and names no such folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise ValueError(f"Set {SHARED_FOLDER} to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="transitloom-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
+    """The caller's output folder or, without one, a new one under the shared folder."""
+    return str(output) if output else f"{shared_folder(spark)}/transitloom/{job}-{uuid4().hex}"
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path on shared storage, whose content is removed when the application ends."""
+    context = spark.sparkContext
+    if context not in _scratch_folders:
+        parent = Folder(spark, f"{shared_folder(spark)}/transitloom")
+        _scratch_folders[context] = parent.make_temporary("scratch")
+    return f"{_scratch_folders[context]}/{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage, in a way that survives lost executors.
+
+    A Parquet table is used in place of ``checkpoint()`` because later steps can then prune its
+    columns, and the planner knows its true size when it chooses a join.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize several frames in one query, so that a shuffle they have in common runs once.
+
+    Columns of the same name must have the same type.
+    """
+    tagged = (rows.withColumn("frame_no", F.lit(number)) for number, rows in enumerate(frames))
+    stored = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged))
+    return [
+        stored.where(f"frame_no = {number}").select(*rows.columns)
+        for number, rows in enumerate(frames)
+    ]

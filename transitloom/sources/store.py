@@ -1,0 +1,208 @@
+"""Publish several Parquet tables so that they become visible together.
+
+A run writes each table to a new folder under ``runs/``. Last of all it creates one small file,
+``versions/<n>.json``, that names the folders of every table. Readers follow the highest version,
+so they never see a stopped run or a mix of two. Published files are never changed or removed.
+"""
+
+from __future__ import annotations
+
+import json
+import logging
+from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass, replace
+from uuid import uuid4
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from transitloom.sources.files import Folder
+from transitloom.sources.scratch import output_folder
+
+log = logging.getLogger(__name__)
+
+_CONCURRENT_WRITES = 6
+
+
+class ConcurrentRunError(RuntimeError):
+    """Another run published to the same store first. Nothing of this run became visible."""
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """Where a table's files are, relative to the store, and what they hold."""
+
+    folders: list[str]
+    schema: dict
+    n_rows: int
+
+
+class Store:
+    """A folder of published tables, with one writer at a time and any number of readers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables of one version, by default the latest. Version 0 has none."""
+        version = self.latest_version() if version is None else version
+        listed = json.loads(self.folder.read_text(_version_file(version))) if version else {}
+        return Snapshot(self, version, {name: StoredTable(**it) for name, it in listed.items()})
+
+    def begin(self, resume_key: str | None = None) -> Run:
+        """Start a run on top of the latest version.
+
+        Args:
+            resume_key: Identifies the run's input. If a run with this key stopped before it
+                published, the tables that it finished are taken over.
+        """
+        return Run(self.snapshot(), resume_key)
+
+    def latest_version(self) -> int:
+        """The highest version. They count up without gaps, so a stream's many need no listing."""
+        found, step = 0, 1
+        while step:
+            if self.folder.has(_version_file(found + step)):
+                found, step = found + step, step * 2
+            else:
+                step //= 2
+        return found
+
+    def unused_runs(self) -> list[str]:
+        """Run folders that the latest version doesn't read and that no restart can take over.
+
+        They may be removed, or left to a retention rule, once readers of older versions are done.
+        """
+        latest = self.snapshot()
+        used = {path.split("/")[1] for table in latest.tables.values() for path in table.folders}
+        return [
+            self.folder.child(f"runs/{name}")
+            for name in self.folder.names_in("runs")
+            if name not in used and int(name.partition("-")[0]) <= latest.version
+        ]
+
+    def read(self, table: StoredTable) -> DataFrame:
+        """Read with the recorded schema, which keeps ids text and empty tables typed."""
+        paths = [self.folder.child(path) for path in table.folders]
+        return self.spark.read.schema(T.StructType.fromJson(table.schema)).parquet(*paths)
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The tables of one version. Later runs don't change what it reads."""
+
+    store: Store
+    version: int
+    tables: Mapping[str, StoredTable]
+
+    def __contains__(self, name: str) -> bool:
+        return name in self.tables
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of a table."""
+        if name not in self:
+            raise LookupError(f"{self.store.folder.path} has no published table {name!r}")
+        return self.store.read(self.tables[name])
+
+    def n_rows(self, name: str) -> int:
+        """The number of rows written to a table, 0 if there is no such table."""
+        return self.tables[name].n_rows if name in self else 0
+
+
+class Run:
+    """Tables being written. None is visible before ``commit``."""
+
+    def __init__(self, base: Snapshot, resume_key: str | None = None):
+        self.base = base
+        self._store = base.store
+        self._resumable = resume_key is not None
+        self._path = f"runs/{base.version + 1:010d}-{resume_key or uuid4().hex}"
+        self._written: dict[str, StoredTable] = {}
+
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write a table, unless a stopped run with the same resume key finished it."""
+        if self.resume(name):
+            return
+        # Every attempt gets its own folder, so half-written files of a stopped one are never read.
+        path = f"{self._path}/{name}-{uuid4().hex[:12]}"
+        counter = Observation()
+        counted = rows.observe(counter, F.count("*").alias("n_rows"))
+        counted.write.partitionBy(*partition_by).parquet(self._store.folder.child(path))
+        table = StoredTable([path], rows.schema.jsonValue(), counter.get["n_rows"])
+        if self._resumable:
+            self._store.folder.create_text(self._receipt(name), json.dumps(asdict(table)))
+        self._written[name] = table
+        log.info("Wrote %d rows to %s", table.n_rows, name)
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write tables side by side, so that small ones fill the cores that large ones leave."""
+        write = inheritable_thread_target(self._store.spark)(self.write)
+        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+            list(pool.map(write, tables, tables.values()))
+
+    def resume(self, name: str) -> bool:
+        """Take over a table from the stopped run, and say whether there was a finished one."""
+        if not (self._resumable and self._store.folder.has(self._receipt(name))):
+            return False
+        receipt = json.loads(self._store.folder.read_text(self._receipt(name)))
+        self._written[name] = StoredTable(**receipt)
+        log.info("Kept %s from the stopped run", name)
+        return True
+
+    def read(self, name: str) -> DataFrame:
+        """Read back a table that this run has written."""
+        return self._store.read(self._written[name])
+
+    def path_for(self, name: str) -> str:
+        """A place in this run's folder for something that is no table, such as a model."""
+        return self._store.folder.child(f"{self._path}/{name}")
+
+    def commit(self, append: Collection[str] = (), drop: Collection[str] = ()) -> Snapshot:
+        """Make all written tables visible at once. Tables that were not written stay as they are.
+
+        Args:
+            append: The tables whose new rows join the published ones. The others are replaced.
+            drop: Published tables that the new version no longer lists.
+        """
+        kept = {name: table for name, table in self.base.tables.items() if name not in drop}
+        tables = kept | self._written
+        for name in self._written.keys() & kept.keys() & set(append):
+            old, new = kept[name], self._written[name]
+            folders = [*old.folders, *new.folders] if new.n_rows else old.folders
+            tables[name] = replace(new, folders=folders, n_rows=old.n_rows + new.n_rows)
+        version = self.base.version + 1
+        listing = json.dumps({name: asdict(table) for name, table in sorted(tables.items())})
+        try:
+            self._store.folder.create_text(_version_file(version), listing)
+        except FileExistsError as error:
+            raise ConcurrentRunError(f"Another run has published {error}") from error
+        log.info("Published version %d of %s", version, self._store.folder.path)
+        return Snapshot(self._store, version, tables)
+
+    def _receipt(self, name: str) -> str:
+        return f"{self._path}/{name}.json"
+
+
+def open_output(spark: SparkSession, output: str | None, job: str) -> Store:
+    """The store at ``output`` or, without one, a new store under the shared folder."""
+    return Store(spark, output_folder(spark, output, job))
+
+
+def publish(store: Store, **tables: DataFrame) -> Snapshot:
+    """Write tables and make them visible together, replacing those of the same names."""
+    run = store.begin()
+    run.write_all(tables)
+    return run.commit()
+
+
+def publish_table(rows: DataFrame, name: str, output: str | None) -> DataFrame:
+    """Publish one table, replacing any earlier one, and return its rows read back."""
+    return publish(open_output(rows.sparkSession, output, name), **{name: rows}).read(name)
+
+
+def _version_file(version: int) -> str:
+    return f"versions/{version:010d}.json"

@@ -1,0 +1,82 @@
+"""Reach feed files on shared storage from Python, where Hadoop's file systems are not at hand."""
+
+from __future__ import annotations
+
+import io
+import re
+from collections.abc import Iterator
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+class StorageError(Exception):
+    """Storage failed. That says nothing about the feed, so the task fails and is retried."""
+
+
+def file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a fully qualified Hadoop path."""
+    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", location).groups()
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    return fs.FileSystem.from_uri(f"{scheme}://{authority or ''}{quote(path)}")
+
+
+class StoredFile(io.RawIOBase):
+    """A seekable file whose read failures cannot be mistaken for damage to its content."""
+
+    def __init__(self, system: fs.FileSystem, path: str):
+        self._file = None
+        self._position = 0
+        self._file = _guarded(system.open_input_file, path)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        origins = {io.SEEK_SET: 0, io.SEEK_CUR: self._position, io.SEEK_END: self._file.size()}
+        if origins[whence] + offset < 0:
+            raise OSError("offset before the start of the file")
+        self._position = origins[whence] + offset
+        return self._position
+
+    def readinto(self, buffer) -> int:
+        if self._position >= self._file.size():
+            return 0
+        data = _guarded(self._file.read_at, len(buffer), self._position)
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        if self._file is not None:
+            self._file.close()
+        super().close()
+
+
+def write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Write each row's ``content`` to its ``file_name`` and yield the names.
+
+    A file gets its name only once it is complete, so a lost or repeated task does no harm.
+    """
+    system, parent = file_system(folder)
+    for batch in batches:
+        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+            draft = f"{parent}/.{uuid4().hex}.draft"
+            with system.open_output_stream(draft, compression=None) as stream:
+                stream.write(content.as_buffer())
+            system.move(draft, f"{parent}/{name}")
+        yield batch.select(["file_name"])
+
+
+def _guarded(operation, *arguments):
+    try:
+        return operation(*arguments)
+    except OSError as error:
+        raise StorageError(str(error)) from error

@@ -1,0 +1,221 @@
+"""The typed tables of many feeds, and the views of them that the analyses share.
+
+Feeds need not be valid. These terms are used throughout the library:
+
+* **Cleaned** rows are typed, and nothing is dropped.
+* **Keyed** rows are cleaned rows in which identical ones count once, and rows with a null in their
+  key or in conflict over a key are dropped. An id is **listed** if its table has a keyed row for it.
+* A **call** is a keyed ``stop_times`` row that names a stop. It is **timed** if either clock is well
+  formed; if only one is, it serves as both.
+* A **hop** leads from a timed call to the trip's next timed call.
+
+Every id is local to its feed, so ``feed_id`` leads every key, join and group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import cache, cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from transitloom.functions.clocks import clock_seconds
+from transitloom.functions.geo import distance_m, is_position
+from transitloom.model import TABLES
+from transitloom.operators.cleaning import clean, one_row_per_key
+from transitloom.operators.joins import broadcast_if_small
+from transitloom.operators.ordering import Ordering, following, oversized_groups
+from transitloom.sources.raw import RawFeeds, open_raw
+from transitloom.sources.store import Snapshot, Store
+from transitloom.sources.warehouse import live_table, published_feeds
+
+TRIP = ["feed_id", "trip_id"]
+ROUTE = ["feed_id", "route_id"]
+STOP = ["feed_id", "stop_id"]
+SERVICE = ["feed_id", "service_id"]
+SHAPE = ["feed_id", "shape_id"]
+
+
+class Timetable:
+    """Typed tables, opened on first use.
+
+    Args:
+        read: Gives a table's cleaned rows by name, and the ``deliveries`` as in ``RawFeeds``.
+        is_checked: The feeds passed the integrity gate, so their keys need no deduplication.
+    """
+
+    def __init__(self, read: Callable[[str], DataFrame], is_checked: bool = False):
+        self._read = cache(read)
+        self.is_checked = is_checked
+
+    @classmethod
+    def from_raw(cls, raw: RawFeeds, use_headers: bool = True) -> Timetable:
+        """Clean delivered feeds on the fly.
+
+        Args:
+            use_headers: Repair mislabelled columns, which takes a join with the feeds' headers.
+        """
+
+        def read(name: str) -> DataFrame:
+            if name == "deliveries":
+                return raw.deliveries
+            return raw.cleaned(name) if use_headers else clean(raw.table(name), TABLES[name])
+
+        return cls(read)
+
+    @classmethod
+    def from_store(cls, snapshot: Snapshot) -> Timetable:
+        """The feeds that a load has published."""
+
+        def read(name: str) -> DataFrame:
+            return published_feeds(snapshot) if name == "deliveries" else live_table(snapshot, name)
+
+        return cls(read, is_checked=True)
+
+    @property
+    def deliveries(self) -> DataFrame:
+        """Each feed's ``publisher_id`` and ``snapshot_at``."""
+        return self._read("deliveries")
+
+    def newest(self) -> Timetable:
+        """Only each publisher's newest feed."""
+        feed_ids = broadcast_if_small(newest_deliveries(self.deliveries).select("feed_id"))
+        return Timetable(
+            lambda name: self._read(name).join(feed_ids, "feed_id", "semi"), self.is_checked
+        )
+
+    def cleaned(self, name: str) -> DataFrame:
+        """All rows of a table."""
+        return self._read(name)
+
+    def keyed(self, name: str, *columns: str) -> DataFrame:
+        """A table's keyed rows: ``feed_id``, its key and the given columns."""
+        return self._keyed(self.cleaned(name), name, columns)
+
+    @cached_property
+    def trip_order(self) -> Ordering:
+        """The calls of each trip, in travel order."""
+        rows = self.cleaned("stop_times").where("trip_id IS NOT NULL")
+        return Ordering(TRIP, ["stop_sequence"], oversized_groups(rows, *TRIP))
+
+    @cached_property
+    def shape_order(self) -> Ordering:
+        """The points of each shape, in travel order."""
+        rows = self.cleaned("shapes").where("shape_id IS NOT NULL")
+        return Ordering(SHAPE, ["shape_pt_sequence"], oversized_groups(rows, *SHAPE))
+
+    def calls(self, *columns: str, of_trips: DataFrame | None = None) -> DataFrame:
+        """The calls: their key, ``stop_id``, ``arrival_secs``, ``departure_secs`` and the columns.
+
+        Args:
+            of_trips: Keep only these trips, before the costly deduplication.
+        """
+        rows = self.cleaned("stop_times")
+        if of_trips is not None:
+            rows = rows.join(of_trips.select(*TRIP), TRIP, "semi")
+        seconds = {
+            "arrival_secs": clock_seconds("arrival_time"),
+            "departure_secs": clock_seconds("departure_time"),
+        }
+        kept = ["stop_id", *seconds, *columns]
+        keyed = self._keyed(rows.withColumns(seconds), "stop_times", kept, self.trip_order)
+        return keyed.where("stop_id IS NOT NULL").withColumns(
+            {
+                "arrival_secs": F.coalesce("arrival_secs", "departure_secs"),
+                "departure_secs": F.coalesce("departure_secs", "arrival_secs"),
+            }
+        )
+
+    def hops(self, calls: DataFrame | None = None) -> DataFrame:
+        """The hops, under the key and with any further columns of their earlier call.
+
+        Columns: ``from_stop_id``, ``departure_secs``, ``to_stop_id``, ``arrival_secs`` and
+        ``run_secs``, which is negative where a timetable goes backwards.
+        """
+        timed = (self.calls() if calls is None else calls).where("departure_secs IS NOT NULL")
+        linked = self.trip_order.scan(timed, next_call=following("struct(stop_id, arrival_secs)"))
+        return linked.where("next_call IS NOT NULL").selectExpr(
+            "* EXCEPT (stop_id, arrival_secs, next_call)",
+            "stop_id AS from_stop_id",
+            "next_call.stop_id AS to_stop_id",
+            "next_call.arrival_secs AS arrival_secs",
+            "next_call.arrival_secs - departure_secs AS run_secs",
+        )
+
+    def with_distances(self, hops: DataFrame) -> DataFrame:
+        """The hops whose stops both have a position, with the ``distance_m`` between them."""
+        stops = self.located_stops()
+        joined = hops
+        for end in ("from", "to"):
+            ends = stops.toDF("feed_id", f"{end}_stop_id", f"{end}_lat", f"{end}_lon")
+            joined = joined.join(ends, ["feed_id", f"{end}_stop_id"])
+        distance = distance_m("from_lat", "from_lon", "to_lat", "to_lon")
+        return joined.select(*hops.columns, distance.alias("distance_m"))
+
+    def trip_modes(self, *columns: str) -> DataFrame:
+        """The listed trips with the columns and their ``route_type``, null without a route."""
+        trips = self.keyed("trips", "route_id", *columns)
+        return trips.join(self.keyed("routes", "route_type"), ROUTE, "left")
+
+    def located_stops(self, *columns: str) -> DataFrame:
+        """The listed stops that have a position: key, ``stop_lat``, ``stop_lon`` and the columns."""
+        stops = self.keyed("stops", "stop_lat", "stop_lon", *columns)
+        return stops.where(is_position("stop_lat", "stop_lon"))
+
+    def shape_points(self) -> DataFrame:
+        """The keyed shape points that have a position: key, ``lat`` and ``lon``."""
+        columns = {"shape_pt_lat": "lat", "shape_pt_lon": "lon"}
+        points = self._keyed(self.cleaned("shapes"), "shapes", list(columns), self.shape_order)
+        return points.withColumnsRenamed(columns).where(is_position("lat", "lon"))
+
+    def _keyed(
+        self, rows: DataFrame, name: str, columns: Sequence[str], order: Ordering | None = None
+    ) -> DataFrame:
+        key = ["feed_id", *TABLES[name].key]
+        complete = rows.where(" AND ".join(f"{column} IS NOT NULL" for column in key))
+        if self.is_checked:
+            return complete.select(*key, *columns)
+        groups_fit = order is not None and order.oversized is None
+        return one_row_per_key(complete, TABLES[name], columns, order.keys if groups_fit else ())
+
+
+Source = str | RawFeeds | Timetable
+
+
+def open_timetable(spark: SparkSession, source: Source, use_headers: bool = False) -> Timetable:
+    """Open the input of an analysis: a landing folder, a published store, or feeds at hand.
+
+    Args:
+        use_headers: As in ``Timetable.from_raw``. Without it a job reads only the tables that it
+            names; jobs that consult the register of deliveries anyway set it.
+    """
+    if isinstance(source, Timetable):
+        return source
+    if not isinstance(source, RawFeeds):
+        snapshot = Store(spark, source).snapshot()
+        if snapshot.version:
+            return Timetable.from_store(snapshot)
+    return Timetable.from_raw(open_raw(spark, source), use_headers)
+
+
+def newest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Each publisher's delivery with the latest ``snapshot_at``, ties to the greatest ``feed_id``."""
+    newest = F.expr("max(struct(snapshot_at, feed_id)) AS newest")
+    return deliveries.groupBy("publisher_id").agg(newest).select("publisher_id", "newest.*")
+
+
+def trip_spans(calls: DataFrame) -> DataFrame:
+    """One row per trip with a call: how many it has, and where and when it starts and ends.
+
+    Start and end go by the order of the calls, not by the smallest and greatest time.
+    """
+    timed_sequence = "if(departure_secs IS NULL, NULL, stop_sequence)"
+    return calls.groupBy(*TRIP).agg(
+        F.expr("count(*) AS n_calls"),
+        F.expr("count(departure_secs) AS n_timed"),
+        F.expr("min_by(stop_id, stop_sequence) AS first_stop_id"),
+        F.expr("max_by(stop_id, stop_sequence) AS last_stop_id"),
+        F.expr(f"min_by(departure_secs, {timed_sequence}) AS start_secs"),
+        F.expr(f"max_by(arrival_secs, {timed_sequence}) AS end_secs"),
+    )
