@@ -8,9 +8,10 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from transitloom.model import TABLES
-from transitloom.specifications import specification
+from transitloom.specifications import specification, with_views
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -29,6 +30,17 @@ def specified_rows(job: Callable, folder: str) -> pa.Table:
         return pa.table(connection.sql(specification(job)))
 
 
+def query(folder: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the views of the specifications."""
+    with connect(folder) as connection:
+        return connection.sql(with_views(statement)).fetchall()
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    """The rows in their own order."""
+    return [tuple(row) for row in rows.collect()]
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order. Doubles may differ by rounding."""
     assert _layout(actual) == _layout(expected)
@@ -39,8 +51,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         connection.register("expected", expected)
         surplus, missing = (
             connection.sql(
-                f"SELECT {exact} FROM {one} EXCEPT ALL SELECT {exact} FROM {other} ORDER BY ALL"
-            ).fetchmany(3)
+                f"SELECT {exact} FROM {one} EXCEPT ALL SELECT {exact} FROM {other} LIMIT 3"
+            ).fetchall()
             for one, other in (("actual", "expected"), ("expected", "actual"))
         )
         assert not surplus and not missing, f"surplus: {surplus}, missing: {missing}"
@@ -55,5 +67,6 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    relation = duckdb.from_arrow(table.slice(0, 0))
-    return list(zip(relation.columns, map(str, relation.types)))
+    with duckdb.connect() as connection:
+        relation = connection.from_arrow(table.slice(0, 0))
+        return list(zip(relation.columns, map(str, relation.types)))

@@ -1,5 +1 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM.
-
-The cleaning rules are written as SQL text and take a column name. They are applied to some seventy
-columns per load, and one parsed string reaches the JVM far faster than a chain of ``Column`` calls.
-"""
+"""Expressions. All are built from Spark's own functions and run inside the JVM."""

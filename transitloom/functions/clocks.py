@@ -1,4 +1,4 @@
-"""Service clocks: ``HH:MM:SS`` text counted from the start of the service date.
+"""Service dates, and clocks: ``HH:MM:SS`` text counted from the start of the service date.
 
 The hour may pass 23, so clocks are never parsed as timestamps.
 """
@@ -8,38 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from transitloom.functions.values import out_of_line, quotient, to_text
-
 HOUR_SECS = 3_600
 DAY_SECS = 86_400
 # A clock has at most three hour digits, so every time is below this many seconds.
 CLOCK_LIMIT_SECS = 1_000 * HOUR_SECS
 
-_TWO_DIGIT_HOUR = r"\A[0-9]{2}:"
-_ONE_DIGIT_HOUR = r"\A[0-9]:[^:]*+:[^:]*+\z"
-_TWO_COLONS = r"\A[^:]*+:[^:]*+:[^:]*+\z"
-# Group 1 is the minus sign of an hour other than zero; group 2 the digits without leading zeros.
-_ANY_HOUR = r"\A *+(?:\+|-(?=0++ *+:)|(-))?+(?:0(?=[0-9]))*+([0-9]++) *+:"
 _WELL_FORMED = r"\A[0-9]{2,3}:[0-5][0-9]:[0-5][0-9]\z"
 
-_REWRITTEN = rf"""
-    CASE WHEN it RLIKE r'{_ANY_HOUR}'
-         THEN regexp_replace(regexp_replace(it, r'{_ANY_HOUR}', '$1$2:'), r'\A(?=[0-9]:)', '0') END
-"""
-
 
-def pad_clock(name: str) -> Column:
-    """Rewrite the hour with at least two digits, so that clocks sort correctly as text.
-
-    Text that doesn't have exactly two colons stays as it is. An hour that is no integer gives null.
-    """
-    text = F.col(name)
-    return (
-        F.when(text.rlike(_TWO_DIGIT_HOUR), text)
-        .when(text.rlike(_ONE_DIGIT_HOUR), F.expr(f"'0' || {name}"))
-        .when(text.rlike(_TWO_COLONS), F.expr(out_of_line(_REWRITTEN, name)))
-        .otherwise(to_text(name))
-    )
+def to_date(name: str) -> Column:
+    """The day that eight digits ``YYYYMMDD`` name, if it exists and its year is at least 1."""
+    dashed = f"concat_ws('-', left({name}, 4), substr({name}, 5, 2), right({name}, 2))"
+    return F.expr(rf"if({name} RLIKE r'\A(?!0000)[0-9]{{8}}\z', try_cast({dashed} AS DATE), NULL)")
 
 
 def clock_seconds(name: str) -> Column:
@@ -51,22 +31,27 @@ def clock_seconds(name: str) -> Column:
     """)
 
 
-def hour_of_day(secs: Column) -> Column:
+def hour_of_day(secs: str) -> Column:
     """The hour, 0 to 23, on the wall clock."""
-    return quotient(secs, HOUR_SECS) % 24
+    return F.expr(f"{secs} DIV {HOUR_SECS} % 24")
 
 
-def time_of_day(secs: Column) -> Column:
+def time_of_day(secs: str) -> Column:
     """The wall clock as ``HH:MM:SS``, below 24:00:00."""
-    parts = (hour_of_day(secs), quotient(secs, 60) % 60, secs % 60)
+    parts = (hour_of_day(secs), F.expr(f"{secs} DIV 60 % 60"), F.expr(f"{secs} % 60"))
     return F.concat_ws(":", *(F.lpad(part.cast("string"), 2, "0") for part in parts))
 
 
-def seconds_to_minutes(total_secs: Column, count: Column | int = 1) -> Column:
-    """The mean ``total_secs / count`` in minutes to one decimal, halves away from zero.
+def time_slot(secs: str) -> str:
+    """SQL for the ten minutes that a time falls in. Joining on it narrows a join on time ranges."""
+    return f"floor(({secs}) / 600)"
+
+
+def seconds_to_minutes(total_secs: str, count: str = "1") -> Column:
+    """The mean of two SQL expressions in minutes to one decimal, halves away from zero.
 
     The division is done on integers, so a half such as 10.15 is not lost to binary fractions.
     """
-    total, count = total_secs.cast("decimal(37,0)"), F.lit(count)
-    half = F.when(total < 0, -3).otherwise(3) * count
-    return quotient(total + half, F.nullif(6 * count, F.lit(0))) / 10.0
+    half = f"if({total_secs} < 0, -3, 3) * {count}"
+    tenths = f"(CAST({total_secs} AS DECIMAL(37, 0)) + {half}) DIV nullif(6 * {count}, 0)"
+    return F.expr(f"({tenths}) / 10D")

@@ -17,7 +17,8 @@ def distance_m(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """The great-circle distance, by the haversine formula. Null if a coordinate is null."""
     haversine = f"""
         pow(sin(radians({lat_b} - {lat_a}) / 2), 2)
-        + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)
+        + cos(radians({lat_a})) * cos(radians({lat_b}))
+            * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)
     """
     # Between opposite points the haversine can come out a hair above 1, where asin gives NaN.
     return F.expr(f"{2 * EARTH_RADIUS_M}D * nanvl(asin(sqrt({haversine})), pi() / 2)")

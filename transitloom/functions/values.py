@@ -1,9 +1,13 @@
-"""Turn delivered text into typed values. Anything unreadable becomes null; nothing raises."""
+"""The rules that turn delivered text into typed values. What is unreadable becomes null.
+
+Each function takes a column name and gives SQL text. The rules are applied to some seventy columns
+in every load and again in its checks, and one string reaches the JVM far faster than a chain of
+``Column`` calls.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
 # The spellings of "no value" that spreadsheets and data tools write, matched exactly.
 NULL_TOKENS = (
@@ -28,7 +32,6 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-_TOKEN_LIST = ", ".join(f"'{token}'" for token in NULL_TOKENS)
 _NUMBER = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _PLAIN_INTEGER = r"\A[0-9]{1,18}+(?:\.0)?\z"
 
@@ -42,53 +45,66 @@ _WHOLE_VALUE = f"""
          THEN {_ROUNDED} END
 """
 
-
-def out_of_line(body: str, value: str) -> str:
-    """SQL that evaluates ``body`` with ``it`` bound to ``value``, outside generated code.
-
-    Meant for long, rarely taken branches. Inlined, the cleaning of a table compiles to one method
-    above the JVM's 8,000-byte limit for just-in-time compilation, and runs three times slower.
-    Spark never inlines a lambda, and compiles the projection around one into many small methods.
-    """
-    return f"transform(array({value}), it -> {body})[0]"
+_TWO_DIGIT_HOUR = r"\A[0-9]{2}:"
+_ONE_DIGIT_HOUR = r"\A[0-9]:[^:]*+:[^:]*+\z"
+_TWO_COLONS = r"\A[^:]*+:[^:]*+:[^:]*+\z"
+# Group 1 is the minus sign of an hour other than zero; group 2 the digits without leading zeros.
+_ANY_HOUR = r"\A *+(?:\+|-(?=0++ *+:)|(-))?+(?:0(?=[0-9]))*+([0-9]++) *+:"
+_REWRITTEN_HOUR = rf"""
+    CASE WHEN it RLIKE r'{_ANY_HOUR}'
+         THEN regexp_replace(regexp_replace(it, r'{_ANY_HOUR}', '$1$2:'), r'\A(?=[0-9]:)', '0') END
+"""
 
 
-def is_null_token(name: str) -> Column:
+def is_null_token(name: str, null_tokens: Sequence[str] = NULL_TOKENS) -> str:
     """Whether the text is one of the spellings of a missing value."""
-    return F.expr(f"{name} IN ({_TOKEN_LIST})")
+    return f"({name} IN ({', '.join(map(repr, null_tokens))}))"
 
 
-def to_text(name: str) -> Column:
-    """The text as it is, or null for a null token."""
-    return F.expr(f"if({name} IN ({_TOKEN_LIST}), NULL, {name})")
+def is_number(name: str) -> str:
+    """Whether the text is a decimal number. A bare cast would also take ``1d`` or ``inf``."""
+    return f"({name} RLIKE r'{_NUMBER}')"
 
 
-def is_number(name: str) -> Column:
-    """Whether the text is a decimal number. A bare cast would also take ``1d`` or ``inf``."""
-    return F.expr(f"{name} RLIKE r'{_NUMBER}'")
+def to_text(name: str, null_tokens: Sequence[str] = NULL_TOKENS) -> str:
+    """The text as it is, or null for a null token."""
+    return f"if({is_null_token(name, null_tokens)}, NULL, {name})"
 
 
-def to_real(name: str) -> Column:
+def to_real(name: str) -> str:
     """The nearest double of a decimal number, if that is finite."""
     value = f"try_cast({name} AS DOUBLE)"
-    return F.expr(f"if({name} RLIKE r'{_NUMBER}' AND abs({value}) < double('inf'), {value}, NULL)")
+    return f"if({is_number(name)} AND abs({value}) < double('inf'), {value}, NULL)"
 
 
-def to_integer(name: str) -> Column:
+def to_integer(name: str) -> str:
     """The exact value of a whole number that fits 64 bits, such as ``3``, ``3.0`` or ``1e2``."""
-    return F.expr(f"""
+    return f"""
         CASE WHEN {name} RLIKE r'{_PLAIN_INTEGER}' THEN bigint(substring_index({name}, '.', 1))
-             WHEN {name} RLIKE r'{_NUMBER}' THEN {out_of_line(_WHOLE_VALUE, name)}
+             WHEN {is_number(name)} THEN {_out_of_line(_WHOLE_VALUE, name)}
         END
-    """)
+    """
 
 
-def to_date(name: str) -> Column:
-    """The day that eight digits ``YYYYMMDD`` name, if it exists and its year is at least 1."""
-    dashed = f"concat_ws('-', left({name}, 4), substr({name}, 5, 2), right({name}, 2))"
-    return F.expr(rf"if({name} RLIKE r'\A(?!0000)[0-9]{{8}}\z', try_cast({dashed} AS DATE), NULL)")
+def pad_clock(name: str, null_tokens: Sequence[str] = NULL_TOKENS) -> str:
+    """Rewrite the hour with at least two digits, so that clocks sort correctly as text.
 
+    Text that doesn't have exactly two colons stays as it is. An hour that is no integer gives null.
+    """
+    return f"""
+        CASE WHEN {name} RLIKE r'{_TWO_DIGIT_HOUR}' THEN {name}
+             WHEN {name} RLIKE r'{_ONE_DIGIT_HOUR}' THEN '0' || {name}
+             WHEN {name} RLIKE r'{_TWO_COLONS}' THEN {_out_of_line(_REWRITTEN_HOUR, name)}
+             ELSE {to_text(name, null_tokens)}
+        END
+    """
 
-def quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Exact integer division, cut towards zero."""
-    return F.call_function("div", dividend, F.lit(divisor))
+
+def _out_of_line(body: str, value: str) -> str:
+    """Evaluate a long, rarely taken branch outside generated code, with ``it`` bound to a value.
+
+    Inlined, the cleaning of a table compiles to one method above the JVM's 8,000-byte limit for
+    just-in-time compilation, and runs three times slower. Spark never inlines a lambda, and
+    compiles the projection around one into many small methods.
+    """
+    return f"transform(array({value}), it -> {body})[0]"

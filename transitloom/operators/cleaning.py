@@ -8,18 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitloom.functions.clocks import pad_clock
 from transitloom.functions.fingerprints import row_fingerprint
-from transitloom.functions.values import to_integer, to_real, to_text
+from transitloom.functions.values import pad_clock, to_integer, to_real, to_text
 from transitloom.model import Field, Kind, Table
 from transitloom.operators.joins import broadcast_if_small
-
-_CLEANERS = {
-    Kind.TEXT: to_text,
-    Kind.INTEGER: to_integer,
-    Kind.REAL: to_real,
-    Kind.CLOCK: pad_clock,
-}
+from transitloom.policy import Policy
 
 
 def align_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -59,19 +52,26 @@ def reconcile_aliases(raw: DataFrame, table: Table, headers: DataFrame) -> DataF
 
 def uses_alias(field: Field) -> Column:
     """Whether the ``header`` column has the field under its alias only."""
-    return F.expr(
-        f"array_position(header, '{field.alias}') > 0 AND array_position(header, '{field.name}') = 0"
-    )
+    has_alias, has_name = (F.array_position("header", it) > 0 for it in (field.alias, field.name))
+    return has_alias & ~has_name
 
 
-def cleaned_value(field: Field) -> Column:
-    """The typed value of a raw column."""
-    return _CLEANERS[field.kind](field.name)
+def cleaned_value(field: Field, policy: Policy) -> str:
+    """SQL for the typed value of a raw column."""
+    if field.kind is Kind.INTEGER:
+        return to_integer(field.name)
+    if field.kind is Kind.REAL:
+        return to_real(field.name)
+    if field.kind is Kind.CLOCK:
+        return pad_clock(field.name, policy.null_tokens)
+    return to_text(field.name, policy.null_tokens)
 
 
 def clean(raw: DataFrame, table: Table) -> DataFrame:
     """The table's stored columns, typed. Works on batches and on streams."""
-    return raw.select("feed_id", *(cleaned_value(it).alias(it.name) for it in table.fields))
+    policy = Policy.of(raw.sparkSession)
+    values = (f"{cleaned_value(field, policy)} AS {field.name}" for field in table.fields)
+    return raw.selectExpr("feed_id", *values)
 
 
 def one_row_per_key(

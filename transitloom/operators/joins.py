@@ -8,9 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitloom.sources.scratch import materialize
+
 _BROADCAST_BYTES = 256 * 2**20
 _ROW_OVERHEAD_BYTES = 64
-_ROWS_PER_SALT = 256
+_ROWS_PER_SALT = 512
+# A key at the size limit is expected to show this many rows in the sample that looks for it.
+_HITS_AT_LIMIT = 64
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,6 +43,22 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys with more rows than the limit and the ``n_parts`` they need, or None if all fit.
+
+    Sizes are estimated from a sample of the key columns. They pick a plan, never a result.
+    """
+    fraction = min(1.0, _HITS_AT_LIMIT / limit)
+    crowded = (
+        rows.select(*keys)
+        .sample(fraction=fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.expr(f"ceil(count(*) / {limit * fraction}D) AS n_parts"))
+        .where("n_parts > 1")
+    )
+    return None if crowded.isEmpty() else materialize(crowded)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -56,25 +76,18 @@ def salted_join(
         condition: A further test on each match. Apart from the keys, names must not clash.
         how: ``inner`` or ``semi``.
     """
-    crowded = (
-        left.groupBy(*keys)
-        .agg(F.expr(f"ceil(count(*) / {_ROWS_PER_SALT}) AS n_salts"))
-        .where("n_salts > 1")
-    )
-    dealt = left.join(crowded, list(keys), "left").withColumn(
-        "salt", F.pmod(F.xxhash64(*left.columns), F.expr("coalesce(n_salts, 1)"))
-    )
-    copied = right.join(crowded, list(keys), "left").withColumn(
-        "salt", F.expr("explode(sequence(0L, coalesce(n_salts, 1) - 1))")
-    )
-    renamed = {key: f"matched_{key}" for key in (*keys, "salt")}
+    keys = list(keys)
+    crowded = crowded_keys(left, keys, _ROWS_PER_SALT)
+    if crowded is not None:
+        salt = F.pmod(F.xxhash64(*left.columns), F.expr("coalesce(n_parts, 1)"))
+        every_salt = F.expr("explode(sequence(0L, coalesce(n_parts, 1) - 1))")
+        left = left.join(crowded, keys, "left").select(*left.columns, salt.alias("salt"))
+        right = right.join(crowded, keys, "left").select(*right.columns, every_salt.alias("salt"))
+        # A broadcast would leave the crowded rows together in the task that read them.
+        right, keys = right.hint("merge"), [*keys, "salt"]
+    renamed = {key: f"matched_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items()))
-    return (
-        dealt.drop("n_salts")
-        .join(
-            copied.drop("n_salts").withColumnsRenamed(renamed).hint("merge"),
-            matches if condition is None else matches & condition,
-            how,
-        )
-        .drop("salt", *renamed.values())
-    )
+    if condition is not None:
+        matches &= condition
+    joined = left.join(right.withColumnsRenamed(renamed), matches, how)
+    return joined.drop("salt", *renamed.values())

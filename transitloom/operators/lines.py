@@ -28,8 +28,8 @@ def shape_segments(timetable: Timetable) -> DataFrame:
     Columns: the shape, ``place`` from 1, ``lat``, ``lon``, ``end_lat``, ``end_lon``, ``length_m``,
     and ``end_m``, the distance along the shape at which the segment ends.
     """
-    order = timetable.shape_order
-    linked = order.scan(timetable.shape_points(), place=position(), to=following("struct(lat, lon)"))
+    points, order = timetable.shape_points(), timetable.shape_order
+    linked = order.scan(points, place=position(), to=following("struct(lat, lon)"))
     segments = linked.selectExpr(
         "* EXCEPT (to)", "coalesce(to.lat, lat) AS end_lat", "coalesce(to.lon, lon) AS end_lon"
     ).withColumn("length_m", distance_m("lat", "lon", "end_lat", "end_lon"))
@@ -52,7 +52,8 @@ def nearest_segments(stops: DataFrame, segments: DataFrame, slack_m: float = 0.0
     per_stop = Window.partitionBy(*SHAPE, "stop_id")
     open_boxes = stops.withColumn("box", F.lit(0))
     for level in _box_levels(segments):
-        inside = open_boxes.selectExpr(*stops.columns, "box AS parent").join(level, [*SHAPE, "parent"])
+        parents = open_boxes.selectExpr(*stops.columns, "box AS parent")
+        inside = parents.join(level, [*SHAPE, "parent"])
         nearest_seen = F.min(F.hypot(*_on_plane("lat", "lon"))).over(per_stop)
         open_boxes = inside.withColumn("seen_m", nearest_seen).where(
             _distance_to_box() <= F.col("seen_m") + slack_m + _ROUNDING_M

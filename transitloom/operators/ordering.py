@@ -8,18 +8,16 @@ scan needs to know about the ranges before and after it. The result is that of t
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from transitloom.operators.joins import broadcast_if_small, join_null_safe
+from transitloom.operators.joins import broadcast_if_small, crowded_keys, join_null_safe
 from transitloom.session import rows_per_task
 from transitloom.sources.scratch import materialize
 
-# A group at the size limit is expected to show this many rows in the sample that looks for it.
-_HITS_AT_LIMIT = 1_000
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -50,16 +48,18 @@ def following(value: str) -> Scan:
     return _neighbour(value, "lead", F.min_by)
 
 
+def first_so_far(value: str) -> Scan:
+    """The SQL expression's first non-null value up to and including this row."""
+    first = partial(F.first, ignorenulls=True)
+    scan = _running(value, first, lambda local, carried: F.coalesce(carried, local))
+    return replace(scan, summary=partial(_at_edge, F.min_by))
+
+
 def running_sum(value: str) -> Scan:
     """The sum of a non-null SQL expression up to and including this row."""
     return _running(value, F.sum, lambda local, carried: local + F.coalesce(carried, F.lit(0)))
 
 
-def running_min(value: str) -> Scan:
-    """The SQL expression's smallest non-null value up to and including this row."""
-    return _running(value, F.min, F.least)
-
-
 def running_max(value: str) -> Scan:
     """The SQL expression's greatest non-null value up to and including this row."""
     return _running(value, F.max, F.greatest)
@@ -126,24 +126,22 @@ class Ordering:
 def oversized_groups(rows: DataFrame, *keys: str) -> DataFrame | None:
     """The keys that have more rows than one task should take, or None if there are none.
 
-    Pass the cheapest frame whose groups are at least as large as those to be ordered. Sizes are
-    estimated from a sample of the key columns: the answer picks a plan and never affects a result.
+    Pass the cheapest frame whose groups are at least as large as those to be ordered.
     """
-    limit = rows_per_task(rows.sparkSession)
-    fraction = min(1.0, _HITS_AT_LIMIT / limit)
-    sizes = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
-    large = sizes.where(F.col("count") > limit * fraction).drop("count")
-    return None if large.isEmpty() else broadcast_if_small(materialize(large))
+    large = crowded_keys(rows, keys, rows_per_task(rows.sparkSession))
+    return None if large is None else broadcast_if_small(large.select(*keys))
 
 
 def _neighbour(value: str, function: str, pick: Callable[[Column, Column], Column]) -> Scan:
     def nearest(name: str, window: WindowSpec) -> Column:
         return F.expr(f"{function}({name}) IGNORE NULLS").over(window)
 
-    def at_edge(column: Column, order: Column) -> Column:
-        return pick(column, F.when(column.isNotNull(), order))
+    return Scan(F.expr(value), nearest, partial(_at_edge, pick), nearest, F.coalesce)
+
 
-    return Scan(F.expr(value), nearest, at_edge, nearest, F.coalesce)
+def _at_edge(pick: Callable[[Column, Column], Column], column: Column, order: Column) -> Column:
+    """A range's first or last non-null value."""
+    return pick(column, F.when(column.isNotNull(), order))
 
 
 def _running(

@@ -86,7 +86,8 @@ def pairs_of_copies(pairs: DataFrame, copies: DataFrame, scope: Sequence[str] =
     )
     measures = [name for name in pairs.columns if name not in (*scope, "original_a", "original_b")]
     once = F.expr("original_a != original_b OR copy_a < copy_b")
-    both = salted_join(pairs.join(first, [*scope, "original_a"]), second, [*scope, "original_b"], once)
+    one_side = pairs.join(first, [*scope, "original_a"])
+    both = salted_join(one_side, second, [*scope, "original_b"], once)
     return both.selectExpr(
         *scope, "least(copy_a, copy_b) AS set_a", "greatest(copy_a, copy_b) AS set_b", *measures
     )

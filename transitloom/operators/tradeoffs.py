@@ -1,0 +1,174 @@
+"""Search a timetable for all journeys that trade off arrival, rides, walking and cost.
+
+Each step adds one ride, as in Delling, Pajor and Werneck's RAPTOR (2012), but for all origins at
+once: it joins the journeys found last with the rides from where they end, then with the walks from
+there, and drops whatever another journey beats. The search ends when a step finds nothing.
+
+Tens of candidates are made for every journey that is kept, so a candidate is only a few integers
+and is reduced by hash aggregation before any shuffle. Names and legs are attached at the end.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from transitloom.functions.clocks import time_slot
+from transitloom.operators.joins import union_all
+from transitloom.sources.scratch import materialize
+
+_ENDS = ["from_station", "to_station"]
+_BURDENS = ["walk_secs", "cost"]
+# A hash of the rides taken so far, the same hash before the last ride, and that ride.
+_HISTORY = ["path", "path_before", "ride_no"]
+
+
+def unbeaten_journeys(
+    rides: DataFrame, walks: DataFrame, start_secs: int, end_secs: int, change_secs: int
+) -> DataFrame:
+    """The journeys between all stations for which no other is as good in every respect.
+
+    Args:
+        rides: ``from_station``, ``to_station``, ``departure_secs``, ``arrival_secs``, a whole
+            ``cost`` and a sortable description ``leg``.
+        walks: ``from_station``, ``to_station`` and ``secs``. Two never follow each other.
+        change_secs: The time that is needed between two rides.
+
+    Returns:
+        Both stations, ``arrival_secs``, ``n_rides``, ``walk_secs``, ``cost`` and the ``legs``.
+    """
+    rides = materialize(_first_choices(rides, start_secs))
+    ends = rides.select(*_ENDS).union(walks.select(*_ENDS))
+    names = ends.select(F.explode(F.array(*_ENDS)).alias("name")).distinct()
+    stations = materialize(names.withColumn("number", F.monotonically_increasing_id()))
+    staying = stations.selectExpr("number AS from_station", "number AS to_station", "0L AS secs")
+    footpaths = materialize(_relabel(walks, stations, "name", "number").unionByName(staying))
+    boardings = materialize(_in_slots(_relabel(rides, stations, "name", "number")))
+
+    latest = footpaths.selectExpr(
+        *_ENDS,
+        f"{start_secs} + secs AS arrival_secs",
+        "secs AS walk_secs",
+        *(f"0L AS {name}" for name in ("cost", *_HISTORY)),
+    ).where(F.col("arrival_secs") <= end_secs)
+    steps = [latest]
+    while True:
+        ridden = _earliest(_ride_on(latest, boardings, change_secs if len(steps) > 1 else 0))
+        walked = _earliest(_walk_on(ridden, footpaths).where(F.col("arrival_secs") <= end_secs))
+        fresh = materialize(_not_beaten(walked, union_all(steps), ties_lose=True))
+        if fresh.isEmpty():
+            break
+        latest = materialize(_not_beaten(fresh, fresh, ties_lose=False))
+        steps.append(latest)
+    journeys = _with_legs(steps, rides).where("from_station != to_station")
+    return _relabel(journeys, stations, "number", "name")
+
+
+def _first_choices(rides: DataFrame, start_secs: int) -> DataFrame:
+    """The rides that are the best of their cost for a passenger who is ready ``after_secs``.
+
+    A ride is dropped if one that leaves later arrives no later. The windows see one row per second.
+    """
+    alike = Window.partitionBy(*_ENDS, "cost")
+    latest_first = alike.orderBy(F.desc("departure_secs"))
+    leaving_later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    left_before = F.lag("departure_secs", 1, start_secs - 1).over(alike.orderBy("departure_secs"))
+    return (
+        rides.groupBy(*_ENDS, "cost", "departure_secs")
+        .agg(F.expr("min(struct(arrival_secs, leg)) AS quickest"))
+        .selectExpr("* EXCEPT (quickest)", "quickest.*")
+        .withColumn("overtaken_at", F.min("arrival_secs").over(leaving_later))
+        .where("overtaken_at IS NULL OR arrival_secs < overtaken_at")
+        .withColumn("after_secs", left_before)
+        .withColumn("ride_no", F.monotonically_increasing_id())
+    )
+
+
+def _in_slots(rides: DataFrame) -> DataFrame:
+    """Each ride under every slot of time in which it is somebody's first choice."""
+    return rides.selectExpr(
+        "from_station AS to_station",
+        f"explode(sequence({time_slot('after_secs + 1')}, {time_slot('departure_secs')})) AS slot",
+        "after_secs",
+        "departure_secs",
+        "to_station AS next_station",
+        "arrival_secs AS next_secs",
+        "cost AS next_cost",
+        "ride_no AS next_ride_no",
+        "xxhash64(leg) AS leg_hash",
+    )
+
+
+def _ride_on(journeys: DataFrame, boardings: DataFrame, change_secs: int) -> DataFrame:
+    ready = f"(arrival_secs + {change_secs})"
+    return (
+        journeys.withColumn("slot", F.expr(time_slot(ready)))
+        .join(boardings, ["to_station", "slot"])
+        .where(f"{ready} > after_secs AND {ready} <= departure_secs")
+        .selectExpr(
+            "from_station",
+            "next_station AS to_station",
+            "next_secs AS arrival_secs",
+            "walk_secs",
+            "cost + next_cost AS cost",
+            "xxhash64(path, leg_hash) AS path",
+            "path AS path_before",
+            "next_ride_no AS ride_no",
+        )
+    )
+
+
+def _walk_on(journeys: DataFrame, footpaths: DataFrame) -> DataFrame:
+    onward = footpaths.selectExpr(
+        "from_station AS to_station", "to_station AS next_station", "secs"
+    )
+    return journeys.join(onward, "to_station").withColumns(
+        {
+            "to_station": F.col("next_station"),
+            "arrival_secs": F.expr("arrival_secs + secs"),
+            "walk_secs": F.expr("walk_secs + secs"),
+        }
+    )
+
+
+def _earliest(journeys: DataFrame) -> DataFrame:
+    """Of the journeys with equal burdens the first to arrive; their hashes break ties."""
+    rank = F.expr("shiftleft(arrival_secs, 38) + shiftrightunsigned(path, 26)")
+    return journeys.groupBy(*_ENDS, *_BURDENS).agg(
+        F.min("arrival_secs").alias("arrival_secs"),
+        *(F.min_by(name, rank).alias(name) for name in _HISTORY),
+    )
+
+
+def _not_beaten(journeys: DataFrame, rivals: DataFrame, ties_lose: bool) -> DataFrame:
+    measures = ["arrival_secs", *_BURDENS]
+    tests = [*(f"rival_{it} = {it}" for it in _ENDS), *(f"rival_{it} <= {it}" for it in measures)]
+    if not ties_lose:
+        tests.append(f"({' OR '.join(f'rival_{it} < {it}' for it in measures)})")
+    renamed = rivals.selectExpr(*(f"{it} AS rival_{it}" for it in (*_ENDS, *measures)))
+    return journeys.join(renamed, F.expr(" AND ".join(tests)), "anti")
+
+
+def _with_legs(steps: list[DataFrame], rides: DataFrame) -> DataFrame:
+    """All journeys with their legs. Those of a step are those of the step before, plus one ride."""
+    leg_type = rides.schema["leg"].dataType.simpleString()
+    described = [steps[0].selectExpr("*", f"CAST(array() AS ARRAY<{leg_type}>) AS legs")]
+    legs = described[0].select("from_station", "path", "legs").distinct()
+    for step in steps[1:]:
+        legs = materialize(
+            step.select("from_station", *_HISTORY)
+            .distinct()
+            .join(legs.withColumnRenamed("path", "path_before"), ["from_station", "path_before"])
+            .join(rides.select("ride_no", "leg"), "ride_no")
+            .selectExpr("from_station", "path", "array_append(legs, leg) AS legs")
+        )
+        described.append(step.join(legs, ["from_station", "path"]))
+    return union_all(described).drop(*_HISTORY).selectExpr("*", "bigint(size(legs)) AS n_rides")
+
+
+def _relabel(rows: DataFrame, stations: DataFrame, old: str, new: str) -> DataFrame:
+    """Switch both stations between their ``name`` and their ``number``."""
+    for end in _ENDS:
+        labels = stations.selectExpr(f"{old} AS {end}", f"{new} AS label")
+        rows = rows.join(labels, end).drop(end).withColumnRenamed("label", end)
+    return rows

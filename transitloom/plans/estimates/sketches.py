@@ -54,7 +54,7 @@ def approx_run_time_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         timetable.hops()
         .where("run_secs >= 0")
         .join(timetable.trip_modes().where("route_type IS NOT NULL"), TRIP)
-        .groupBy("route_type", hour_of_day(F.col("departure_secs")).alias("hour_of_day"))
+        .groupBy("route_type", hour_of_day("departure_secs").alias("hour_of_day"))
         .agg(F.count("*").alias("n_hops"), quantiles.alias("quantiles"))
         .withColumns({name: F.col("quantiles")[place] for place, name in enumerate(_QUANTILES)})
         .drop("quantiles")

@@ -44,7 +44,7 @@ def locate_calls_on_shapes(spark: SparkSession, source: Source, slack_m: float =
         .join(timetable.keyed("trips", "shape_id").join(lengths, SHAPE), TRIP)
     ).withColumn("stop_ids", F.col("calls.stop_id"))
 
-    patterns = sections.select(*_PATTERN).distinct()
+    patterns = materialize(sections.select(*_PATTERN).distinct())
     picks = _pick_passes(patterns, _close_passes(timetable, patterns, segments, lengths, slack_m))
     calls = (
         sections.join(picks, _PATTERN)
@@ -102,12 +102,12 @@ def _fill_gaps(calls: DataFrame, order: Ordering) -> DataFrame:
     """
     fixed = "if(fixed_m IS NULL, NULL, struct(place, fixed_m))"
     framed = order.scan(
-        checked.withColumn("fixed_m", F.expr(fixed_m)), earlier=previous(fixed), later=following(fixed)
+        checked.withColumn("fixed_m", F.expr(fixed_m)), earlier=previous(fixed), later=following(
+            fixed
+        )
     )
-    between = """
-        earlier.fixed_m
-        + (later.fixed_m - earlier.fixed_m) * (place - earlier.place) / (later.place - earlier.place)
-    """
+    share = "(place - earlier.place) / (later.place - earlier.place)"
+    between = f"earlier.fixed_m + (later.fixed_m - earlier.fixed_m) * {share}"
     placed = framed.withColumn("along_m", F.expr(f"coalesce(fixed_m, {between})"))
     return order.scan(placed, next_m=following("along_m")).selectExpr(
         *TRIP,

@@ -1,6 +1,7 @@
 WITH projected AS (
     SELECT feed_id, shape_id, stop_id, shape_pt_sequence,
-           6371000 * radians((point.lon - stop.lon + 540) % 360 - 180) * cos(radians(stop.lat)) AS x,
+           6371000 * radians((point.lon - stop.lon + 540) % 360 - 180)
+               * cos(radians(stop.lat)) AS x,
            6371000 * radians(point.lat - stop.lat) AS y
     FROM (
         SELECT DISTINCT feed_id, shape_id, stop_id

@@ -33,9 +33,10 @@ def feed_diff(spark: SparkSession, source: Source, output: str | None = None) ->
     timetable = open_timetable(spark, source, use_headers=True)
     chain, _ = _snapshot_chain(timetable)
     # Unchanged keys are the great majority and are only counted, so they are folded into one row.
+    folded = {it: F.expr(f"if(change = 'unchanged', NULL, {it})") for it in ("id", "sequence")}
     outcomes = materialize(
         _compare_keys(timetable, chain)
-        .withColumns({it: F.expr(f"if(change = 'unchanged', NULL, {it})") for it in ("id", "sequence")})
+        .withColumns(folded)
         .groupBy("feed_id", "table_name", "change", "id", "sequence")
         .count()
     )
@@ -65,7 +66,9 @@ def stop_history(spark: SparkSession, source: Source, output: str | None = None)
     sightings = timetable.keyed("stops", *values).withColumn("state", F.struct(*values))
 
     in_time = Ordering(stop, ["snapshot_no"], busy_publishers)
-    compared = in_time.scan(sightings.join(chain, "feed_id"), seen=previous("struct(snapshot_no, state)"))
+    compared = in_time.scan(
+        sightings.join(chain, "feed_id"), seen=previous("struct(snapshot_no, state)")
+    )
     continues = "seen.snapshot_no = snapshot_no - 1 AND seen.state <=> state"
     versions = (
         in_time.scan(compared, version_no=running_sum(f"if({continues}, 0L, 1L)"))

@@ -58,13 +58,18 @@ def predict_route_mode(spark: SparkSession, source: Source, output: str | None =
         model, predicted = None, routes.withColumn("prediction", F.lit(None))
     else:
         forest = RandomForestClassifier(numTrees=50, maxDepth=8, maxBins=64, seed=SEED)
-        model = Pipeline(stages=[VectorAssembler(inputCols=_FEATURES, outputCol="features"), forest]).fit(training)
+        assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+        model = Pipeline(stages=[assembler, forest]).fit(training)
         predicted = model.transform(routes)
     result = materialize(
-        predicted.selectExpr(*ROUTE, "split", "route_type", "bigint(prediction) AS predicted_route_type")
+        predicted.selectExpr(
+            *ROUTE, "split", "route_type", "bigint(prediction) AS predicted_route_type"
+        )
     )
     accuracy = result.groupBy("split").agg(
-        F.count("*").alias("n_routes"), F.expr("avg(int(route_type = predicted_route_type)) AS accuracy")
+        F.count("*").alias("n_routes"), F.expr(
+            "avg(int(route_type = predicted_route_type)) AS accuracy"
+        )
     )
     publish_report(accuracy.where("split != 'unlabelled'"), "route_mode_accuracy", model, output)
     return result

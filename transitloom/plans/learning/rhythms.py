@@ -29,7 +29,7 @@ def stop_service_clusters(
         open_timetable(spark, source)
         .calls()
         .where("departure_secs IS NOT NULL")
-        .withColumn("hour", hour_of_day(F.col("departure_secs")))
+        .withColumn("hour", hour_of_day("departure_secs"))
         .groupBy(*STOP)
         .agg(F.count("*").alias("n_calls"), F.expr(f"array({per_hour}) AS profile"))
     )

@@ -17,6 +17,8 @@ from transitloom.timetable import TRIP, Source, Timetable, open_timetable
 
 _MODES = list(LOOKUPS["route_type"])
 _FEATURES = ["mode", "distance_class", "hour", "untimed_class"]
+# Stops that seem farther apart than this are mostly misplaced, so their distance counts as unknown.
+_WIDEST_SPACING_M = 200_000
 
 
 def predict_run_times(
@@ -37,7 +39,10 @@ def predict_run_times(
     cells = materialize(
         hops.where("split = 'train'")
         .groupBy(*_FEATURES)
-        .agg(F.expr("log1p(percentile_approx(run_secs, 0.5, 200)) AS label"), F.count("*").alias("weight"))
+        .agg(
+            F.expr("log1p(percentile_approx(run_secs, 0.5, 200)) AS label"),
+            F.count("*").alias("weight"),
+        )
     )
     if cells.isEmpty():
         model, predicted = None, hops.withColumn("prediction", F.lit(None))
@@ -50,10 +55,14 @@ def predict_run_times(
         model = Pipeline(stages=[assembler, forest]).fit(cells.withMetadata("mode", categories))
         predicted = model.transform(hops)
     result = materialize(
-        predicted.selectExpr(*TRIP, "stop_sequence", "split", "run_secs", "expm1(prediction) AS predicted_secs")
+        predicted.selectExpr(
+            *TRIP, "stop_sequence", "split", "run_secs", "expm1(prediction) AS predicted_secs"
+        )
     )
     errors = result.groupBy("split").agg(
-        F.count("*").alias("n_hops"), F.expr("avg(abs(predicted_secs - run_secs)) AS mean_error_secs")
+        F.count("*").alias("n_hops"), F.expr(
+            "avg(abs(predicted_secs - run_secs)) AS mean_error_secs"
+        )
     )
     publish_report(errors, "run_time_errors", model, output)
     return result
@@ -67,12 +76,13 @@ def _hop_features(timetable: Timetable, max_run_secs: int) -> DataFrame:
         .where(F.col("run_secs").between(0, max_run_secs))
         .join(timetable.trip_modes(), TRIP, "left")
     )
+    is_credible = f"distance_m <= {_WIDEST_SPACING_M} * (next_place - place)"
     return timetable.with_distances(hops).select(
         *TRIP,
         "stop_sequence",
         "run_secs",
         F.coalesce(F.array_position(F.lit(_MODES), F.col("route_type")), F.lit(0)).alias("mode"),
-        F.expr("floor(16 * log1p(distance_m)) AS distance_class"),
-        hour_of_day(F.col("departure_secs")).alias("hour"),
+        F.expr(f"if({is_credible}, floor(16 * log1p(distance_m)), -1) AS distance_class"),
+        hour_of_day("departure_secs").alias("hour"),
         F.expr("floor(4 * log(next_place - place)) AS untimed_class"),
     )

@@ -1 +1 @@
-"""Get feeds into a store: unpack, clean, check, publish, refresh and merge."""
+"""Get feeds into a store: unpack, clean, check, publish and refresh."""

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.model import LOOKUPS, TABLES
-from transitloom.operators.cleaning import cleaned_value
 from transitloom.operators.joins import union_all
 from transitloom.sources.lookups import lookup_table
 from transitloom.sources.raw import RawSource, open_raw
@@ -100,12 +99,14 @@ def seed_lookups(spark: SparkSession, source: RawSource, output: str | None = No
     raw = open_raw(spark, source)
     snapshot = publish(open_output(spark, output, "lookups"), **lookup_tables(spark))
     codes = union_all(
-        snapshot.read(name).selectExpr(f"'{name}' AS lookup_name", f"{name}_id AS code", "description")
+        snapshot.read(name).selectExpr(
+            f"'{name}' AS lookup_name", f"{name}_id AS code", "description"
+        )
         for name in LOOKUPS
     )
     uses = union_all(
-        raw.table(table.name).select(
-            "feed_id", F.lit(field.parent).alias("lookup_name"), cleaned_value(field).alias("code")
+        raw.cleaned(table.name).selectExpr(
+            "feed_id", f"'{field.parent}' AS lookup_name", f"{field.name} AS code"
         )
         for table in TABLES.values()
         for field in table.fields

@@ -9,7 +9,8 @@ reached AS (
     UNION
     SELECT feed_id, stop_id, neighbour FROM reached JOIN neighbours USING (feed_id, member)
 )
-SELECT *, rank() OVER (PARTITION BY feed_id ORDER BY component_size DESC, component_id) = 1 AS is_main
+SELECT *,
+       rank() OVER (PARTITION BY feed_id ORDER BY component_size DESC, component_id) = 1 AS is_main
 FROM (
     SELECT feed_id, stop_id, min(member) AS component_id, count(*) AS component_size
     FROM reached

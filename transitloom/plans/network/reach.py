@@ -98,8 +98,8 @@ def stop_accessibility(spark: SparkSession, source: Source, max_ride_secs: int =
         .agg(F.min("run_secs").alias("cost"))
         .selectExpr("*", "bigint(NULL) AS departs", "xxhash64(from_node, to_node) AS stretch")
     )
-    timed_stops = calls.where("departure_secs IS NOT NULL").selectExpr("feed_id", "stop_id AS origin")
-    links, origins = materialize_together(quickest, timed_stops.distinct())
+    timed_stops = calls.where("departure_secs IS NOT NULL").select(*STOP).distinct()
+    links, origins = materialize_together(quickest, timed_stops.toDF("feed_id", "origin"))
     return (
         cheapest_paths(links, origins, limit=max_ride_secs)
         .selectExpr("feed_id", "origin AS stop_id", "if(node = origin, NULL, cost) AS ride_secs")

@@ -7,24 +7,26 @@ kind of rule, and repeats are counted before the shuffle, so a hot key costs no
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitloom.functions.layouts import names_by_table
 from transitloom.functions.values import is_null_token, is_number
 from transitloom.model import LOOKUPS, TABLES, Field, Kind, Table
 from transitloom.operators.cleaning import cleaned_value
 from transitloom.operators.joins import union_all
 from transitloom.plans.quality.inputs import missing_inputs
+from transitloom.policy import Policy
 from transitloom.sources.raw import RawFeeds, RawSource, open_raw
 from transitloom.sources.store import publish_table
 from transitloom.sources.warehouse import VIOLATIONS
 
 UNREADABLE = "unreadable"
 
-_FINDING = ["feed_id", "table_name", "rule", "column_names", "bad_value", "second_value"]
+_FINDING = ["feed_id", "table_name", "rule", "column_names", "bad_value", "second_value", "n_rows"]
 _RULES_BY_COUNTER = {
     "n_not_null": "'not_null'",
     "n_primary_key": "'primary_key'",
@@ -36,11 +38,14 @@ _RULES_BY_COUNTER = {
 
 
 class _RowRule(NamedTuple):
-    """A rule that one raw row shows to be broken."""
+    """A rule that one raw row shows to be broken. The test and the value are SQL expressions."""
 
     name: str
-    is_broken: Column
-    bad_value: Column
+    is_broken: str
+    bad_value: str
+
+
+_RuleMaker = Callable[[Field, Policy], _RowRule | None]
 
 
 def check_not_null(spark: SparkSession, source: RawSource) -> DataFrame:
@@ -75,10 +80,11 @@ def check_raw_values(spark: SparkSession, source: RawSource) -> DataFrame:
 def integrity_gate(spark: SparkSession, source: RawSource, output: str | None = None) -> DataFrame:
     """Decide for each feed whether it may be published: any violation rejects the whole feed.
 
-    Publishes every finding as the table ``violations`` and returns their totals per feed.
+    Publishes every finding as the table ``violations`` and returns totals per feed, without
+    the violations that the policy tolerates.
     """
     raw = open_raw(spark, source)
-    violations = publish_table(all_violations(raw), VIOLATIONS, output)
+    violations = publish_table(all_violations(raw), VIOLATIONS, output).where(raw.policy.rejects())
     counters = (
         F.expr(f"sum(n_rows) FILTER (WHERE rule IN ({rules})) AS {counter}")
         for counter, rules in _RULES_BY_COUNTER.items()
@@ -99,90 +105,81 @@ def all_violations(raw: RawFeeds) -> DataFrame:
             _row_violations(raw, _not_null, _domain, _known_code, _raw_value),
             _repeated_keys(raw),
             _orphans(raw),
-            _one_finding_each(
+            _as_findings(
                 missing_inputs(raw),
-                rule="missing_input",
+                rule="'missing_input'",
                 column_names="array_join(missing_clocks, ',')",
                 bad_value="status",
+                n_rows="1L",
             ),
         ]
     )
     if raw.failures is None:
         return found
-    failures = _one_finding_each(raw.failures, UNREADABLE, column_names="NULL", bad_value="error")
+    failures = _as_findings(raw.failures, rule=f"'{UNREADABLE}'", bad_value="error", n_rows="1L")
     return found.join(raw.failures, "feed_id", "anti").unionByName(failures)
 
 
-def _not_null(field: Field) -> _RowRule | None:
+def _not_null(field: Field, policy: Policy) -> _RowRule | None:
     if not field.mandatory:
         return None
-    return _RowRule("not_null", cleaned_value(field).isNull(), F.lit(None))
+    return _RowRule("not_null", f"{cleaned_value(field, policy)} IS NULL", "NULL")
 
 
-def _domain(field: Field) -> _RowRule | None:
-    if not field.allowed:
-        return None
-    value = cleaned_value(field)
-    return _RowRule("domain", ~value.isin(*field.allowed), value)
+def _domain(field: Field, policy: Policy) -> _RowRule | None:
+    return _one_of("domain", cleaned_value(field, policy), field.allowed)
 
 
-def _known_code(field: Field) -> _RowRule | None:
-    if field.parent not in LOOKUPS:
-        return None
-    value = cleaned_value(field)
-    return _RowRule("foreign_key", ~value.isin(*LOOKUPS[field.parent]), value)
+def _known_code(field: Field, policy: Policy) -> _RowRule | None:
+    return _one_of("foreign_key", cleaned_value(field, policy), LOOKUPS.get(field.parent, ()))
 
 
-def _raw_value(field: Field) -> _RowRule | None:
+def _one_of(name: str, value: str, allowed: Iterable[int]) -> _RowRule | None:
+    codes = ", ".join(map(str, allowed))
+    return _RowRule(name, f"{value} NOT IN ({codes})", value) if codes else None
+
+
+def _raw_value(field: Field, policy: Policy) -> _RowRule | None:
+    is_lost = f"{cleaned_value(field, policy)} IS NULL"
     if field.kind is Kind.CLOCK:
-        name, is_meant_as_value = "clock", ~is_null_token(field.name)
-    elif field.kind is Kind.INTEGER:
-        name, is_meant_as_value = "integral", is_number(field.name)
-    else:
-        return None
-    return _RowRule(name, cleaned_value(field).isNull() & is_meant_as_value, F.col(field.name))
+        is_blank = is_null_token(field.name, policy.null_tokens)
+        return _RowRule("clock", f"{is_lost} AND NOT {is_blank}", field.name)
+    if field.kind is Kind.INTEGER:
+        return _RowRule("integral", f"{is_lost} AND {is_number(field.name)}", field.name)
+    return None
 
 
-def _row_violations(raw: RawFeeds, *makers: Callable[[Field], _RowRule | None]) -> DataFrame:
+def _row_violations(raw: RawFeeds, *makers: _RuleMaker) -> DataFrame:
     """Apply all the rules in one scan of each table that has any."""
     findings = []
     for table in TABLES.values():
-        rules = [(field, rule) for field in table.fields for make in makers if (rule := make(field))]
+        made = ((field, make(field, raw.policy)) for field in table.fields for make in makers)
+        rules = [(field, rule) for field, rule in made if rule]
         if not rules:
             continue
-        broken = (
-            F.when(
-                rule.is_broken,
-                F.struct(
-                    F.expr(f"'{rule.name}' AS rule"),
-                    F.expr(f"'{field.name}' AS column_names"),
-                    rule.bad_value.cast("string").alias("bad_value"),
-                ),
-            )
+        broken = ", ".join(
+            f"""CASE WHEN {rule.is_broken} THEN struct(
+                '{table.name}' AS table_name, '{rule.name}' AS rule,
+                '{field.name}' AS column_names, string({rule.bad_value}) AS bad_value
+            ) END"""
             for field, rule in rules
         )
         read = raw.reconciled if any(field.alias for field, _ in rules) else raw.table
-        findings.append(
-            read(table.name).select(
-                "feed_id", _table_name(table), F.inline(F.array_compact(F.array(*broken)))
-            )
-        )
-    return _count_rows(union_all(findings).withColumn("second_value", F.expr("string(NULL)")))
+        rows = read(table.name)
+        findings.append(rows.selectExpr("feed_id", f"inline(array_compact(array({broken})))"))
+    return _as_findings(_count_rows(union_all(findings)))
 
 
 def _repeated_keys(raw: RawFeeds) -> DataFrame:
     def keys(table: Table) -> DataFrame:
         first, second = (*table.key, "NULL")[:2]
         return _cleaned_values(raw, table, *table.key).selectExpr(
-            "feed_id",
-            "table_name",
-            "'primary_key' AS rule",
-            f"'{','.join(table.key)}' AS column_names",
-            f"string({first}) AS bad_value",
-            f"string({second}) AS second_value",
+            "feed_id", "table_name", f"{first} AS bad_value", f"string({second}) AS second_value"
         )
 
-    return _count_rows(union_all(map(keys, TABLES.values()))).where("n_rows > 1")
+    repeated = _count_rows(union_all(map(keys, TABLES.values()))).where("n_rows > 1")
+    key_names = F.array_join(names_by_table(lambda table: table.key), ",")
+    return _as_findings(repeated.withColumn("column_names", key_names), rule="'primary_key'")
 
 
 def _orphans(raw: RawFeeds) -> DataFrame:
@@ -198,41 +195,27 @@ def _orphans(raw: RawFeeds) -> DataFrame:
         for table, field in links
     )
     parents = dict.fromkeys(TABLES[field.parent] for _, field in links)
-    defined = union_all(
-        _cleaned_values(raw, parent, *parent.key).toDF("feed_id", "parent", "bad_value")
-        for parent in parents
-    )
-    return (
-        named.groupBy(*named.columns)
-        .agg(F.count("*").alias("n_rows"))
-        .join(defined.distinct(), defined.columns, "anti")
-        .withColumns({"rule": F.lit("foreign_key"), "second_value": F.expr("string(NULL)")})
-        .select(*_FINDING, "n_rows")
-    )
+    key = ["feed_id", "parent", "bad_value"]
+    defined = union_all(_cleaned_values(raw, it, *it.key).toDF(*key) for it in parents)
+    # An anti-join would be pushed into every branch of the union, ahead of the counting.
+    matched = _count_rows(named).join(_count_rows(defined).toDF(*key, "n_parents"), key, "left")
+    return _as_findings(matched.where("n_parents IS NULL"), rule="'foreign_key'")
 
 
 def _cleaned_values(raw: RawFeeds, table: Table, *names: str) -> DataFrame:
     """``feed_id``, ``table_name`` and some cleaned columns, of the rows where none is null."""
-    values = (cleaned_value(it).alias(it.name) for it in table.fields if it.name in names)
-    rows = raw.table(table.name).select("feed_id", _table_name(table), *values)
+    fields = (field for field in table.fields if field.name in names)
+    values = (f"{cleaned_value(field, raw.policy)} AS {field.name}" for field in fields)
+    rows = raw.table(table.name).selectExpr("feed_id", f"'{table.name}' AS table_name", *values)
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
-def _one_finding_each(rows: DataFrame, rule: str, column_names: str, bad_value: str) -> DataFrame:
-    return rows.selectExpr(
-        "feed_id",
-        "table_name",
-        f"'{rule}' AS rule",
-        f"string({column_names}) AS column_names",
-        f"{bad_value} AS bad_value",
-        "string(NULL) AS second_value",
-        "1L AS n_rows",
-    )
-
-
-def _count_rows(findings: DataFrame) -> DataFrame:
-    return findings.groupBy(*_FINDING).agg(F.count("*").alias("n_rows"))
+def _as_findings(rows: DataFrame, **derived: str) -> DataFrame:
+    """The columns of a finding: from SQL expressions, or else from the rows, or else null."""
+    present = set(rows.columns)
+    values = {name: name if name in present else "string(NULL)" for name in _FINDING} | derived
+    return rows.selectExpr(*(f"{value} AS {name}" for name, value in values.items()))
 
 
-def _table_name(table: Table) -> Column:
-    return F.expr(f"'{table.name}' AS table_name")
+def _count_rows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))

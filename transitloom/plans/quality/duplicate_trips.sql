@@ -1,6 +1,7 @@
 SELECT feed_id, trip_id, min(trip_id) OVER alike AS kept_trip_id, count(*) OVER alike AS group_size
 FROM (
-    SELECT feed_id, trip_id, list([stop_id, arrival_time, departure_time] ORDER BY place) AS schedule
+    SELECT feed_id, trip_id,
+           list([stop_id, arrival_time, departure_time] ORDER BY place) AS schedule
     FROM calls
     GROUP BY ALL
     HAVING count(departure_secs) >= 2

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitloom.functions.clocks import pad_clock
-from transitloom.functions.values import is_null_token, to_integer, to_real
+from transitloom.functions.values import is_null_token, pad_clock, to_integer, to_real
 from transitloom.model import TABLES, Field, Kind, Table
 from transitloom.operators.cleaning import align_columns, cleaned_value, uses_alias
 from transitloom.operators.joins import union_all
+from transitloom.policy import Policy
 from transitloom.sources.raw import RawFeeds, RawSource, open_raw
 
 _COLUMN = ["feed_id", "table_name", "column_name"]
@@ -24,14 +24,14 @@ def cleaning_profile(spark: SparkSession, source: RawSource) -> DataFrame:
     ``n_null`` were null already, ``n_tokens`` spell a missing value, ``n_unparsed`` could not be
     read, and ``n_padded`` are clocks whose hour was rewritten.
     """
-    raw = open_raw(spark, source)
-    return union_all(_profile(raw.reconciled(name), table) for name, table in TABLES.items())
+    raw, policy = open_raw(spark, source), Policy.of(spark)
+    return union_all(_profile(raw.reconciled(it.name), it, policy) for it in TABLES.values())
 
 
 def null_token_usage(spark: SparkSession, source: RawSource) -> DataFrame:
     """Count each spelling of a missing value, to spot real ones such as a stop named ``NA``."""
     values = _raw_values(open_raw(spark, source), *Kind)
-    return _count_values(values.where(is_null_token("raw_value")))
+    return _count_values(values.where(is_null_token("raw_value", Policy.of(spark).null_tokens)))
 
 
 def integer_rewrites(spark: SparkSession, source: RawSource) -> DataFrame:
@@ -41,14 +41,15 @@ def integer_rewrites(spark: SparkSession, source: RawSource) -> DataFrame:
 
 def clock_rewrites(spark: SparkSession, source: RawSource) -> DataFrame:
     """List the clocks that cleaning changes, with what they become."""
-    return _rewrites(_raw_values(open_raw(spark, source), Kind.CLOCK), pad_clock("raw_value"))
+    padded = pad_clock("raw_value", Policy.of(spark).null_tokens)
+    return _rewrites(_raw_values(open_raw(spark, source), Kind.CLOCK), padded)
 
 
 def real_ranges(spark: SparkSession, source: RawSource) -> DataFrame:
     """Show the range of every real column. No rule limits it, so wrong units show only here."""
     values = _raw_values(open_raw(spark, source), Kind.REAL)
     return (
-        values.withColumn("value", to_real("raw_value"))
+        values.withColumn("value", F.expr(to_real("raw_value")))
         .groupBy(*_COLUMN)
         .agg(
             F.count("raw_value").alias("n_given"),
@@ -79,28 +80,29 @@ def delivered_text(spark: SparkSession, source: RawSource, table: str = "stop_ti
     return align_columns(open_raw(spark, source).reconciled(table), layout)
 
 
-def _profile(rows: DataFrame, table: Table) -> DataFrame:
+def _profile(rows: DataFrame, table: Table, policy: Policy) -> DataFrame:
     def counts(name: str) -> str:
         counters = (f"count_if({name} = {code}) AS {it}" for code, it in _COUNTERS.items())
         return f"struct('{name}' AS column_name, count(*) AS n_rows, {', '.join(counters)})"
 
+    outcomes = (f"{_outcome(field, policy)} AS {field.name}" for field in table.fields)
     return (
-        rows.select("feed_id", *(_outcome(field).alias(field.name) for field in table.fields))
+        rows.selectExpr("feed_id", *outcomes)
         .groupBy("feed_id")
         .agg(F.expr(f"array({', '.join(map(counts, table.columns))}) AS profiles"))
         .selectExpr("feed_id", f"'{table.name}' AS table_name", "inline(profiles)")
     )
 
 
-def _outcome(field: Field) -> Column:
-    """Which counter a raw value falls under, null for none."""
-    text = F.col(field.name)
-    outcome = F.when(text.isNull(), _NULL).when(is_null_token(field.name), _TOKEN)
-    if field.kind is Kind.TEXT:
-        return outcome
-    value = cleaned_value(field)
-    outcome = outcome.when(value.isNull(), _UNPARSED)
-    return outcome.when(value != text, _PADDED) if field.kind is Kind.CLOCK else outcome
+def _outcome(field: Field, policy: Policy) -> str:
+    """SQL for the counter that a raw value falls under, null for none."""
+    value = cleaned_value(field, policy)
+    tests = {_NULL: f"{field.name} IS NULL", _TOKEN: is_null_token(field.name, policy.null_tokens)}
+    if field.kind is not Kind.TEXT:
+        tests[_UNPARSED] = f"{value} IS NULL"
+    if field.kind is Kind.CLOCK:
+        tests[_PADDED] = f"{value} != {field.name}"
+    return f"CASE {' '.join(f'WHEN {test} THEN {code}' for code, test in tests.items())} END"
 
 
 def _raw_values(raw: RawFeeds, *kinds: Kind) -> DataFrame:
@@ -121,9 +123,9 @@ def _count_values(values: DataFrame) -> DataFrame:
     return values.groupBy(*_COLUMN, "raw_value").agg(F.count("*").alias("n_rows"))
 
 
-def _rewrites(values: DataFrame, cleaned: Column) -> DataFrame:
+def _rewrites(values: DataFrame, cleaned: str) -> DataFrame:
     return (
         _count_values(values)
-        .select(*_COLUMN, "raw_value", cleaned.alias("cleaned_value"), "n_rows")
+        .selectExpr(*_COLUMN, "raw_value", f"{cleaned} AS cleaned_value", "n_rows")
         .where("raw_value IS DISTINCT FROM string(cleaned_value)")
     )

@@ -63,7 +63,7 @@ def run_sql(snapshot: Snapshot, sql: str) -> list[DataFrame]:
 
 
 def register_views(snapshot: Snapshot) -> None:
-    """Make every table of one version a temporary view, so that all statements see the same data."""
+    """Make the tables of one version temporary views, so that all statements see the same data."""
     for name in snapshot.tables:
         rows = live_table(snapshot, name) if name in STORED_TABLES else snapshot.read(name)
         rows.createOrReplaceTempView(name)

@@ -73,7 +73,7 @@ def route_calls_export(spark: SparkSession, source: Source, output: str | None =
     trips = timetable.keyed("trips", "route_id", "service_id").join(routes, ROUTE)
     flat = (
         timetable.calls("arrival_time", "departure_time")
-        .join(trips, TRIP)
+        .join(trips.hint("shuffle_hash"), TRIP)
         .join(timetable.keyed("stops", "stop_name", "stop_lat", "stop_lon"), STOP)
         .select(*_FLAT_COLUMNS)
     )

@@ -17,7 +17,9 @@ from transitloom.timetable import ROUTE, STOP, TRIP, Source, Timetable, open_tim
 def routes_with_modes(spark: SparkSession, source: Source) -> DataFrame:
     """The routes whose mode is known, with the mode in words as ``route_type``."""
     routes = open_timetable(spark, source).cleaned("routes")
-    named = routes.select(*ROUTE, "route_long_name", describe_code("route_type").alias("route_type"))
+    named = routes.select(
+        *ROUTE, "route_long_name", describe_code("route_type").alias("route_type")
+    )
     return named.where("route_type IS NOT NULL").distinct()
 
 
@@ -42,7 +44,7 @@ def periods_with_routes(spark: SparkSession, source: Source) -> DataFrame:
 
 def periods_in_minutes(spark: SparkSession, source: Source) -> DataFrame:
     """The headway periods of each route as printed timetables give them, in minutes."""
-    minutes = seconds_to_minutes(F.col("headway_secs"))
+    minutes = seconds_to_minutes("headway_secs")
     return periods_with_routes(spark, source).withColumn("headway_minutes", minutes)
 
 
@@ -77,7 +79,10 @@ def clock_ranges(spark: SparkSession, source: Source) -> DataFrame:
     per_trip = (
         timetable.cleaned("stop_times")
         .groupBy(*TRIP)
-        .agg(F.min("departure_time").alias("departure_time"), F.max("arrival_time").alias("arrival_time"))
+        .agg(
+            F.min("departure_time").alias("departure_time"),
+            F.max("arrival_time").alias("arrival_time"),
+        )
     )
     return span_of_routes(per_trip.join(trip_routes(timetable), TRIP))
 
@@ -93,7 +98,7 @@ def mean_headways(spark: SparkSession, source: Source) -> DataFrame:
             F.count("headway_secs").alias("n_periods"),
         )
     )
-    minutes = seconds_to_minutes(F.sum("total_secs"), F.sum("n_periods"))
+    minutes = seconds_to_minutes("sum(total_secs)", "sum(n_periods)")
     routed = per_trip.join(trip_routes(timetable), TRIP)
     return routed.groupBy(*ROUTE).agg(minutes.alias("avg_headway_minutes"))
 
@@ -122,7 +127,9 @@ def route_visits(timetable: Timetable) -> DataFrame:
 def span_of_routes(clocks: DataFrame) -> DataFrame:
     """Reduce the clocks of routes to ``first_departure`` and ``last_arrival``. Works on streams."""
     return clocks.groupBy(*ROUTE).agg(
-        F.min("departure_time").alias("first_departure"), F.max("arrival_time").alias("last_arrival")
+        F.min("departure_time").alias("first_departure"), F.max("arrival_time").alias(
+            "last_arrival"
+        )
     )
 
 

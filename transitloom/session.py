@@ -23,15 +23,26 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-Xms3g",
+    "-Xmn1g",
+)
+
 
 def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     """Extra settings for one machine, where inputs are small and every core should get a part."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": str(256 * 1024),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }

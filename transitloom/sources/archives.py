@@ -23,12 +23,13 @@ from transitloom.functions.records import split_record
 from transitloom.model import TABLES
 from transitloom.sources.files import Folder
 from transitloom.sources.raw import RawFeeds, delivery_facts, read_register
-from transitloom.sources.scratch import scratch_path
+from transitloom.sources.scratch import materialize, scratch_path
 from transitloom.tasks import storage, unzip
 
 # Small archives share a task up to this size; a larger one gets a task for each of its tables.
 _ARCHIVE_BYTES_PER_TASK = 32 * 2**20
 _WIDEST_TABLE = max(len(table.raw_columns) for table in TABLES.values())
+_LARGE_BLOCK = 500
 _MEMBERS = "members"
 
 _LISTING_SCHEMA = pa.schema(
@@ -72,6 +73,7 @@ class Archives:
             pa.Table.from_pylist(entries, _LISTING_SCHEMA),
             from_arrow_schema(_LISTING_SCHEMA, prefer_timestamp_ntz=True),
         )
+        listing = materialize(listing.hint("rebalance"))
         all_tables = F.lit(list(TABLES))
         table_sets = F.when(
             F.col("n_bytes") > _ARCHIVE_BYTES_PER_TASK,
@@ -113,7 +115,10 @@ class Archives:
         """Parse all feeds. Those listed under ``failures`` may have left some of their records."""
         spark = self.requests.sparkSession
         blocks = self._blocks(with_records=True)
-        parsed = _parse(blocks.repartition("feed_id", "table_name", "first_record"))
+        # Large blocks are scattered; small ones gather by table, so that they make few files.
+        lane = f"if(size(records) >= {_LARGE_BLOCK}, xxhash64(feed_id, first_record), 0)"
+        spread = blocks.withColumn("lane", F.expr(lane)).hint("rebalance", "table_name", "lane")
+        parsed = _parse(spread)
         path = scratch_path(spark)
         parsed.write.partitionBy("section").parquet(path)
         staged = spark.read.schema(parsed.schema).parquet(path)
@@ -129,7 +134,7 @@ class Archives:
             return staged.where(f"section = '{name}'").selectExpr("feed_id", *named)
 
         failures = members.where("error IS NOT NULL").select("feed_id", "table_name", "error")
-        return RawFeeds(read, failures.distinct())
+        return RawFeeds(spark, read, failures.distinct())
 
     def _blocks(self, with_records: bool) -> DataFrame:
         task = partial(unzip.unpack, folder=self.folder, with_records=with_records)

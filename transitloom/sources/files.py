@@ -28,7 +28,8 @@ class Folder:
         """The names inside a subfolder, none if it is missing."""
         if not self.has(name):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(name)))
+        entries = self._system.listStatus(self._at(name))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

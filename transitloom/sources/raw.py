@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from transitloom.model import TABLES
 from transitloom.operators.cleaning import align_columns, clean, reconcile_aliases
+from transitloom.policy import Policy
 from transitloom.sources.scratch import materialize
 
 REGISTER = "feeds"
@@ -37,10 +38,17 @@ class RawFeeds:
         failures: ``feed_id``, ``table_name`` and ``error`` of deliveries that could not be read.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], failures: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        failures: DataFrame | None = None,
+    ):
+        self._spark = spark
         self._read = cache(read)
         self._reconciled: dict[str, DataFrame] = {}
         self.failures = failures
+        self.policy = Policy.of(spark)
 
     @property
     def deliveries(self) -> DataFrame:
@@ -77,7 +85,7 @@ class RawFeeds:
             return rows.join(feed_ids, "feed_id", "semi")
 
         failures = None if self.failures is None else narrowed(self.failures)
-        return RawFeeds(lambda name: narrowed(self._read(name)), failures)
+        return RawFeeds(self._spark, lambda name: narrowed(self._read(name)), failures)
 
 
 RawSource = str | RawFeeds
@@ -98,7 +106,7 @@ def open_raw(spark: SparkSession, source: RawSource) -> RawFeeds:
             return spark.read.schema(TABLES[name].raw_schema).parquet(landing_path(source, name))
         return _present_headers(unpacked()) if name == "headers" else delivery_facts(unpacked())
 
-    return RawFeeds(read)
+    return RawFeeds(spark, read)
 
 
 def landing_path(folder: str, name: str) -> str:

@@ -44,8 +44,12 @@ def has_specification(job: Callable) -> bool:
 
 
 def specification(job: Callable) -> str:
-    """The job's statement, made self-contained with the views that it needs."""
-    statement = _file_of(job).read_text(encoding="utf-8")
+    """The job's statement, ready to run."""
+    return with_views(_file_of(job).read_text(encoding="utf-8"))
+
+
+def with_views(statement: str) -> str:
+    """Make a statement self-contained, by putting the views that it needs in front of it."""
     views = dict(_views())
     views["text_stop_times"] = (
         "FROM repaired_stop_times" if _USES_HEADERS in statement else "FROM raw_stop_times"

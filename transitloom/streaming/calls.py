@@ -21,7 +21,9 @@ ROUTE_SERVICE_SPAN = UpsertTable("route_service_span", [*ROUTE, "route_long_name
 ORPHAN_CALLS = UpsertTable("orphan_calls", TRIP, visible="n_rows > 0")
 
 
-def start_stop_hourly_calls(store: Store, inbox: str, interval: str | None = None) -> StreamingQuery:
+def start_stop_hourly_calls(
+    store: Store, inbox: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``STOP_HOURLY_CALLS``, the scheduled departures per stop and hour of the service day.
 
     A row that is sent again counts once, however much later it comes.
@@ -50,7 +52,7 @@ def stream_stop_hourly_calls(
 def start_route_service_span(
     store: Store, timetable: Timetable, inbox: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``ROUTE_SERVICE_SPAN`` up to date, for trips and routes that are known from the start."""
+    """Keep ``ROUTE_SERVICE_SPAN`` up to date, for trips and routes known from the start."""
     trips = materialize(trip_routes(timetable))
     spans = span_of_routes(arriving_rows(store.spark, inbox, "stop_times").join(trips, TRIP))
 

@@ -74,8 +74,10 @@ def stream_current_feeds(spark: SparkSession, source: str, output: str | None =
     return CURRENT_FEEDS.read(store)
 
 
-def start_weekly_deliveries(store: Store, inbox: str, interval: str | None = None) -> StreamingQuery:
-    """Keep ``WEEKLY_DELIVERIES``, counts by the week of publication. Late ones update past weeks."""
+def start_weekly_deliveries(
+    store: Store, inbox: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep ``WEEKLY_DELIVERIES``, counts by week of publication. Late ones update past weeks."""
     issued = snapshot_time().cast("date")
     weeks = (
         arriving_deliveries(store.spark, inbox)

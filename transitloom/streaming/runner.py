@@ -91,7 +91,9 @@ def _schema(name: str) -> T.StructType | str:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    unset = {
+        key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None
+    }
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

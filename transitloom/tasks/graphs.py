@@ -38,7 +38,8 @@ def rank_nodes(links: pa.Table, damping: float, n_steps: int) -> pa.Table:
         received = np.bincount(taker, score[giver] * share, n_nodes)
         spread = score[total_weight == 0].sum() / n_nodes
         score = (1 - damping) / n_nodes + damping * (received + spread)
-    return pa.table({"feed_id": pa.repeat(links["feed_id"][0], n_nodes), "node": nodes, "score": score})
+    feed_ids = pa.repeat(links["feed_id"][0], n_nodes)
+    return pa.table({"feed_id": feed_ids, "node": nodes, "score": score})
 
 
 def search_paths(rows: pa.Table, limit: float) -> Iterator[pa.RecordBatch]:

@@ -4,9 +4,9 @@ Feeds need not be valid. These terms are used throughout the library:
 
 * **Cleaned** rows are typed, and nothing is dropped.
 * **Keyed** rows are cleaned rows in which identical ones count once, and rows with a null in their
-  key or in conflict over a key are dropped. An id is **listed** if its table has a keyed row for it.
-* A **call** is a keyed ``stop_times`` row that names a stop. It is **timed** if either clock is well
-  formed; if only one is, it serves as both.
+  key or in conflict over a key are dropped. An id is **listed** if it has a keyed row.
+* A **call** is a keyed ``stop_times`` row that names a stop. It is **timed** if either clock is
+  well formed; if only one is, it serves as both.
 * A **hop** leads from a timed call to the trip's next timed call.
 
 Every id is local to its feed, so ``feed_id`` leads every key, join and group.
@@ -159,7 +159,7 @@ class Timetable:
         return trips.join(self.keyed("routes", "route_type"), ROUTE, "left")
 
     def located_stops(self, *columns: str) -> DataFrame:
-        """The listed stops that have a position: key, ``stop_lat``, ``stop_lon`` and the columns."""
+        """The listed stops with a position: key, ``stop_lat``, ``stop_lon`` and the columns."""
         stops = self.keyed("stops", "stop_lat", "stop_lon", *columns)
         return stops.where(is_position("stop_lat", "stop_lon"))
 
@@ -200,7 +200,7 @@ def open_timetable(spark: SparkSession, source: Source, use_headers: bool = Fals
 
 
 def newest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each publisher's delivery with the latest ``snapshot_at``, ties to the greatest ``feed_id``."""
+    """Each publisher's feed with the latest ``snapshot_at``, ties to the greatest ``feed_id``."""
     newest = F.expr("max(struct(snapshot_at, feed_id)) AS newest")
     return deliveries.groupBy("publisher_id").agg(newest).select("publisher_id", "newest.*")
 

@@ -15,7 +15,9 @@ WINDOW in_time AS (PARTITION BY publisher_id ORDER BY snapshot_at, feed_id);
 
 CREATE VIEW headers AS
 SELECT feed_id, table_name, file.header
-FROM (SELECT feed_id, unnest(files) AS file, generate_subscripts(files, 1) AS place FROM folder_feeds)
+FROM (
+    SELECT feed_id, unnest(files) AS file, generate_subscripts(files, 1) AS place FROM folder_feeds
+)
 JOIN input_tables ON file.name = table_name || '.txt'
 QUALIFY place = max(place) OVER (PARTITION BY feed_id, table_name) AND len(file.header) > 0;
 
