@@ -139,6 +139,11 @@ def test_all_tables_are_stored_with_their_schema(variants):
     assert dict(tuples(variants.read("route_type"))) == LOOKUPS["route_type"]
 
 
+def test_unchecked_rows_cannot_join_checked_ones(spark, variants, awkward):
+    with pytest.raises(ValueError, match="checked feeds"):
+        tables.load_stops(spark, awkward, variants.store.folder.path)
+
+
 def test_the_header_decides_where_drop_offs_come_from(variants):
     calls = variants.read("stop_times").where("trip_id = 't1'").orderBy("stop_sequence")
     assert tuples(calls.where("feed_id = 'plain'").drop("feed_id")) == [

@@ -45,7 +45,8 @@ def test_scanning_in_ranges_equals_one_window(cramped):
         greatest=ordering.running_max("value"),
         number=ordering.position(),
     )
-    assert set(tuples(scanned.drop("value"))) == expected
+    results = ["before", "after", "first", "greatest", "number"]
+    assert set(tuples(scanned.select("key", "place", *results))) == expected
 
 
 @pytest.mark.parametrize("how", ["inner", "semi"])

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support.comparison import tuples
-from transitloom.sources.scratch import materialize, materialize_together, shared_folder
+from transitloom.sources.scratch import (
+    materialize,
+    materialize_together,
+    shared_folder,
+    short_lived_scratch,
+)
 from transitloom.sources.store import ConcurrentRunError, Store, publish
 from transitloom.streaming.upserts import UpsertTable
 
@@ -78,6 +85,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert (tuples(first), tuples(second)) == ([(0,)], [("x",)])
 
 
+def test_a_block_removes_only_its_own_intermediate_results(spark):
+    earlier = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        path = Path(urlparse(materialize(earlier).inputFiles()[0]).path)
+        assert path.exists()
+    assert not path.exists() and earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from transitloom.operators.joins import broadcast_if_small, crowded_keys, join_null_safe
-from transitloom.session import rows_per_task
+from transitloom.session import n_partitions, rows_per_task
 from transitloom.sources.scratch import materialize
 
 
@@ -83,15 +83,32 @@ class Ordering:
     oversized: DataFrame | None
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column for each scan."""
+        """Add one column for each scan.
+
+        If groups had to be cut, the result also has a column that tells a further scan where.
+        """
         rows = rows.withColumns({name: scan.value for name, scan in scans.items()})
         if self.oversized is None:
             return self._scan_within(rows, self.keys, scans)
-        ordinary = join_null_safe(rows, self.oversized, self.oversized.columns, "anti")
-        large = join_null_safe(rows, self.oversized, self.oversized.columns, "semi")
-        return self._scan_within(ordinary, self.keys, scans).unionByName(
-            self._scan_in_ranges(large, scans)
+        if self._range not in rows.columns:
+            rows = self._cut(rows, self.oversized)
+        ordinary = self._scan_within(rows.where(f"{self._range} IS NULL"), self.keys, scans)
+        # Range bounds come from a sample, so the cut is written down before it is used twice.
+        ranges = materialize(rows.where(f"{self._range} IS NOT NULL"))
+        return ordinary.unionByName(self._scan_in_ranges(ranges, scans))
+
+    @property
+    def _range(self) -> str:
+        return "_".join(["range_of", *self.keys, *self.order])
+
+    def _cut(self, rows: DataFrame, oversized: DataFrame) -> DataFrame:
+        """Number the ranges of the oversized groups, and leave that column null in the others."""
+        ordinary, large = (
+            join_null_safe(rows, oversized, oversized.columns, how) for how in ("anti", "semi")
         )
+        cut = large.repartitionByRange(n_partitions(rows.sparkSession), *self.keys, *self.order)
+        numbered = cut.withColumn(self._range, F.spark_partition_id())
+        return ordinary.unionByName(numbered, allowMissingColumns=True)
 
     def _scan_within(
         self, rows: DataFrame, keys: Sequence[str], scans: dict[str, Scan]
@@ -99,18 +116,12 @@ class Ordering:
         window = Window.partitionBy(*keys).orderBy(*self.order)
         return rows.withColumns({name: scan.local(name, window) for name, scan in scans.items()})
 
-    def _scan_in_ranges(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        # Range bounds come from a sample, so the cut is written down before it is used twice.
-        n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        cut = rows.repartitionByRange(n_ranges, *self.keys, *self.order)
-        ranges = materialize(cut.withColumn("range_no", F.spark_partition_id()))
-        range_keys = [*self.keys, "range_no"]
-
-        order = F.struct(*self.order)
+    def _scan_in_ranges(self, ranges: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        range_keys, order = [*self.keys, self._range], F.struct(*self.order)
         summaries = ranges.groupBy(*range_keys).agg(
             *(scan.summary(F.col(name), order).alias(name) for name, scan in scans.items())
         )
-        across = Window.partitionBy(*self.keys).orderBy("range_no")
+        across = Window.partitionBy(*self.keys).orderBy(self._range)
         carried = summaries.select(
             *range_keys,
             *(scan.carried(name, across).alias(f"carried_{name}") for name, scan in scans.items()),
@@ -120,7 +131,7 @@ class Ordering:
             name: scan.combine(F.col(name), F.col(f"carried_{name}"))
             for name, scan in scans.items()
         }
-        return joined.withColumns(combined).select(*rows.columns)
+        return joined.withColumns(combined).select(*ranges.columns)
 
 
 def oversized_groups(rows: DataFrame, *keys: str) -> DataFrame | None:

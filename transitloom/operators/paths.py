@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from transitloom.operators.joins import union_all
 from transitloom.operators.shards import into_shards
+from transitloom.session import n_partitions, rows_per_task
 from transitloom.sources.scratch import materialize
 from transitloom.tasks.graphs import search_paths
 
 _SHARD = ["feed_id", "shard"]
 _REACHED = ["feed_id", "origin", "node"]
-_STARTS_PER_TASK = 500
+# A shard is copied to a task for every so many starts, but only a few times unless memory demands.
+_STARTS_PER_TASK = 250
+_USUAL_COPIES = 16
 
 
 def cheapest_paths(
@@ -62,7 +65,12 @@ def _search_across_shards(links: DataFrame, starts: DataFrame, limit: float) ->
 
 def _search(links: DataFrame, starts: DataFrame, limit: float) -> DataFrame:
     """Search the shards that have starts. A shard with many is copied to several tasks."""
-    crews = starts.groupBy(*_SHARD).agg(F.expr(f"ceil(count(*) / {_STARTS_PER_TASK}) AS n_tasks"))
+    spark = links.sparkSession
+    for_speed = f"least(count(*) / {_STARTS_PER_TASK}, {_USUAL_COPIES})"
+    for_memory = f"count(*) / {rows_per_task(spark)}"
+    crews = starts.groupBy(*_SHARD).agg(
+        F.expr(f"ceil(greatest({for_speed}, {for_memory})) AS n_tasks")
+    )
     dealt = starts.join(crews, _SHARD).selectExpr(
         *_SHARD, "pmod(xxhash64(origin), n_tasks) AS task", "origin", "node AS from_node", "cost"
     )
@@ -73,9 +81,8 @@ def _search(links: DataFrame, starts: DataFrame, limit: float) -> DataFrame:
         yield from search_paths(pa.Table.from_batches(batches), limit)
 
     # The search is dear for its bytes, so the number of tasks is not left to adaptive coalescing.
-    n_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        work.repartition(n_partitions, *_SHARD, "task")
+        work.repartition(n_partitions(spark), *_SHARD, "task")
         .groupBy(*_SHARD, "task")
         .applyInArrow(search, "feed_id string, origin string, node string, cost bigint")
     )

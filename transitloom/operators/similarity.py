@@ -51,7 +51,11 @@ def overlapping_sets(members: DataFrame, min_similarity: float) -> DataFrame:
         .selectExpr("* EXCEPT (total_size)", "total_size - n_shared AS n_union")
     )
     equal = sets.where("set_id = original AND n_copies > 1").selectExpr(
-        "feed_id", "set_id AS original_a", "set_id AS original_b", "size AS n_shared", "size AS n_union"
+        "feed_id",
+        "set_id AS original_a",
+        "set_id AS original_b",
+        "size AS n_shared",
+        "size AS n_union",
     )
     similar = (
         shared.unionByName(equal)

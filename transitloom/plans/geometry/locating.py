@@ -55,7 +55,11 @@ def locate_calls_on_shapes(spark: SparkSession, source: Source, slack_m: float =
 
 
 def _close_passes(
-    timetable: Timetable, patterns: DataFrame, segments: DataFrame, lengths: DataFrame, slack_m: float
+    timetable: Timetable,
+    patterns: DataFrame,
+    segments: DataFrame,
+    lengths: DataFrame,
+    slack_m: float,
 ) -> DataFrame:
     """Each stop's ``passes`` on each of its shapes, at most one per part of the shape."""
     stops = patterns.selectExpr(*SHAPE, "explode(stop_ids) AS stop_id").distinct()

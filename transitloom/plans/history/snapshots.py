@@ -111,7 +111,11 @@ def _compare_keys(timetable: Timetable, chain: DataFrame) -> DataFrame:
             .where(" AND ".join(f"{column} IS NOT NULL" for column in table.key))
             .withColumn("fingerprint", row_fingerprint(*table.value_columns))
             .selectExpr(
-                "feed_id", f"'{name}' AS table_name", f"{first} AS id", f"{second} AS sequence", "fingerprint"
+                "feed_id",
+                f"'{name}' AS table_name",
+                f"{first} AS id",
+                f"{second} AS sequence",
+                "fingerprint",
             )
         )
 

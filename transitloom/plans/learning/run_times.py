@@ -48,7 +48,12 @@ def predict_run_times(
         model, predicted = None, hops.withColumn("prediction", F.lit(None))
     else:
         forest = RandomForestRegressor(
-            weightCol="weight", numTrees=8, maxDepth=10, maxBins=128, featureSubsetStrategy="all", seed=SEED
+            weightCol="weight",
+            numTrees=8,
+            maxDepth=10,
+            maxBins=128,
+            featureSubsetStrategy="all",
+            seed=SEED,
         )
         categories = {"ml_attr": {"type": "nominal", "num_vals": len(_MODES) + 1}}
         assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")

@@ -14,14 +14,16 @@ from transitloom.model import LOOKUPS, TABLES
 from transitloom.operators.joins import union_all
 from transitloom.sources.lookups import lookup_table
 from transitloom.sources.raw import RawSource, open_raw
-from transitloom.sources.store import open_output, publish, publish_table
+from transitloom.sources.store import Store, open_output, publish
+from transitloom.sources.warehouse import FEED_STATUS
 
 
 def load_table(
     spark: SparkSession, source: RawSource, name: str, output: str | None = None
 ) -> DataFrame:
     """Clean and store the input table with this name."""
-    return publish_table(open_raw(spark, source).cleaned(name), name, output)
+    store = _unchecked_store(spark, output, name)
+    return publish(store, **{name: open_raw(spark, source).cleaned(name)}).read(name)
 
 
 def load_agency(spark: SparkSession, source: RawSource, output: str | None = None) -> DataFrame:
@@ -89,7 +91,7 @@ def load_unchecked(spark: SparkSession, source: RawSource, output: str | None =
     """Store all 13 tables without the gate, to look into rejected feeds. Gives the rows written."""
     raw = open_raw(spark, source)
     tables = {name: raw.cleaned(name) for name in TABLES} | lookup_tables(spark)
-    snapshot = publish(open_output(spark, output, "unchecked"), **tables)
+    snapshot = publish(_unchecked_store(spark, output, "unchecked"), **tables)
     counts = ", ".join(f"('{name}', {snapshot.n_rows(name)}L)" for name in sorted(tables))
     return spark.sql(f"SELECT * FROM VALUES {counts} AS written(table_name, row_count)")
 
@@ -121,3 +123,10 @@ def seed_lookups(spark: SparkSession, source: RawSource, output: str | None = No
 def lookup_tables(spark: SparkSession) -> dict[str, DataFrame]:
     """Both lookups by name, ready to be written."""
     return {name: lookup_table(spark, name) for name in LOOKUPS}
+
+
+def _unchecked_store(spark: SparkSession, output: str | None, job: str) -> Store:
+    store = open_output(spark, output, job)
+    if FEED_STATUS in store.snapshot():
+        raise ValueError(f"{output} holds checked feeds, on whose constraints its readers rely")
+    return store

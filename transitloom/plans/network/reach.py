@@ -22,7 +22,7 @@ from transitloom.sources.scratch import materialize, materialize_together
 from transitloom.timetable import STOP, TRIP, Source, Timetable, open_timetable
 
 # Consecutive calls share a shard, so that a search follows a ride without crossing between shards.
-_STRETCH = "xxhash64(trip_id, stop_sequence DIV 1024)"
+_STRETCH = "xxhash64(trip_id, stop_sequence DIV 32768)"
 _AT_STOP = "stop "
 
 
@@ -33,22 +33,27 @@ def fewest_rides(spark: SparkSession, source: Source) -> DataFrame:
     enter and nothing to follow or leave, so its links grow with its calls and not with their pairs.
     """
     timetable = open_timetable(spark, source, use_headers=True)
-    calls = materialize(_calls_of_distinct_trips(timetable))
+    served = materialize(_stops_of_distinct_trips(timetable))
+    useful = served.selectExpr(
+        *TRIP,
+        "stop_id",
+        "first_boarding",
+        "last_exit",
+        "explode(array_distinct(array_compact(array(first_boarding, last_exit)))) AS stop_sequence",
+    )
+    calls = timetable.trip_order.scan(useful, next_sequence=following("stop_sequence"))
     stop = f"'{_AT_STOP}' || stop_id"
     arriving, onward = (f"{it} || ' on ' || trip_id" for it in ("stop_sequence", "next_sequence"))
     moves = f"""stack(3,
-        if(can_board, {stop}, NULL), {onward}, 1L,
+        if(stop_sequence = first_boarding, {stop}, NULL), {onward}, 1L,
         {arriving}, {onward}, 0L,
-        {arriving}, if(can_leave, {stop}, NULL), 0L
+        {arriving}, if(stop_sequence = last_exit, {stop}, NULL), 0L
     ) AS (from_node, to_node, cost)"""
     links = calls.selectExpr("feed_id", moves, "bigint(NULL) AS departs", f"{_STRETCH} AS stretch")
 
-    visits = calls.groupBy(*STOP).agg(F.sum("n_trips").alias("count"))
-    hubs = materialize(_hubs(visits))
-    rides = cheapest_paths(
-        links.where("from_node IS NOT NULL AND to_node IS NOT NULL"),
-        hubs.selectExpr("feed_id", f"'{_AT_STOP}' || origin AS origin"),
-    )
+    visits = served.groupBy(*STOP).agg(F.sum("n_calls").alias("count"))
+    links, hubs = materialize_together(links.dropna(subset=["from_node", "to_node"]), _hubs(visits))
+    rides = cheapest_paths(links, hubs.selectExpr("feed_id", f"'{_AT_STOP}' || origin AS origin"))
     at_stops = rides.where(F.col("node").startswith(_AT_STOP)).selectExpr(
         "feed_id", f"substr(node, {len(_AT_STOP) + 1}) AS stop_id", "cost AS n_rides"
     )
@@ -95,8 +100,8 @@ def stop_accessibility(spark: SparkSession, source: Source, max_ride_secs: int =
         timetable.hops(calls)
         .where("run_secs >= 0")
         .groupBy("feed_id", F.expr("from_stop_id AS from_node"), F.expr("to_stop_id AS to_node"))
-        .agg(F.min("run_secs").alias("cost"))
-        .selectExpr("*", "bigint(NULL) AS departs", "xxhash64(from_node, to_node) AS stretch")
+        .agg(F.min("run_secs").alias("cost"), F.expr(f"min({_STRETCH}) AS stretch"))
+        .selectExpr("*", "bigint(NULL) AS departs")
     )
     timed_stops = calls.where("departure_secs IS NOT NULL").select(*STOP).distinct()
     links, origins = materialize_together(quickest, timed_stops.toDF("feed_id", "origin"))
@@ -114,8 +119,11 @@ def _hubs(visits: DataFrame) -> DataFrame:
     return visits.groupBy("feed_id").agg(busiest)
 
 
-def _calls_of_distinct_trips(timetable: Timetable) -> DataFrame:
-    """The calls of one trip for all ``n_trips`` that have the same stops and boarding limits."""
+def _stops_of_distinct_trips(timetable: Timetable) -> DataFrame:
+    """The stops of one trip for all that have the same stops and boarding limits.
+
+    Of several visits to a stop, only the ``first_boarding`` and the ``last_exit`` matter.
+    """
     limited = timetable.calls("pickup_type", "drop_off_type").selectExpr(
         *TRIP,
         "stop_sequence",
@@ -123,13 +131,20 @@ def _calls_of_distinct_trips(timetable: Timetable) -> DataFrame:
         f"NOT pickup_type <=> {NOT_POSSIBLE} AS can_board",
         f"NOT drop_off_type <=> {NOT_POSSIBLE} AS can_leave",
     )
-    order = timetable.trip_order
     examples = (
-        order.scan(limited, place=position())
+        timetable.trip_order.scan(limited, place=position())
         .groupBy(*TRIP)
         .agg(set_fingerprint("place", "stop_id", "can_board", "can_leave").alias("pattern"))
         .groupBy("feed_id", "pattern")
         .agg(F.min("trip_id").alias("trip_id"), F.count("*").alias("n_trips"))
         .drop("pattern")
     )
-    return order.scan(limited.join(examples, TRIP), next_sequence=following("stop_sequence"))
+    return (
+        limited.join(examples, TRIP)
+        .groupBy(*TRIP, "stop_id")
+        .agg(
+            F.expr("min(stop_sequence) FILTER (WHERE can_board) AS first_boarding"),
+            F.expr("max(stop_sequence) FILTER (WHERE can_leave) AS last_exit"),
+            F.sum("n_trips").alias("n_calls"),
+        )
+    )

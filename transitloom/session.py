@@ -54,6 +54,19 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("transitloom").config(map=settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def n_partitions(spark: SparkSession) -> int:
+    """The width of shuffles that adaptive execution doesn't size: as set, or locally the cores."""
+    key = "spark.sql.shuffle.partitions"
+    if is_local(spark) and spark.conf.get(key, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(key))
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group, such as a trip or a feed's network, that one task takes.
 

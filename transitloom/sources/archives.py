@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from transitloom.functions.layouts import names_by_table
 from transitloom.functions.records import split_record
 from transitloom.model import TABLES
+from transitloom.policy import Policy
 from transitloom.sources.files import Folder
 from transitloom.sources.raw import RawFeeds, delivery_facts, read_register
 from transitloom.sources.scratch import materialize, scratch_path
@@ -51,7 +52,7 @@ class Archives:
         deliveries: One row per feed, as in ``RawFeeds``.
         requests: What each task is to unpack, as ``unzip.unpack`` takes it.
         folder: Where the files lie, unless the requests hold the bytes.
-        fingerprint: Changes whenever a file is added, removed or replaced.
+        fingerprint: Changes whenever a file is added, removed or replaced, or the policy changes.
     """
 
     deliveries: DataFrame
@@ -93,7 +94,7 @@ class Archives:
             deliveries,
             requests.repartition(max(n_tasks, spark.sparkContext.defaultParallelism)),
             location,
-            hashlib.sha256(repr((location, entries)).encode()).hexdigest()[:24],
+            hashlib.sha256(repr((location, entries, Policy.of(spark))).encode()).hexdigest()[:24],
         )
 
     @classmethod
@@ -101,7 +102,7 @@ class Archives:
         """The zipped feeds that a register of deliveries holds as bytes."""
         zipped = register.where("archive IS NOT NULL")
         requests = zipped.select("feed_id", "archive", F.lit(list(TABLES)).alias("tables"))
-        return cls(delivery_facts(zipped), requests)
+        return cls(materialize(delivery_facts(zipped)), requests)
 
     def members(self) -> DataFrame:
         """Read every table through, without parsing it, and give one row for each.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -55,13 +57,25 @@ class Folder:
             self._system.delete(draft, False)
             raise FileExistsError(self.child(name))
 
-    def make_temporary(self, label: str) -> str:
+    def make_temporary(self) -> str:
         """Create a new, uniquely named subfolder that is removed when the application ends."""
-        name = f"{label}-{uuid4().hex}"
-        created = self._at(name)
-        self._system.mkdirs(created)
+        created = self._make_unique()
         self._system.deleteOnExit(created)
-        return self.child(name)
+        return created.toString()
+
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """Create a new, uniquely named subfolder that is removed when the block ends."""
+        created = self._make_unique()
+        try:
+            yield created.toString()
+        finally:
+            self._system.delete(created, True)
+
+    def _make_unique(self):
+        created = self._at(f"scratch-{uuid4().hex}")
+        self._system.mkdirs(created)
+        return created
 
     def _at(self, name: str):
         return self._make_path(self.child(name))

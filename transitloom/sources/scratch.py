@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial, reduce
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -11,11 +14,13 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitloom.session import is_local
 from transitloom.sources.files import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"Set {SHARED_FOLDER} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="transitloom-"))
     return context.getCheckpointDir()
@@ -44,8 +49,19 @@ def scratch_path(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context not in _scratch_folders:
         parent = Folder(spark, f"{shared_folder(spark)}/transitloom")
-        _scratch_folders[context] = parent.make_temporary("scratch")
-    return f"{_scratch_folders[context]}/{uuid4().hex}"
+        _scratch_folders[context] = parent.make_temporary()
+    return f"{_block_folder.get() or _scratch_folders[context]}/{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block as it ends, as a job that never ends must."""
+    with Folder(spark, f"{shared_folder(spark)}/transitloom").temporary() as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from transitloom.model import TABLES
 from transitloom.operators.cleaning import clean
+from transitloom.session import n_partitions
 from transitloom.sources.raw import REGISTER, REGISTER_SCHEMA, landing_path
-from transitloom.sources.scratch import scratch_path
+from transitloom.sources.scratch import scratch_path, short_lived_scratch
 from transitloom.sources.store import Store
 
 # Bounds the work that a failed batch has to repeat, and what one hot key can send to one task.
@@ -46,9 +47,14 @@ def start_query(
         interval: How often to look for files, such as ``1 minute``. Without it, the query works
             off what has arrived and stops.
     """
+
+    def handle(batch: DataFrame, _: int) -> None:
+        with short_lived_scratch(store.spark):
+            apply(batch)
+
     writer = (
         changes.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: apply(batch))
+        .foreachBatch(handle)
         .option("checkpointLocation", store.folder.child("progress"))
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
@@ -91,9 +97,8 @@ def _schema(name: str) -> T.StructType | str:
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    unset = {
-        key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None
-    }
+    wanted = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": n_partitions(spark)}
+    unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

@@ -28,7 +28,7 @@ from transitloom.operators.joins import broadcast_if_small
 from transitloom.operators.ordering import Ordering, following, oversized_groups
 from transitloom.sources.raw import RawFeeds, open_raw
 from transitloom.sources.store import Snapshot, Store
-from transitloom.sources.warehouse import live_table, published_feeds
+from transitloom.sources.warehouse import FEED_STATUS, live_table, published_feeds
 
 TRIP = ["feed_id", "trip_id"]
 ROUTE = ["feed_id", "route_id"]
@@ -71,7 +71,7 @@ class Timetable:
         def read(name: str) -> DataFrame:
             return published_feeds(snapshot) if name == "deliveries" else live_table(snapshot, name)
 
-        return cls(read, is_checked=True)
+        return cls(read, is_checked=FEED_STATUS in snapshot)
 
     @property
     def deliveries(self) -> DataFrame:
