@@ -26,7 +26,7 @@ from transitloom.model import TABLES
 from transitloom.plans.loading.scans import feed_archive_scan, feed_csv_scan
 from transitloom.sources import archives
 from transitloom.tasks import unzip
-from transitloom.tasks.storage import StorageError
+from transitloom.tasks.feed_files import StorageError
 
 
 def assert_scans_match(spark, folder: str, contents: dict[str, bytes]) -> None:

@@ -10,7 +10,7 @@ from tests.support.landing import HARBOUR, folder_feed, write_landing
 from transitloom.plans.learning.modes import predict_route_mode
 from transitloom.plans.learning.rhythms import stop_service_clusters
 from transitloom.plans.learning.run_times import predict_run_times
-from transitloom.sources.store import Store
+from transitloom.storage.store import Store
 
 
 def reported(spark, folder, name: str):

@@ -24,8 +24,8 @@ from transitloom.plans.reports.exports import feed_reports
 from transitloom.policy import NULL_TOKENS_SETTING, TOLERANCES, TOLERATED_SETTING, Policy
 from transitloom.sources.archives import Archives
 from transitloom.sources.raw import open_raw
-from transitloom.sources.store import Run, Store
 from transitloom.sources.warehouse import FEED_STATUS, RETIRED_FEEDS, VIOLATIONS, live_table
+from transitloom.storage.store import Run, Store
 from transitloom.streaming.deliveries import stream_feed_etl
 
 
@@ -183,7 +183,8 @@ def test_the_route_sheet_combines_the_reports(spark, small_sample, unzipped, tmp
     assert len(reports.tables) == 5
     for name, stored in reports.tables.items():
         rows = rows_of(getattr(standard, name))
-        files = sorted((tmp_path / "reports" / stored.folders[0]).glob("*.parquet"))
+        (written,) = stored.folders
+        files = sorted((tmp_path / "reports" / written).glob("*.parquet"))
         assert [row for file in files for row in pq.read_table(file).to_pylist()] == rows
         for row in rows:
             expected.get((row["feed_id"], row.get("route_id")), {}).update(row)

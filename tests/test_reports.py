@@ -12,7 +12,7 @@ from transitloom.model import STORED_TABLES
 from transitloom.plans.loading.etl import feed_etl, feed_folder_etl
 from transitloom.plans.reports import adhoc, standard
 from transitloom.plans.reports.exports import route_calls_export
-from transitloom.sources.store import Store
+from transitloom.storage.store import Store
 
 ANSWERS = {
     "trips_per_route": [

@@ -9,13 +9,13 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support.comparison import tuples
-from transitloom.sources.scratch import (
+from transitloom.storage.scratch import (
     materialize,
     materialize_together,
     shared_folder,
     short_lived_scratch,
 )
-from transitloom.sources.store import ConcurrentRunError, Store, publish
+from transitloom.storage.store import ConcurrentRunError, Store, publish
 from transitloom.streaming.upserts import UpsertTable
 
 
@@ -63,19 +63,30 @@ def test_the_latest_version_is_found_among_many(store):
 
 
 def test_unused_runs_spare_the_current_and_the_running_one(spark, store):
-    replaced = publish(store, a=spark.range(1)).tables["a"].folders[0]
+    (replaced,) = publish(store, a=spark.range(1)).tables["a"].folders
     publish(store, a=spark.range(2))
     store.begin().write("a", spark.range(3))
     assert store.unused_runs() == [store.folder.child(replaced.rpartition("/")[0])]
 
 
 def test_upserts_survive_repeats_and_compaction(spark, store):
-    table, expected = UpsertTable("t", ["key"], visible="value > 0", max_batches=2), {}
+    table, expected = UpsertTable("t", ["key"], visible="value > 0"), {}
     for changes in [{"a": 1, None: 2}, {"a": 0, "b": 3}, {"a": 0, "b": 3}, {None: 4}, {"a": 5}, {}]:
         table.upsert(store, spark.createDataFrame(list(changes.items()), "key string, value int"))
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert dict(tuples(table.read(store))) == expected
-        assert len(store.snapshot().tables["t"].folders) <= 2
+        assert sum(stored.n_rows for stored in store.snapshot().tables.values()) <= 5
+
+
+def test_many_appends_leave_few_folders_and_spare_the_large_one(spark, store, monkeypatch):
+    monkeypatch.setattr("transitloom.storage.store._MOST_FOLDERS", 3)
+    (large,) = publish(store, a=spark.range(100)).tables["a"].folders
+    for value in range(100, 107):
+        run = store.begin()
+        run.write("a", spark.range(value, value + 1))
+        folders = run.commit(append=["a"]).tables["a"].folders
+        assert len(folders) <= 3 and large in folders
+    assert sorted(row.id for row in store.snapshot().read("a").collect()) == list(range(107))
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):

@@ -8,8 +8,8 @@ from pyspark.errors import StreamingQueryException
 from tests.support.comparison import tuples
 from tests.support.landing import HARBOUR, Feed, write_landing, zipped
 from transitloom.cli import main
-from transitloom.sources.store import Run, Store
 from transitloom.sources.warehouse import FEED_STATUS
+from transitloom.storage.store import Run, Store
 from transitloom.streaming import calls, deliveries
 
 

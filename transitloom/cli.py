@@ -17,9 +17,9 @@ from transitloom.plans.loading.refresh import compact, refresh_publishers
 from transitloom.plans.reports.adhoc import run_sql
 from transitloom.session import build_session, local_settings
 from transitloom.sources.raw import open_raw
-from transitloom.sources.store import Store, publish_table
+from transitloom.storage.store import Store, publish_table
 from transitloom.streaming import calls, deliveries
-from transitloom.timetable import open_timetable
+from transitloom.timetable.tables import open_timetable
 
 _STREAMS = {
     "feed_etl": deliveries.start_feed_etl,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.operators.shards import into_shards
-from transitloom.sources.scratch import materialize
+from transitloom.storage.scratch import materialize
 from transitloom.tasks.graphs import merge_linked
 
 

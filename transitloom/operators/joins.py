@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.sources.scratch import materialize
+from transitloom.storage.scratch import materialize
 
 _BROADCAST_BYTES = 256 * 2**20
 _ROW_OVERHEAD_BYTES = 64

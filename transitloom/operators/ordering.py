@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from transitloom.operators.joins import broadcast_if_small, crowded_keys, join_null_safe
 from transitloom.session import n_partitions, rows_per_task
-from transitloom.sources.scratch import materialize
+from transitloom.storage.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from transitloom.operators.joins import union_all
 from transitloom.operators.shards import into_shards
 from transitloom.session import n_partitions, rows_per_task
-from transitloom.sources.scratch import materialize
+from transitloom.storage.scratch import materialize
 from transitloom.tasks.graphs import search_paths
 
 _SHARD = ["feed_id", "shard"]

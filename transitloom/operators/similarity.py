@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from transitloom.functions.fingerprints import set_fingerprint
 from transitloom.operators.joins import salted_join
 from transitloom.operators.ordering import Ordering, oversized_groups, position
-from transitloom.sources.scratch import materialize
+from transitloom.storage.scratch import materialize
 
 _SET = ["feed_id", "set_id"]
 _ITEM = ["feed_id", "item"]

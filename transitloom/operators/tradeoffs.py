@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.clocks import time_slot
 from transitloom.operators.joins import union_all
-from transitloom.sources.scratch import materialize
+from transitloom.storage.scratch import materialize
 
 _ENDS = ["from_station", "to_station"]
 _BURDENS = ["walk_secs", "cost"]

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from transitloom.operators.joins import salted_join
 from transitloom.operators.similarity import pairs_of_copies, with_originals
-from transitloom.sources.scratch import materialize, materialize_together
-from transitloom.timetable import Source, open_timetable
+from transitloom.storage.scratch import materialize, materialize_together
+from transitloom.timetable.tables import Source, open_timetable
 
 # Feeds of similarity 0.7 share a band with probability 0.999, those of 0.3 with less than 0.01.
 _BANDS = 128
@@ -38,7 +38,9 @@ def similar_feeds(spark: SparkSession, source: Source, min_similarity: float = 0
 
     # Feeds with the same signature are searched for as one, so a crowd of copies fills no bucket.
     signatures = bands.groupBy("set_id").agg(F.bit_xor("bucket").alias("signature"))
-    feeds = materialize(with_originals(signatures, ["signature"]))
+    # An item can hide behind another in its bin. That matters in tiny sets, whose size shows it.
+    sizes = sketches.selectExpr("set_id", "least(theta_sketch_estimate(sketch), 100) AS size")
+    feeds = materialize(with_originals(signatures.join(sizes, "set_id"), ["signature", "size"]))
     originals = feeds.where("set_id = original")
     buckets = bands.join(originals, "set_id", "semi")
     first, second = (buckets.withColumnRenamed("set_id", f"original_{side}") for side in "ab")

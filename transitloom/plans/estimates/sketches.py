@@ -9,8 +9,8 @@ from transitloom.functions.clocks import hour_of_day
 from transitloom.functions.identifiers import qualified_id
 from transitloom.operators.joins import union_all
 from transitloom.plans.reports.views import route_visits
-from transitloom.sources.store import publish_table
-from transitloom.timetable import ROUTE, TRIP, Source, open_timetable
+from transitloom.storage.store import publish_table
+from transitloom.timetable.tables import ROUTE, TRIP, Source, open_timetable
 
 # A sketch of 2**14 registers takes at most 16 kB and has a standard error below one percent.
 _LOG_REGISTERS = 14

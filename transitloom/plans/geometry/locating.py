@@ -11,11 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitloom.operators.lines import nearest_segments, shape_segments
 from transitloom.operators.ordering import Ordering, following, position, previous, running_max
-from transitloom.sources.scratch import materialize
+from transitloom.storage.scratch import materialize
 from transitloom.tasks.polylines import choose_passes
-from transitloom.timetable import SHAPE, STOP, TRIP, Source, Timetable, open_timetable
+from transitloom.timetable.lines import nearest_segments, shape_segments
+from transitloom.timetable.tables import SHAPE, STOP, TRIP, Source, Timetable, open_timetable
 
 # A longer trip is solved in sections, whose picks are then checked against each other.
 _CALLS_PER_SECTION = 1_000

@@ -16,9 +16,9 @@ from transitloom.operators.ordering import (
     previous,
     running_sum,
 )
-from transitloom.sources.scratch import materialize
-from transitloom.sources.store import publish_table
-from transitloom.timetable import Source, Timetable, open_timetable
+from transitloom.storage.scratch import materialize
+from transitloom.storage.store import publish_table
+from transitloom.timetable.tables import Source, Timetable, open_timetable
 
 _COMPARED_TABLES = ["routes", "stops", "trips", "stop_times"]
 _CHANGES = ("added", "removed", "changed", "unchanged")

@@ -7,8 +7,8 @@ import logging
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
-from transitloom.sources.store import open_output
-from transitloom.timetable import Timetable
+from transitloom.storage.store import open_output
+from transitloom.timetable.tables import Timetable
 
 log = logging.getLogger(__name__)
 

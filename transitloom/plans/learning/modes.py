@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from transitloom.model import LOOKUPS
 from transitloom.plans.learning.evaluation import SEED, publish_report, splits
-from transitloom.sources.scratch import materialize
-from transitloom.timetable import ROUTE, TRIP, Source, Timetable, open_timetable
+from transitloom.storage.scratch import materialize
+from transitloom.timetable.tables import ROUTE, TRIP, Source, Timetable, open_timetable
 
 _MODES = list(LOOKUPS["route_type"])
 # Medians, because a single misplaced stop or mistyped clock would ruin a mean.

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.clocks import hour_of_day
 from transitloom.plans.learning.evaluation import SEED, publish_report
-from transitloom.sources.scratch import materialize
-from transitloom.timetable import STOP, Source, open_timetable
+from transitloom.storage.scratch import materialize
+from transitloom.timetable.tables import STOP, Source, open_timetable
 
 _HOURS = range(24)
 _ATTEMPTS = 20

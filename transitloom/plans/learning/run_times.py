@@ -12,8 +12,8 @@ from transitloom.functions.clocks import hour_of_day
 from transitloom.model import LOOKUPS
 from transitloom.operators.ordering import following, position
 from transitloom.plans.learning.evaluation import SEED, publish_report, splits
-from transitloom.sources.scratch import materialize
-from transitloom.timetable import TRIP, Source, Timetable, open_timetable
+from transitloom.storage.scratch import materialize
+from transitloom.timetable.tables import TRIP, Source, Timetable, open_timetable
 
 _MODES = list(LOOKUPS["route_type"])
 _FEATURES = ["mode", "distance_class", "hour", "untimed_class"]

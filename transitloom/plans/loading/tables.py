@@ -14,8 +14,8 @@ from transitloom.model import LOOKUPS, TABLES
 from transitloom.operators.joins import union_all
 from transitloom.sources.lookups import lookup_table
 from transitloom.sources.raw import RawSource, open_raw
-from transitloom.sources.store import Store, open_output, publish
 from transitloom.sources.warehouse import FEED_STATUS
+from transitloom.storage.store import Store, open_output, publish
 
 
 def load_table(

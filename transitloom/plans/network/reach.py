@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from transitloom.functions.clocks import HOUR_SECS
 from transitloom.functions.fingerprints import set_fingerprint
 from transitloom.model import NOT_POSSIBLE
-from transitloom.operators.calendars import DEFAULT_DAY, trips_on
 from transitloom.operators.ordering import following, position
 from transitloom.operators.paths import cheapest_paths
-from transitloom.operators.runs import in_all_runs, with_trip_start
-from transitloom.sources.scratch import materialize, materialize_together
-from transitloom.timetable import STOP, TRIP, Source, Timetable, open_timetable
+from transitloom.storage.scratch import materialize, materialize_together
+from transitloom.timetable.calendars import DEFAULT_DAY, trips_on
+from transitloom.timetable.runs import in_all_runs, with_trip_start
+from transitloom.timetable.tables import STOP, TRIP, Source, Timetable, open_timetable
 
 # Consecutive calls share a shard, so that a search follows a ride without crossing between shards.
 _STRETCH = "xxhash64(trip_id, stop_sequence DIV 32768)"

@@ -9,8 +9,8 @@ from transitloom.functions.identifiers import qualified_id
 from transitloom.operators.components import connected_components
 from transitloom.operators.ordering import following
 from transitloom.operators.pagerank import page_rank
-from transitloom.sources.scratch import materialize
-from transitloom.timetable import STOP, Source, Timetable, open_timetable
+from transitloom.storage.scratch import materialize
+from transitloom.timetable.tables import STOP, Source, Timetable, open_timetable
 
 
 def network_components(spark: SparkSession, source: Source) -> DataFrame:

@@ -21,8 +21,8 @@ from transitloom.operators.joins import union_all
 from transitloom.plans.quality.inputs import missing_inputs
 from transitloom.policy import Policy
 from transitloom.sources.raw import RawFeeds, RawSource, open_raw
-from transitloom.sources.store import publish_table
 from transitloom.sources.warehouse import VIOLATIONS
+from transitloom.storage.store import publish_table
 
 UNREADABLE = "unreadable"
 

@@ -10,8 +10,8 @@ from transitloom.functions.fingerprints import set_fingerprint
 from transitloom.model import RAIL
 from transitloom.operators.joins import union_all
 from transitloom.operators.ordering import following, position, previous
-from transitloom.operators.runs import usable_periods
-from transitloom.timetable import TRIP, Source, open_timetable
+from transitloom.timetable.runs import usable_periods
+from transitloom.timetable.tables import TRIP, Source, open_timetable
 
 # For each table: its id, and the table whose rows put it to use.
 _USED_BY = {

@@ -8,9 +8,9 @@ from transitloom.plans.loading.etl import load_archives
 from transitloom.plans.reports import standard
 from transitloom.sources.archives import open_archives
 from transitloom.sources.lookups import describe_code
-from transitloom.sources.scratch import output_folder
-from transitloom.sources.store import Snapshot, Store, open_output, publish
-from transitloom.timetable import ROUTE, STOP, TRIP, Source, Timetable, open_timetable
+from transitloom.storage.scratch import output_folder
+from transitloom.storage.store import Snapshot, Store, open_output, publish
+from transitloom.timetable.tables import ROUTE, STOP, TRIP, Source, Timetable, open_timetable
 
 _ROUTE_REPORTS = (
     standard.trips_per_route,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.timetable import ROUTE, TRIP, Source, open_timetable
+from transitloom.timetable.tables import ROUTE, TRIP, Source, open_timetable
 
 _LEVELS = ["feed_id", "agency_id", "route_type"]
 _LEVEL_NAME = """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from transitloom.operators.ranking import sort_report, top_k
 from transitloom.plans.reports import views
-from transitloom.timetable import ROUTE, Source, open_timetable
+from transitloom.timetable.tables import ROUTE, Source, open_timetable
 
 
 def trips_per_route(spark: SparkSession, source: Source) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.clocks import seconds_to_minutes
 from transitloom.sources.lookups import describe_code
-from transitloom.timetable import ROUTE, STOP, TRIP, Source, Timetable, open_timetable
+from transitloom.timetable.tables import ROUTE, STOP, TRIP, Source, Timetable, open_timetable
 
 
 def routes_with_modes(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitloom.operators.calendars import running_dates
-from transitloom.operators.runs import run_totals
-from transitloom.timetable import ROUTE, SERVICE, TRIP, Source, open_timetable, trip_spans
+from transitloom.timetable.calendars import running_dates
+from transitloom.timetable.runs import run_totals
+from transitloom.timetable.tables import ROUTE, SERVICE, TRIP, Source, open_timetable, trip_spans
 
 
 def service_dates(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.operators.fares import FARE, priced_fares, with_offers
-from transitloom.sources.scratch import materialize
-from transitloom.timetable import ROUTE, STOP, TRIP, Source, open_timetable
+from transitloom.storage.scratch import materialize
+from transitloom.timetable.fares import FARE, priced_fares, with_offers
+from transitloom.timetable.tables import ROUTE, STOP, TRIP, Source, open_timetable
 
 
 def route_fares(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitloom.operators.ordering import Ordering, oversized_groups, position
-from transitloom.operators.runs import usable_periods
 from transitloom.operators.similarity import overlapping_sets
-from transitloom.timetable import ROUTE, TRIP, Source, Timetable, open_timetable
+from transitloom.timetable.runs import usable_periods
+from transitloom.timetable.tables import ROUTE, TRIP, Source, Timetable, open_timetable
 
 
 def route_patterns(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.operators.ordering import following, position, previous
-from transitloom.operators.runs import run_starts, shift_to_run, usable_periods, with_trip_start
-from transitloom.timetable import TRIP, Source, open_timetable, trip_spans
+from transitloom.timetable.runs import run_starts, shift_to_run, usable_periods, with_trip_start
+from transitloom.timetable.tables import TRIP, Source, open_timetable, trip_spans
 
 
 def trip_summary(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,11 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitloom.operators.calendars import DEFAULT_DAY, running_dates
 from transitloom.operators.ordering import Ordering, following, oversized_groups
-from transitloom.operators.runs import in_all_runs, run_totals, usable_periods
 from transitloom.plans.geometry.shapes import shape_lengths
-from transitloom.timetable import ROUTE, SERVICE, SHAPE, TRIP, Source, open_timetable, trip_spans
+from transitloom.timetable.calendars import DEFAULT_DAY, running_dates
+from transitloom.timetable.runs import in_all_runs, run_totals, usable_periods
+from transitloom.timetable.tables import (
+    ROUTE,
+    SERVICE,
+    SHAPE,
+    TRIP,
+    Source,
+    open_timetable,
+    trip_spans,
+)
 
 
 def peak_vehicles(spark: SparkSession, source: Source, day: date = DEFAULT_DAY) -> DataFrame:

@@ -1 +1 @@
-"""Reading delivered feeds, and writing and reading published tables."""
+"""Where feeds come from: archives, landing folders and stores of loaded feeds."""

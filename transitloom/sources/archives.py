@@ -8,6 +8,7 @@ header. The parsed text is written once, because checking and cleaning both read
 from __future__ import annotations
 
 import hashlib
+import logging
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
@@ -22,10 +23,12 @@ from transitloom.functions.layouts import names_by_table
 from transitloom.functions.records import split_record
 from transitloom.model import TABLES
 from transitloom.policy import Policy
-from transitloom.sources.files import Folder
 from transitloom.sources.raw import RawFeeds, delivery_facts, read_register
-from transitloom.sources.scratch import materialize, scratch_path
-from transitloom.tasks import storage, unzip
+from transitloom.storage.files import Folder
+from transitloom.storage.scratch import materialize, scratch_path
+from transitloom.tasks import feed_files, unzip
+
+log = logging.getLogger(__name__)
 
 # Small archives share a task up to this size; a larger one gets a task for each of its tables.
 _ARCHIVE_BYTES_PER_TASK = 32 * 2**20
@@ -156,13 +159,14 @@ def open_archives(spark: SparkSession, folder: str) -> Archives:
 def export_archives(register: DataFrame, folder: str) -> str:
     """Write each zipped feed of a register to ``<folder>/<feed_id>.zip`` and return the folder."""
     location = Folder(register.sparkSession, folder).path
-    system, path = storage.file_system(location)
+    system, path = feed_files.file_system(location)
     system.create_dir(path)
     files = register.where("archive IS NOT NULL").select(
         _file_name("feed_id").alias("file_name"), F.col("archive").alias("content")
     )
-    written = files.mapInArrow(partial(storage.write_files, folder=location), "file_name string")
-    written.write.format("noop").mode("append").save()
+    write = partial(feed_files.write_files, folder=location)
+    written = files.mapInArrow(write, "file_name string")
+    log.info("Laid down %d archives in %s", written.count(), location)
     return location
 
 
@@ -176,7 +180,7 @@ def _file_name(feed_id: str) -> Column:
 
 def _list_feeds(location: str) -> list[dict]:
     """The name, size and time of change of each feed in a folder. No file is opened."""
-    system, parent = storage.file_system(location)
+    system, parent = feed_files.file_system(location)
     feeds: dict[str, dict] = {}
     for file in system.get_file_info(fs.FileSelector(parent, recursive=True)):
         name, inside, _ = file.path[len(parent) + 1 :].partition("/")

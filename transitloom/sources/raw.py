@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from transitloom.model import TABLES
 from transitloom.operators.cleaning import align_columns, clean, reconcile_aliases
 from transitloom.policy import Policy
-from transitloom.sources.scratch import materialize
+from transitloom.storage.scratch import materialize
 
 REGISTER = "feeds"
 REGISTER_SCHEMA = """

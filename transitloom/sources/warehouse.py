@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from transitloom.model import LOOKUPS
-from transitloom.sources.store import Snapshot
+from transitloom.storage.store import Snapshot
 
 # One row per feed: its delivery and whether it was published, rejected or unreadable.
 FEED_STATUS = "feed_status"

@@ -2,7 +2,8 @@
 
 A job's statement is the file ``<job>.sql`` beside its module. It is written for clarity, not for
 scale, and shares no cleaning logic with the job, so the tests can hold one against the other.
-Statements may use ``clean_<table>`` and ``keyed_<table>``, and the views of ``timetable.sql``.
+Statements may use the views ``clean_<table>`` and ``keyed_<table>``, and those in
+``timetable/views.sql``.
 """
 
 from __future__ import annotations
@@ -16,18 +17,18 @@ from importlib.resources.abc import Traversable
 from transitloom.functions.values import NULL_TOKENS
 from transitloom.model import LOOKUPS, TABLES, Kind, Table
 
-IS_NULL_TOKEN = "{0} IN (" + ", ".join(f"'{token}'" for token in NULL_TOKENS) + ")"
-IS_NUMBER = "regexp_full_match({0}, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')"
-CLEANED_VALUE = {
-    Kind.TEXT: f"CASE WHEN NOT {IS_NULL_TOKEN} THEN {{0}} END",
+_IS_NULL_TOKEN = "{0} IN (" + ", ".join(f"'{token}'" for token in NULL_TOKENS) + ")"
+_IS_NUMBER = "regexp_full_match({0}, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')"
+_CLEANED_VALUE = {
+    Kind.TEXT: f"CASE WHEN NOT {_IS_NULL_TOKEN} THEN {{0}} END",
     Kind.REAL: f"""
-        CASE WHEN {IS_NUMBER} AND isfinite(try_cast({{0}} AS DOUBLE))
+        CASE WHEN {_IS_NUMBER} AND isfinite(try_cast({{0}} AS DOUBLE))
              THEN try_cast({{0}} AS DOUBLE) END""",
     Kind.INTEGER: f"""
-        CASE WHEN {IS_NUMBER} AND try_cast({{0}} AS DOUBLE) % 1 = 0
+        CASE WHEN {_IS_NUMBER} AND try_cast({{0}} AS DOUBLE) % 1 = 0
              THEN try_cast(trim({{0}}) AS BIGINT) END""",
     Kind.CLOCK: f"""
-        CASE WHEN {IS_NULL_TOKEN} THEN NULL
+        CASE WHEN {_IS_NULL_TOKEN} THEN NULL
              WHEN len(string_split({{0}}, ':')) != 3 THEN {{0}}
              WHEN regexp_matches({{0}}, '^ *[+-]?[0-9]+ *:')
              THEN printf('%02d', trim(split_part({{0}}, ':', 1))::BIGINT)
@@ -75,7 +76,8 @@ def _file_of(job: Callable) -> Traversable:
 
 @cache
 def _views() -> dict[str, str]:
-    views = dict(_VIEW.findall((files(__package__) / "timetable.sql").read_text(encoding="utf-8")))
+    shared = files("transitloom.timetable") / "views.sql"
+    views = dict(_VIEW.findall(shared.read_text(encoding="utf-8")))
     for name, codes in LOOKUPS.items():
         rows = ", ".join(f"({code}::BIGINT, '{label}')" for code, label in codes.items())
         views[f"{name}_lookup"] = f"FROM (VALUES {rows}) AS codes(code, description)"
@@ -93,14 +95,14 @@ def _views() -> dict[str, str]:
 def _views_of(table: Table) -> dict[str, str]:
     """A table's text, cleaned and keyed rows, and its ``cells``: one row per stored value."""
     name, key = table.name, ", ".join(table.key)
-    cleaned = {field: CLEANED_VALUE[field.kind].format(field.name) for field in table.fields}
+    cleaned = {field: _CLEANED_VALUE[field.kind].format(field.name) for field in table.fields}
     values = ",\n".join(f"{value} AS {field.name}" for field, value in cleaned.items())
     cells = (
         f"""SELECT feed_id, '{name}' AS table_name, '{field.name}' AS column_name,
                    '{field.kind.value}' AS kind, {field.mandatory} AS mandatory,
                    {field.name} AS raw_value, ({value})::VARCHAR AS cleaned_value,
-                   {IS_NULL_TOKEN.format(field.name)} AS is_token,
-                   {IS_NUMBER.format(field.name)} AS is_number
+                   {_IS_NULL_TOKEN.format(field.name)} AS is_token,
+                   {_IS_NUMBER.format(field.name)} AS is_number
             FROM text_{name}"""
         for field, value in cleaned.items()
     )

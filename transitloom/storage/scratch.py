@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.session import is_local
-from transitloom.sources.files import Folder
+from transitloom.storage.files import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 

@@ -12,6 +12,7 @@ import logging
 from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
+from operator import itemgetter
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitloom.sources.files import Folder
-from transitloom.sources.scratch import output_folder
+from transitloom.storage.files import Folder
+from transitloom.storage.scratch import output_folder
 
 log = logging.getLogger(__name__)
 
 _CONCURRENT_WRITES = 6
+_MOST_FOLDERS = 32
 
 
 class ConcurrentRunError(RuntimeError):
@@ -33,11 +35,15 @@ class ConcurrentRunError(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's files are, relative to the store, and what they hold."""
+    """A table's schema, and its folders, relative to the store, with their numbers of rows."""
 
-    folders: list[str]
+    folders: dict[str, int]
     schema: dict
-    n_rows: int
+
+    @property
+    def n_rows(self) -> int:
+        """The rows in all folders."""
+        return sum(self.folders.values())
 
 
 class Store:
@@ -127,12 +133,7 @@ class Run:
         """Write a table, unless a stopped run with the same resume key finished it."""
         if self.resume(name):
             return
-        # Every attempt gets its own folder, so half-written files of a stopped one are never read.
-        path = f"{self._path}/{name}-{uuid4().hex[:12]}"
-        counter = Observation()
-        counted = rows.observe(counter, F.count("*").alias("n_rows"))
-        counted.write.partitionBy(*partition_by).parquet(self._store.folder.child(path))
-        table = StoredTable([path], rows.schema.jsonValue(), counter.get["n_rows"])
+        table = self._write_folder(name, rows, partition_by)
         if self._resumable:
             self._store.folder.create_text(self._receipt(name), json.dumps(asdict(table)))
         self._written[name] = table
@@ -171,9 +172,7 @@ class Run:
         kept = {name: table for name, table in self.base.tables.items() if name not in drop}
         tables = kept | self._written
         for name in self._written.keys() & kept.keys() & set(append):
-            old, new = kept[name], self._written[name]
-            folders = [*old.folders, *new.folders] if new.n_rows else old.folders
-            tables[name] = replace(new, folders=folders, n_rows=old.n_rows + new.n_rows)
+            tables[name] = self._appended(name, kept[name], self._written[name])
         version = self.base.version + 1
         listing = json.dumps({name: asdict(table) for name, table in sorted(tables.items())})
         try:
@@ -183,6 +182,26 @@ class Run:
         log.info("Published version %d of %s", version, self._store.folder.path)
         return Snapshot(self._store, version, tables)
 
+    def _write_folder(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> StoredTable:
+        # Every attempt gets its own folder, so half-written files of a stopped one are never read.
+        path = f"{self._path}/{name}-{uuid4().hex[:12]}"
+        counter = Observation()
+        counted = rows.observe(counter, F.count("*").alias("n_rows"))
+        counted.write.partitionBy(*partition_by).parquet(self._store.folder.child(path))
+        return StoredTable({path: counter.get["n_rows"]}, rows.schema.jsonValue())
+
+    def _appended(self, name: str, old: StoredTable, new: StoredTable) -> StoredTable:
+        """Both as one table. If that makes too many folders, the smaller half become one."""
+        folders = old.folders | new.folders if new.n_rows else old.folders
+        if len(folders) <= _MOST_FOLDERS:
+            return replace(new, folders=folders)
+        by_size, half = sorted(folders.items(), key=itemgetter(1)), len(folders) // 2
+        small = self._store.read(replace(new, folders=dict(by_size[:-half])))
+        merged = self._write_folder(name, small)
+        return replace(new, folders=dict(by_size[-half:]) | merged.folders)
+
     def _receipt(self, name: str) -> str:
         return f"{self._path}/{name}.json"
 

@@ -10,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from transitloom.functions.clocks import HOUR_SECS, clock_seconds
 from transitloom.plans.reports.views import route_names, span_of_routes, trip_routes
-from transitloom.sources.scratch import materialize
-from transitloom.sources.store import Store, open_output
+from transitloom.storage.scratch import materialize
+from transitloom.storage.store import Store, open_output
 from transitloom.streaming.runner import arriving_rows, replay, start_query
 from transitloom.streaming.upserts import UpsertTable
-from transitloom.timetable import ROUTE, STOP, TRIP, Timetable, open_timetable
+from transitloom.timetable.tables import ROUTE, STOP, TRIP, Timetable, open_timetable
 
 STOP_HOURLY_CALLS = UpsertTable("stop_hourly_calls", [*STOP, "service_hour"])
 ROUTE_SERVICE_SPAN = UpsertTable("route_service_span", [*ROUTE, "route_long_name"])

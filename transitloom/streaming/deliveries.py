@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from transitloom.model import TABLES
 from transitloom.plans.loading.refresh import append_archives, stored_counts
 from transitloom.sources.raw import REGISTER, snapshot_time
-from transitloom.sources.store import Store, open_output
 from transitloom.sources.warehouse import FEED_STATUS
+from transitloom.storage.store import Store, open_output
 from transitloom.streaming.runner import arriving_deliveries, replay, start_query
 from transitloom.streaming.upserts import UpsertTable
 

@@ -13,8 +13,8 @@ from transitloom.model import TABLES
 from transitloom.operators.cleaning import clean
 from transitloom.session import n_partitions
 from transitloom.sources.raw import REGISTER, REGISTER_SCHEMA, landing_path
-from transitloom.sources.scratch import scratch_path, short_lived_scratch
-from transitloom.sources.store import Store
+from transitloom.storage.scratch import scratch_path, short_lived_scratch
+from transitloom.storage.store import Store
 
 # Bounds the work that a failed batch has to repeat, and what one hot key can send to one task.
 _BYTES_PER_BATCH = 16 * 2**30

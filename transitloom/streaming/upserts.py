@@ -8,39 +8,53 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.sources.store import Store
+from transitloom.operators.joins import union_all
+from transitloom.storage.store import Snapshot, Store
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """Each batch appends only its changed rows, and readers take the latest row of every key.
 
-    Changes carry a key's whole new value, so applying a batch twice is harmless.
+    Changes carry a key's whole new value, so applying a batch twice is harmless. Outdated rows are
+    dropped whenever the changes outgrow the settled rows, so that cost follows the changes too.
 
     Attributes:
         visible: A SQL condition. A key whose latest row fails it counts as deleted.
-        max_batches: After this many appends the table is rewritten with only its latest rows.
     """
 
     name: str
     key: Sequence[str]
     visible: str = "true"
-    max_batches: int = 32
 
     def upsert(self, store: Store, changes: DataFrame) -> None:
         """Publish new values for some keys, one row for each."""
         run = store.begin()
         rows = changes.withColumn("version", F.lit(run.base.version + 1).cast("long"))
-        if self.name in run.base and len(run.base.tables[self.name].folders) >= self.max_batches:
-            run.write(self.name, self._latest(rows.unionByName(run.base.read(self.name))))
-            run.commit()
+        if run.base.n_rows(self._changes) > run.base.n_rows(self._settled):
+            run.write(self._settled, self._latest(union_all([rows, *self._stored(run.base)])))
+            run.commit(drop=[self._changes])
         else:
-            run.write(self.name, rows)
-            run.commit(append=[self.name])
+            run.write(self._changes, rows)
+            run.commit(append=[self._changes])
 
     def read(self, store: Store) -> DataFrame:
         """The current rows."""
-        return self._latest(store.snapshot().read(self.name)).drop("version")
+        stored = self._stored(store.snapshot())
+        if not stored:
+            raise LookupError(f"No batch has been written to {self.name} in {store.folder.path}")
+        return self._latest(union_all(stored)).drop("version")
+
+    @property
+    def _settled(self) -> str:
+        return f"{self.name}_settled"
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.name}_changes"
+
+    def _stored(self, snapshot: Snapshot) -> list[DataFrame]:
+        return [snapshot.read(name) for name in (self._settled, self._changes) if name in snapshot]
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self.key))

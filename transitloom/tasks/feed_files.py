@@ -63,11 +63,14 @@ class StoredFile(io.RawIOBase):
 def write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Write each row's ``content`` to its ``file_name`` and yield the names.
 
-    A file gets its name only once it is complete, so a lost or repeated task does no harm.
+    A file gets its name only once it is complete, and one that exists is left as it is, so a lost
+    or repeated task does no harm.
     """
     system, parent = file_system(folder)
     for batch in batches:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+            if system.get_file_info(f"{parent}/{name}").is_file:
+                continue
             draft = f"{parent}/.{uuid4().hex}.draft"
             with system.open_output_stream(draft, compression=None) as stream:
                 stream.write(content.as_buffer())

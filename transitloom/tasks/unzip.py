@@ -20,7 +20,7 @@ from typing import BinaryIO
 import pyarrow as pa
 from pyarrow import fs
 
-from transitloom.tasks.storage import StorageError, StoredFile, file_system
+from transitloom.tasks.feed_files import StorageError, StoredFile, file_system
 
 # A member gives rows with ``records``, then a closing row with its ``row_count`` or an ``error``.
 BLOCK_SCHEMA = pa.schema(

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.geo import EARTH_RADIUS_M, distance_m, short_way
 from transitloom.operators.ordering import following, position, running_sum
-from transitloom.sources.scratch import materialize
-from transitloom.timetable import SHAPE, Timetable
+from transitloom.storage.scratch import materialize
+from transitloom.timetable.tables import SHAPE, Timetable
 
 _FAN_OUT = 16
 _METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180

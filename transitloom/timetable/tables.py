@@ -27,8 +27,8 @@ from transitloom.operators.cleaning import clean, one_row_per_key
 from transitloom.operators.joins import broadcast_if_small
 from transitloom.operators.ordering import Ordering, following, oversized_groups
 from transitloom.sources.raw import RawFeeds, open_raw
-from transitloom.sources.store import Snapshot, Store
 from transitloom.sources.warehouse import FEED_STATUS, live_table, published_feeds
+from transitloom.storage.store import Snapshot, Store
 
 TRIP = ["feed_id", "trip_id"]
 ROUTE = ["feed_id", "route_id"]

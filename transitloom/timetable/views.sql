@@ -1,4 +1,4 @@
--- The views that the SQL specifications of the jobs share. The terms are those of timetable.py.
+-- The views that the SQL specifications of the jobs share. The terms are those of tables.py.
 
 CREATE VIEW folder_feeds AS
 SELECT feed_id, publisher_id, coalesce(published_at, received_at) AS snapshot_at, received_at, files
