@@ -80,9 +80,13 @@ def _search(links: DataFrame, starts: DataFrame, limit: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from search_paths(pa.Table.from_batches(batches), limit)
 
-    # The search is dear for its bytes, so the number of tasks is not left to adaptive coalescing.
+    # The search is dear for its bytes. So partitions are not left to adaptive coalescing, and the
+    # copies of a shard go to different ones.
+    width = n_partitions(spark)
+    lane = F.expr(f"int(pmod(hash(feed_id) + shard * {_USUAL_COPIES + 1} + task, {width}))")
     return (
-        work.repartition(n_partitions(spark), *_SHARD, "task")
-        .groupBy(*_SHARD, "task")
+        work.withColumn("lane", lane)
+        .repartitionById(width, "lane")
+        .groupBy("lane", *_SHARD, "task")
         .applyInArrow(search, "feed_id string, origin string, node string, cost bigint")
     )

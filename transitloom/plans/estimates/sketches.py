@@ -51,7 +51,7 @@ def approx_run_time_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     timetable = open_timetable(spark, source)
     quantiles = F.percentile_approx("run_secs", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        timetable.hops()
+        timetable.hops(timetable.calls())
         .where("run_secs >= 0")
         .join(timetable.trip_modes().where("route_type IS NOT NULL"), TRIP)
         .groupBy("route_type", hour_of_day("departure_secs").alias("hour_of_day"))

@@ -76,7 +76,8 @@ def predict_route_mode(spark: SparkSession, source: Source, output: str | None =
 
 
 def _route_features(timetable: Timetable) -> DataFrame:
-    calls, trips = timetable.calls(), timetable.keyed("trips", "route_id")
+    calls = timetable.calls(stops=timetable.located_stops())
+    trips = timetable.keyed("trips", "route_id")
 
     def per_route(rows: DataFrame, features: dict[str, str]) -> DataFrame:
         aggregates = (F.expr(f"double({value}) AS {name}") for name, value in features.items())
@@ -88,7 +89,7 @@ def _route_features(timetable: Timetable) -> DataFrame:
         F.min("departure_secs").alias("start_secs"),
         F.expr("avg(departure_secs - arrival_secs) AS dwell_secs"),
     )
-    hops = timetable.with_distances(timetable.hops(calls).where("run_secs >= 0").join(trips, TRIP))
+    hops = timetable.measured_hops(calls).where("run_secs >= 0").join(trips, TRIP)
     speeds = hops.withColumn("speed", F.try_divide("distance_m", "run_secs"))
     return (
         per_route(summaries.join(trips, TRIP), _TRIP_FEATURES)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.clocks import hour_of_day
 from transitloom.model import LOOKUPS
-from transitloom.operators.ordering import following, position
+from transitloom.operators.ordering import position
 from transitloom.plans.learning.evaluation import SEED, publish_report, splits
 from transitloom.storage.scratch import materialize
 from transitloom.timetable.tables import TRIP, Source, Timetable, open_timetable
@@ -74,20 +74,19 @@ def predict_run_times(
 
 
 def _hop_features(timetable: Timetable, max_run_secs: int) -> DataFrame:
-    order = timetable.trip_order
-    timed = order.scan(timetable.calls(), place=position()).where("departure_secs IS NOT NULL")
+    calls = timetable.calls(stops=timetable.located_stops())
     hops = (
-        timetable.hops(order.scan(timed, next_place=following("place")))
+        timetable.measured_hops(timetable.trip_order.scan(calls, place=position()), "place")
         .where(F.col("run_secs").between(0, max_run_secs))
         .join(timetable.trip_modes(), TRIP, "left")
     )
-    is_credible = f"distance_m <= {_WIDEST_SPACING_M} * (next_place - place)"
-    return timetable.with_distances(hops).select(
+    is_credible = f"distance_m <= {_WIDEST_SPACING_M} * (to_place - place)"
+    return hops.select(
         *TRIP,
         "stop_sequence",
         "run_secs",
         F.coalesce(F.array_position(F.lit(_MODES), F.col("route_type")), F.lit(0)).alias("mode"),
         F.expr(f"if({is_credible}, floor(16 * log1p(distance_m)), -1) AS distance_class"),
         hour_of_day("departure_secs").alias("hour"),
-        F.expr("floor(4 * log(next_place - place)) AS untimed_class"),
+        F.expr("floor(4 * log(to_place - place)) AS untimed_class"),
     )

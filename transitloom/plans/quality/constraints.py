@@ -165,9 +165,9 @@ def _row_violations(raw: RawFeeds, *makers: _RuleMaker) -> DataFrame:
             for field, rule in rules
         )
         read = raw.reconciled if any(field.alias for field, _ in rules) else raw.table
-        rows = read(table.name)
-        findings.append(rows.selectExpr("feed_id", f"inline(array_compact(array({broken})))"))
-    return _as_findings(_count_rows(union_all(findings)))
+        faulty = read(table.name).where(" OR ".join(f"({rule.is_broken})" for _, rule in rules))
+        findings.append(faulty.selectExpr("feed_id", f"inline(array({broken}))"))
+    return _as_findings(_count_rows(union_all(findings).where("rule IS NOT NULL")))
 
 
 def _repeated_keys(raw: RawFeeds) -> DataFrame:

@@ -58,7 +58,8 @@ def check_travel_speed(
     timetable = open_timetable(spark, source)
     speed = F.expr(f"3.6D * distance_m / greatest(run_secs, {_SHORTEST_RUN_SECS})")
     fast = (
-        timetable.with_distances(timetable.hops().where("run_secs >= 0"))
+        timetable.measured_hops(timetable.calls(stops=timetable.located_stops()))
+        .where("run_secs >= 0")
         .withColumn("speed_kmh", speed)
         .where(F.col("speed_kmh") > min(limit_kmh, rail_limit_kmh))
     )

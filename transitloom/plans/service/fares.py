@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from transitloom.storage.scratch import materialize
 from transitloom.timetable.fares import FARE, priced_fares, with_offers
-from transitloom.timetable.tables import ROUTE, STOP, TRIP, Source, open_timetable
+from transitloom.timetable.tables import ROUTE, TRIP, Source, open_timetable
 
 
 def route_fares(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,8 +45,7 @@ def trip_fares(spark: SparkSession, source: Source) -> DataFrame:
     """Price a ride from end to end on every trip: the cheapest applicable fare per currency."""
     timetable = open_timetable(spark, source)
     zones = materialize(
-        timetable.calls()
-        .join(timetable.keyed("stops", "zone_id"), STOP, "left")
+        timetable.calls(stops=timetable.keyed("stops", "zone_id"))
         .groupBy(*TRIP, F.col("zone_id").alias("contains_id"))
         .agg(F.min("stop_sequence").alias("entered"), F.max("stop_sequence").alias("left_at"))
     )

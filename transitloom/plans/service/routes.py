@@ -42,11 +42,12 @@ def segment_run_times(spark: SparkSession, source: Source) -> DataFrame:
     """
     timetable = open_timetable(spark, source)
     segment = [*ROUTE, "from_stop_id", "to_stop_id"]
-    hops = timetable.hops().where("run_secs >= 0").join(_routed_trips(timetable), TRIP)
+    hops = timetable.hops(timetable.calls()).where("run_secs >= 0")
     ascending = Window.partitionBy(*segment).orderBy("run_secs")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     histogram = (
-        hops.groupBy(*segment, "run_secs")
+        hops.join(_routed_trips(timetable), TRIP)
+        .groupBy(*segment, "run_secs")
         .count()
         .withColumns({"up_to": F.sum("count").over(ascending), "total": F.sum("count").over(whole)})
     )

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from heapq import heapify, heappop, heappush
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_ROWS_PER_BATCH = 100_000
+# Origins are searched together, as many as keep their number times the shard's rows below this.
+_CELLS_PER_SEARCH = 2**21
+
+
+class _Exits(NamedTuple):
+    """Links in the order of the node that they leave. A node's links begin at ``first[node]``."""
+
+    first: np.ndarray
+    head: np.ndarray
+    departs: np.ndarray
+    cost: np.ndarray
 
 
 def merge_linked(links: pa.Table) -> pa.Table:
@@ -43,47 +52,63 @@ def rank_nodes(links: pa.Table, damping: float, n_steps: int) -> pa.Table:
 
 
 def search_paths(rows: pa.Table, limit: float) -> Iterator[pa.RecordBatch]:
-    """Run Dijkstra's search for each origin, and yield the ``cost`` of each ``node`` that it finds.
+    """Yield the least ``cost`` at which each ``origin`` reaches each ``node`` within the shard.
 
     A row with an ``origin`` says that this origin has reached ``from_node`` at ``cost``. The other
     rows are links; one that ``departs`` at a set time can be taken up to then, and not earlier.
     """
     nodes, tails, heads = _number_nodes(rows)
-    exits, starts = defaultdict(list), defaultdict(list)
-    values = (rows[name].to_pylist() for name in ("origin", "departs", "cost"))
-    for tail, head, origin, departs, cost in zip(tails.tolist(), heads.tolist(), *values):
-        if origin is None:
-            exits[tail].append((head, departs, cost))
-        else:
-            starts[origin].append((cost, tail))
-
-    origins, found, costs = [], [], []
-    for number, (origin, queue) in enumerate(starts.items(), 1):
-        best = _settle(exits, queue, limit)
-        origins += [origin] * len(best)
-        found += best.keys()
-        costs += best.values()
-        if len(found) >= _ROWS_PER_BATCH or number == len(starts):
-            feed_ids = pa.repeat(rows["feed_id"][0], len(found))
-            columns = [feed_ids, pa.array(origins, nodes.type), nodes.take(found), pa.array(costs)]
-            yield pa.record_batch(columns, ["feed_id", "origin", "node", "cost"])
-            origins, found, costs = [], [], []
-
-
-def _settle(exits: dict[int, list], queue: list[tuple[int, int]], limit: float) -> dict[int, int]:
-    best = {node: cost for cost, node in queue}
-    heapify(queue)
-    while queue:
-        so_far, node = heappop(queue)
-        if so_far > best[node]:
-            continue
-        for head, departs, cost in exits[node]:
-            sets_off = so_far if departs is None else departs
-            total = sets_off + cost
-            if sets_off >= so_far and total < best.get(head, limit + 1):
-                best[head] = total
-                heappush(queue, (total, head))
-    return best
+    n_nodes, is_start = len(nodes), heads < 0
+    departs, cost = (rows[name].to_numpy().astype(float) for name in ("departs", "cost"))
+    links = np.flatnonzero(~is_start)[np.argsort(tails[~is_start])]
+    first = np.searchsorted(tails[links], np.arange(n_nodes + 1))
+    exits = _Exits(first, heads[links], departs[links], cost[links])
+
+    origins = rows["origin"].filter(is_start).combine_chunks().dictionary_encode()
+    group_size = min(len(origins.dictionary), max(1, _CELLS_PER_SEARCH // rows.num_rows))
+    group, member = np.divmod(origins.indices.to_numpy().astype(np.int64), group_size)
+    start_cell, start_cost = member * n_nodes + tails[is_start], cost[is_start]
+    best = np.full(group_size * n_nodes, limit + 1.0)
+    for number in np.unique(group):
+        best[start_cell[group == number]] = start_cost[group == number]
+        cells = _relax(best, start_cell[group == number], exits)
+        yield pa.record_batch(
+            {
+                "feed_id": pa.repeat(rows["feed_id"][0], len(cells)),
+                "origin": origins.dictionary.take(number * group_size + cells // n_nodes),
+                "node": nodes.take(cells % n_nodes),
+                "cost": best[cells].astype(np.int64),
+            }
+        )
+        best[cells] = limit + 1
+
+
+def _relax(best: np.ndarray, improved: np.ndarray, exits: _Exits) -> np.ndarray:
+    """Follow the links out of improved cells until none improves, and give all cells reached.
+
+    A cell of ``best`` holds the least cost so far of one origin at one node.
+    """
+    reached = [improved]
+    while len(improved):
+        node = improved % (len(exits.first) - 1)
+        n_exits = exits.first[node + 1] - exits.first[node]
+        shift = exits.first[node + 1] - np.cumsum(n_exits)
+        link = np.arange(n_exits.sum()) + np.repeat(shift, n_exits)
+        target = np.repeat(improved - node, n_exits) + exits.head[link]
+        so_far = np.repeat(best[improved], n_exits)
+        sets_off = np.where(np.isnan(exits.departs[link]), so_far, exits.departs[link])
+        total = sets_off + exits.cost[link]
+        is_better = (sets_off >= so_far) & (total < best[target])
+        np.minimum.at(best, target[is_better], total[is_better])
+        improved = _distinct(target[is_better])
+        reached.append(improved)
+    return _distinct(np.concatenate(reached))
+
+
+def _distinct(cells: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, whose hash table is many times slower than a sort for these numbers."""
+    cells = np.sort(cells)
+    return cells[np.diff(cells, prepend=-1) > 0]
 
 
 def _number_nodes(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -105,13 +105,20 @@ class Timetable:
         rows = self.cleaned("shapes").where("shape_id IS NOT NULL")
         return Ordering(SHAPE, ["shape_pt_sequence"], oversized_groups(rows, *SHAPE))
 
-    def calls(self, *columns: str, of_trips: DataFrame | None = None) -> DataFrame:
+    def calls(
+        self, *columns: str, of_trips: DataFrame | None = None, stops: DataFrame | None = None
+    ) -> DataFrame:
         """The calls: their key, ``stop_id``, ``arrival_secs``, ``departure_secs`` and the columns.
 
         Args:
             of_trips: Keep only these trips, before the costly deduplication.
+            stops: Further columns for each stop. They are joined first, so that the calls still
+                come out partitioned by trip.
         """
         rows = self.cleaned("stop_times")
+        if stops is not None:
+            rows = rows.join(stops, STOP, "left")
+            columns += tuple(name for name in stops.columns if name not in STOP)
         if of_trips is not None:
             rows = rows.join(of_trips.select(*TRIP), TRIP, "semi")
         seconds = {
@@ -127,31 +134,30 @@ class Timetable:
             }
         )
 
-    def hops(self, calls: DataFrame | None = None) -> DataFrame:
-        """The hops, under the key and with any further columns of their earlier call.
+    def hops(self, calls: DataFrame, *onward: str) -> DataFrame:
+        """The hops between the calls, under the key and with the columns of their earlier call.
 
         Columns: ``from_stop_id``, ``departure_secs``, ``to_stop_id``, ``arrival_secs`` and
         ``run_secs``, which is negative where a timetable goes backwards.
+
+        Args:
+            onward: Columns of the later call, to be added as ``to_<column>``.
         """
-        timed = (self.calls() if calls is None else calls).where("departure_secs IS NOT NULL")
-        linked = self.trip_order.scan(timed, next_call=following("struct(stop_id, arrival_secs)"))
-        return linked.where("next_call IS NOT NULL").selectExpr(
-            "* EXCEPT (stop_id, arrival_secs, next_call)",
+        later = following(f"struct({', '.join(['stop_id', 'arrival_secs', *onward])})")
+        linked = self.trip_order.scan(calls.where("departure_secs IS NOT NULL"), later=later)
+        return linked.where("later IS NOT NULL").selectExpr(
+            "* EXCEPT (stop_id, arrival_secs, later)",
             "stop_id AS from_stop_id",
-            "next_call.stop_id AS to_stop_id",
-            "next_call.arrival_secs AS arrival_secs",
-            "next_call.arrival_secs - departure_secs AS run_secs",
+            *(f"later.{name} AS to_{name}" for name in ("stop_id", *onward)),
+            "later.arrival_secs AS arrival_secs",
+            "later.arrival_secs - departure_secs AS run_secs",
         )
 
-    def with_distances(self, hops: DataFrame) -> DataFrame:
-        """The hops whose stops both have a position, with the ``distance_m`` between them."""
-        stops = self.located_stops()
-        joined = hops
-        for end in ("from", "to"):
-            ends = stops.toDF("feed_id", f"{end}_stop_id", f"{end}_lat", f"{end}_lon")
-            joined = joined.join(ends, ["feed_id", f"{end}_stop_id"])
-        distance = distance_m("from_lat", "from_lon", "to_lat", "to_lon")
-        return joined.select(*hops.columns, distance.alias("distance_m"))
+    def measured_hops(self, calls: DataFrame, *onward: str) -> DataFrame:
+        """The hops with a ``distance_m``, between calls that have the ``located_stops`` joined."""
+        distance = distance_m("stop_lat", "stop_lon", "to_stop_lat", "to_stop_lon")
+        hops = self.hops(calls, "stop_lat", "stop_lon", *onward)
+        return hops.dropna(subset=["stop_lat", "to_stop_lat"]).withColumn("distance_m", distance)
 
     def trip_modes(self, *columns: str) -> DataFrame:
         """The listed trips with the columns and their ``route_type``, null without a route."""
