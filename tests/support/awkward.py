@@ -41,8 +41,14 @@ _DATE_RANGES = [
 ]
 _JUNK = {
     Kind.TEXT: [None, "", "NA", "null", "na", " ", "7", "t0", "r0", "unknown"],
-    Kind.INTEGER: [None, "N/A", "1", "2", "1.0", "+1", " 0 ", "1e1", "2.5", "-3", "1d", "1e30"],
-    Kind.REAL: [None, "nan", "0", "-0.0", "1,5", "999", "inf", "1e999", " 12.5 ", "-179.9999"],
+    Kind.INTEGER: [
+        *(None, "N/A", "1", "2", "1.0", "+1", " 0 ", "1e1", "2.5", "-3", "1d", "1e30"),
+        *(str(2**63 - 1), str(-(2**63))),
+    ],
+    Kind.REAL: [
+        *(None, "nan", "0", "-0.0", "1,5", "999", "inf", "1e999", " 12.5 ", "-179.9999"),
+        *("1e308", "90", "-90", "180", "-180"),
+    ],
     Kind.CLOCK: [
         *(None, "", "NULL", "8:00", "8:5:3", "08:75:00", "8h:00:00", ":00:00", "1:2:3:4"),
         *("008:10:00", "+8:10:00", "-1:00:00", "-0:30:00", "104:00:00", "1000:00:00", "08:10:00 "),
@@ -89,6 +95,9 @@ def _network(random: Random, lat: float, lon: float) -> dict[str, list[dict]]:
             _add(tables, "calendar_dates", f"c{number}", day, exception_type)
     for number in range(7):
         _add_route(random, tables, f"r{number}", places, stop_ids[:-3] if number else stop_ids[-3:])
+    _add(tables, "trips", "untimed", "r1", "c0")
+    _add(tables, "stop_times", "untimed", "a", 1)
+    _add(tables, "frequencies", "untimed", "8:00:00", "9:00:00", 600)
     for number in range(6):
         price = random.choice([0, 1.5, 1.5, 3, -1, None])
         currency = random.choice(["EUR", "CHF", None])

@@ -38,5 +38,5 @@ def in_space(lat: str, lon: str) -> dict[str, Column]:
 
 
 def short_way(lon_difference: Column) -> Column:
-    """A difference of longitudes, taken the short way: from -180 to 180."""
-    return lon_difference - 360 * F.rint(lon_difference / 360)
+    """A difference of longitudes, taken the short way: from -180 up to, but not including, 180."""
+    return lon_difference - 360 * F.floor((lon_difference + 180) / 360)

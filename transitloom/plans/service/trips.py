@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.operators.ordering import following, position, previous
-from transitloom.timetable.runs import run_starts, shift_to_run, usable_periods, with_trip_start
+from transitloom.operators.ordering import first_so_far, following, position, previous
+from transitloom.timetable.runs import run_starts, shift_to_run, usable_periods
 from transitloom.timetable.tables import TRIP, Source, open_timetable, trip_spans
 
 
@@ -53,9 +53,16 @@ def interpolate_stop_times(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def expand_frequencies(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn the trips that run by headway into an explicit timetable of every run."""
+    """Turn the trips that run by headway into an explicit timetable of every run.
+
+    Untimed calls are repeated without times. A trip that has no timed call makes no runs.
+    """
     timetable = open_timetable(spark, source)
-    calls = with_trip_start(timetable, timetable.calls(of_trips=usable_periods(timetable)))
+    calls = timetable.trip_order.scan(
+        timetable.calls(of_trips=usable_periods(timetable)),
+        trip_start_secs=first_so_far("departure_secs"),
+        timed_later=following("departure_secs"),
+    ).where("coalesce(trip_start_secs, timed_later) IS NOT NULL")
     return shift_to_run(calls.join(run_starts(timetable), TRIP)).select(
         *TRIP, "run_start_secs", "stop_sequence", "stop_id", "arrival_secs", "departure_secs"
     )
