@@ -1,12 +1,14 @@
-"""Models are judged on publishers that they have never seen."""
+"""Models are scored on publishers that they have never seen."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansModel
 
 from tests.support.comparison import query
 from tests.support.landing import HARBOUR, folder_feed, write_landing
+from transitloom.plans.learning.evaluation import model_path
 from transitloom.plans.learning.modes import predict_route_mode
 from transitloom.plans.learning.rhythms import stop_service_clusters
 from transitloom.plans.learning.run_times import predict_run_times
@@ -91,6 +93,8 @@ def test_clusters_are_tight_and_settled(spark, medium_sample, tmp_path):
     assert distances.min(axis=1).sum() <= 0.9 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
     report = reported(spark, tmp_path, "cluster_profiles").orderBy("cluster_id").collect()
     np.testing.assert_allclose([row.mean_profile for row in report], means, atol=1e-9)
+    saved = KMeansModel.load(model_path(Store(spark, str(tmp_path)).snapshot(), "cluster_profiles"))
+    np.testing.assert_allclose(saved.clusterCenters(), means, atol=0.01)
 
 
 @pytest.mark.parametrize("n_profiles", [1, 3, 5])

@@ -29,10 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     pieces = materialize(shards.groupBy("area", "shard").applyInArrow(merge_linked, schema))
     labels = pieces.groupBy("node").agg(F.min("root").alias("component"))
     bridges = pieces.join(labels, "node").selectExpr("root AS from_node", "component AS to_node")
-    return _contract(labels, bridges, step=0)
+    return _shrink(labels, bridges, step=0)
 
 
-def _contract(labels: DataFrame, links: DataFrame, step: int) -> DataFrame:
+def _shrink(labels: DataFrame, links: DataFrame, step: int) -> DataFrame:
     """Give one name to all the components in ``labels`` that the links connect."""
     links = materialize(links.where("from_node != to_node").distinct())
     if links.isEmpty():
@@ -47,7 +47,7 @@ def _contract(labels: DataFrame, links: DataFrame, step: int) -> DataFrame:
     )
     for end in links.columns:
         links = _rename_nodes(links, end, leaders)
-    return _rename_nodes(labels, "component", _contract(leaders, links, step + 1))
+    return _rename_nodes(labels, "component", _shrink(leaders, links, step + 1))
 
 
 def _rename_nodes(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def salted_join(
 ) -> DataFrame:
     """A many-to-many equi-join that spreads the matches of a crowded key over many tasks.
 
-    Adaptive execution judges skew by input bytes, so it misses a key with few rows but many
+    Adaptive execution measures skew by input bytes, so it misses a key with few rows but many
     matches. Here each key's left rows are dealt into as many parts as their number calls for, and
     its right rows are copied to each part. Ordinary keys get one part and no copies.
 

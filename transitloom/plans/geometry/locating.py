@@ -106,9 +106,9 @@ def _fill_gaps(calls: DataFrame, order: Ordering) -> DataFrame:
     """
     fixed = "if(fixed_m IS NULL, NULL, struct(place, fixed_m))"
     framed = order.scan(
-        checked.withColumn("fixed_m", F.expr(fixed_m)), earlier=previous(fixed), later=following(
-            fixed
-        )
+        checked.withColumn("fixed_m", F.expr(fixed_m)),
+        earlier=previous(fixed),
+        later=following(fixed),
     )
     share = "(place - earlier.place) / (later.place - earlier.place)"
     between = f"earlier.fixed_m + (later.fixed_m - earlier.fixed_m) * {share}"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.fingerprints import row_fingerprint
 from transitloom.model import TABLES
-from transitloom.operators.joins import union_all
+from transitloom.operators.joins import broadcast_if_small, union_all
 from transitloom.operators.ordering import (
     Ordering,
     following,
@@ -123,13 +123,14 @@ def _compare_keys(timetable: Timetable, chain: DataFrame) -> DataFrame:
         values = f"if(side = '{side}', fingerprint, NULL)"
         return f"if(min({values}) = max({values}), min({values}), NULL) AS {side}_row"
 
+    neighbours = chain.where("coalesce(previous_feed_id, next_feed_id) IS NOT NULL")
     change = """
         CASE WHEN old_row IS NULL THEN 'added' WHEN new_row IS NULL THEN 'removed'
              WHEN old_row = new_row THEN 'unchanged' ELSE 'changed' END
     """
     return (
         union_all(map(fingerprints, _COMPARED_TABLES))
-        .join(chain.where("coalesce(previous_feed_id, next_feed_id) IS NOT NULL"), "feed_id")
+        .join(broadcast_if_small(neighbours), "feed_id")
         .selectExpr(
             "stack(2, 'new', if(previous_feed_id IS NULL, NULL, feed_id),"
             "         'old', next_feed_id) AS (side, compared_in)",

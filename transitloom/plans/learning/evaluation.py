@@ -7,13 +7,16 @@ import logging
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
-from transitloom.storage.store import open_output
+from transitloom.operators.joins import broadcast_if_small
+from transitloom.storage.store import Snapshot, open_output
 from transitloom.timetable.tables import Timetable
 
 log = logging.getLogger(__name__)
 
 SEED = 7
 
+_MODEL = "model"
+
 
 def splits(timetable: Timetable) -> DataFrame:
     """Each feed's ``split``: ``test`` for one publisher in five, otherwise ``train``.
@@ -21,14 +24,20 @@ def splits(timetable: Timetable) -> DataFrame:
     A publisher's snapshots are near copies, so splitting by row or by feed would flatter a model.
     """
     split = "if(pmod(publisher_id, 5) = 1, 'test', 'train') AS split"
-    return timetable.deliveries.selectExpr("feed_id", split)
+    return broadcast_if_small(timetable.deliveries.selectExpr("feed_id", split))
 
 
 def publish_report(report: DataFrame, name: str, model: Model | None, output: str | None) -> None:
-    """Publish and log a report of a few rows. The model goes to ``model`` in the run's folder."""
+    """Publish and log a report of a few rows, and save the model that it is about."""
     run = open_output(report.sparkSession, output, name).begin()
     if model is not None:
-        model.save(run.path_for("model"))
+        model.save(run.path_for(_MODEL))
     run.write(name, report)
     for row in run.commit().read(name).collect():
         log.info("%s: %s", name, row.asDict())
+
+
+def model_path(snapshot: Snapshot, report: str) -> str:
+    """Where to load the model from that a published report is about."""
+    (folder,) = snapshot.tables[report].folders
+    return snapshot.store.folder.child(f"{folder.rpartition('/')[0]}/{_MODEL}")

@@ -67,9 +67,8 @@ def predict_route_mode(spark: SparkSession, source: Source, output: str | None =
         )
     )
     accuracy = result.groupBy("split").agg(
-        F.count("*").alias("n_routes"), F.expr(
-            "avg(int(route_type = predicted_route_type)) AS accuracy"
-        )
+        F.count("*").alias("n_routes"),
+        F.expr("avg(int(route_type = predicted_route_type)) AS accuracy"),
     )
     publish_report(accuracy.where("split != 'unlabelled'"), "route_mode_accuracy", model, output)
     return result

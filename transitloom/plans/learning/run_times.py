@@ -65,9 +65,8 @@ def predict_run_times(
         )
     )
     errors = result.groupBy("split").agg(
-        F.count("*").alias("n_hops"), F.expr(
-            "avg(abs(predicted_secs - run_secs)) AS mean_error_secs"
-        )
+        F.count("*").alias("n_hops"),
+        F.expr("avg(abs(predicted_secs - run_secs)) AS mean_error_secs"),
     )
     publish_report(errors, "run_time_errors", model, output)
     return result

@@ -76,15 +76,7 @@ def stop_counts(spark: SparkSession, source: Source) -> DataFrame:
 def clock_ranges(spark: SparkSession, source: Source) -> DataFrame:
     """The earliest departure and latest arrival of each route id, by the order of the text."""
     timetable = open_timetable(spark, source)
-    per_trip = (
-        timetable.cleaned("stop_times")
-        .groupBy(*TRIP)
-        .agg(
-            F.min("departure_time").alias("departure_time"),
-            F.max("arrival_time").alias("arrival_time"),
-        )
-    )
-    return span_of_routes(per_trip.join(trip_routes(timetable), TRIP))
+    return spans_of_routes(timetable.cleaned("stop_times"), trip_routes(timetable))
 
 
 def mean_headways(spark: SparkSession, source: Source) -> DataFrame:
@@ -124,13 +116,15 @@ def route_visits(timetable: Timetable) -> DataFrame:
     return visits.join(trip_routes(timetable), TRIP)
 
 
-def span_of_routes(clocks: DataFrame) -> DataFrame:
-    """Reduce the clocks of routes to ``first_departure`` and ``last_arrival``. Works on streams."""
-    return clocks.groupBy(*ROUTE).agg(
-        F.min("departure_time").alias("first_departure"), F.max("arrival_time").alias(
-            "last_arrival"
-        )
+def spans_of_routes(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each route's ``first_departure`` and ``last_arrival``, reduced per trip before the join."""
+    ends = (
+        F.min("first_departure").alias("first_departure"),
+        F.max("last_arrival").alias("last_arrival"),
     )
+    names = {"departure_time": "first_departure", "arrival_time": "last_arrival"}
+    per_trip = stop_times.withColumnsRenamed(names).groupBy(*TRIP).agg(*ends)
+    return per_trip.join(trips, TRIP).groupBy(*ROUTE).agg(*ends)
 
 
 def _with_named_routes(rows: DataFrame, timetable: Timetable) -> DataFrame:

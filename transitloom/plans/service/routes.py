@@ -15,14 +15,12 @@ def route_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """Find each route's distinct stop sequences, ranked within a direction by their trips."""
     timetable = open_timetable(spark, source)
     line = [*ROUTE, "direction_id"]
-    # Every trip's list is a value of the result, so nothing larger than that is ever gathered.
-    sequences = (
+    # Each list that is gathered here is a single value of the result, so it cannot be split.
+    patterns = (
         timetable.calls()
-        .groupBy(*TRIP)
+        .join(_routed_trips(timetable, "direction_id"), TRIP)
+        .groupBy(*line, "trip_id")
         .agg(F.expr("sort_array(collect_list(struct(stop_sequence, stop_id))).stop_id AS stop_ids"))
-    )
-    patterns = (
-        sequences.join(_routed_trips(timetable, "direction_id"), TRIP)
         .groupBy(*line, "stop_ids")
         .agg(F.count("*").alias("n_trips"), F.min("trip_id").alias("first_trip_id"))
         .withColumn("rarity", -F.col("n_trips"))

@@ -1,4 +1,4 @@
-"""How strictly feeds are read and judged.
+"""How strictly feeds are read and checked.
 
 The policy comes from the session's settings, so that every job of a deployment, batch or stream,
 treats a feed the same way.
@@ -17,7 +17,8 @@ from transitloom.functions.values import NULL_TOKENS
 NULL_TOKENS_SETTING = "spark.transitloom.nullTokens"
 TOLERATED_SETTING = "spark.transitloom.tolerate"
 
-# What GTFS permits but the stored model doesn't, and the violations that it then shows up as.
+# What GTFS permits but the stored model doesn't, and the violations that it then shows up as:
+# services that no calendar lists, modes outside the lookup, and a fare's rules sharing a route.
 TOLERANCES = {
     "dated_services": """
         rule = 'missing_input' AND table_name = 'calendar'

@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from transitloom.functions.clocks import HOUR_SECS, clock_seconds
-from transitloom.plans.reports.views import route_names, span_of_routes, trip_routes
-from transitloom.storage.scratch import materialize
+from transitloom.plans.reports.views import route_names, spans_of_routes, trip_routes
+from transitloom.storage.scratch import materialize_together
 from transitloom.storage.store import Store, open_output
 from transitloom.streaming.runner import arriving_rows, replay, start_query
 from transitloom.streaming.upserts import UpsertTable
+from transitloom.tasks.repeats import distinct_per_batch
 from transitloom.timetable.tables import ROUTE, STOP, TRIP, Timetable, open_timetable
 
 STOP_HOURLY_CALLS = UpsertTable("stop_hourly_calls", [*STOP, "service_hour"])
-ROUTE_SERVICE_SPAN = UpsertTable("route_service_span", [*ROUTE, "route_long_name"])
+ROUTE_SERVICE_SPAN = UpsertTable(
+    "route_service_span",
+    [*ROUTE, "route_long_name"],
+    merge={"first_departure": F.min, "last_arrival": F.max},
+)
 ORPHAN_CALLS = UpsertTable("orphan_calls", TRIP, visible="n_rows > 0")
 
 
@@ -32,10 +37,13 @@ def start_stop_hourly_calls(
         arriving_rows(store.spark, inbox, "stop_times")
         .select(*TRIP, "stop_sequence", "stop_id", clock_seconds("departure_time").alias("secs"))
         .dropna()
-        .dropDuplicates()
     )
-    counts = departures.groupBy(*STOP, F.expr(f"secs DIV {HOUR_SECS} AS service_hour")).agg(
-        F.count("*").alias("n_calls")
+    # On a stream, dropDuplicates would send every copy of a row to one task.
+    counts = (
+        departures.mapInArrow(distinct_per_batch, departures.schema)
+        .dropDuplicates()
+        .groupBy(*STOP, F.expr(f"secs DIV {HOUR_SECS} AS service_hour"))
+        .agg(F.count("*").alias("n_calls"))
     )
     return start_query(counts, store, partial(STOP_HOURLY_CALLS.upsert, store), interval)
 
@@ -53,14 +61,12 @@ def start_route_service_span(
     store: Store, timetable: Timetable, inbox: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``ROUTE_SERVICE_SPAN`` up to date, for trips and routes known from the start."""
-    trips = materialize(trip_routes(timetable))
-    spans = span_of_routes(arriving_rows(store.spark, inbox, "stop_times").join(trips, TRIP))
+    trips, names = materialize_together(trip_routes(timetable), route_names(timetable))
 
-    def upsert(changed: DataFrame) -> None:
-        # A join may skip its input when the other side is empty, and the state would go unsaved.
-        ROUTE_SERVICE_SPAN.upsert(store, materialize(changed).join(route_names(timetable), ROUTE))
+    def upsert(stop_times: DataFrame) -> None:
+        ROUTE_SERVICE_SPAN.upsert(store, spans_of_routes(stop_times, trips).join(names, ROUTE))
 
-    return start_query(spans, store, upsert, interval)
+    return start_query(arriving_rows(store.spark, inbox, "stop_times"), store, upsert, interval)
 
 
 def stream_route_service_span(

@@ -16,7 +16,7 @@ from transitloom.sources.raw import REGISTER, REGISTER_SCHEMA, landing_path
 from transitloom.storage.scratch import scratch_path, short_lived_scratch
 from transitloom.storage.store import Store
 
-# Bounds the work that a failed batch has to repeat, and what one hot key can send to one task.
+# Bounds the work that a failed batch has to repeat.
 _BYTES_PER_BATCH = 16 * 2**30
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

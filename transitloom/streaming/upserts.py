@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.operators.joins import union_all
@@ -21,11 +21,14 @@ class UpsertTable:
 
     Attributes:
         visible: A SQL condition. A key whose latest row fails it counts as deleted.
+        merge: If given, changes are folded into a key's values by these aggregates, one for each
+            column, instead of replacing them. Repeats must not affect them, as with ``min``.
     """
 
     name: str
     key: Sequence[str]
     visible: str = "true"
+    merge: Mapping[str, Callable[[str], Column]] | None = None
 
     def upsert(self, store: Store, changes: DataFrame) -> None:
         """Publish new values for some keys, one row for each."""
@@ -57,6 +60,10 @@ class UpsertTable:
         return [snapshot.read(name) for name in (self._settled, self._changes) if name in snapshot]
 
     def _latest(self, rows: DataFrame) -> DataFrame:
+        if self.merge:
+            folds = {**self.merge, "version": F.max}
+            merged = (fold(name).alias(name) for name, fold in folds.items())
+            return rows.groupBy(*self.key).agg(*merged).where(self.visible)
         values = F.struct(*(name for name in rows.columns if name not in self.key))
         latest = rows.groupBy(*self.key).agg(F.max_by(values, "version").alias("latest"))
         return latest.select(*self.key, "latest.*").where(self.visible)

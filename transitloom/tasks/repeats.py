@@ -1,0 +1,14 @@
+"""Thin out repeated rows before a shuffle."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+
+
+def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the repeats within each batch. Rows that are equal across batches remain."""
+    for batch in batches:
+        groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
