@@ -49,6 +49,23 @@ def test_scanning_in_ranges_equals_one_window(cramped):
     assert set(tuples(scanned.select("key", "place", *results))) == expected
 
 
+def test_a_further_scan_does_not_compute_its_input_again(cramped):
+    n_computed = cramped.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(batch.num_rows)
+            yield batch
+
+    rows = cramped.range(100).selectExpr("if(id < 90, 0, id) AS key", "id")
+    order = ordering.Ordering(["key"], ["id"], ordering.oversized_groups(rows, "key"))
+    first = order.scan(rows.mapInArrow(counted, rows.schema), place=ordering.position())
+    after_first = n_computed.value
+    second = order.scan(first, next_place=ordering.following("place"))
+    assert n_computed.value == after_first
+    assert second.where("next_place = place + 1").count() == 89
+
+
 @pytest.mark.parametrize("how", ["inner", "semi"])
 def test_salting_changes_no_match(spark, how):
     left = spark.range(6_000).selectExpr("if(id % 3 = 0, 0, id % 50) AS key", "id AS a")

@@ -90,25 +90,29 @@ class Ordering:
         rows = rows.withColumns({name: scan.value for name, scan in scans.items()})
         if self.oversized is None:
             return self._scan_within(rows, self.keys, scans)
-        if self._range not in rows.columns:
-            rows = self._cut(rows, self.oversized)
-        ordinary = self._scan_within(rows.where(f"{self._range} IS NULL"), self.keys, scans)
+        ordinary, large = self._cut(rows, self.oversized)
+        whole = self._scan_within(ordinary, self.keys, scans)
         # Range bounds come from a sample, so the cut is written down before it is used twice.
-        ranges = materialize(rows.where(f"{self._range} IS NOT NULL"))
-        return ordinary.unionByName(self._scan_in_ranges(ranges, scans))
+        stitched = self._scan_in_ranges(materialize(large), scans)
+        # The planner can see that one side is always null here and the other never, so a further
+        # scan reads each side without computing the other.
+        return whole.withColumn(self._range, F.expr("int(NULL)")).unionByName(
+            stitched.fillna({self._range: 0})
+        )
 
     @property
     def _range(self) -> str:
         return "_".join(["range_of", *self.keys, *self.order])
 
-    def _cut(self, rows: DataFrame, oversized: DataFrame) -> DataFrame:
-        """Number the ranges of the oversized groups, and leave that column null in the others."""
+    def _cut(self, rows: DataFrame, oversized: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary groups, and those of oversized ones with their range's number."""
+        if self._range in rows.columns:
+            return rows.where(f"{self._range} IS NULL"), rows.where(f"{self._range} IS NOT NULL")
         ordinary, large = (
             join_null_safe(rows, oversized, oversized.columns, how) for how in ("anti", "semi")
         )
         cut = large.repartitionByRange(n_partitions(rows.sparkSession), *self.keys, *self.order)
-        numbered = cut.withColumn(self._range, F.spark_partition_id())
-        return ordinary.unionByName(numbered, allowMissingColumns=True)
+        return ordinary, cut.withColumn(self._range, F.spark_partition_id())
 
     def _scan_within(
         self, rows: DataFrame, keys: Sequence[str], scans: dict[str, Scan]

@@ -47,7 +47,7 @@ def locate_calls_on_shapes(spark: SparkSession, source: Source, slack_m: float =
     patterns = materialize(sections.select(*_PATTERN).distinct())
     picks = _pick_passes(patterns, _close_passes(timetable, patterns, segments, lengths, slack_m))
     calls = (
-        sections.join(picks, _PATTERN)
+        sections.join(materialize(picks), _PATTERN)
         .selectExpr(*TRIP, "shape_id", "shape_m", "inline(arrays_zip(calls, picks))")
         .select(*TRIP, "shape_id", "shape_m", "calls.*", "picks.*")
     )
