@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from transitloom.storage.scratch import materialize
 
-_BROADCAST_BYTES = 256 * 2**20
+_BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 _ROWS_PER_SALT = 512
 # A key at the size limit is expected to show this many rows in the sample that looks for it.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,6 +11,7 @@ class Folder:
     """A folder reached through Hadoop's file system API. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._make_path(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -57,25 +56,21 @@ class Folder:
             self._system.delete(draft, False)
             raise FileExistsError(self.child(name))
 
-    def make_temporary(self) -> str:
-        """Create a new, uniquely named subfolder that is removed when the application ends."""
-        created = self._make_unique()
-        self._system.deleteOnExit(created)
-        return created.toString()
+    def _at(self, name: str):
+        return self._make_path(self.child(name))
 
-    @contextmanager
-    def temporary(self) -> Iterator[str]:
-        """Create a new, uniquely named subfolder that is removed when the block ends."""
-        created = self._make_unique()
-        try:
-            yield created.toString()
-        finally:
-            self._system.delete(created, True)
 
-    def _make_unique(self):
-        created = self._at(f"scratch-{uuid4().hex}")
-        self._system.mkdirs(created)
-        return created
+class OwnFolder(Folder):
+    """A subfolder under a new, unique name. It is the only kind of folder that can be removed."""
 
-    def _at(self, name: str):
-        return self._make_path(self.child(name))
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, parent.child(f"scratch-{uuid4().hex}"))
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._system.delete(self._make_path(self.path), True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        self._system.mkdirs(self._make_path(self.path))
+        self._system.deleteOnExit(self._make_path(self.path))

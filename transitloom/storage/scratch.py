@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial, reduce
@@ -14,11 +14,15 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.session import is_local
-from transitloom.storage.files import Folder
+from transitloom.session import default_settings, is_local
+from transitloom.storage.files import Folder, OwnFolder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a stored table again, so they need not wait for a collection.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_tables: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
@@ -46,22 +50,24 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path on shared storage, whose content is removed when the application ends."""
-    context = spark.sparkContext
-    if context not in _scratch_folders:
-        parent = Folder(spark, f"{shared_folder(spark)}/transitloom")
-        _scratch_folders[context] = parent.make_temporary()
-    return f"{_block_folder.get() or _scratch_folders[context]}/{uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{uuid4().hex}"
 
 
 @contextmanager
-def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate results of a block as it ends, as a job that never ends must."""
-    with Folder(spark, f"{shared_folder(spark)}/transitloom").temporary() as folder:
-        outer = _block_folder.set(folder)
-        try:
-            yield
-        finally:
-            _block_folder.reset(outer)
+def short_lived_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the intermediate results of a block as it ends, as a job that never ends must.
+
+    Yields:
+        A function like ``materialize``, for a result that is to outlive the block.
+    """
+    keep = partial(_store, parent=_scratch_folder(spark))
+    folder = OwnFolder(Folder(spark, f"{shared_folder(spark)}/transitloom"))
+    outer = _block_folder.set(folder.path)
+    try:
+        yield keep
+    finally:
+        _block_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -70,10 +76,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     A Parquet table is used in place of ``checkpoint()`` because later steps can then prune its
     columns, and the planner knows its true size when it chooses a join.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _scratch_folder(rows.sparkSession))
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of materialized tables that nothing will read again, as loops must."""
+    for table in tables:
+        _tables.pop(table).remove()
 
 
 def materialize_together(*frames: DataFrame) -> list[DataFrame]:
@@ -87,3 +96,22 @@ def materialize_together(*frames: DataFrame) -> list[DataFrame]:
         stored.where(f"frame_no = {number}").select(*rows.columns)
         for number, rows in enumerate(frames)
     ]
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if context not in _scratch_folders:
+        folder = OwnFolder(Folder(spark, f"{shared_folder(spark)}/transitloom"))
+        folder.remove_at_exit()
+        _scratch_folders[context] = folder.path
+    return _block_folder.get() or _scratch_folders[context]
+
+
+def _store(rows: DataFrame, parent: str) -> DataFrame:
+    spark = rows.sparkSession
+    folder = OwnFolder(Folder(spark, parent))
+    with default_settings(spark, _DROP_SHUFFLES):
+        rows.write.parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _tables[stored] = folder
+    return stored

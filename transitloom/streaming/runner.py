@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from transitloom.model import TABLES
 from transitloom.operators.cleaning import clean
-from transitloom.session import n_partitions
+from transitloom.session import default_settings, n_partitions
 from transitloom.sources.raw import REGISTER, REGISTER_SCHEMA, landing_path
 from transitloom.storage.scratch import scratch_path, short_lived_scratch
 from transitloom.storage.store import Store
@@ -24,9 +23,16 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
+def arriving_files(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The rows of the Parquet files that appear at a path or pattern, as a stream."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    return reader.parquet(path)
+
+
 def arriving_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
     """The register of deliveries as a stream."""
     return _read_stream(spark, inbox, REGISTER)
@@ -58,7 +64,9 @@ def start_query(
         .option("checkpointLocation", store.folder.child("progress"))
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    with _state_on_disk(store.spark):
+    # A query copies the session's settings as it starts.
+    width = {"spark.sql.shuffle.partitions": n_partitions(store.spark)}
+    with default_settings(store.spark, _STATE_SETTINGS | width):
         return writer.start()
 
 
@@ -86,23 +94,8 @@ def replay(
 
 
 def _read_stream(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    reader = spark.readStream.schema(_schema(name)).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
-    return reader.parquet(landing_path(inbox, name))
+    return arriving_files(spark, landing_path(inbox, name), _schema(name))
 
 
 def _schema(name: str) -> T.StructType | str:
     return REGISTER_SCHEMA if name == REGISTER else TABLES[name].raw_schema
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A query copies them as it starts."""
-    wanted = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": n_partitions(spark)}
-    unset = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
