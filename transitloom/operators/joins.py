@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitloom.session import n_partitions, rows_per_task
 from transitloom.storage.scratch import materialize
 
 _BROADCAST_BYTES = 64 * 2**20
@@ -22,15 +23,38 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure the rows, and say whether every executor can hold them."""
+    size = f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES})"
+    return (rows.selectExpr(size).first()[0] or 0) <= _BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure the rows and mark them for broadcast if they fit. Otherwise the join shuffles.
 
-    For short lists, such as feed ids, drawn from tables that look large to the planner. Left to
-    itself, it would shuffle the other side of the join before it learned their real size.
+    For short lists drawn from tables that look large to the planner. Left to itself, it would
+    shuffle the other side of the join before it learned their real size.
     """
-    size = f"sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES})"
-    n_bytes = rows.selectExpr(size).first()[0] or 0
-    return F.broadcast(rows) if n_bytes <= _BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+class Lookup:
+    """A table with few rows per key, to be joined to large tables in which some keys are hot.
+
+    It is measured once and broadcast if it fits. Otherwise the hot keys are salted.
+    """
+
+    def __init__(self, table: DataFrame, *keys: str):
+        self._table = table
+        self._keys = list(keys)
+        self.is_small = fits_broadcast(table)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the rows, as the left side, with the table."""
+        if self.is_small:
+            return rows.join(F.broadcast(self._table), self._keys, how)
+        crowded = crowded_keys(rows, self._keys, rows_per_task(rows.sparkSession))
+        return join_in_parts(rows, self._table, self._keys, crowded, how=how)
 
 
 def join_null_safe(
@@ -56,7 +80,12 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
         .agg(F.expr(f"ceil(count(*) / {limit * fraction}D) AS n_parts"))
         .where("n_parts > 1")
     )
-    return None if crowded.isEmpty() else materialize(crowded)
+    return unless_empty(crowded)
+
+
+def unless_empty(rows: DataFrame) -> DataFrame | None:
+    """The rows materialized, or None if there are none, as is usual for exceptional cases."""
+    return None if rows.isEmpty() else materialize(rows)
 
 
 def salted_join(
@@ -69,25 +98,47 @@ def salted_join(
     """A many-to-many equi-join that spreads the matches of a crowded key over many tasks.
 
     Adaptive execution measures skew by input bytes, so it misses a key with few rows but many
-    matches. Here each key's left rows are dealt into as many parts as their number calls for, and
-    its right rows are copied to each part. Ordinary keys get one part and no copies.
+    matches. Here a sample of the left rows finds the keys that need ``join_in_parts``.
+    """
+    crowded = crowded_keys(left, keys, _ROWS_PER_SALT)
+    return join_in_parts(left, right, keys, crowded, condition, how)
+
+
+def join_in_parts(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    crowded: DataFrame | None,
+    condition: Column | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Deal the left rows of crowded keys into parts, copy their right rows to each, and join.
 
     Args:
+        crowded: Keys with their ``n_parts``, or None. Other keys get one part and no copies.
         condition: A further test on each match. Apart from the keys, names must not clash.
-        how: ``inner`` or ``semi``.
+        how: ``inner``, ``left``, ``semi`` or ``anti``. Also ``right``, if there is no condition and
+            every crowded key has left rows.
     """
-    keys = list(keys)
-    crowded = crowded_keys(left, keys, _ROWS_PER_SALT)
+    keys, salts = list(keys), []
     if crowded is not None:
-        salt = F.pmod(F.xxhash64(*left.columns), F.expr("coalesce(n_parts, 1)"))
+        salt = F.pmod(F.xxhash64(*_hashable(left)), F.expr("coalesce(n_parts, 1)"))
         every_salt = F.expr("explode(sequence(0L, coalesce(n_parts, 1) - 1))")
         left = left.join(crowded, keys, "left").select(*left.columns, salt.alias("salt"))
-        right = right.join(crowded, keys, "left").select(*right.columns, every_salt.alias("salt"))
-        # A broadcast would leave the crowded rows together in the task that read them.
-        right, keys = right.hint("merge"), [*keys, "salt"]
-    renamed = {key: f"matched_{key}" for key in keys}
+        right = right.join(crowded, keys, "left").withColumn("salt", every_salt)
+        # Small inputs would be broadcast or coalesced, which leaves the matches in one task again.
+        width, salts = n_partitions(left.sparkSession), ["salt"]
+        left, right = (it.repartition(width, *keys, "salt").hint("merge") for it in (left, right))
+    renamed = {key: f"matched_{key}" for key in keys + salts}
     matches = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items()))
     if condition is not None:
         matches &= condition
     joined = left.join(right.withColumnsRenamed(renamed), matches, how)
-    return joined.drop("salt", *renamed.values())
+    if how == "right":
+        joined = joined.withColumns({key: F.col(renamed[key]) for key in keys})
+        joined = joined.where("salt IS NOT NULL OR n_parts IS NULL") if salts else joined
+    return joined.drop("salt", "n_parts", *renamed.values())
+
+
+def _hashable(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
