@@ -77,7 +77,7 @@ def decisions(store: Store) -> DataFrame:
     Returns:
         ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``, ``row_key`` and ``locator``.
     """
-    entries = _LEDGER.read(store).withColumn("content", F.struct("digest", "variant"))
+    entries = materialize(_LEDGER.read(store)).withColumn("content", F.struct("digest", "variant"))
     merit = F.expr("struct(-n_chars, row_key.doc_id IS NULL, row_key.doc_id, locator)")
     groups = entries.groupBy("content").agg(
         F.min(merit).alias("keeper"), F.count("*").alias("group_size")

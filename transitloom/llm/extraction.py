@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.llm.tasks.pages import cast_votes, extract_texts
-from transitloom.operators.joins import broadcast_if_small
+from transitloom.operators.joins import Lookup
 from transitloom.storage.scratch import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:]+)"
@@ -33,7 +33,7 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
         paths: The ``host_paths`` of an earlier crawl. By default the pages themselves vote.
     """
     paths = materialize(host_paths(pages)) if paths is None else paths
-    rows = _with_host(pages).join(broadcast_if_small(paths), "host", "left")
+    rows = Lookup(paths, "host").join(_with_host(pages), "left")
     schema = pages.select("page_id", "url").schema
     schema = schema.add("text", "string").add("path", "string").add("by_consensus", "boolean")
     return rows.mapInArrow(extract_texts, schema)
@@ -58,8 +58,8 @@ def host_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) ->
     tally = materialize(votes.dropna().groupBy("host", "path").agg(F.count("*").alias("n_votes")))
     turnout = tally.groupBy("host").agg(F.sum("n_votes").alias("turnout"))
     return (
-        tally.where(F.col("n_votes") >= min_votes)
-        .join(broadcast_if_small(turnout), "host")
+        Lookup(turnout, "host")
+        .join(tally.where(F.col("n_votes") >= min_votes))
         .where(F.col("n_votes") >= min_share * F.col("turnout"))
         .groupBy("host")
         .agg(F.expr("sort_array(collect_list(struct(-n_votes, path))).path AS paths"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from transitloom.llm.sharding import sum_weights
 from transitloom.llm.tasks.ngrams import model_keys, training_grams
-from transitloom.operators.joins import broadcast_if_small, union_all
+from transitloom.operators.joins import Lookup, union_all
 from transitloom.storage.scratch import materialize, release, short_lived_scratch
 
 
@@ -41,7 +41,8 @@ class KneserNey:
         """
         sums = sum_weights(texts, self.weights, ["weight"], partial(model_keys, order=self.order))
         return (
-            sums.join(broadcast_if_small(self.floors), "model", "left")
+            Lookup(self.floors, "model")
+            .join(sums, "left")
             .withColumn("log10_probability", F.expr("weight + n_tokens * floor"))
             .drop("weight", "floor")
         )
@@ -56,8 +57,8 @@ def train(texts: DataFrame, order: int = 3, vocabulary_size: int = 10**8) -> Kne
     """
     with short_lived_scratch(texts.sparkSession) as keep:
         counts = materialize(_adjusted_counts(texts, order))
-        discounts = broadcast_if_small(materialize(_discounts(counts)))
-        discounted = counts.join(discounts, ["model", "n"]).select(
+        discounts = Lookup(materialize(_discounts(counts)), "model", "n")
+        discounted = discounts.join(counts).select(
             *counts.columns, F.expr("discounts[int(least(count, 3)) - 1] AS discount")
         )
         contexts = materialize(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitloom.llm.corpus import WHITE_SPACE
-from transitloom.operators.joins import broadcast_if_small
+from transitloom.operators.joins import Lookup, broadcast_if_small
 from transitloom.storage.scratch import materialize, short_lived_scratch
 
 # Each aggregation tries all the midpoints that so many halvings of the interval can come to.
@@ -82,7 +82,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     with short_lived_scratch(docs.sparkSession) as keep:
         items = materialize(rows.groupBy("origin", "draw").agg(F.sum("n_tokens").alias("n_tokens")))
         sizes = materialize(items.groupBy("origin").agg(F.sum("n_tokens").alias("available")))
-        sources = broadcast_if_small(keep(source_weights(sizes, recipe)))
+        sources = Lookup(keep(source_weights(sizes, recipe)), "origin")
         plan = broadcast_if_small(keep(_schedule(_in_blocks(items, sources, recipe), recipe.seed)))
     return (
         _in_blocks(rows, sources, recipe)
@@ -147,9 +147,9 @@ def _try(sizes: DataFrame, exponents: list[float]) -> list[_Trial]:
     return [_Trial(row.entropy, row.boost) for row in trials.collect()]
 
 
-def _in_blocks(rows: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
+def _in_blocks(rows: DataFrame, sources: Lookup, recipe: Recipe) -> DataFrame:
     n_blocks = F.ceil(F.col("available") / recipe.block_tokens)
-    return rows.join(sources, "origin").withColumn("block", F.pmod("draw", n_blocks))
+    return sources.join(rows).withColumn("block", F.pmod("draw", n_blocks))
 
 
 def _schedule(items: DataFrame, seed: int) -> DataFrame:

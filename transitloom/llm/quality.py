@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from transitloom.llm import kneser_ney
 from transitloom.llm.corpus import keep_once, row_key
-from transitloom.operators.joins import broadcast_if_small
+from transitloom.operators.joins import Lookup, broadcast_if_small
 from transitloom.session import n_partitions
 from transitloom.storage.scratch import materialize, short_lived_scratch
 
@@ -61,7 +61,7 @@ def classify_quality(
             .agg(F.percentile_approx("surprise", quantile, _QUANTILE_ACCURACY).alias("typical"))
         )
         leeway = token_deviation / F.sqrt("n_tokens")
-        judged = scores.join(broadcast_if_small(typical), "language", "left").select(
+        judged = Lookup(typical, "language").join(scores, "left").select(
             "doc_id",
             "lang",
             "n_tokens",

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.llm.sharding import ask_shards, sum_weights
+from transitloom.llm.sharding import ask_shards, replace_text, sum_weights
 from transitloom.llm.tasks import bloom
 from transitloom.llm.tasks.arrays import offsets_of
 from transitloom.llm.tasks.bloom import Settings
@@ -52,18 +52,8 @@ class BloomModel:
             broadcast_bytes: A filter up to this size is broadcast, and nothing is shuffled. A larger
                 one stays where it is, and the probes travel to its pages. The scores are the same.
         """
-        texts = texts.drop("score", "slots")
-        schema = texts.drop("text").schema.add("score", "double")
-        model = {"settings": self.settings, "mass": self._mass}
-        if self.n_bytes <= broadcast_bytes:
-            whole = texts.sparkSession.sparkContext.broadcast(self._whole_filter())
-            return texts.mapInArrow(partial(bloom.score_texts, shared_filter=whole, **model), schema)
-        ask = partial(bloom.ask_levels, order=self.settings.order, n_shards=self.n_shards)
-        answer = partial(bloom.answer_levels, settings=self.settings)
-        answers = ask_shards(texts, self.pages.select("shard", "bits"), self.n_shards, ask, answer)
-        return answers.groupBy("block").applyInArrow(
-            lambda replies: bloom.score_answers(replies, **model), schema
-        )
+        is_small = self.n_bytes <= broadcast_bytes
+        return replace_text(texts, ["score"], self._by_broadcast if is_small else self._by_join)
 
     def baseline(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``n_tokens``, the ``n_known`` of them, and ``base_score``.
@@ -74,8 +64,9 @@ class BloomModel:
         vocabulary = self.pages.select(F.inline(F.arrays_zip("unigrams", "counts"))).selectExpr(
             "unigrams AS key", "counts AS count", "1 AS n_known", "log10(counts + 1) AS base_score"
         )
-        results = ["n_known", "base_score"]
-        sums = sum_weights(texts.drop("n_tokens", *results), vocabulary, results, unigram_keys)
+        weights = ["n_known", "base_score"]
+        add_up = partial(sum_weights, table=vocabulary, weights=weights, keys_of=unigram_keys)
+        sums = replace_text(texts, ["n_tokens", *weights], add_up)
         base_score = F.col("base_score") - F.col("n_tokens") * math.log10(self._mass)
         return sums.withColumns({"n_known": F.col("n_known").cast("long"), "base_score": base_score})
 
@@ -84,6 +75,21 @@ class BloomModel:
         """All counts after one is added to each, and to that of the unknown word."""
         return self.n_tokens + self.n_types + 1
 
+    def _by_broadcast(self, texts: DataFrame) -> DataFrame:
+        whole = texts.sparkSession.sparkContext.broadcast(self._whole_filter())
+        score = partial(bloom.score_texts, whole=whole, settings=self.settings, mass=self._mass)
+        return texts.mapInArrow(score, texts.drop("text").schema.add("score", "double"))
+
+    def _by_join(self, texts: DataFrame) -> DataFrame:
+        settings, mass = self.settings, self._mass
+        ask = partial(bloom.ask_levels, order=settings.order, n_shards=self.n_shards)
+        answer = partial(bloom.answer_levels, settings=settings)
+        answers = ask_shards(texts, self.pages.select("shard", "bits"), self.n_shards, ask, answer)
+        return answers.groupBy("block").applyInArrow(
+            lambda replies: bloom.score_answers(replies, settings, mass),
+            texts.drop("text").schema.add("score", "double"),
+        )
+
     def _whole_filter(self) -> tuple[np.ndarray, np.ndarray]:
         """The bits of all pages, and where each page begins."""
         sizes = np.zeros(self.n_shards, np.int64)

@@ -116,10 +116,10 @@ def read_levels(keys: np.ndarray, bits: np.ndarray, pages: np.ndarray, most: int
 
 
 def score_texts(
-    batches: Iterable[pa.RecordBatch], shared_filter: Broadcast, settings: Settings, mass: int
+    batches: Iterable[pa.RecordBatch], whole: Broadcast, settings: Settings, mass: int
 ) -> Iterator[pa.RecordBatch]:
     """Replace each ``text`` by its ``score``, with the whole filter at hand."""
-    bits, pages = shared_filter.value
+    bits, pages = whole.value
     for block in blocks(batches):
         tokens, keys, slots = _distinct_grams(block, settings.order)
         levels = read_levels(keys, bits, pages, len(settings.steps))
