@@ -93,14 +93,13 @@ class NeighbourGraph:
         )
 
 
-def build_graph(
-    points: DataFrame, degree: int = 24, max_passes: int = 5, min_change: float = 0.05
-) -> NeighbourGraph:
+def build_graph(points: DataFrame, degree: int = 24, min_change: float = 0.2) -> NeighbourGraph:
     """Index all points, starting from the nearest neighbours within random groups.
 
     Args:
         points: A unique ``node`` and its ``code``.
-        min_change: The descent ends early once a pass replaces less than this share of the links.
+        min_change: The descent ends once a pass replaces no more than this share of the links. A
+            search needs good links, not the very best.
     """
     empty = {"neighbours": "array<long>", "distances": "array<int>", "fresh": "array<boolean>"}
     graph = materialize(points.withColumns({it: F.array().cast(empty[it]) for it in empty}))
@@ -113,10 +112,8 @@ def build_graph(
     )
     at_random = graph.select("node", F.explode(F.array(*groups)).alias("pivot"))
     graph = _descend(graph, at_random.withColumn("fresh", F.lit(True)), degree, n_blocks)
-    for _ in range(max_passes):
-        n_fresh = graph.agg(F.expr("sum(size(array_remove(fresh, false)))")).first()[0] or 0
-        if n_fresh <= min_change * n_nodes * degree:
-            break
+    n_fresh = F.expr("coalesce(sum(size(array_remove(fresh, false))), 0)")
+    while graph.agg(n_fresh).first()[0] > min_change * n_nodes * degree:
         graph = _descend(graph, _memberships(graph, degree), degree, n_blocks)
     links = (
         _memberships(graph, degree)
