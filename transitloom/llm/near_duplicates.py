@@ -6,8 +6,10 @@ every link is confirmed on the full sets. Only the groups are wanted, so pairs a
 1. Documents with the same set become one *node*.
 2. Each node is checked against the one earlier node that it meets most often. That connects groups
    of near copies, however large, in linear time.
-3. Buckets whose nodes are still not all connected are cut into *tiles* of bounded size, in which all
-   remaining pairs are compared. So no pair is lost, and no bucket has to fit one task.
+3. A passage that many documents share crowds buckets with nodes that are otherwise unlike. Nodes
+   leave crowded buckets if too many of their shingles are their own to allow any link there.
+4. Buckets whose nodes are still not all connected are cut into *tiles* of bounded size, in which
+   all remaining pairs are compared. So no pair is lost, and no bucket has to fit one task.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from transitloom.storage.scratch import materialize, short_lived_scratch
 
 # A packed index entry costs a task about this much less than a row.
 _ENTRIES_PER_ROW = 4
+_MEMBER = ["key", "node", "component"]
 
 
 def find_near_duplicates(docs: DataFrame, scheme: Scheme = Scheme()) -> DataFrame:
@@ -52,17 +55,17 @@ def find_near_duplicates(docs: DataFrame, scheme: Scheme = Scheme()) -> DataFram
         )
         nodes = sketches.withColumnRenamed("row", "node")
         nodes = nodes.join(broadcast_if_small(first_rows.select("node")), "node", "semi")
-        components = _components(nodes, first_rows.count(), texts, scheme)
+        components = _Linker(nodes, texts, scheme).components(first_rows.count())
+        classes = first_rows.join(components, "node", "left")
         rows = materialize(
-            sketches.join(first_rows.join(components, "node", "left"), "fingerprint", "left").select(
-                "row_key", "n_shingles", F.coalesce("component", "node", "row").alias("component")
+            sketches.join(classes, "fingerprint", "left").selectExpr(
+                "row_key", "n_shingles", "coalesce(component, node, row) AS component"
             )
         )
         names = rows.groupBy("component").agg(F.min("row_key.doc_id").alias("component_id"))
-        named = rows.join(materialize(names), "component").selectExpr(
-            "row_key.doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", "row_key"
-        )
-        return keep(named)
+        kept = F.expr("row_key.doc_id <=> component_id AS kept")
+        named = rows.join(materialize(names), "component")
+        return keep(named.select("row_key.doc_id", "n_shingles", "component_id", kept, "row_key"))
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: Scheme = Scheme()) -> DataFrame:
@@ -78,56 +81,115 @@ def _sketch(texts: DataFrame, scheme: Scheme) -> DataFrame:
     return materialize(sketches.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _components(nodes: DataFrame, n_nodes: int, texts: DataFrame, scheme: Scheme) -> DataFrame:
-    """The ``component`` of every ``node`` that has a link."""
-    entries = materialize(_shared_entries(nodes, n_nodes, scheme))
-    links = _confirm(_likeliest_pairs(entries, scheme), nodes, texts, scheme)
-    tiles = _open_tiles(entries, materialize(connected_components(links)))
-    members = tiles.join(nodes.select("node", "n_shingles", "signature"), "node")
-    compare = partial(minhash.compare_signatures, scheme=scheme)
-    cells = _by_group(members, "tile", compare, "cell long, node long").distinct()
-    return connected_components(links.unionByName(_confirm(cells, nodes, texts, scheme)))
-
-
-def _shared_entries(nodes: DataFrame, n_nodes: int, scheme: Scheme) -> DataFrame:
-    """The ``key`` and ``node`` of all index entries in buckets of two or more."""
-    n_entries = n_nodes * scheme.n_chunks * math.comb(scheme.chunk_length, scheme.chunk_errors)
-    spark = nodes.sparkSession
-    n_shards = max(n_entries // (_ENTRIES_PER_ROW * rows_per_task(spark)) + 1, n_partitions(spark))
-    deal = partial(minhash.deal_entries, scheme=scheme, n_shards=n_shards)
-    return (
-        nodes.select("node", "signature")
-        .mapInArrow(deal, "shard int, keys binary, nodes binary, shared binary")
-        .groupBy("shard")
-        .applyInArrow(minhash.shared_entries, "key long, node long")
-    )
-
-
-def _likeliest_pairs(entries: DataFrame, scheme: Scheme) -> DataFrame:
-    """A ``cell`` of two for each node and the first node of most of its buckets, if that is many."""
-    leaders = materialize(entries.groupBy("key").agg(F.min("node").alias("leader")))
-    return (
-        entries.join(leaders, "key")
-        .where("node != leader")
-        .groupBy("node", "leader")
-        .count()
-        .where(F.col("count") >= scheme.n_chunks / 2)
-        .groupBy(F.col("node").alias("cell"))
-        .agg(F.max_by("leader", "count").alias("leader"))
-        .select("cell", F.explode(F.array("cell", "leader")).alias("node"))
-    )
+class _Linker:
+    """Links nodes, given their sketches and the texts behind them."""
+
+    def __init__(self, nodes: DataFrame, texts: DataFrame, scheme: Scheme):
+        self._nodes = nodes
+        self._texts = texts
+        self._scheme = scheme
+        self._entries_per_shard = _ENTRIES_PER_ROW * rows_per_task(nodes.sparkSession)
+        self._part_size = math.isqrt(rows_per_task(nodes.sparkSession)) // 2 + 1
+
+    def components(self, n_nodes: int) -> DataFrame:
+        """The ``component`` of every ``node`` that has a link."""
+        entries = materialize(self._shared_entries(n_nodes))
+        links = self._confirm(self._likeliest_pairs(entries))
+        known = broadcast_if_small(materialize(connected_components(links)))
+        members = entries.join(known, "node", "left")
+        members = members.withColumn("component", F.coalesce("component", "node"))
+        tiles = self._tiles(self._thin_out(_in_open_buckets(members)))
+        signed = tiles.join(self._nodes.select("node", "n_shingles", "signature"), "node")
+        compare = partial(minhash.compare_signatures, scheme=self._scheme)
+        cells = _by_group(signed, "tile", compare, "cell long, node long").distinct()
+        return connected_components(links.unionByName(self._confirm(cells)))
+
+    def _shared_entries(self, n_nodes: int) -> DataFrame:
+        """The ``key`` and ``node`` of all index entries in buckets of two or more."""
+        n_shards = n_nodes * self._scheme.n_keys // self._entries_per_shard + 1
+        deal = partial(minhash.deal_index_keys, scheme=self._scheme, n_shards=n_shards)
+        dealt = self._nodes.select("node", "signature").mapInArrow(deal, minhash.ENTRIES)
+        return dealt.groupBy("shard").applyInArrow(minhash.shared_entries, "key long, node long")
+
+    def _likeliest_pairs(self, entries: DataFrame) -> DataFrame:
+        """A ``cell`` for each node and the first node of most of its buckets, if these are many."""
+        leaders = materialize(entries.groupBy("key").agg(F.min("node").alias("leader")))
+        return (
+            entries.join(leaders, "key")
+            .where("node != leader")
+            .groupBy("node", "leader")
+            .count()
+            .where(F.col("count") >= self._scheme.n_keys / 10)
+            .groupBy(F.col("node").alias("cell"))
+            .agg(F.max_by("leader", "count").alias("leader"))
+            .select("cell", F.explode(F.array("cell", "leader")).alias("node"))
+        )
 
+    def _thin_out(self, members: DataFrame) -> DataFrame:
+        """Take out of crowded buckets the nodes that share too little with all their nodes."""
+        is_crowded = F.col("n_others") > self._part_size
+        if members.where(is_crowded).isEmpty():
+            return members
+        crowd = self._described(members.where(is_crowded))
+        n_shards = crowd.agg(F.sum("n_shingles")).first()[0] // self._entries_per_shard + 1
+        hopeful = (
+            self._sets(crowd)
+            .mapInArrow(partial(minhash.deal_shingles, n_shards=n_shards), minhash.ENTRIES)
+            .groupBy("shard")
+            .applyInArrow(minhash.count_shared, "node long, count long")
+            .groupBy("node")
+            .agg(F.sum("count").alias("n_shared"))
+            .join(crowd, "node")
+            .where(f"100 * n_shared >= {self._scheme.percent} * n_shingles")
+        )
+        staying = members.where(is_crowded).join(materialize(hopeful), "node", "semi")
+        return members.where(~is_crowded).unionByName(_in_open_buckets(staying))
+
+    def _tiles(self, members: DataFrame) -> DataFrame:
+        """Deal the nodes of each bucket into parts, and copy each part to its ``tile``s.
+
+        A tile is a pair of parts. In a large bucket the core has parts of its own that are not
+        paired with each other, so a huge group with a few outsiders costs linear work.
+        """
+        size = self._part_size
+        parted = members.selectExpr(
+            "*",
+            f"ceil(n_others / {size}) AS n_outer",
+            f"if(n_core + n_others > {size}, ceil(n_core / {size}), 0) AS n_inner",
+            "n_inner > 0 AND component = core AS is_inner",
+            "if(is_inner, n_outer + pmod(hash(node), n_inner), pmod(hash(node), n_outer)) AS part",
+        )
+        partners = F.expr("explode(sequence(0L, n_outer - 1 + if(is_inner, 0, n_inner)))")
+        tile = "xxhash64(key, least(part, partner), greatest(part, partner)) AS tile"
+        return parted.withColumn("partner", partners).selectExpr(tile, "part", *_MEMBER)
+
+    def _confirm(self, cells: DataFrame) -> DataFrame:
+        """Links that connect the nodes of each cell just as all its true pairs would."""
+        cells = materialize(cells)
+        filled = cells.join(self._sets(self._described(cells)), "node")
+        confirm = partial(minhash.confirm_links, percent=self._scheme.percent)
+        links = _by_group(filled, "cell", confirm, "from_node long, to_node long")
+        return materialize(links.distinct().withColumn("area", F.lit(0)))
+
+    def _described(self, rows: DataFrame) -> DataFrame:
+        """The distinct nodes of some rows, with their ``row_key`` and ``n_shingles``."""
+        wanted = self._nodes.join(rows.select("node").distinct(), "node")
+        return materialize(wanted.select("node", "row_key", "n_shingles"))
+
+    def _sets(self, described: DataFrame) -> DataFrame:
+        """The ``shingles`` of nodes, made anew from their texts."""
+        shingle = partial(minhash.shingle_texts, scheme=self._scheme)
+        return materialize(
+            self._texts.join(broadcast_if_small(described), "row_key")
+            .select("node", "text")
+            .mapInArrow(shingle, "node long, shingles binary")
+            .dropDuplicates(["node"])
+        )
 
-def _open_tiles(entries: DataFrame, components: DataFrame) -> DataFrame:
-    """Deal the nodes of unconnected buckets into parts, and copy each part to its ``tile``s.
 
-    A tile is a pair of parts. The largest component of a bucket, its *core*, has parts of its own
-    that are not paired with each other, so a huge group with a few outsiders costs linear work.
-    """
-    part_size = math.isqrt(rows_per_task(entries.sparkSession))
-    members = entries.join(broadcast_if_small(components), "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
-    buckets = materialize(
+def _in_open_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, the largest of which is the ``core``."""
+    buckets = (
         members.groupBy("key", "component")
         .count()
         .groupBy("key")
@@ -137,36 +199,8 @@ def _open_tiles(entries: DataFrame, components: DataFrame) -> DataFrame:
             F.expr("sum(count) - max(count) AS n_others"),
         )
         .where("n_others > 0")
-        .selectExpr(
-            "key",
-            f"if(n_core + n_others > {part_size}, core, NULL) AS core",
-            f"ceil(n_others / {part_size}) AS n_outer",
-            f"if(n_core + n_others > {part_size}, ceil(n_core / {part_size}), 0) AS n_inner",
-        )
-    )
-    part = "if(component = core, n_outer + pmod(hash(node), n_inner), pmod(hash(node), n_outer))"
-    partners = "explode(sequence(0L, n_outer - 1 + if(component = core, 0, n_inner)))"
-    tile = "xxhash64(key, least(part, partner), greatest(part, partner)) AS tile"
-    return (
-        members.join(broadcast_if_small(buckets), "key")
-        .withColumns({"part": F.expr(part), "partner": F.expr(partners)})
-        .selectExpr(tile, "key", "part", "node", "component")
-    )
-
-
-def _confirm(cells: DataFrame, nodes: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
-    """Links that connect the nodes of each cell just as all its true pairs would."""
-    cells = materialize(cells)
-    wanted = materialize(nodes.join(cells.select("node").distinct(), "node").select("node", "row_key"))
-    sets = (
-        texts.join(broadcast_if_small(wanted), "row_key")
-        .select("node", "text")
-        .mapInArrow(partial(minhash.shingle_texts, scheme=scheme), "node long, shingles binary")
-        .dropDuplicates(["node"])
     )
-    confirm = partial(minhash.confirm_links, percent=scheme.percent)
-    links = _by_group(cells.join(sets, "node"), "cell", confirm, "from_node long, to_node long")
-    return materialize(links.distinct().withColumn("area", F.lit(0)))
+    return members.select(*_MEMBER).join(materialize(buckets), "key")
 
 
 def _by_group(rows: DataFrame, column: str, task: Callable, schema: str) -> DataFrame:

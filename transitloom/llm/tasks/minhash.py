@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from transitloom.llm.tasks.arrays import (
     mix,
@@ -24,8 +26,10 @@ from transitloom.llm.tasks.arrays import (
 from transitloom.llm.tasks.questions import deal
 from transitloom.llm.tasks.words import blocks, extend, shingles, split_words
 
+ENTRIES = "shard int, keys binary, nodes binary, shared binary"
+
 _CHUNK_BITS = 8
-_SIGNATURES_PER_DEAL = 4096
+_SIGNATURES_PER_STEP = 4096
 # A cell holds the full sets of two such groups at most, and one more set in each.
 _SHINGLES_PER_GROUP = 2**20
 _RESULTS_PER_BATCH = 512
@@ -65,6 +69,11 @@ class Scheme:
         """The length of a signature."""
         return self.n_chunks * self.chunk_length
 
+    @property
+    def n_keys(self) -> int:
+        """The index keys of a signature."""
+        return self.n_chunks * math.comb(self.chunk_length, self.chunk_errors)
+
     @property
     def max_distance(self) -> int:
         """The Hamming distance, in symbols, up to which all pairs are found."""
@@ -129,27 +138,23 @@ def shingle_texts(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator
         yield block.drop_columns("text").append_column("shingles", packed)
 
 
-def deal_entries(
+def deal_index_keys(
     batches: Iterable[pa.RecordBatch], scheme: Scheme, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """Deal the index entries of signatures to shards, where equal keys meet.
-
-    A key that repeats within a block is already known to be ``shared``. Only one of its entries goes
-    to the key's own shard, and the others to any shard, so a hot key is spread evenly.
-    """
+    """Deal the index keys of each ``node``'s signature to shards, where equal keys meet."""
     for batch in batches:
-        for start in range(0, len(batch), _SIGNATURES_PER_DEAL):
-            block = batch.slice(start, _SIGNATURES_PER_DEAL)
+        for start in range(0, len(batch), _SIGNATURES_PER_STEP):
+            block = batch.slice(start, _SIGNATURES_PER_STEP)
             keys = index_keys(_signatures(block), scheme)
-            order = keys.argsort(axis=None)
-            keys, nodes = keys.ravel()[order], block["node"].to_numpy()[order // keys.shape[1]]
-            columns = {"keys": keys, "nodes": nodes, "shared": _is_repeated(keys)}
-            firsts = run_offsets(keys)[:-1]
-            others = np.delete(np.arange(len(keys)), firsts)
-            anywhere = np.sort(extend(keys[others], nodes[others].view(np.uint64)))
-            for chosen, routes in ((firsts, keys[firsts]), (others, anywhere)):
-                entries = {name: values[chosen] for name, values in columns.items()}
-                yield pa.record_batch(deal(routes, n_shards, **entries))
+            yield from _deal(keys.ravel(), block["node"].to_numpy().repeat(keys.shape[1]), n_shards)
+
+
+def deal_shingles(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Deal the ``shingles`` of each ``node`` to shards, where equal ones meet."""
+    for block in blocks(batches, column="shingles"):
+        sizes = pc.binary_length(block["shingles"]).to_numpy() // 8
+        keys = unpack(block["shingles"], np.uint64)
+        yield from _deal(keys, block["node"].to_numpy().repeat(sizes), n_shards)
 
 
 def shared_entries(dealt: pa.Table) -> pa.Table:
@@ -160,6 +165,12 @@ def shared_entries(dealt: pa.Table) -> pa.Table:
     return pa.table({"key": keys[kept], "node": unpack(dealt["nodes"], np.int64)[kept]})
 
 
+def count_shared(dealt: pa.Table) -> pa.Table:
+    """Each ``node`` with the ``count`` of its ``shared_entries``."""
+    nodes, counts = np.unique(shared_entries(dealt)["node"].to_numpy(), return_counts=True)
+    return pa.table({"node": nodes, "count": counts})
+
+
 def compare_signatures(
     batches: Iterable[pa.RecordBatch], scheme: Scheme
 ) -> Iterator[pa.RecordBatch]:
@@ -181,6 +192,23 @@ def confirm_links(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[p
         yield pa.record_batch(list(np.array(some, np.int64).T.copy()), ["from_node", "to_node"])
 
 
+def _deal(keys: np.ndarray, nodes: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
+    """A key that repeats within a block is already known to be ``shared``.
+
+    Only one of its entries goes to the key's own shard, and the others to any shard. So a hot key
+    is spread evenly.
+    """
+    order = keys.argsort()
+    keys, nodes = keys[order], nodes[order]
+    columns = {"keys": keys, "nodes": nodes, "shared": _is_repeated(keys)}
+    firsts = run_offsets(keys)[:-1]
+    others = np.delete(np.arange(len(keys)), firsts)
+    anywhere = np.sort(extend(keys[others], nodes[others].view(np.uint64)))
+    for chosen, routes in ((firsts, keys[firsts]), (others, anywhere)):
+        entries = {name: values[chosen] for name, values in columns.items()}
+        yield pa.record_batch(deal(routes, n_shards, **entries))
+
+
 def _cells(tile: pa.Table, scheme: Scheme) -> Iterator[np.ndarray]:
     nodes, sizes = tile["node"].to_numpy(), tile["n_shingles"].to_numpy()
     left, right = _close_pairs(tile, scheme)
@@ -203,8 +231,8 @@ def _close_pairs(tile: pa.Table, scheme: Scheme) -> tuple[np.ndarray, np.ndarray
     own_chunk = tile["key"][0].as_py() % 2**_CHUNK_BITS
     left, right = np.nonzero(is_open)
     is_ours = np.zeros(len(left), bool)
-    for start in range(0, len(left), _SIGNATURES_PER_DEAL):
-        some = slice(start, start + _SIGNATURES_PER_DEAL)
+    for start in range(0, len(left), _SIGNATURES_PER_STEP):
+        some = slice(start, start + _SIGNATURES_PER_STEP)
         differs = signatures[left[some]] != signatures[right[some]]
         distances = np.bitwise_count(np.packbits(differs, axis=1)).sum(axis=1)
         close = np.flatnonzero(distances <= scheme.max_distance)

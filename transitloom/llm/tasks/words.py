@@ -35,11 +35,11 @@ class Words(NamedTuple):
 
 
 def blocks(
-    batches: Iterable[pa.RecordBatch], n_bytes: int = _BLOCK_BYTES
+    batches: Iterable[pa.RecordBatch], n_bytes: int = _BLOCK_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Slices of whole rows whose ``text`` exceeds the size by one text at most."""
+    """Slices of whole rows in which a column exceeds the size by one value at most."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
         for start, end in pairwise(run_offsets(offsets_of(sizes)[:-1] // n_bytes)):
             yield batch.slice(start, end - start)
 
