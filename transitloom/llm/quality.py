@@ -86,11 +86,15 @@ def _model(shift: int) -> Column:
 
 def _sample(docs: DataFrame, trusted: DataFrame, size: int) -> DataFrame:
     """Up to so many distinct trusted texts of each language. Only the chosen texts are shuffled."""
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    offered = docs.join(trusted, "doc_id", "semi").selectExpr("doc_id", "struct(lang) AS language")
+    counts = Lookup(materialize(offered.groupBy("language").count()), "language")
+    draw = F.pmod(F.xxhash64("doc_id"), F.col("count"))
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(draw, "doc_id"))
+    # About twice as many as are needed get as far as the window, however large a language is.
     chosen = materialize(
-        docs.select("doc_id", "lang")
-        .join(trusted, "doc_id", "semi")
-        .withColumn("rank", F.row_number().over(draw))
+        counts.join(offered)
+        .where(draw < 2 * size)
+        .withColumn("rank", rank)
         .where(F.col("rank") <= size)
         .select("doc_id")
     )
