@@ -116,7 +116,7 @@ def find_secrets(
         reach: The most characters between two parts of one scope that are still linked.
     """
     parts = materialize(_locate(docs, [*rules, _SCOPE_END]))
-    finding = F.struct("start", "end", "rule", "kind", "role", "weak", "linked")
+    finding = F.struct("start", "rule", "end", "kind", "role", "weak", "linked")
     findings = (
         _link(parts, reach)
         .where("linked OR NOT weak")
