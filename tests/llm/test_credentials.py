@@ -15,14 +15,15 @@ from transitloom.llm.queries import secret_spans
 
 ACCESS = "AKIA" + "MADEUP01" * 2
 KEY = "Made/Up+" * 5
+ASSIGNED = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 BASE = {
-    "assign": (r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+    "assign": (ASSIGNED, 8),
     "access": ("(AKIA[A-Z0-9]+)", 16),
     "hex": ("([0-9a-f]+)", 32),
 }
 PARTS = [
     *(ACCESS, "AKIA12", KEY, "0123abcd" * 4, "abc123", "ToKen = '", "api_key:", "password="),
-    *("user=nobody", "host: db.example:5432", "pg://nobody:madeup@db.example/x", "toKen=", "ſecret="),
+    *("user=nobody", "host: db.example:5432", "pg://me:madeup@db.example/x", "toKen=", "ſecret="),
     *(" ", " ", " ", "\n", "\n \n", "\n[other]", "🙂", "é", "x" * 30, " y" * 70),
 ]
 

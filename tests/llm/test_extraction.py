@@ -18,7 +18,7 @@ from transitloom.operators import joins
 
 SCHEMA = "page_id long, url string, html string"
 FILLER = "Words that are no part of the article. " * 20
-BODY = "<h1>The  title</h1><p>First\n<b>par</b>t &amp; <a href='>'>more</a>.<p>Last &#8364;&lt;p&gt;"
+BODY = "<h1>The  title</h1><p>First\n<b>par</b>t &amp; <a href='>'>more</a>.<p>Last &#8364;&lt;p>"
 TEXT = "The title\nFirst part & more.\nLast €<p>"
 FURNITURE = f"""
     <header><h1>Site</h1></header><nav><ul><li><a>{FILLER}</a><li>Home</ul></nav>

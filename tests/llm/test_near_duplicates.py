@@ -27,9 +27,8 @@ def all_pairs(rows: list[tuple]) -> Counter:
         shared = len(one & other)
         if shared and 100 * shared >= 75 * (len(one) + len(other) - shared):
             labels = [labels[a] if it == labels[b] else it for it in labels]
-    names = {}
-    for doc_id, label in sorted((row[0], it) for row, it in zip(rows, labels) if row[0] is not None):
-        names.setdefault(label, doc_id)
+    with_ids = sorted((row[0], label) for row, label in zip(rows, labels) if row[0] is not None)
+    names = {label: doc_id for doc_id, label in reversed(with_ids)}
     return Counter(
         (doc_id, len(shingles), names.get(label), doc_id == names.get(label))
         for (doc_id, _), shingles, label in zip(rows, sets, labels)

@@ -30,7 +30,8 @@ def test_the_recall_is_high_and_the_scores_are_exact(spark, large_sample):
     found = sorted(tuples(similar_vectors(spark, large_sample)))
     queries = range(0, len(table), 50)
     assert [row[:2] for row in found] == [(it, rank) for it in queries for rank in range(1, 6)]
-    assert [row[3] for row in found] == pytest.approx([cosines[it[0], it[2]] for it in found], 1e-12)
+    exact = [cosines[row[0], row[2]] for row in found]
+    assert [row[3] for row in found] == pytest.approx(exact, rel=1e-12)
     truth = {(query, other) for query in queries for other in np.argsort(-cosines[query])[:5]}
     assert len(truth & {(row[0], row[2]) for row in found}) >= 0.95 * len(truth)
 
@@ -39,7 +40,7 @@ def test_descent_finds_true_neighbours_and_both_searches_agree(spark):
     session = spark.newSession()
     session.conf.set(ROWS_PER_TASK, 10_000)
     codes = np.rint(unit(np.random.default_rng(0).normal(size=(600, 6))) * CODE_LENGTH).astype(int)
-    points = session.createDataFrame(list(enumerate(codes.tolist())), "node long, code array<short>")
+    points = session.createDataFrame([*enumerate(codes.tolist())], "node long, code array<short>")
     graph = build_graph(points, degree=8, min_change=0.005)
     nearest = ((codes[:, None] - codes) ** 2).sum(axis=2).argsort(axis=1)[:, 1:9]
     n_found = sum(len(set(row.links) & set(nearest[row.node])) for row in graph.nodes.collect())

@@ -96,6 +96,6 @@ def test_odd_rows_get_their_stated_verdicts(spark):
         spark.createDataFrame(labels, "doc_id long, quality int"),
         max_trusted=25,
     )
-    rejected = {80, 81, 9001, 9002, 9003}
-    assert counted(verdicts, "doc_id", "kept") == Counter((it, it not in rejected) for it, *_ in rows)
+    expected = Counter((it, it not in {80, 81, 9001, 9002, 9003}) for it, *_ in rows)
+    assert counted(verdicts, "doc_id", "kept") == expected
     assert set(counted(verdicts.where("perplexity IS NULL"), "lang")) == {("xx",)}

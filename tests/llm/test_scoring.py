@@ -79,7 +79,8 @@ def test_the_baseline_has_exact_counts_also_for_odd_rows(spark, tmp_path, n_rows
     def is_held_out(doc_id: int | None) -> bool:
         return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
 
-    counts = Counter(it for doc_id, text in rows if not is_held_out(doc_id) for it in tokens_of(text))
+    training = [text for doc_id, text in rows if not is_held_out(doc_id)]
+    counts = Counter(token for text in training for token in tokens_of(text))
     mass = counts.total() + len(counts) + 1
     expected = Counter(
         (

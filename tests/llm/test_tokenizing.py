@@ -95,10 +95,10 @@ def test_a_difference_from_the_original_is_flagged():
     assert encoder.encode(pa.array(["a b", "a z", ""]))[1].tolist() == [True, False, True]
 
 
-@pytest.mark.parametrize("ending", [field(2, field(3, 4)), field(2, field(24, 1)), b"\x0f", b"\x80"])
-def test_other_models_are_refused(ending):
+@pytest.mark.parametrize("tail", [field(2, field(3, 4)), field(2, field(24, 1)), b"\x0f", b"\x80"])
+def test_other_models_are_refused(tail):
     with pytest.raises(ValueError, match="supported|model"):
-        PieceModel.parse(unigram_model(True, True) + ending)
+        PieceModel.parse(unigram_model(True, True) + tail)
 
 
 @pytest.mark.parametrize("rows", [ODD_TEXTS, []])

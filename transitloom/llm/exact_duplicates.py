@@ -126,7 +126,7 @@ def _record(inbox: str, store: Store, changes: DataFrame) -> None:
 
 
 def _false_hits(inbox: str, hits: DataFrame) -> DataFrame:
-    """The hits whose bytes differ from their anchor's. The text itself is then their ``variant``."""
+    """The hits whose bytes differ from their anchor's. The text is then their ``variant``."""
     wanted = hits.select(F.explode(F.array("locator", "anchor")).alias("locator"))
     texts = materialize(_fetch(inbox, wanted))
     originals = texts.selectExpr("locator AS anchor", "variant AS original")

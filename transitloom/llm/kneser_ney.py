@@ -1,10 +1,11 @@
 """Interpolated modified Kneser-Ney language models, any number of them in one table.
 
-The estimates are those of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
-Modeling" (1998). They are stored so that scoring needs no backing off: an n-gram's ``weight`` is
-what it adds to the log probability of its last word over the shorter n-gram, plus the log of the
-mass that it passes down as a context. A text's log probability is then the sum of the weights of
-all its known n-grams, plus a ``floor`` for each token, and the shards can sum independently.
+The estimates are those of Chen and Goodman, "An Empirical Study of Smoothing Techniques for
+Language Modeling" (1998). They are stored so that scoring needs no backing off: an n-gram's
+``weight`` is what it adds to the log probability of its last word over the shorter n-gram, plus the
+log of the mass that it passes down as a context. A text's log probability is then the sum of the
+weights of all its known n-grams, plus a ``floor`` for each token, and the shards can sum
+independently.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ class KneserNey:
 
 
 def train(texts: DataFrame, order: int = 3, vocabulary_size: int = 10**8) -> KneserNey:
-    """Estimate one model for each value of the long column ``model``, from the ``text`` of its rows.
+    """Estimate one model for each value of the long column ``model``, from its rows' ``text``.
 
     Args:
         vocabulary_size: The number of possible words, over which the mass left for unknown words is

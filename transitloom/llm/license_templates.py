@@ -62,7 +62,8 @@ _MOZILLA_HEADER = """
 _UNLICENSE = """
     This is free and {{unencumbered}} software released into the public domain. Anyone is free to
     copy, modify, publish, use, compile, sell, or distribute this software, either in source code
-    form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."""
+    form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+    means."""
 _GNU_HEADER = """
     This program is free software: you can redistribute it and/or modify it under the terms of the
     %s as published by the Free Software Foundation, either {{version %s}} of the License, or (at

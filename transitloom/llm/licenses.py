@@ -30,13 +30,13 @@ def scan_licenses(
 
     A match has its ``license``, the number of the license's ``template``, ``start`` and ``end`` in
     code points with the end excluded, the ``n_matched`` words, and their ``coverage`` of the
-    template. Of matches that mostly overlap, the best aligned stays, then the first template. A null
-    or empty text has none. Repeated rows are all returned, and other columns are ignored.
+    template. Of matches that mostly overlap, the best aligned stays, then the first template. A
+    null or empty text has none. Repeated rows are all returned, and other columns are ignored.
 
     Args:
         docs: ``doc_id`` and ``text``.
-        templates: The wordings of each license, of three words or more. Words in ``{{braces}}`` must
-            all be matched; they are what tells a notice from its look-alikes.
+        templates: The wordings of each license, of three words or more. Words in ``{{braces}}``
+            must all be matched; they are what tells a notice from its look-alikes.
         min_coverage: The least share of a template's words that a match has.
     """
     if sum(len(text) for texts in templates.values() for text in texts) > _MOST_TEMPLATE_CHARS:

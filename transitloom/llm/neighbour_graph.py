@@ -21,7 +21,9 @@ from transitloom.storage.scratch import materialize, release
 
 _LISTS = "neighbours array<long>, distances array<int>"
 _GRAPH = f"node long, code array<short>, {_LISTS}, fresh array<boolean>"
-_BEAMS = "query long, code array<short>, nodes array<long>, distances array<int>, frontier array<long>"
+_BEAMS = """
+    query long, code array<short>, nodes array<long>, distances array<int>, frontier array<long>
+"""
 _N_RANDOM_PIVOTS = 4
 _N_ENTRIES = 32
 # A node with its code and links costs a task about as much as this many rows.
@@ -45,9 +47,9 @@ class NeighbourGraph:
     def search(self, queries: DataFrame, width: int) -> DataFrame:
         """For each distinct ``query`` with its ``code``, the nearest ``nodes`` found, in order.
 
-        A search starts at a few fixed nodes, and at the query's own if it is in the graph. Blocks of
-        queries fetch what their next step needs by joins. A graph that is counted and found smaller
-        than a few such steps is fetched at once, with the same result.
+        A search starts at a few fixed nodes, and at the query's own if it is in the graph. Blocks
+        of queries fetch what their next step needs by joins. A graph that is counted and found
+        smaller than a few such steps is fetched at once, with the same result.
 
         Args:
             width: The size of the beam, and so the most nodes returned.
@@ -145,7 +147,8 @@ def _descend(graph: DataFrame, memberships: DataFrame, degree: int, n_blocks: in
         .groupBy("block")
         .applyInArrow(lambda members: local_join(members, degree), f"node long, {_LISTS}")
     )
-    old, new = (it.select("*", _block("node", n_blocks)).groupBy("block") for it in (graph, proposals))
+    block = _block("node", n_blocks)
+    old, new = (rows.select("*", block).groupBy("block") for rows in (graph, proposals))
     improved = materialize(old.cogroup(new).applyInArrow(partial(accept, degree=degree), _GRAPH))
     release(graph)
     return improved

@@ -78,7 +78,9 @@ def _answer(
     finds = graph.search(distinct, width).selectExpr(
         "query", f"explode(slice(nodes, 1, {_RESCORED_PER_RESULT * k})) AS node"
     )
-    askers = asked.selectExpr("vec_id AS query_id", "node AS query", "vector AS aim", "norm AS size")
+    askers = asked.withColumnsRenamed(
+        {"vec_id": "query_id", "node": "query", "vector": "aim", "norm": "size"}
+    )
     scores = (
         askers.join(finds, "query")
         .join(rows, "node")
@@ -110,7 +112,7 @@ def _recall(found: DataFrame, bars: dict[int, list[float]]) -> float:
 
 
 def _first(rows: DataFrame, limit: int, group: str, *order: Column | str) -> DataFrame:
-    """The first rows of each group, with their ``rank``. Each task cuts its own before the shuffle."""
+    """The first rows of each group, with their ``rank``. Tasks cut theirs before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 

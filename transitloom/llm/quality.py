@@ -29,9 +29,9 @@ def classify_quality(
     scored by the model of the other half, so neither it nor its copies were seen in training. It is
     kept if its perplexity is at most a multiple of a quantile of all the language's trusted texts.
 
-    Every row is returned, repeated ones too, with its ``row_key``. A null or empty text is rejected.
-    A null language is a language of its own. Where there is no trusted text to go by, the perplexity
-    or threshold is null and the document is kept. Other columns are ignored.
+    Every row is returned, repeated ones too, with its ``row_key``. A null or empty text is
+    rejected. A null language is a language of its own. Where there is no trusted text to go by, the
+    perplexity or threshold is null and the document is kept. Other columns are ignored.
 
     Args:
         docs: ``doc_id``, ``text`` and ``lang``.
@@ -74,7 +74,7 @@ def classify_quality(
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that ``classify_quality`` keeps, with all their columns, a repeated row once."""
+    """The rows that ``classify_quality`` keeps, with all their columns, a repeated row once."""
     return keep_once(docs, classify_quality(docs, labels))
 
 

@@ -78,12 +78,9 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     docs = read_table(spark, source, "documents").select(row_key().alias("key"), held_out, "text")
     model = scoring.train(docs.where("NOT held_out"))
     scores = model.score(docs.drop("held_out")).groupBy("key").agg(F.min("score").alias("score"))
-    return (
-        model.baseline(docs)
-        .join(scores, "key")
-        .withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
-        .select("key.doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
-    )
+    scored = model.baseline(docs).join(scores, "key")
+    counts = ["n_tokens", "n_known", f"{model.n_tokens}L AS train_tokens"]
+    return scored.selectExpr("key.doc_id", "held_out", *counts, "base_score", "score")
 
 
 def secret_spans(spark: SparkSession, source: str) -> DataFrame:

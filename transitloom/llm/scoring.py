@@ -49,8 +49,9 @@ class BloomModel:
         """Replace ``text`` by its ``score``, the log10 probability under the model.
 
         Args:
-            broadcast_bytes: A filter up to this size is broadcast, and nothing is shuffled. A larger
-                one stays where it is, and the probes travel to its pages. The scores are the same.
+            broadcast_bytes: A filter up to this size is broadcast, and nothing is shuffled. A
+                larger one stays where it is, and the probes travel to its pages. The scores are the
+                same.
         """
         is_small = self.n_bytes <= broadcast_bytes
         return replace_text(texts, ["score"], self._by_broadcast if is_small else self._by_join)
@@ -68,7 +69,7 @@ class BloomModel:
         add_up = partial(sum_weights, table=vocabulary, weights=weights, keys_of=unigram_keys)
         sums = replace_text(texts, ["n_tokens", *weights], add_up)
         base_score = F.col("base_score") - F.col("n_tokens") * math.log10(self._mass)
-        return sums.withColumns({"n_known": F.col("n_known").cast("long"), "base_score": base_score})
+        return sums.withColumns({"n_known": F.expr("bigint(n_known)"), "base_score": base_score})
 
     @property
     def _mass(self) -> int:

@@ -29,7 +29,7 @@ _LEAST_COUNT_TO_CACHE = 4
 def replace_text(
     texts: DataFrame, results: Sequence[str], compute: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Let a step turn ``text`` into results. It sees the other columns under names that are safe."""
+    """Let a step turn ``text`` into results. It sees the other columns under safe names."""
     texts = texts.drop(*results)
     safe = (name if name == "text" else f"column_{at}" for at, name in enumerate(texts.columns))
     return compute(texts.toDF(*safe)).toDF(*texts.drop("text").columns, *results)

@@ -204,5 +204,5 @@ def _is_letter_or_digit(data: np.ndarray) -> np.ndarray:
     inside = ((data >= 0x61) & (data <= 0x7A)) | ((data >= 0x30) & (data <= 0x39)) | (data >= 0x80)
     signs = np.flatnonzero(data[:-1] == 0xC2)
     punctuation = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
-    inside[np.concatenate([signs, signs + 1, punctuation, punctuation + 1, punctuation + 2])] = False
+    inside[signs[:, None] + range(2)] = inside[punctuation[:, None] + range(3)] = False
     return inside

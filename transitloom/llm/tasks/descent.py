@@ -1,7 +1,7 @@
 """The arithmetic of NN-descent and of greedy search, on one block of a graph at a time.
 
-A vector's *code* is its direction as 16-bit integers. Squared distances between codes order pairs as
-the cosine does, and are whole numbers that come out the same in every task.
+A vector's *code* is its direction as 16-bit integers. Squared distances between codes order pairs
+as the cosine does, and are whole numbers that come out the same in every task.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ def local_join(members: pa.Table, degree: int) -> pa.Table:
     """Compare the members of each pivot with each other, and propose the improvements.
 
     Args:
-        members: Each ``node`` once, with its ``code``, the ``bound`` that a new neighbour must beat,
-            the ``pivots`` that it is a member of, and for each whether it is ``fresh`` there.
+        members: Each ``node`` once, with its ``code``, the ``bound`` that a new neighbour must
+            beat, the ``pivots`` that it is a member of, and for each whether it is ``fresh`` there.
 
     Returns:
         Nodes with their best new ``neighbours`` and the ``distances`` to them.
@@ -84,8 +84,8 @@ def advance(beams: pa.Table, fetched: pa.Table, *, width: int) -> pa.Table:
     """Search greedily for each query, as far as the fetched part of the graph allows.
 
     A step measures the ``frontier`` and all that it links to, and keeps the nearest nodes so far as
-    the beam. Those that weren't expanded before are the next frontier. A node that has left the beam
-    can't return, so nothing else needs to be remembered between steps.
+    the beam. Those that weren't expanded before are the next frontier. A node that has left the
+    beam can't return, so nothing else needs to be remembered between steps.
 
     Args:
         fetched: Nodes with their ``code``, and with ``links`` if all that they link to is here too.
@@ -169,7 +169,7 @@ def _seat(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _nearest_of_each(
     owner: np.ndarray, other: np.ndarray, distances: np.ndarray, degree: int
 ) -> np.ndarray:
-    """The entries of each owner's nearest distinct others, in order. Of repeats, the first counts."""
+    """The entries of each owner's nearest distinct others, in order. Of repeats, the first."""
     owner = owner.astype(np.int64) << 32
     _, kept = np.unique(owner | other, return_index=True)
     kept = kept[np.argsort(owner[kept] | distances[kept], kind="stable")]

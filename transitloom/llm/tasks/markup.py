@@ -8,7 +8,9 @@ from html import unescape
 from typing import NamedTuple
 
 # HTML elements by what they mean for the layout of text.
-CONTAINERS = frozenset("article aside body center div footer form header main nav section td".split())
+CONTAINERS = frozenset(
+    "article aside body center div footer form header main nav section td".split()
+)
 _BLOCKS = CONTAINERS | frozenset(
     """address blockquote br caption dd details dialog dl dt fieldset figcaption figure h1 h2 h3 h4
     h5 h6 hgroup hr legend li menu ol p pre summary table tbody tfoot th thead tr ul""".split()

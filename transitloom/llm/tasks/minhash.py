@@ -41,8 +41,8 @@ class Scheme:
 
     A signature is ``n_chunks`` chunks of ``chunk_length`` symbols, each the lowest ``bits`` of one
     MinHash. By the pigeonhole principle, two signatures that differ in at most ``max_distance``
-    symbols have a chunk with at most ``chunk_errors`` differences. Every chunk is indexed under each
-    way to leave out that many symbols, so such signatures are sure to share a key.
+    symbols have a chunk with at most ``chunk_errors`` differences. Every chunk is indexed under
+    each way to leave out that many symbols, so such signatures are sure to share a key.
 
     With the defaults, sets right at the threshold differ in 50 of 200 symbols on average, and in
     more than 79 about twice in a million pairs.
@@ -62,7 +62,7 @@ class Scheme:
         if not (1 <= self.bits <= 16 and 1 <= self.n_chunks <= 2**_CHUNK_BITS):
             raise ValueError("A signature has 1 to 256 chunks, and a symbol 1 to 16 bits.")
         if not (0 <= self.chunk_errors < self.chunk_length and 0 < self.percent <= 100):
-            raise ValueError("A chunk needs more symbols than errors, and a percentage is 1 to 100.")
+            raise ValueError("A chunk needs more symbols than errors, and percent is 1 to 100.")
 
     @property
     def n_symbols(self) -> int:
@@ -225,7 +225,8 @@ def _close_pairs(tile: pa.Table, scheme: Scheme) -> tuple[np.ndarray, np.ndarray
     signatures = _signatures(tile)
     sizes, components, parts = (tile[it].to_numpy() for it in ("n_shingles", "component", "part"))
     is_open = np.triu(components[:, None] != components)
-    is_open &= 100 * np.minimum.outer(sizes, sizes) >= scheme.percent * np.maximum.outer(sizes, sizes)
+    is_large_enough = 100 * sizes[:, None] >= scheme.percent * sizes
+    is_open &= is_large_enough & is_large_enough.T
     if parts.min() != parts.max():
         is_open &= parts[:, None] != parts
     own_chunk = tile["key"][0].as_py() % 2**_CHUNK_BITS

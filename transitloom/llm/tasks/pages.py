@@ -104,7 +104,7 @@ class Page:
             prose[element.parent] += share * prose[element.number]
         titled = self._around("h1", self._shown)
         return {
-            it.number: prose[it.number] * _bonus(it) * (_HEADLINE_BONUS if it.number in titled else 1)
+            it.number: prose[it.number] * _bonus(it) * _HEADLINE_BONUS ** (it.number in titled)
             for it in self._elements
             if it.tag in CONTAINERS and self._shown[it.number]
         }
