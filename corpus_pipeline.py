@@ -1,7 +1,7 @@
 """Turn a folder of raw documents into the token ids of a filtered, deduplicated, balanced corpus.
 
-Every stage takes all that the one before it kept. All but the last return the columns that they were
-given, whatever these are called. An empty table passes through as an empty table.
+Every stage takes all that the one before it kept. All but the last return the columns that they
+were given, whatever these are called. An empty table passes through as an empty table.
 """
 
 from __future__ import annotations
