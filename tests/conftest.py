@@ -36,17 +36,17 @@ def cramped(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +59,9 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 def nothing(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A landing folder whose tables have no rows."""
     return write_landing(tmp_path_factory.mktemp("nothing"), [])
+
+
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

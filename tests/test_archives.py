@@ -101,15 +101,17 @@ def test_a_broken_archive_gives_one_row_and_no_records(spark, tmp_path):
     assert tuples(feed_csv_scan(spark, folder).select("feed_id").distinct()) == [("good",)]
 
 
-def test_no_damage_to_an_archive_fails_the_task():
+def test_no_damage_to_an_archive_fails_the_task(tmp_path):
     random, good = Random(0), zipped(HARBOUR)
     requests = []
     for number in range(3_000):
         damaged = bytearray(good)
         for _ in range(3):
             damaged[random.randrange(len(good))] = random.randrange(256)
-        requests.append({"feed_id": str(number), "archive": bytes(damaged), "tables": list(TABLES)})
-    batches = unzip.unpack([pa.RecordBatch.from_pylist(requests)], None, with_records=False)
+        (tmp_path / str(number)).write_bytes(damaged)
+        names = dict.fromkeys(["feed_id", "file_name"], str(number))
+        requests.append({**names, "is_folder": False, "tables": list(TABLES)})
+    batches = unzip.unpack([pa.RecordBatch.from_pylist(requests)], f"file:{tmp_path}", False)
     assert len(pa.Table.from_batches(batches)["error"].drop_null()) > 1_000
 
 
@@ -137,9 +139,35 @@ def test_a_folder_of_files_reads_like_its_archive(spark, tmp_path):
     assert_scans_match(spark, str(tmp_path / "my feeds"), {"harbour": as_archive})
 
 
-def test_two_files_may_not_name_one_feed(spark, tmp_path):
-    with pytest.raises(ValueError, match="same feed"):
-        archives.Archives.in_folder(spark, write_archives(tmp_path, {"a b": b"", "a%20b": b""}))
+def test_every_archive_is_found_whatever_its_name(spark, tmp_path):
+    content = zipped({"agency.txt": HARBOUR["agency.txt"]})
+    ids = {"_night.zip": "_night", ".zip": "", "LOUD.ZIP": "LOUD", "bare": "bare"}
+    ids |= {name: f"./{name}" for name in ("a b.zip", "a%20b.zip")}
+    for name in ids:
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "_SUCCESS").touch()
+    (tmp_path / "notes.txt").write_text("No archive")
+    assert_scans_match(spark, str(tmp_path), dict.fromkeys(ids.values(), content))
+
+
+def test_a_record_may_be_longer_than_the_buffer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(unzip, "_RECORD_CHARS", 100)
+    stops = f'stop_id,stop_desc\nA,"{"line\n" * 200}"\nB,{"x" * 1_000}\n'
+    contents = {"long": zipped({"stops.txt": stops})}
+    assert_scans_match(spark, write_archives(tmp_path, contents), contents)
+    folder = write_archives(tmp_path, {"long": zipped({"stops.txt": f'{stops}C,"never closed'})})
+    assert feed_archive_scan(spark, folder).first().status == "unreadable"
+
+
+def test_tasks_get_about_equal_bytes(spark):
+    sizes = "if(id % 100 = 0, 4000000, 20000) AS n_bytes"
+    names = (f"string(id) AS {it}" for it in ("feed_id", "file_name"))
+    manifest = spark.range(40_000).selectExpr(*names, "false AS is_folder", sizes)
+    dealt = archives.Archives(manifest, "unused").requests.selectExpr(
+        "spark_partition_id() AS task", "bigint(feed_id) AS id", sizes
+    )
+    loads = [load for _, load in dealt.groupBy("task").sum("n_bytes").collect()]
+    assert len(loads) > 70 and max(loads) < 3 * archives._ARCHIVE_BYTES_PER_TASK
 
 
 def test_any_feed_id_survives_being_a_file_name(spark, tmp_path):
@@ -159,4 +187,5 @@ def test_records_are_cut_where_a_csv_writer_ended_them(rows):
 
     records = list(map(written, rows))
     lines = io.StringIO("".join(records), newline="\n")
-    assert list(unzip.split_records(lines)) == [record.removesuffix("\r\n") for record in records]
+    found = list(unzip.split_records(lines, check_ahead=lambda: None))
+    assert found == [record.removesuffix("\r\n") for record in records]

@@ -9,7 +9,7 @@ import pytest
 
 from tests.support.comparison import query, tuples
 from tests.support.landing import Feed, write_landing
-from transitloom.plans.estimates.copies import similar_feeds
+from transitloom.plans.estimates.copies import candidate_pairs, similar_feeds, with_buckets
 from transitloom.plans.estimates.sketches import approx_network_coverage, approx_run_time_quantiles
 
 
@@ -85,3 +85,16 @@ def test_similarity_holds_for_feeds_of_every_size(spark, tmp_path):
         feed(size, it, copy) for size in (1, 3, 10, 300, 20_000) for copy, it in enumerate(shifts)
     ]
     assert_similar_feeds_found(spark, write_landing(tmp_path, feeds))
+
+
+def test_one_common_item_makes_no_candidates(spark):
+    item = "xxhash64(if(id % 50 = 0, -1, id)) AS item"
+    items = spark.range(50_000).selectExpr("string(id DIV 50) AS set_id", item)
+    assert candidate_pairs(with_buckets(items)).count() < 1_000
+
+
+def test_feeds_with_one_signature_are_still_measured(spark, tmp_path):
+    calls = [{"stop_id": str(it), "departure_time": "8:00:00"} for it in range(2_000)]
+    feeds = [Feed(str(it), tables={"stop_times": calls[:it] + calls[it + 1 :]}) for it in range(8)]
+    found = similar_feeds(spark, write_landing(tmp_path, feeds)).collect()
+    assert [row.similarity for row in found] == pytest.approx([1_998 / 2_000] * 28)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -12,8 +13,12 @@ from pyspark.sql import functions as F
 from tests.support.comparison import query, tuples
 from tests.support.landing import Feed, write_landing
 from tests.support.sphere import RADIUS_M, distances_m, offsets_m, spots
+from transitloom.operators import proximity
 from transitloom.operators.proximity import close_pairs, with_clusters
 from transitloom.plans.geometry import locating, shapes
+from transitloom.storage.scratch import materialize
+from transitloom.timetable.lines import nearest_segments, shape_segments
+from transitloom.timetable.tables import open_timetable
 
 KM = math.degrees(1_000 / RADIUS_M)
 
@@ -84,13 +89,38 @@ def test_thinned_shapes_stay_close_and_keep_nothing_needless(spark, request, sou
     assert set(middle[offsets_m(*points[arcs]) > 9.999]) == set(middle)
 
 
-def test_a_long_zigzag_is_thinned_in_pieces(cramped, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("rise", "step"), [(0.05, 2), (0, 2_500)])
+def test_the_pieces_of_a_long_line_leave_no_seams(cramped, tmp_path, monkeypatch, rise, step):
     monkeypatch.setattr(shapes, "_POINTS_PER_PIECE", 1_000)
-    heights = [0, 0.05, 0.1, 0.05]
-    line = [(place * 0.05, heights[place % 4]) for place in range(2_501)]
+    line = [(place * 0.05, rise * [0, 1, 2, 1][place % 4]) for place in range(2_501)]
     folder = write_landing(tmp_path, [feed_along(line, {}, [])])
     kept = {row.shape_pt_sequence for row in shapes.simplify_shapes(cramped, folder).collect()}
-    assert kept == {*range(0, 2_501, 2), 999, 1_999}
+    assert kept == set(range(0, 2_501, step))
+
+
+def test_crowds_that_nearly_touch_are_not_compared_in_pairs(spark, monkeypatch):
+    sizes = []
+
+    def measuring(rows):
+        sizes.append((stored := materialize(rows)).count())
+        return stored
+
+    monkeypatch.setattr(proximity, "materialize", measuring)
+    # Two slanting rows of points, whose boxes are within 100 m although no two points are.
+    along = f"id % 3000 / 3000 * {0.02 * KM}D"
+    east = f"20 + {along} + (id DIV 3000) * {0.0715 * KM}D AS lon"
+    points = spark.range(6_000).selectExpr(f"{along} - (id DIV 3000) * {0.0715 * KM}D AS lat", east)
+    assert with_clusters(points, 100).select("cluster").distinct().count() == 2
+    assert 1_000 < max(sizes) <= 6_000
+
+
+def test_a_shape_that_jumps_to_and_fro_is_still_searched_by_boxes(spark, tmp_path):
+    line = [(place * 0.02, 0) if place % 8 else (0, 50) for place in range(4_000)]
+    stops = {str(number): (number * 0.8, 0.01) for number in range(1, 100)}
+    timetable = open_timetable(spark, write_landing(tmp_path, [feed_along(line, stops, [])]))
+    located = timetable.located_stops().withColumn("shape_id", F.lit("s"))
+    measured = nearest_segments(timetable, located, shape_segments(timetable))
+    assert measured.where("length_m < 100").count() < 60 * len(stops)
 
 
 def feed_along(line: list[tuple], stops: dict[str, tuple], calls: list[str]) -> Feed:
@@ -130,12 +160,28 @@ def test_calls_take_the_pass_that_keeps_their_order(spark, tmp_path):
     assert sum(located["to_next_m"][:-1]) == pytest.approx(6_020, abs=0.1)
 
 
+def test_many_laps_and_a_short_spur_are_followed_in_batches_of_any_size(spark, tmp_path):
+    turns = np.linspace(0, 2 * math.pi, 101)[:-1]
+    ring = list(zip((3 * np.cos(turns)).tolist(), (3 * np.sin(turns)).tolist()))
+    names = list(map(str, range(100)))
+    laps = feed_along(ring * 15, dict(zip(names, ring)), names * 15)
+    stops = {"start": (0, 0), "gate": (100, 0.14), "tip": (100, 0.3), "end": (300, 0)}
+    line = [(0, 0), (100, 0), (100, 0.3), (100, 0), (300, 0)]
+    spur = replace(feed_along(line, stops, ["start", "gate", "tip", "gate", "end"]), feed_id="spur")
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    located = locating.locate_calls_on_shapes(session, write_landing(tmp_path, [laps, spur]))
+    rows = located.orderBy("feed_id", "stop_sequence").toArrow().to_pydict()
+    assert not any(rows["is_estimated"])
+    around = np.arange(1_500) * 1_000 * math.dist(*ring[:2])
+    assert rows["along_m"] == pytest.approx([*around, 0, 100_140, 100_300, 100_460, 300_600], abs=1)
+
+
 @pytest.mark.parametrize(
     ("session", "source"), [("spark", "medium_sample"), ("cramped", "awkward")]
 )
-def test_every_call_is_placed_and_none_goes_backwards(request, monkeypatch, session, source):
-    if session == "cramped":
-        monkeypatch.setattr(locating, "_CALLS_PER_SECTION", 4)
+def test_every_call_is_placed_and_none_goes_backwards(request, session, source):
     session, folder = request.getfixturevalue(session), request.getfixturevalue(source)
     located = locating.locate_calls_on_shapes(session, folder).toPandas()
     lengths = query(

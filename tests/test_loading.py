@@ -8,9 +8,10 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support.comparison import assert_same_rows, specified_rows, tuples
+from tests.support.comparison import assert_same_rows, query, specified_rows, tuples
 from tests.support.landing import (
     HARBOUR,
+    Feed,
     folder_feed,
     table_members,
     write_archives,
@@ -18,12 +19,14 @@ from tests.support.landing import (
     zipped,
 )
 from transitloom.model import LOOKUPS, STORED_TABLES, TABLES
+from transitloom.operators import joins
+from transitloom.plans.history.snapshots import feed_diff
 from transitloom.plans.loading import etl, refresh, tables
 from transitloom.plans.reports import standard
 from transitloom.plans.reports.exports import feed_reports
 from transitloom.policy import NULL_TOKENS_SETTING, TOLERANCES, TOLERATED_SETTING, Policy
 from transitloom.sources.archives import Archives
-from transitloom.sources.raw import open_raw
+from transitloom.sources.opening import open_raw
 from transitloom.sources.warehouse import FEED_STATUS, RETIRED_FEEDS, VIOLATIONS, live_table
 from transitloom.storage.store import Run, Store
 from transitloom.streaming.deliveries import stream_feed_etl
@@ -102,6 +105,15 @@ def unzipped(small_sample, tmp_path_factory) -> tuple[str, list[dict]]:
     return folder, summary + [blank | row for row in unreadable]
 
 
+def assert_deliveries_are_those_registered(store: Store, landing: str) -> None:
+    registered = query(
+        landing,
+        """SELECT feed_id, publisher_id, coalesce(published_at, received_at), received_at
+           FROM feeds WHERE archive IS NOT NULL ORDER BY ALL""",
+    )
+    assert sorted(tuples(store.snapshot().read(FEED_STATUS).drop("status"))) == registered
+
+
 def test_one_violation_rejects_its_feed_and_no_other(variants):
     reasons = tuples(variants.read(VIOLATIONS).select("feed_id", "rule"))
     expected = [(name, rule) for name, (_, rule) in VARIANTS.items() if rule]
@@ -159,6 +171,7 @@ def test_archives_load_like_their_unpacked_twins(spark, small_sample, unzipped,
     folder, expected = unzipped
     summary = etl.feed_etl(spark, small_sample, str(tmp_path)).toArrow()
     assert_same_rows(summary, summary.from_pylist(expected, summary.schema))
+    assert_deliveries_are_those_registered(Store(spark, str(tmp_path)), small_sample)
 
     published = {row["feed_id"] for row in expected if row["status"] == "published"}
     for name in TABLES:
@@ -206,7 +219,7 @@ def test_readers_see_only_complete_runs(spark, small_sample, unzipped):
     assert sorted(tuples(etl.feed_etl_restart(spark, small_sample))) == sorted(expected)
 
 
-def test_the_stream_stores_what_one_load_does(spark, small_sample, unzipped):
+def test_the_stream_stores_what_one_load_does(spark, small_sample, unzipped, tmp_path):
     sizes = Counter({(it["feed_id"], it["table_name"]): it["row_count"] for it in unzipped[1]})
     expected = {
         (
@@ -218,12 +231,21 @@ def test_the_stream_stores_what_one_load_does(spark, small_sample, unzipped):
         )
         for feed, status in ((row["feed_id"], row["status"]) for row in unzipped[1])
     }
-    assert sorted(tuples(stream_feed_etl(spark, small_sample))) == sorted(expected)
+    assert sorted(tuples(stream_feed_etl(spark, small_sample, str(tmp_path)))) == sorted(expected)
+    assert_deliveries_are_those_registered(Store(spark, str(tmp_path)), small_sample)
+
+
+@pytest.mark.parametrize("job", [etl.feed_folder_etl, feed_diff])
+def test_a_list_of_feeds_need_not_fit_a_broadcast(cramped, awkward, monkeypatch, job):
+    monkeypatch.setattr(joins, "_BROADCAST_BYTES", 0)
+    assert_same_rows(job(cramped, awkward).toArrow(), specified_rows(job, awkward))
 
 
-def test_a_crashed_load_is_finished_by_the_next(spark, tmp_path, monkeypatch):
-    output = tmp_path / "out"
-    folder = write_archives(tmp_path / "in", {"a": zipped(HARBOUR)})
+@pytest.mark.parametrize("source", ["archives", "landing"])
+def test_a_crashed_load_is_finished_by_the_next(spark, tmp_path, monkeypatch, source):
+    output, folder = tmp_path / "out", str(tmp_path / source)
+    write_archives(tmp_path / "archives", {"a": zipped(HARBOUR)})
+    write_landing(tmp_path / "landing", [Feed("a", archive=zipped(HARBOUR))])
     write = Run.write
 
     def fail_on_trips(run, name, rows):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparison import tuples
-from transitloom.operators import joins, ordering
+from transitloom.operators import joins, ordering, paths
 from transitloom.operators.components import connected_components
 from transitloom.operators.paths import cheapest_paths
 from transitloom.operators.ranges import explode_range
@@ -66,7 +66,7 @@ def test_a_further_scan_does_not_compute_its_input_again(cramped):
     assert second.where("next_place = place + 1").count() == 89
 
 
-@pytest.mark.parametrize("how", ["inner", "semi"])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salting_changes_no_match(spark, how):
     left = spark.range(6_000).selectExpr("if(id % 3 = 0, 0, id % 50) AS key", "id AS a")
     right = spark.range(300).selectExpr("id % 70 AS key", "id AS b")
@@ -132,6 +132,28 @@ def test_a_path_waits_for_departures_and_misses_past_ones(spark):
     assert dict(tuples(found.select("node", "cost"))) == {"a": 10, "b": 17, "c": 17, "d": 20}
 
 
+def test_shards_by_area_need_fewer_passes(cramped, monkeypatch):
+    chain = cramped.range(24).selectExpr(
+        "'f' AS feed_id",
+        "string(id) AS from_node",
+        "string(id + 1) AS to_node",
+        "1L AS cost",
+        "bigint(NULL) AS departs",
+        "id AS stretch",
+    )
+    origins, search, passes = cramped.sql("SELECT 'f' AS feed_id, '0' AS origin"), paths._search, []
+
+    def counting(*arguments):
+        passes.append(arguments)
+        return search(*arguments)
+
+    monkeypatch.setattr(paths, "_search", counting)
+    areas = chain.selectExpr("feed_id", "from_node", "stretch AS area")
+    found = cheapest_paths(chain, origins, areas=lambda: areas).select("node", "cost")
+    assert dict(tuples(found)) == {str(it): it for it in range(25)}
+    assert len(passes) == 4
+
+
 @pytest.mark.parametrize("threshold", [0.1, 0.25, 0.6, 1.0])
 def test_overlapping_sets_misses_no_pair(spark, threshold):
     random = Random(0)

@@ -6,11 +6,16 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.comparison import assert_same_rows, specified_rows
+from tests.support.landing import HARBOUR, folder_feed, write_landing
 from transitloom.catalog import all_jobs
-from transitloom.sources.raw import open_raw
+from transitloom.session import ROWS_PER_TASK
+from transitloom.sources.opening import open_raw
 from transitloom.specifications import has_specification
+from transitloom.timetable.calendars import on_each_date, running_dates
+from transitloom.timetable.tables import open_timetable
 
 JOBS = all_jobs()
 
@@ -74,6 +79,24 @@ def test_joins_are_on_keys_and_stay_in_the_jvm(no_broadcasts, small_sample, plan
     assert not re.search("Cartesian|Broadcast|Python|SinglePartition", plan)
 
 
+def test_joins_that_multiply_rows_are_spread_over_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, 5_000)
+    changes = {
+        "frequencies.txt": "trip_id,start_time,end_time,headway_secs\nt1,0:00:00,24:00:00,1",
+        "calendar.txt": HARBOUR["calendar.txt"].replace("20251231", "22251231"),
+    }
+    folder = write_landing(tmp_path, [folder_feed("dense", HARBOUR | changes)])
+    timetable = open_timetable(session, folder)
+    routes = timetable.cleaned("trips").select("feed_id", "service_id", "route_id").distinct()
+    dated = on_each_date(timetable, running_dates(timetable), routes)
+    for rows in (dated, JOBS["expand_frequencies"](session, folder)):
+        loads = [load for _, load in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(loads) == 3 and max(loads) < 0.5 * sum(loads)
+    for name in ("expand_frequencies", "peak_vehicles", "route_daily_service"):
+        assert_same_rows(JOBS[name](session, folder).toArrow(), specified_rows(JOBS[name], folder))
+
+
 def test_every_job_takes_tables_without_rows(spark, nothing):
     def run(name: str) -> None:
         rows = JOBS[name](spark, nothing).toArrow()

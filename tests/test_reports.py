@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tests.support.comparison import assert_same_rows, specified_rows, tuples
@@ -11,7 +13,7 @@ from transitloom.cli import main
 from transitloom.model import STORED_TABLES
 from transitloom.plans.loading.etl import feed_etl, feed_folder_etl
 from transitloom.plans.reports import adhoc, standard
-from transitloom.plans.reports.exports import route_calls_export
+from transitloom.plans.reports.exports import exported_calls, route_calls_export
 from transitloom.storage.store import Store
 
 ANSWERS = {
@@ -82,10 +84,22 @@ def test_statements_are_split_only_at_bare_semicolons():
     assert adhoc.split_statements(f"{first};\n;{second}; -- the end; really") == [first, second]
 
 
-def test_one_feed_of_the_export_can_be_read_alone(spark, awkward, tmp_path):
+def test_one_feed_of_the_export_can_be_read_alone(spark, awkward, tmp_path, capsys):
     exported = route_calls_export(spark, awkward, str(tmp_path))
-    (folder,) = tmp_path.glob("runs/*/route_calls-*/feed_id=021")
-    assert spark.read.parquet(str(folder)).count() == exported.where("feed_id = '021'").count() > 0
+    alone = exported_calls(Store(spark, str(tmp_path)), "021")
+    assert alone.count() == exported.where("feed_id = '021'").count() > 0
+    alone.explain("formatted")
+    assert re.search(r"PartitionFilters: .*\(bucket#\d+ = \d+\)", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("name", ["visits_per_stop", "busiest_routes", "table_row_counts"])
+def test_reports_over_several_feeds_are_in_order(spark, awkward, capsys, name):
+    report = all_jobs()[name](spark, awkward)
+    report.explain()
+    assert capsys.readouterr().out.count("rangepartitioning") == 1
+    rows = report.toArrow().to_pylist()
+    assert rows == specified_rows(all_jobs()[name], awkward).to_pylist()
+    assert len({row["feed_id"] for row in rows}) > 2
 
 
 def test_the_command_line_runs_jobs_and_sql(spark, published, tmp_path, capsys):
@@ -96,8 +110,9 @@ def test_the_command_line_runs_jobs_and_sql(spark, published, tmp_path, capsys):
     main(["run", "departure_board", published, "day=2025-06-10"])
     assert "2025-06-10" in capsys.readouterr().out
 
-    (tmp_path / "two.sql").write_text("SELECT agency_name FROM agency; SELECT 41 + 1")
-    main(["sql", published, str(tmp_path / "two.sql")])
+    (tmp_path / "two.sql").write_text("SELECT agency_name FROM agency; FROM range(42, 99)")
+    main(["sql", published, str(tmp_path / "two.sql"), "--save", str(tmp_path / "saved")])
+    assert Store(spark, str(tmp_path / "saved")).snapshot().read("result_2").count() == 57
     main(["list"])
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("Harbour Lines", "42", *all_jobs()))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.comparison import tuples
+from tests.support.comparison import assert_same_rows, specified_rows, tuples
 from tests.support.landing import HARBOUR, Feed, write_landing, zipped
+from transitloom.catalog import all_jobs
 from transitloom.cli import main
 from transitloom.sources.warehouse import FEED_STATUS
 from transitloom.storage.store import Run, Store
@@ -70,3 +74,37 @@ def test_a_repeated_batch_or_delivery_stores_nothing_twice(store, tmp_path, monk
     assert sorted(tuples(statuses)) == [("first", "published"), ("second", "published")]
     sizes = store.snapshot().read("stop_times").groupBy("feed_id").count()
     assert dict(tuples(sizes)) == {"first": 9, "second": 9}
+
+
+def test_every_replay_goes_on_after_a_failure_and_can_be_repeated(
+    spark, awkward, tmp_path, monkeypatch
+):
+    commit, n_commits = Run.commit, Counter()
+
+    def fail_in_second_batch(run, **options):
+        n_commits[run.base.store.folder.path] += 1
+        if n_commits[run.base.store.folder.path] == 2:
+            raise OSError("made-up failure")
+        return commit(run, **options)
+
+    monkeypatch.setattr(Run, "commit", fail_in_second_batch)
+    feed_ids = [f"{number:02}" for number in range(12)]
+    zips = write_landing(tmp_path / "zips", [Feed(it, archive=zipped(HARBOUR)) for it in feed_ids])
+
+    def rehearse(job) -> None:
+        source = zips if job is deliveries.stream_feed_etl else awkward
+        output = str(tmp_path / job.__name__)
+        with pytest.raises(StreamingQueryException, match="made-up failure"):
+            job(spark, source, output)
+        for _ in range(2):
+            rows = job(spark, source, output)
+            if source is zips:
+                assert sorted(tuples(rows)) == [(it, "published", 4, 9, 30) for it in feed_ids]
+            else:
+                assert_same_rows(rows.toArrow(), specified_rows(job, source))
+        with pytest.raises(ValueError, match="holds a replay"):
+            job(spark, awkward if source is zips else zips, output)
+
+    jobs = [job for name, job in all_jobs().items() if name.startswith("stream_")]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        assert len(list(pool.map(rehearse, jobs))) == 6

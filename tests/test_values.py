@@ -19,7 +19,7 @@ from transitloom.functions.identifiers import qualified_id
 from transitloom.functions.values import NULL_TOKENS, pad_clock, to_integer, to_real, to_text
 from transitloom.model import TABLES
 from transitloom.operators.cleaning import align_columns, clean
-from transitloom.sources.raw import open_raw
+from transitloom.sources.opening import open_raw
 
 
 @pytest.fixture

@@ -16,8 +16,8 @@ from transitloom.catalog import Job, all_jobs
 from transitloom.plans.loading.refresh import compact, refresh_publishers
 from transitloom.plans.reports.adhoc import run_sql
 from transitloom.session import build_session, local_settings
-from transitloom.sources.raw import open_raw
-from transitloom.storage.store import Store, publish_table
+from transitloom.sources.opening import open_raw
+from transitloom.storage.store import Store, publish, publish_table
 from transitloom.streaming import calls, deliveries
 from transitloom.timetable.tables import open_timetable
 
@@ -31,6 +31,16 @@ _STREAMS = {
         store, open_timetable(store.spark, inbox), inbox, interval
     ),
 }
+# The jobs that judge feeds, and what marks a row of a feed that failed.
+_FAILURES = {
+    "feed_etl": "status != 'published'",
+    "feed_folder_etl": "status != 'published'",
+    "stream_feed_etl": "status != 'published'",
+    "merge_regional_feeds": "status != 'published'",
+    "integrity_gate": "NOT accepted",
+    "archive_audit": "NOT accepted",
+    "store_verify": "NOT passed",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -58,7 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, "job", "source")
     run.add_argument("options", nargs="*", metavar="name=value", help="parameters of the job")
     run.add_argument("--save", metavar="STORE", help="publish the result under the job's name")
-    add("sql", _sql, "store").add_argument("file", help="SQL statements, or - for standard input")
+    sql = add("sql", _sql, "store")
+    sql.add_argument("file", help="SQL statements, or - for standard input")
+    sql.add_argument("--save", metavar="STORE", help="publish the n-th result as result_<n>")
     add("refresh", _refresh, "landing", "store")
     add("compact", _compact, "store")
     follow = add("follow", _follow)
@@ -76,7 +88,7 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    """Run a job and print the start of its result."""
+    """Run a job and print the start of its result. Fails if the job finds a feed at fault."""
     job = all_jobs().get(arguments.job)
     if job is None:
         sys.exit(f"There is no job {arguments.job}. The command 'list' shows them all.")
@@ -85,12 +97,19 @@ def _run(arguments: argparse.Namespace) -> None:
     if arguments.save:
         result = publish_table(result, arguments.job, arguments.save)
     result.show(arguments.rows, truncate=False)
+    if arguments.job in _FAILURES and not result.where(_FAILURES[arguments.job]).isEmpty():
+        sys.exit("Some feeds failed. The table 'violations' at the job's output says why.")
 
 
 def _sql(arguments: argparse.Namespace) -> None:
     """Run SQL statements against a store and print the start of each result."""
     text = sys.stdin.read() if arguments.file == "-" else Path(arguments.file).read_text("utf-8")
-    for result in run_sql(Store(_session(arguments), arguments.store).snapshot(), text):
+    spark = _session(arguments)
+    results = run_sql(Store(spark, arguments.store).snapshot(), text)
+    if arguments.save:
+        named = {f"result_{number}": it for number, it in enumerate(results, 1) if it.columns}
+        publish(Store(spark, arguments.save), **named)
+    for result in results:
         result.show(arguments.rows, truncate=False)
 
 

@@ -40,3 +40,13 @@ def in_space(lat: str, lon: str) -> dict[str, Column]:
 def short_way(lon_difference: Column) -> Column:
     """A difference of longitudes, taken the short way: from -180 up to, but not including, 180."""
     return lon_difference - 360 * F.floor((lon_difference + 180) / 360)
+
+
+def z_order(lat: str, lon: str) -> Column:
+    """A position's place on a space-filling curve, on which close positions mostly stay close."""
+
+    def spread(degrees: str) -> str:
+        """Reading binary digits in base 4 puts a zero before each."""
+        return f"bigint(conv(bin(bigint(({degrees} + 180) * {2**20})), 4, 10))"
+
+    return F.expr(f"2 * {spread(lat)} + {spread(lon)}")

@@ -1,4 +1,4 @@
-"""Split a CSV record into its fields.
+"""Split a CSV record into its fields, and join fields into one.
 
 ``from_csv`` binds a fixed schema by position, whereas every feed orders its columns differently and
 may add any number of its own. An array of fields can be picked from by each file's header.
@@ -28,3 +28,14 @@ def split_record(name: str) -> Column:
              ELSE split({name}, ',')
         END
     """)
+
+
+def join_record(*names: str) -> Column:
+    """A line that ``split_record`` gives the same values from. Null is an empty field."""
+
+    def field(name: str) -> Column:
+        text = F.col(name).cast("string")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'\A |[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+    return F.concat(F.concat_ws(",", *map(field, names)), F.lit("\n"))

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from transitloom.functions.fingerprints import row_fingerprint
 from transitloom.functions.values import pad_clock, to_integer, to_real, to_text
 from transitloom.model import Field, Kind, Table
-from transitloom.operators.joins import broadcast_if_small
+from transitloom.operators.joins import Lookup
 from transitloom.policy import Policy
 
 
@@ -43,7 +43,8 @@ def reconcile_aliases(raw: DataFrame, table: Table, headers: DataFrame) -> DataF
             mislabelled = headers.where((F.col("table_name") == table.name) & uses_alias(field))
             flags = mislabelled.selectExpr("feed_id", "true AS uses_alias")
             raw = (
-                raw.join(broadcast_if_small(flags), "feed_id", "left")
+                Lookup(flags, "feed_id")
+                .join(raw, "left")
                 .withColumn(field.name, F.expr(f"if(uses_alias, {field.alias}, {field.name})"))
                 .drop("uses_alias")
             )
@@ -67,9 +68,9 @@ def cleaned_value(field: Field, policy: Policy) -> str:
     return to_text(field.name, policy.null_tokens)
 
 
-def clean(raw: DataFrame, table: Table) -> DataFrame:
+def clean(raw: DataFrame, table: Table, policy: Policy | None = None) -> DataFrame:
     """The table's stored columns, typed. Works on batches and on streams."""
-    policy = Policy.of(raw.sparkSession)
+    policy = policy or Policy.of(raw.sparkSession)
     values = (f"{cleaned_value(field, policy)} AS {field.name}" for field in table.fields)
     return raw.selectExpr("feed_id", *values)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.operators.shards import into_shards
-from transitloom.storage.scratch import materialize
+from transitloom.storage.scratch import materialize, release
 from transitloom.tasks.graphs import rank_nodes
 
 _NODE = ["feed_id", "node"]
@@ -43,12 +43,15 @@ def _rank_by_joins(links: DataFrame, damping: float, n_steps: int) -> DataFrame:
     gained = damping * F.expr("coalesce(received, 0) + coalesce(spread, 0) / n_nodes")
 
     scores = nodes.selectExpr(*_NODE, "1 / n_nodes AS score")
+    outdated: list[DataFrame] = []
     for _ in range(n_steps):
         received = materialize(
             scores.join(shares, _NODE)
             .groupBy("feed_id", F.col("to_node").alias("node"))
             .agg(F.expr("sum(score * share) AS received"))
         )
+        release(*outdated)
+        outdated = [received]
         spread = received.where("node IS NULL").selectExpr("feed_id", "received AS spread")
         scores = (
             nodes.join(spread, "feed_id", "left")

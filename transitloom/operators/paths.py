@@ -1,23 +1,24 @@
 """Cheapest paths within each feed, over links that are always open or that follow a timetable.
 
 A task searches one shard to the end for a batch of origins. For a feed in a single shard that is
-the answer. The shards of a larger feed exchange what they found and search again, until none of
-them finds anything better.
+the answer. A larger feed is cut by area, so that most changes of vehicle stay within a shard. Its
+shards exchange what they found and search again, until none of them finds anything better.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.operators.joins import union_all
+from transitloom.operators.joins import broadcast_if_small, union_all
+from transitloom.operators.ordering import Ordering, oversized_groups, running_sum
 from transitloom.operators.shards import into_shards
 from transitloom.session import n_partitions, rows_per_task
-from transitloom.storage.scratch import materialize
+from transitloom.storage.scratch import materialize, release
 from transitloom.tasks.graphs import search_paths
 
 _SHARD = ["feed_id", "shard"]
@@ -25,10 +26,15 @@ _REACHED = ["feed_id", "origin", "node"]
 # A shard is copied to a task for every so many starts, but only a few times unless memory demands.
 _STARTS_PER_TASK = 250
 _USUAL_COPIES = 16
+_MOST_TABLES = 8
 
 
 def cheapest_paths(
-    links: DataFrame, origins: DataFrame, start_cost: int = 0, limit: float = math.inf
+    links: DataFrame,
+    origins: DataFrame,
+    start_cost: int = 0,
+    limit: float = math.inf,
+    areas: Callable[[], DataFrame] | None = None,
 ) -> DataFrame:
     """The least ``cost`` at which each ``origin`` reaches each ``node``, itself included.
 
@@ -38,29 +44,54 @@ def cheapest_paths(
             taken at that cost, after waiting for it. Links of one stretch stay in one shard.
         origins: Distinct rows of ``feed_id`` and ``origin``.
         limit: Nodes that cost more than this are not reached.
+        areas: Gives ``feed_id``, ``from_node`` and a number ``area`` that is similar for nodes that
+            lie close together. It is asked only if a feed is large, and changes only the cost.
     """
     starts = origins.selectExpr("feed_id", "origin", "origin AS node", f"{start_cost}L AS cost")
     whole, split = into_shards(links, "feed_id", "stretch")
     found = [_search(whole, starts.withColumn("shard", F.expr("0L")), limit)]
     if split is not None:
+        split = split if areas is None else _by_area(split, areas())
         found.append(_search_across_shards(materialize(split), starts, limit))
     return starts.unionByName(union_all(found).where("node != origin"))
 
 
+def _by_area(links: DataFrame, areas: DataFrame) -> DataFrame:
+    """Fill the shards with whole stretches, in the order of where these lie."""
+    stretch = ["feed_id", "stretch"]
+    stretches = materialize(
+        links.join(areas, ["feed_id", "from_node"], "left")
+        .groupBy(*stretch)
+        .agg(F.count("*").alias("n_links"), F.percentile_approx("area", 0.5, 10).alias("area"))
+    )
+    by_area = Ordering(["feed_id"], ["area", "stretch"], oversized_groups(stretches, "feed_id"))
+    shards = by_area.scan(stretches, n_so_far=running_sum("n_links")).selectExpr(
+        *stretch, f"(n_so_far - n_links) DIV {rows_per_task(links.sparkSession)} AS shard"
+    )
+    return links.drop("shard").join(shards, stretch)
+
+
 def _search_across_shards(links: DataFrame, starts: DataFrame, limit: float) -> DataFrame:
+    """Each pass stores only its improvements. Now and then these are folded into one table."""
     entrances = materialize(links.selectExpr(*_SHARD, "from_node AS node").distinct())
-    best = improved = starts.join(entrances, ["feed_id", "node"], "semi")
-    while not improved.isEmpty():
-        found = _search(links, improved.join(entrances, ["feed_id", "node"]), limit)
-        merged = materialize(
-            best.withColumn("cost_before", F.col("cost"))
-            .unionByName(found, allowMissingColumns=True)
-            .groupBy(*_REACHED)
-            .agg(F.min("cost").alias("cost"), F.min("cost_before").alias("cost_before"))
-        )
-        best = merged.drop("cost_before")
-        improved = merged.where("cost IS DISTINCT FROM cost_before").drop("cost_before")
-    return best
+    known = [materialize(starts.join(entrances, ["feed_id", "node"], "semi"))]
+    is_known = " AND ".join([*(f"{it} = known_{it}" for it in _REACHED), "known_cost <= cost"])
+    while not known[-1].isEmpty():
+        if len(known) > _MOST_TABLES:
+            folded = materialize(_cheapest(union_all(known[:-1])))
+            release(*known[:-1])
+            known = [folded, known[-1]]
+        entering = known[-1].join(entrances, ["feed_id", "node"])
+        active = links.join(broadcast_if_small(entering.select(*_SHARD).distinct()), _SHARD)
+        rivals = union_all(known).selectExpr(*(f"{it} AS known_{it}" for it in starts.columns))
+        found = _cheapest(_search(active, entering, limit))
+        known.append(materialize(found.join(rivals, F.expr(is_known), "anti")))
+    release(links, entrances)
+    return _cheapest(union_all(known))
+
+
+def _cheapest(reached: DataFrame) -> DataFrame:
+    return reached.groupBy(*_REACHED).agg(F.min("cost").alias("cost"))
 
 
 def _search(links: DataFrame, starts: DataFrame, limit: float) -> DataFrame:

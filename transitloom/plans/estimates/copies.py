@@ -7,12 +7,15 @@ then measured with theta sketches, which are exact for small feeds.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.operators.joins import salted_join
 from transitloom.operators.similarity import pairs_of_copies, with_originals
 from transitloom.storage.scratch import materialize, materialize_together
+from transitloom.tasks.signatures import band_buckets
 from transitloom.timetable.tables import Source, open_timetable
 
 # Feeds of similarity 0.7 share a band with probability 0.999, those of 0.3 with less than 0.01.
@@ -34,37 +37,56 @@ def similar_feeds(spark: SparkSession, source: Source, min_similarity: float = 0
         .selectExpr("feed_id AS set_id", "xxhash64(stop_id, departure_time) AS item")
     )
     sketch = F.expr(f"theta_sketch_agg(item, {_LOG_SKETCH_SIZE}) AS sketch")
-    bands, sketches = materialize_together(_bands(items), items.groupBy("set_id").agg(sketch))
-
-    # Feeds with the same signature are searched for as one, so a crowd of copies fills no bucket.
-    signatures = bands.groupBy("set_id").agg(F.bit_xor("bucket").alias("signature"))
-    # An item can hide behind another in its bin. That matters in tiny sets, whose size shows it.
-    sizes = sketches.selectExpr("set_id", "least(theta_sketch_estimate(sketch), 100) AS size")
-    feeds = materialize(with_originals(signatures.join(sizes, "set_id"), ["signature", "size"]))
-    originals = feeds.where("set_id = original")
-    buckets = bands.join(originals, "set_id", "semi")
-    first, second = (buckets.withColumnRenamed("set_id", f"original_{side}") for side in "ab")
-    candidates = salted_join(first, second, ["bucket"], F.expr("original_a < original_b"))
-
-    measured = candidates.drop("bucket").distinct()
-    for side in "ab":
-        measured = measured.join(sketches.toDF(f"original_{side}", side), f"original_{side}")
-    shared = "theta_sketch_estimate(theta_intersection(a, b))"
-    either = f"theta_sketch_estimate(theta_union(a, b, {_LOG_SKETCH_SIZE + 2}))"
-    similar = measured.selectExpr(
-        "original_a", "original_b", f"least(1, {shared} / {either}) AS similarity"
-    ).where(F.col("similarity") >= min_similarity)
-    equal = originals.where("n_copies > 1").selectExpr("set_id", "set_id", "1D")
-    pairs = pairs_of_copies(materialize(similar.union(equal)), feeds)
-    return pairs.toDF("feed_id_a", "feed_id_b", "similarity")
+    sketches = items.groupBy("set_id").agg(sketch)
+    signed, sketches = materialize_together(with_buckets(items), sketches)
+    feeds = materialize(_with_equal_originals(signed, sketches))
 
+    # Equal feeds are searched for as one, so a crowd of copies fills no bucket.
+    originals = signed.join(feeds.where("set_id = original"), "set_id", "semi")
+    similar = _measured(candidate_pairs(originals), sketches)
+    equal = feeds.where("set_id != original").selectExpr("original", "original AS same", "1D")
+    found = similar.where(F.col("similarity") >= min_similarity).union(equal.distinct())
+    return pairs_of_copies(materialize(found), feeds).toDF("feed_id_a", "feed_id_b", "similarity")
 
-def _bands(items: DataFrame) -> DataFrame:
-    """For each set, one ``bucket`` per band: a hash of the smallest item in each of its bins."""
+
+def with_buckets(items: DataFrame) -> DataFrame:
+    """Each ``set_id`` of the hashed ``item``s, with the ``buckets`` of its bands."""
     return (
-        items.groupBy("set_id", F.expr(f"pmod(item, {_BANDS * _BINS_PER_BAND}) AS bin"))
+        items.groupBy("set_id", F.pmod("item", _BANDS * _BINS_PER_BAND))
         .agg(F.min("item").alias("item"))
-        .groupBy("set_id", F.expr(f"bin DIV {_BINS_PER_BAND} AS band"))
-        .agg(F.expr("bit_xor(xxhash64(item)) AS bucket"))
-        .drop("band")
+        .groupBy("set_id")
+        .agg(F.collect_list("item").alias("items"))
+        .mapInArrow(
+            partial(band_buckets, n_bands=_BANDS, bins_per_band=_BINS_PER_BAND),
+            "set_id string, buckets array<long>",
+        )
+    )
+
+
+def candidate_pairs(signed: DataFrame) -> DataFrame:
+    """The pairs of sets that share one of their ``buckets``."""
+    first, second = (
+        signed.selectExpr(f"set_id AS original_{side}", "explode(buckets) AS bucket")
+        for side in "ab"
     )
+    pairs = salted_join(first, second, ["bucket"], F.expr("original_a < original_b"))
+    return pairs.drop("bucket").distinct()
+
+
+def _with_equal_originals(signed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each set's ``original``: the first with its signature if it measures equal, or itself."""
+    signatures = signed.selectExpr("set_id", "xxhash64(buckets) AS signature")
+    alike = with_originals(signatures, ["signature"])
+    pairs = alike.where("set_id != original").select("original", "set_id")
+    equal = _measured(pairs.toDF("original_a", "original_b"), sketches).where("similarity = 1")
+    matched = signed.join(equal, F.expr("set_id = original_b"), "left")
+    return matched.selectExpr("set_id", "coalesce(original_a, set_id) AS original")
+
+
+def _measured(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    for side in "ab":
+        pairs = pairs.join(sketches.toDF(f"original_{side}", side), f"original_{side}")
+    shared = "theta_sketch_estimate(theta_intersection(a, b))"
+    either = f"theta_sketch_estimate(theta_union(a, b, {_LOG_SKETCH_SIZE + 2}))"
+    similarity = f"least(1, {shared} / {either}) AS similarity"
+    return pairs.selectExpr("original_a", "original_b", similarity)

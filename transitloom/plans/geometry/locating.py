@@ -7,22 +7,16 @@ picked. Trips that share a shape and a sequence of stops are solved only once.
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitloom.operators.ordering import Ordering, following, position, previous, running_max
+from transitloom.functions.fingerprints import set_fingerprint
+from transitloom.operators.ordering import Ordering, following, position, previous
 from transitloom.storage.scratch import materialize
 from transitloom.tasks.polylines import choose_passes
 from transitloom.timetable.lines import nearest_segments, shape_segments
 from transitloom.timetable.tables import SHAPE, STOP, TRIP, Source, Timetable, open_timetable
 
-# A longer trip is solved in sections, whose picks are then checked against each other.
-_CALLS_PER_SECTION = 1_000
-# Two passes of one stop are told apart if they fall in different parts of the shape's length.
-_PARTS_PER_SHAPE = 256
-_PATTERN = [*SHAPE, "stop_ids"]
-
 
 def locate_calls_on_shapes(spark: SparkSession, source: Source, slack_m: float = 75.0) -> DataFrame:
     """Give every call of a trip with a shape its distance ``along_m`` that shape, never decreasing.
@@ -37,69 +31,51 @@ def locate_calls_on_shapes(spark: SparkSession, source: Source, slack_m: float =
     timetable = open_timetable(spark, source)
     segments = materialize(shape_segments(timetable))
     lengths = segments.groupBy(*SHAPE).agg(F.max("end_m").alias("shape_m"))
-    sections = materialize(
+    calls = materialize(
         timetable.trip_order.scan(timetable.calls(), place=position())
-        .groupBy(*TRIP, F.expr(f"(place - 1) DIV {_CALLS_PER_SECTION} AS section"))
-        .agg(F.expr("sort_array(collect_list(struct(place, stop_sequence, stop_id))) AS calls"))
+        .select(*TRIP, "place", "stop_sequence", "stop_id")
         .join(timetable.keyed("trips", "shape_id").join(lengths, SHAPE), TRIP)
-    ).withColumn("stop_ids", F.col("calls.stop_id"))
-
-    patterns = materialize(sections.select(*_PATTERN).distinct())
-    picks = _pick_passes(patterns, _close_passes(timetable, patterns, segments, lengths, slack_m))
-    calls = (
-        sections.join(materialize(picks), _PATTERN)
-        .selectExpr(*TRIP, "shape_id", "shape_m", "inline(arrays_zip(calls, picks))")
-        .select(*TRIP, "shape_id", "shape_m", "calls.*", "picks.*")
     )
-    return _fill_gaps(calls, timetable.trip_order)
+    pattern = set_fingerprint(*SHAPE, "place", "stop_id").alias("pattern")
+    trips = materialize(calls.groupBy(*TRIP).agg(pattern))
+    examples = trips.groupBy("feed_id", "pattern").agg(F.min("trip_id").alias("trip_id"))
+    patterns = materialize(calls.join(examples, TRIP).select(*SHAPE, "pattern", "place", "stop_id"))
+    picks = (
+        patterns.join(_close_passes(timetable, patterns, segments, slack_m), [*SHAPE, "stop_id"])
+        .select("pattern", "place", "passes")
+        .repartition("pattern")
+        .sortWithinPartitions("pattern", "place")
+        .mapInArrow(choose_passes, "pattern string, place long, offset_m double, along_m double")
+    )
+    picked = calls.join(trips, TRIP).join(materialize(picks), ["pattern", "place"], "left")
+    return _fill_gaps(picked, timetable.trip_order)
 
 
 def _close_passes(
-    timetable: Timetable,
-    patterns: DataFrame,
-    segments: DataFrame,
-    lengths: DataFrame,
-    slack_m: float,
+    timetable: Timetable, patterns: DataFrame, segments: DataFrame, slack_m: float
 ) -> DataFrame:
-    """Each stop's ``passes`` on each of its shapes, at most one per part of the shape."""
-    stops = patterns.selectExpr(*SHAPE, "explode(stop_ids) AS stop_id").distinct()
-    spots = nearest_segments(stops.join(timetable.located_stops(), STOP), segments, slack_m)
-    part = F.expr(f"floor(try_divide(along_m, shape_m) * {_PARTS_PER_SHAPE})")
+    """Each stop's ``passes`` on each of its shapes: where the line stops coming closer."""
+    stops = patterns.select(*SHAPE, "stop_id").distinct().join(timetable.located_stops(), STOP)
+    per_stop = Window.partitionBy(*SHAPE, "stop_id")
+    along_line = per_stop.orderBy("end_m")
+    # A corner is the nearest spot of both its segments, and is counted with the earlier one.
+    came_closer = (F.col("share") > 0) | F.lag("share").over(along_line).isNull()
+    moves_away = (F.col("share") < 1) | (F.lead("share", default=0).over(along_line) == 0)
+    is_close = F.col("offset_m") <= F.min("offset_m").over(per_stop) + slack_m
     return (
-        spots.join(lengths, SHAPE)
-        .groupBy(*SHAPE, "stop_id", part)
-        .agg(F.expr("min(struct(offset_m, along_m)) AS spot"))
-        .withColumn("closest_m", F.min("spot.offset_m").over(Window.partitionBy(*SHAPE, "stop_id")))
-        .where(F.col("spot.offset_m") <= F.col("closest_m") + slack_m)
+        nearest_segments(timetable, stops, segments, slack_m)
+        .where("length_m > 0 OR end_m = 0")
+        .withColumn("share", F.expr("if(length_m = 0, 1, share)"))
+        .withColumn("is_pass", came_closer & moves_away & is_close)
+        .where("is_pass")
         .groupBy(*SHAPE, "stop_id")
-        .agg(F.expr("sort_array(collect_list(spot)) AS passes"))
+        .agg(F.expr("sort_array(collect_list(struct(offset_m, along_m))) AS passes"))
     )
 
 
-def _pick_passes(patterns: DataFrame, passes: DataFrame) -> DataFrame:
-    """Each pattern's ``picks``: for every call its pass, or null."""
-    numbered = patterns.withColumn("pattern", F.expr("sha2(to_json(stop_ids), 256)"))
-    choices = (
-        numbered.selectExpr(*SHAPE, "pattern", "posexplode(stop_ids) AS (place, stop_id)")
-        .join(passes, [*SHAPE, "stop_id"], "left")
-        .groupBy(*SHAPE, "pattern")
-        .agg(F.expr("sort_array(collect_list(struct(place, passes))).passes AS choices"))
-    )
-    picked = choices.select(*SHAPE, "pattern", _in_travel_order(F.col("choices")).alias("picks"))
-    return numbered.join(picked, [*SHAPE, "pattern"]).drop("pattern")
-
-
-def _in_travel_order(choices: Column) -> Column:
-    def choose(patterns: pa.Array) -> pa.Array:
-        return pa.array(map(choose_passes, patterns.to_pylist()), patterns.type.value_type)
-
-    return F.arrow_udf(choose, "array<struct<offset_m: double, along_m: double>>")(choices)
-
-
 def _fill_gaps(calls: DataFrame, order: Ordering) -> DataFrame:
-    checked = order.scan(
-        calls, reached_m=running_max("along_m"), call_after=following("place")
-    ).withColumn("is_estimated", F.expr("along_m IS NULL OR along_m < reached_m"))
+    checked = order.scan(calls, call_after=following("place"))
+    checked = checked.withColumn("is_estimated", F.isnull("along_m"))
     fixed_m = """
         CASE WHEN NOT is_estimated THEN along_m WHEN place = 1 THEN 0
              WHEN call_after IS NULL THEN shape_m END

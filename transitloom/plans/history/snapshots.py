@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.fingerprints import row_fingerprint
 from transitloom.model import TABLES
-from transitloom.operators.joins import broadcast_if_small, union_all
+from transitloom.operators.joins import Lookup, union_all
 from transitloom.operators.ordering import (
     Ordering,
     following,
@@ -129,8 +129,8 @@ def _compare_keys(timetable: Timetable, chain: DataFrame) -> DataFrame:
              WHEN old_row = new_row THEN 'unchanged' ELSE 'changed' END
     """
     return (
-        union_all(map(fingerprints, _COMPARED_TABLES))
-        .join(broadcast_if_small(neighbours), "feed_id")
+        Lookup(neighbours, "feed_id")
+        .join(union_all(map(fingerprints, _COMPARED_TABLES)))
         .selectExpr(
             "stack(2, 'new', if(previous_feed_id IS NULL, NULL, feed_id),"
             "         'old', next_feed_id) AS (side, compared_in)",

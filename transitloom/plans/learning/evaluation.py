@@ -7,7 +7,7 @@ import logging
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
 
-from transitloom.operators.joins import broadcast_if_small
+from transitloom.operators.joins import Lookup
 from transitloom.storage.store import Snapshot, open_output
 from transitloom.timetable.tables import Timetable
 
@@ -18,13 +18,13 @@ SEED = 7
 _MODEL = "model"
 
 
-def splits(timetable: Timetable) -> DataFrame:
+def splits(timetable: Timetable) -> Lookup:
     """Each feed's ``split``: ``test`` for one publisher in five, otherwise ``train``.
 
     A publisher's snapshots are near copies, so splitting by row or by feed would flatter a model.
     """
     split = "if(pmod(publisher_id, 5) = 1, 'test', 'train') AS split"
-    return broadcast_if_small(timetable.deliveries.selectExpr("feed_id", split))
+    return Lookup(timetable.deliveries.selectExpr("feed_id", split), "feed_id")
 
 
 def publish_report(report: DataFrame, name: str, model: Model | None, output: str | None) -> None:

@@ -44,12 +44,8 @@ def predict_route_mode(spark: SparkSession, source: Source, output: str | None =
     """
     timetable = open_timetable(spark, source, use_headers=True)
     split = F.when(F.col("route_type").isin(_MODES), F.col("split")).otherwise("unlabelled")
-    routes = materialize(
-        _route_features(timetable)
-        .join(timetable.keyed("routes", "route_type"), ROUTE)
-        .join(splits(timetable), "feed_id")
-        .withColumn("split", split)
-    )
+    features = _route_features(timetable).join(timetable.keyed("routes", "route_type"), ROUTE)
+    routes = materialize(splits(timetable).join(features).withColumn("split", split))
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(_MODES) + 1}}
     training = routes.where("split = 'train'").select(
         *_FEATURES, F.col("route_type").cast("double").alias("label", metadata=classes)

@@ -16,9 +16,7 @@ from transitloom.storage.scratch import materialize
 from transitloom.timetable.tables import TRIP, Source, Timetable, open_timetable
 
 _MODES = list(LOOKUPS["route_type"])
-_FEATURES = ["mode", "distance_class", "hour", "untimed_class"]
-# Stops that seem farther apart than this are mostly misplaced, so their distance counts as unknown.
-_WIDEST_SPACING_M = 200_000
+_FEATURES = ["mode", "distance_class", "spacing_class", "hour", "untimed_class"]
 
 
 def predict_run_times(
@@ -26,6 +24,7 @@ def predict_run_times(
 ) -> DataFrame:
     """Predict each hop's running time from its length, mode, hour and the untimed stops it passes.
 
+    The usual spacing of the trip's stops lets the model tell a long ride from a misplaced stop.
     The features are coarse, so all training hops fold into a bounded number of weighted cells, and
     the forest is fitted to those at the same cost for any amount of data. It learns each cell's
     median, which mistyped clocks don't move. The mean absolute error per split is published as
@@ -35,7 +34,7 @@ def predict_run_times(
         max_run_secs: Longer hops are taken for errors and left out, as are negative ones.
     """
     timetable = open_timetable(spark, source, use_headers=True)
-    hops = materialize(_hop_features(timetable, max_run_secs).join(splits(timetable), "feed_id"))
+    hops = materialize(splits(timetable).join(_hop_features(timetable, max_run_secs)))
     cells = materialize(
         hops.where("split = 'train'")
         .groupBy(*_FEATURES)
@@ -74,18 +73,20 @@ def predict_run_times(
 
 def _hop_features(timetable: Timetable, max_run_secs: int) -> DataFrame:
     calls = timetable.calls(stops=timetable.located_stops())
+    measured = timetable.measured_hops(timetable.trip_order.scan(calls, place=position()), "place")
+    spacing = F.expr("floor(2 * log1p(percentile_approx(distance_m, 0.25, 20))) AS spacing_class")
     hops = (
-        timetable.measured_hops(timetable.trip_order.scan(calls, place=position()), "place")
+        measured.join(measured.groupBy(*TRIP).agg(spacing), TRIP)
         .where(F.col("run_secs").between(0, max_run_secs))
         .join(timetable.trip_modes(), TRIP, "left")
     )
-    is_credible = f"distance_m <= {_WIDEST_SPACING_M} * (to_place - place)"
     return hops.select(
         *TRIP,
         "stop_sequence",
         "run_secs",
         F.coalesce(F.array_position(F.lit(_MODES), F.col("route_type")), F.lit(0)).alias("mode"),
-        F.expr(f"if({is_credible}, floor(16 * log1p(distance_m)), -1) AS distance_class"),
+        F.expr("floor(16 * log1p(distance_m)) AS distance_class"),
+        "spacing_class",
         hour_of_day("departure_secs").alias("hour"),
         F.expr("floor(4 * log(to_place - place)) AS untimed_class"),
     )

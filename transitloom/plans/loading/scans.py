@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.model import TABLES
-from transitloom.operators.joins import broadcast_if_small, union_all
+from transitloom.operators.joins import Lookup, union_all
 from transitloom.sources.archives import open_archives
 
 
@@ -44,4 +44,4 @@ def feed_csv_scan(spark: SparkSession, source: str) -> DataFrame:
         )
         for name, table in TABLES.items()
     )
-    return records.join(broadcast_if_small(raw.failures.select("feed_id")), "feed_id", "anti")
+    return Lookup(raw.failures.select("feed_id"), "feed_id").join(records, "anti")

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.model import LOOKUPS, TABLES
+from transitloom.model import LOOKUPS, STORED_TABLES, TABLES
 from transitloom.operators.joins import union_all
 from transitloom.sources.lookups import lookup_table
-from transitloom.sources.raw import RawSource, open_raw
+from transitloom.sources.opening import RawSource, open_raw
 from transitloom.sources.warehouse import FEED_STATUS
-from transitloom.storage.store import Store, open_output, publish
+from transitloom.storage.store import Snapshot, Store, open_output, publish
 
 
 def load_table(
@@ -89,13 +89,18 @@ def load_fare_rules(spark: SparkSession, source: RawSource, output: str | None =
 
 def load_unchecked(spark: SparkSession, source: RawSource, output: str | None = None) -> DataFrame:
     """Store all 13 tables without the gate, to look into rejected feeds. Gives the rows written."""
-    raw = open_raw(spark, source)
-    tables = {name: raw.cleaned(name) for name in TABLES} | lookup_tables(spark)
-    snapshot = publish(_unchecked_store(spark, output, "unchecked"), **tables)
-    counts = ", ".join(f"('{name}', {snapshot.n_rows(name)}L)" for name in sorted(tables))
+    store = _unchecked_store(spark, output, "unchecked")
+    snapshot = store_unchecked(store, open_raw(spark, source))
+    counts = ", ".join(f"('{name}', {snapshot.n_rows(name)}L)" for name in sorted(STORED_TABLES))
     return spark.sql(f"SELECT * FROM VALUES {counts} AS written(table_name, row_count)")
 
 
+def store_unchecked(store: Store, raw: RawFeeds) -> Snapshot:
+    """Publish all cleaned rows and both lookups."""
+    tables = {name: raw.cleaned(name) for name in TABLES}
+    return publish(store, **tables, **lookup_tables(store.spark))
+
+
 def seed_lookups(spark: SparkSession, source: RawSource, output: str | None = None) -> DataFrame:
     """Store the two code lookups, and show how many rows and feeds use each code."""
     raw = open_raw(spark, source)

@@ -7,12 +7,14 @@ A feed's hub is its stop with the most calls.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.functions.clocks import HOUR_SECS
 from transitloom.functions.fingerprints import set_fingerprint
+from transitloom.functions.geo import z_order
 from transitloom.model import NOT_POSSIBLE
 from transitloom.operators.ordering import following, position
 from transitloom.operators.paths import cheapest_paths
@@ -53,7 +55,8 @@ def fewest_rides(spark: SparkSession, source: Source) -> DataFrame:
 
     visits = served.groupBy(*STOP).agg(F.sum("n_calls").alias("count"))
     links, hubs = materialize_together(links.dropna(subset=["from_node", "to_node"]), _hubs(visits))
-    rides = cheapest_paths(links, hubs.selectExpr("feed_id", f"'{_AT_STOP}' || origin AS origin"))
+    origins = hubs.selectExpr("feed_id", f"'{_AT_STOP}' || origin AS origin")
+    rides = cheapest_paths(links, origins, areas=partial(_areas, timetable, stop))
     at_stops = rides.where(F.col("node").startswith(_AT_STOP)).selectExpr(
         "feed_id", f"substr(node, {len(_AT_STOP) + 1}) AS stop_id", "cost AS n_rides"
     )
@@ -87,7 +90,7 @@ def earliest_arrival(
         )
     )
     links, hubs = materialize_together(connections, _hubs(calls.groupBy(*STOP).count()))
-    return cheapest_paths(links, hubs, start_secs).selectExpr(
+    return cheapest_paths(links, hubs, start_secs, areas=partial(_areas, timetable)).selectExpr(
         "feed_id", "node AS stop_id", "origin AS origin_stop_id", "cost AS arrival_secs"
     )
 
@@ -106,13 +109,18 @@ def stop_accessibility(spark: SparkSession, source: Source, max_ride_secs: int =
     timed_stops = calls.where("departure_secs IS NOT NULL").select(*STOP).distinct()
     links, origins = materialize_together(quickest, timed_stops.toDF("feed_id", "origin"))
     return (
-        cheapest_paths(links, origins, limit=max_ride_secs)
+        cheapest_paths(links, origins, limit=max_ride_secs, areas=partial(_areas, timetable))
         .selectExpr("feed_id", "origin AS stop_id", "if(node = origin, NULL, cost) AS ride_secs")
         .groupBy(*STOP)
         .agg(F.count("ride_secs").alias("n_reachable"), F.avg("ride_secs").alias("mean_ride_secs"))
     )
 
 
+def _areas(timetable: Timetable, node: str = "stop_id") -> DataFrame:
+    area = z_order("stop_lat", "stop_lon").alias("area")
+    return timetable.located_stops().select("feed_id", F.expr(node).alias("from_node"), area)
+
+
 def _hubs(visits: DataFrame) -> DataFrame:
     """Each feed's stop with the highest ``count`` as its ``origin``, ties to the smallest id."""
     busiest = F.expr("min_by(stop_id, struct(-count, stop_id)) AS origin")

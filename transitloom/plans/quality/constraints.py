@@ -20,7 +20,8 @@ from transitloom.operators.cleaning import cleaned_value
 from transitloom.operators.joins import union_all
 from transitloom.plans.quality.inputs import missing_inputs
 from transitloom.policy import Policy
-from transitloom.sources.raw import RawFeeds, RawSource, open_raw
+from transitloom.sources.opening import RawSource, open_raw
+from transitloom.sources.raw import RawFeeds
 from transitloom.sources.warehouse import VIOLATIONS
 from transitloom.storage.store import publish_table
 
@@ -85,11 +86,9 @@ def integrity_gate(spark: SparkSession, source: RawSource, output: str | None =
     """
     raw = open_raw(spark, source)
     violations = publish_table(all_violations(raw), VIOLATIONS, output).where(raw.policy.rejects())
-    counters = (
-        F.expr(f"sum(n_rows) FILTER (WHERE rule IN ({rules})) AS {counter}")
-        for counter, rules in _RULES_BY_COUNTER.items()
+    totals = violations.groupBy("feed_id").agg(
+        F.sum("n_rows").alias("n_violations"), *map(count_violations, _RULES_BY_COUNTER)
     )
-    totals = violations.groupBy("feed_id").agg(F.sum("n_rows").alias("n_violations"), *counters)
     return (
         raw.deliveries.select("feed_id")
         .join(totals, "feed_id", "left")
@@ -98,6 +97,17 @@ def integrity_gate(spark: SparkSession, source: RawSource, output: str | None =
     )
 
 
+def count_violations(counter: str) -> Column:
+    """Sum the rows that break one kind of rule, named as in the result of ``integrity_gate``."""
+    return F.expr(f"sum(n_rows) FILTER (WHERE rule IN ({_RULES_BY_COUNTER[counter]})) AS {counter}")
+
+
+def broken_constraints(raw: RawFeeds) -> DataFrame:
+    """The violations that show in cleaned rows, without a look at raw text or headers."""
+    by_row = _row_violations(raw, _not_null, _domain, _known_code)
+    return union_all([by_row, _repeated_keys(raw), _orphans(raw)])
+
+
 def all_violations(raw: RawFeeds) -> DataFrame:
     """Every reason not to publish a feed. An unreadable one is reported for that alone."""
     found = union_all(
@@ -183,18 +193,13 @@ def _repeated_keys(raw: RawFeeds) -> DataFrame:
 
 
 def _orphans(raw: RawFeeds) -> DataFrame:
-    links = [(it, field) for it in TABLES.values() for field in it.fields if field.parent in TABLES]
-    named = union_all(
-        _cleaned_values(raw, table, field.name).selectExpr(
-            "feed_id",
-            "table_name",
-            f"'{field.name}' AS column_names",
-            f"'{field.parent}' AS parent",
-            f"{field.name} AS bad_value",
-        )
-        for table, field in links
-    )
-    parents = dict.fromkeys(TABLES[field.parent] for _, field in links)
+    links = {
+        table: fields
+        for table in TABLES.values()
+        if (fields := [field for field in table.fields if field.parent in TABLES])
+    }
+    named = union_all(_references(raw, table, fields) for table, fields in links.items())
+    parents = dict.fromkeys(TABLES[field.parent] for fields in links.values() for field in fields)
     key = ["feed_id", "parent", "bad_value"]
     defined = union_all(_cleaned_values(raw, it, *it.key).toDF(*key) for it in parents)
     # An anti-join would be pushed into every branch of the union, ahead of the counting.
@@ -202,6 +207,14 @@ def _orphans(raw: RawFeeds) -> DataFrame:
     return _as_findings(matched.where("n_parents IS NULL"), rule="'foreign_key'")
 
 
+def _references(raw: RawFeeds, table: Table, fields: list[Field]) -> DataFrame:
+    """Every non-null reference of a table, from one scan of it."""
+    values = (f"'{it.name}', '{it.parent}', {cleaned_value(it, raw.policy)}" for it in fields)
+    stacked = f"stack({len(fields)}, {', '.join(values)}) AS (column_names, parent, bad_value)"
+    rows = raw.table(table.name).selectExpr("feed_id", f"'{table.name}' AS table_name", stacked)
+    return rows.where("bad_value IS NOT NULL")
+
+
 def _cleaned_values(raw: RawFeeds, table: Table, *names: str) -> DataFrame:
     """``feed_id``, ``table_name`` and some cleaned columns, of the rows where none is null."""
     fields = (field for field in table.fields if field.name in names)

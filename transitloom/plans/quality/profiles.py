@@ -11,7 +11,8 @@ from transitloom.model import TABLES, Field, Kind, Table
 from transitloom.operators.cleaning import align_columns, cleaned_value, uses_alias
 from transitloom.operators.joins import union_all
 from transitloom.policy import Policy
-from transitloom.sources.raw import RawFeeds, RawSource, open_raw
+from transitloom.sources.opening import RawSource, open_raw
+from transitloom.sources.raw import RawFeeds
 
 _COLUMN = ["feed_id", "table_name", "column_name"]
 _NULL, _TOKEN, _UNPARSED, _PADDED = range(4)

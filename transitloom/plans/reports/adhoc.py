@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitloom.model import STORED_TABLES
 from transitloom.plans.loading.etl import load_feeds
-from transitloom.sources.raw import open_raw
+from transitloom.sources.opening import open_raw
 from transitloom.sources.warehouse import live_table
 from transitloom.storage.store import Snapshot, Store, open_output
 

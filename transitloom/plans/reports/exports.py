@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitloom.plans.loading.etl import load_archives
 from transitloom.plans.reports import standard
@@ -19,6 +20,7 @@ _ROUTE_REPORTS = (
     standard.route_avg_headway,
 )
 _FLAT_TABLE = "route_calls"
+_N_BUCKETS = 64
 _FLAT_COLUMNS = (
     "feed_id",
     "trip_id",
@@ -62,7 +64,8 @@ def publish_reports(store: Store, timetable: Timetable) -> Snapshot:
 def route_calls_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Write a flat timetable: every call with its trip, route, mode, operator and stop.
 
-    The table ``route_calls`` has a folder per feed, so that one feed can be read alone.
+    The table ``route_calls`` has a fixed number of folders, by a hash of the feed, and its files
+    are sorted by feed. So ``exported_calls`` reads one feed without scanning the others.
     """
     timetable = open_timetable(spark, source)
     routes = (
@@ -73,12 +76,22 @@ def route_calls_export(spark: SparkSession, source: Source, output: str | None =
     trips = timetable.keyed("trips", "route_id", "service_id").join(routes, ROUTE)
     flat = (
         timetable.calls("arrival_time", "departure_time")
-        .join(trips.hint("shuffle_hash"), TRIP)
+        .join(trips, TRIP)
         .join(timetable.keyed("stops", "stop_name", "stop_lat", "stop_lon"), STOP)
         .select(*_FLAT_COLUMNS)
     )
     run = open_output(spark, output, _FLAT_TABLE).begin()
-    # Rebalancing gives a small feed one file and splits a large one over many tasks.
-    run.write(_FLAT_TABLE, flat.hint("rebalance", "feed_id"), partition_by=["feed_id"])
-    # A folder name cannot tell an empty id from a null one, and feed ids are never null.
-    return run.commit().read(_FLAT_TABLE).fillna({"feed_id": ""}).select(*_FLAT_COLUMNS)
+    # Rebalancing gives a small bucket one file and splits a large one over many tasks.
+    bucketed = flat.withColumn("bucket", _bucket(F.col("feed_id"))).hint("rebalance", "bucket")
+    run.write(_FLAT_TABLE, bucketed.sortWithinPartitions("bucket", "feed_id"), ["bucket"])
+    return run.commit().read(_FLAT_TABLE).drop("bucket")
+
+
+def exported_calls(store: Store, feed_id: str) -> DataFrame:
+    """One feed's rows of the table that ``route_calls_export`` has written to the store."""
+    rows = store.snapshot().read(_FLAT_TABLE).where(F.col("bucket") == _bucket(F.lit(feed_id)))
+    return rows.where(F.col("feed_id") == feed_id).drop("bucket")
+
+
+def _bucket(feed_id: Column) -> Column:
+    return F.pmod(F.hash(feed_id), _N_BUCKETS)

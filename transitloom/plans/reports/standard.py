@@ -10,34 +10,28 @@ from pyspark.sql import functions as F
 
 from transitloom.operators.ranking import sort_report, top_k
 from transitloom.plans.reports import views
-from transitloom.timetable.tables import ROUTE, Source, open_timetable
+from transitloom.timetable.tables import ROUTE, STOP, Source, open_timetable
 
 
 def trips_per_route(spark: SparkSession, source: Source) -> DataFrame:
     """The number of trips on each route, most first. Routes of unknown mode are left out."""
-    timetable = open_timetable(spark, source)
-    counted = (
-        views.routes_with_modes(spark, timetable)
-        .join(views.trip_counts(spark, timetable), ROUTE, "left")
-        .fillna({"num_trips": 0})
-    )
-    return sort_report(counted, F.desc("num_trips"), "route_id")
+    return sort_report(_counted_routes(spark, source), F.desc("num_trips"), "route_id")
 
 
 def busiest_routes(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """Each feed's ``k`` routes with the most trips."""
     ties = ("route_id", "route_long_name", "route_type")
-    return top_k(trips_per_route(spark, source), k, F.desc("num_trips"), *ties)
+    return top_k(_counted_routes(spark, source), k, F.desc("num_trips"), *ties)
 
 
 def visits_per_stop(spark: SparkSession, source: Source) -> DataFrame:
     """The number of scheduled visits to each stop that has any, most first."""
-    return sort_report(views.stops_with_visits(spark, source), F.desc("scheduled_stops"), "stop_id")
+    return sort_report(_counted_stops(spark, source), F.desc("scheduled_stops"), "stop_id")
 
 
 def busiest_stops(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
     """Each feed's ``k`` stops with the most scheduled visits, untimed and final ones included."""
-    return top_k(views.stops_with_visits(spark, source), k, F.desc("scheduled_stops"), "stop_id")
+    return top_k(_counted_stops(spark, source), k, F.desc("scheduled_stops"), "stop_id")
 
 
 def stops_per_route(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,3 +53,18 @@ def route_avg_headway(spark: SparkSession, source: Source) -> DataFrame:
     timetable = open_timetable(spark, source)
     headways = views.route_names(timetable).join(views.mean_headways(spark, timetable), ROUTE)
     return sort_report(headways, F.asc_nulls_first("avg_headway_minutes"), "route_id")
+
+
+def _counted_routes(spark: SparkSession, source: Source) -> DataFrame:
+    timetable = open_timetable(spark, source)
+    return (
+        views.routes_with_modes(spark, timetable)
+        .join(views.trip_counts(spark, timetable), ROUTE, "left")
+        .fillna({"num_trips": 0})
+    )
+
+
+def _counted_stops(spark: SparkSession, source: Source) -> DataFrame:
+    """Counting first keeps the join small."""
+    timetable = open_timetable(spark, source)
+    return views.stop_names(timetable).join(views.visit_counts(spark, timetable), STOP)

@@ -54,11 +54,10 @@ def visit_counts(spark: SparkSession, source: Source) -> DataFrame:
     return visits.groupBy(*STOP).agg(F.count("*").alias("scheduled_stops"))
 
 
-def stops_with_visits(spark: SparkSession, source: Source) -> DataFrame:
-    """The visited stops with their name and count. Counting first keeps the join small."""
+def stop_times_with_stops(spark: SparkSession, source: Source) -> DataFrame:
+    """Every ``stop_times`` row whose stop exists, with that stop's name."""
     timetable = open_timetable(spark, source)
-    names = timetable.cleaned("stops").groupBy(*STOP).agg(F.min("stop_name").alias("stop_name"))
-    return names.join(visit_counts(spark, timetable), STOP)
+    return timetable.cleaned("stop_times").join(stop_names(timetable), STOP)
 
 
 def trip_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -100,6 +99,11 @@ def route_names(timetable: Timetable) -> DataFrame:
     return timetable.cleaned("routes").select(*ROUTE, "route_long_name").distinct()
 
 
+def stop_names(timetable: Timetable) -> DataFrame:
+    """Each stop id with its ``stop_name``, the smallest if it has several."""
+    return timetable.cleaned("stops").groupBy(*STOP).agg(F.min("stop_name").alias("stop_name"))
+
+
 def trip_routes(timetable: Timetable) -> DataFrame:
     """The distinct pairs of trip id and route id."""
     pairs = timetable.cleaned("trips").select(*TRIP, "route_id")

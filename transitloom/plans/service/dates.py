@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitloom.timetable.calendars import running_dates
+from transitloom.timetable.calendars import on_each_date, running_dates
 from transitloom.timetable.runs import run_totals
 from transitloom.timetable.tables import ROUTE, SERVICE, TRIP, Source, open_timetable, trip_spans
 
@@ -72,5 +72,5 @@ def route_daily_service(spark: SparkSession, source: Source) -> DataFrame:
         F.max("last_end_secs").alias("last_end_secs"),
     )
     per_service = per_trip.groupBy(*ROUTE, "service_id").agg(*totals)
-    dated = per_service.join(running_dates(timetable), SERVICE)
+    dated = on_each_date(timetable, running_dates(timetable), per_service)
     return dated.groupBy(*ROUTE, "service_date").agg(*totals)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from transitloom.functions.fingerprints import set_fingerprint
 from transitloom.operators.ordering import Ordering, oversized_groups, position
 from transitloom.operators.similarity import overlapping_sets
 from transitloom.timetable.runs import usable_periods
@@ -15,14 +16,19 @@ def route_patterns(spark: SparkSession, source: Source) -> DataFrame:
     """Find each route's distinct stop sequences, ranked within a direction by their trips."""
     timetable = open_timetable(spark, source)
     line = [*ROUTE, "direction_id"]
-    # Each list that is gathered here is a single value of the result, so it cannot be split.
-    patterns = (
-        timetable.calls()
+    calls = timetable.trip_order.scan(timetable.calls(), place=position())
+    examples = (
+        calls.groupBy(*TRIP)
+        .agg(set_fingerprint("place", "stop_id").alias("pattern"))
         .join(_routed_trips(timetable, "direction_id"), TRIP)
-        .groupBy(*line, "trip_id")
-        .agg(F.expr("sort_array(collect_list(struct(stop_sequence, stop_id))).stop_id AS stop_ids"))
-        .groupBy(*line, "stop_ids")
-        .agg(F.count("*").alias("n_trips"), F.min("trip_id").alias("first_trip_id"))
+        .groupBy(*line, "pattern")
+        .agg(F.count("*").alias("n_trips"), F.min("trip_id").alias("trip_id"))
+    )
+    # Stops are gathered for one trip of each pattern only, as the one value that the result needs.
+    patterns = (
+        calls.join(examples, TRIP)
+        .groupBy(*line, "n_trips", F.col("trip_id").alias("first_trip_id"))
+        .agg(F.expr("sort_array(collect_list(struct(place, stop_id))).stop_id AS stop_ids"))
         .withColumn("rarity", -F.col("n_trips"))
     )
     crowded_routes = oversized_groups(timetable.cleaned("trips"), *ROUTE)

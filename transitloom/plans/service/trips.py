@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.operators.ordering import first_so_far, following, position, previous
-from transitloom.timetable.runs import run_starts, shift_to_run, usable_periods
+from transitloom.timetable.runs import shift_to_run, usable_periods, with_run_starts
 from transitloom.timetable.tables import TRIP, Source, open_timetable, trip_spans
 
 
@@ -63,6 +63,6 @@ def expand_frequencies(spark: SparkSession, source: Source) -> DataFrame:
         trip_start_secs=first_so_far("departure_secs"),
         timed_later=following("departure_secs"),
     ).where("coalesce(trip_start_secs, timed_later) IS NOT NULL")
-    return shift_to_run(calls.join(run_starts(timetable), TRIP)).select(
+    return shift_to_run(with_run_starts(timetable, calls)).select(
         *TRIP, "run_start_secs", "stop_sequence", "stop_id", "arrival_secs", "departure_secs"
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from transitloom.operators.ordering import Ordering, following, oversized_groups
 from transitloom.plans.geometry.shapes import shape_lengths
-from transitloom.timetable.calendars import DEFAULT_DAY, running_dates
+from transitloom.storage.scratch import materialize
+from transitloom.timetable.calendars import DEFAULT_DAY, on_each_date, running_dates
 from transitloom.timetable.runs import in_all_runs, run_totals, usable_periods
 from transitloom.timetable.tables import (
     ROUTE,
@@ -30,8 +31,9 @@ def peak_vehicles(spark: SparkSession, source: Source, day: date = DEFAULT_DAY)
     timetable = open_timetable(spark, source)
     fleet = ["feed_id", "route_type"]
     trips = timetable.trip_modes("service_id").join(running_dates(timetable, day, day), SERVICE)
+    trips = materialize(trips.select(*TRIP, "route_type"))
     journeys = (
-        trip_spans(timetable.calls())
+        trip_spans(timetable.calls(of_trips=trips))
         .where("end_secs > start_secs")
         .join(trips, TRIP)
         .selectExpr(
@@ -116,7 +118,7 @@ def route_vehicle_km(spark: SparkSession, source: Source) -> DataFrame:
     )
     totals = ("n_journeys", "n_unmeasured", "vehicle_km")
     return (
-        per_day.join(months, SERVICE)
+        on_each_date(timetable, months, per_day)
         .groupBy(*ROUTE, "month_start")
         .agg(*(F.expr(f"sum(n_days * {total}) AS {total}") for total in totals))
     )

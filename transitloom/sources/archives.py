@@ -7,105 +7,133 @@ header. The parsed text is written once, because checking and cleaning both read
 
 from __future__ import annotations
 
-import hashlib
-import logging
-from dataclasses import dataclass
-from functools import partial
-from urllib.parse import unquote
-
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from transitloom.functions.fingerprints import set_fingerprint
 from transitloom.functions.layouts import names_by_table
 from transitloom.functions.records import split_record
 from transitloom.model import TABLES
 from transitloom.policy import Policy
-from transitloom.sources.raw import RawFeeds, delivery_facts, read_register
+from transitloom.session import n_partitions
+from transitloom.sources.raw import RawFeeds, is_landing, read_register, snapshot_time
 from transitloom.storage.files import Folder
 from transitloom.storage.scratch import materialize, scratch_path
 from transitloom.tasks import feed_files, unzip
 
-log = logging.getLogger(__name__)
-
 # Small archives share a task up to this size; a larger one gets a task for each of its tables.
 _ARCHIVE_BYTES_PER_TASK = 32 * 2**20
+_OPENING_COST_BYTES = 2**12
 _WIDEST_TABLE = max(len(table.raw_columns) for table in TABLES.values())
 _LARGE_BLOCK = 500
 _MEMBERS = "members"
-
-_LISTING_SCHEMA = pa.schema(
-    {
-        "feed_id": pa.string(),
-        "file_name": pa.string(),
-        "is_folder": pa.bool_(),
-        "n_bytes": pa.int64(),
-        "received_at": pa.timestamp("us"),
-    }
-)
+_FACTS = ["feed_id", "publisher_id", "snapshot_at", "received_at"]
 
 
 @dataclass(frozen=True)
 class Archives:
-    """Feeds that are still to be unpacked.
+    """Feeds that lie as files in a folder, and are still to be unpacked.
 
     Attributes:
-        deliveries: One row per feed, as in ``RawFeeds``.
-        requests: What each task is to unpack, as ``unzip.unpack`` takes it.
-        folder: Where the files lie, unless the requests hold the bytes.
-        fingerprint: Changes whenever a file is added, removed or replaced, or the policy changes.
+        manifest: One row per feed, cheap to read again: its delivery as in ``RawFeeds``, its
+            ``file_name``, whether that ``is_folder``, and its ``n_bytes``.
+        origin: What tells these files from others with the same manifest.
     """
 
-    deliveries: DataFrame
-    requests: DataFrame
-    folder: str | None = None
-    fingerprint: str | None = None
+    manifest: DataFrame
+    folder: str
+    origin: str = ""
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Archives:
-        """Every ``<feed_id>.zip`` and every subfolder ``<feed_id>/`` of a folder.
+        """Every ZIP file of a folder, whatever its name, and every subfolder that isn't hidden.
 
-        Percent escapes in the names are decoded. The files say nothing about publishers, so each
-        feed counts as its own. Spark's ``binaryFile`` source is not used, because it loads files
-        whole, fails above 2 GB and passes over the empty files that failed downloads leave.
+        A feed's id is its name without ``.zip`` and with percent escapes decoded, or ``./<name>``
+        where two would get the same. The files say nothing about publishers, so each feed counts as
+        its own. Spark's ``binaryFile`` source is not used, because it loads files whole, fails
+        above 2 GB and passes over the empty files that failed downloads leave.
         """
         location = Folder(spark, folder).path
-        entries = _list_feeds(location)
-        listing = spark.createDataFrame(
-            pa.Table.from_pylist(entries, _LISTING_SCHEMA),
-            from_arrow_schema(_LISTING_SCHEMA, prefer_timestamp_ntz=True),
+        if not Folder(spark, location).has("."):
+            raise FileNotFoundError(location)
+        schema = from_arrow_schema(feed_files.ENTRY_SCHEMA, prefer_timestamp_ntz=True)
+        entries = materialize(
+            spark.range(1, numPartitions=1)
+            .mapInArrow(partial(feed_files.list_entries, folder=location), schema)
+            .repartition(n_partitions(spark))
+            .mapInArrow(partial(feed_files.keep_feeds, folder=location), schema)
+        )
+        manifest = (
+            entries.join(entries.groupBy("feed_id").count(), "feed_id")
+            .withColumn("feed_id", F.expr("if(count > 1, './' || file_name, feed_id)"))
+            .withColumn("publisher_id", F.xxhash64("feed_id"))
+            .withColumn("snapshot_at", F.col("received_at"))
+        )
+        return cls(materialize(manifest.drop("count")), location, origin=location)
+
+    @classmethod
+    def in_register(cls, register: DataFrame) -> Archives:
+        """The zipped feeds that a register holds as bytes. Of a repeated id, the first received.
+
+        They are laid down as files, so that a large one can be read by several tasks and none is
+        ever shuffled. A file is named after its content.
+        """
+        spark = register.sparkSession
+        location = Folder(spark, scratch_path(spark)).path
+        files = register.where("archive IS NOT NULL").select(
+            "feed_id",
+            "received_at",
+            snapshot_time().alias("snapshot_at"),
+            "publisher_id",
+            F.sha2("archive", 256).alias("file_name"),
+            F.lit(False).alias("is_folder"),
+            F.length("archive").cast("long").alias("n_bytes"),
+            F.col("archive").alias("content"),
         )
-        listing = materialize(listing.hint("rebalance"))
+        write = partial(feed_files.write_files, folder=location)
+        written = files.mapInArrow(write, files.drop("content").schema)
+        first = F.min(F.struct(*written.drop("feed_id").columns)).alias("first")
+        manifest = written.groupBy("feed_id").agg(first).select("feed_id", "first.*")
+        return cls(materialize(manifest), location)
+
+    def without(self, feeds: DataFrame) -> Archives:
+        """All but the feeds with these ids."""
+        return replace(self, manifest=materialize(self.manifest.join(feeds, "feed_id", "anti")))
+
+    @property
+    def deliveries(self) -> DataFrame:
+        """One row per feed, as in ``RawFeeds``."""
+        return self.manifest.select(*_FACTS)
+
+    @cached_property
+    def fingerprint(self) -> str:
+        """Changes whenever a feed is added, removed or replaced, or the policy changes."""
+        context = F.lit(repr((self.origin, Policy.of(self.manifest.sparkSession))))
+        rows = self.manifest.withColumn("context", context)
+        return rows.agg(set_fingerprint("context", *_FACTS, "file_name", "n_bytes")).first()[0]
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        """What each task is to unpack, as ``unzip.unpack`` takes it."""
         all_tables = F.lit(list(TABLES))
         table_sets = F.when(
             F.col("n_bytes") > _ARCHIVE_BYTES_PER_TASK,
             F.transform(all_tables, lambda name: F.array(name)),
         ).otherwise(F.array(all_tables))
-        requests = listing.select(
-            "feed_id", "file_name", "is_folder", F.explode(table_sets).alias("tables")
-        )
-        n_tasks = sum(entry["n_bytes"] for entry in entries) // _ARCHIVE_BYTES_PER_TASK
-        deliveries = listing.selectExpr(
+        cost = F.least("n_bytes", F.lit(_ARCHIVE_BYTES_PER_TASK)) + _OPENING_COST_BYTES
+        requests = self.manifest.select(
             "feed_id",
-            "xxhash64(feed_id) AS publisher_id",
-            "received_at AS snapshot_at",
-            "received_at",
-        )
-        return cls(
-            deliveries,
-            requests.repartition(max(n_tasks, spark.sparkContext.defaultParallelism)),
-            location,
-            hashlib.sha256(repr((location, entries, Policy.of(spark))).encode()).hexdigest()[:24],
+            "file_name",
+            "is_folder",
+            F.explode(table_sets).alias("tables"),
+            cost.alias("cost"),
         )
-
-    @classmethod
-    def in_register(cls, register: DataFrame) -> Archives:
-        """The zipped feeds that a register of deliveries holds as bytes."""
-        zipped = register.where("archive IS NOT NULL")
-        requests = zipped.select("feed_id", "archive", F.lit(list(TABLES)).alias("tables"))
-        return cls(materialize(delivery_facts(zipped)), requests)
+        return _packed_by_cost(requests)
 
     def members(self) -> DataFrame:
         """Read every table through, without parsing it, and give one row for each.
@@ -117,7 +145,7 @@ class Archives:
 
     def unpack(self) -> RawFeeds:
         """Parse all feeds. Those listed under ``failures`` may have left some of their records."""
-        spark = self.requests.sparkSession
+        spark = self.manifest.sparkSession
         blocks = self._blocks(with_records=True)
         # Large blocks are scattered; small ones gather by table, so that they make few files.
         lane = f"if(size(records) >= {_LARGE_BLOCK}, xxhash64(feed_id, first_record), 0)"
@@ -147,56 +175,28 @@ class Archives:
 
 
 def open_archives(spark: SparkSession, folder: str) -> Archives:
-    """The feeds in a folder of ZIP files, or the zipped feeds of a landing folder.
-
-    The latter are first laid down as files, so that a large one can be read by several tasks.
-    """
-    if Folder(spark, folder).has("feeds.parquet"):
-        folder = export_archives(read_register(spark, folder), scratch_path(spark))
+    """The feeds in a folder of ZIP files, or the zipped feeds of a landing folder."""
+    if is_landing(spark, folder):
+        return Archives.in_register(read_register(spark, folder))
     return Archives.in_folder(spark, folder)
 
 
-def export_archives(register: DataFrame, folder: str) -> str:
-    """Write each zipped feed of a register to ``<folder>/<feed_id>.zip`` and return the folder."""
-    location = Folder(register.sparkSession, folder).path
-    system, path = feed_files.file_system(location)
-    system.create_dir(path)
-    files = register.where("archive IS NOT NULL").select(
-        _file_name("feed_id").alias("file_name"), F.col("archive").alias("content")
-    )
-    write = partial(feed_files.write_files, folder=location)
-    written = files.mapInArrow(write, "file_name string")
-    log.info("Laid down %d archives in %s", written.count(), location)
-    return location
-
-
-def _file_name(feed_id: str) -> Column:
-    """A name that is safe on any storage, and is not taken for a hidden file."""
-    name = F.url_encode(feed_id)
-    for pattern, escape in ((r"\+", "%20"), (r"\*", "%2A"), (r"\A\.", "%2E"), (r"\A_", "%5F")):
-        name = F.regexp_replace(name, pattern, escape)
-    return F.concat(name, F.lit(".zip"))
-
-
-def _list_feeds(location: str) -> list[dict]:
-    """The name, size and time of change of each feed in a folder. No file is opened."""
-    system, parent = feed_files.file_system(location)
-    feeds: dict[str, dict] = {}
-    for file in system.get_file_info(fs.FileSelector(parent, recursive=True)):
-        name, inside, _ = file.path[len(parent) + 1 :].partition("/")
-        stem = name if inside else name.removesuffix(".zip")
-        if not file.is_file or stem.startswith((".", "_")) or (stem == name and not inside):
-            continue
-        changed_at = file.mtime_ns // 1_000
-        feed = feeds.setdefault(
-            unquote(stem),
-            {"file_name": name, "is_folder": bool(inside), "n_bytes": 0, "received_at": changed_at},
-        )
-        if feed["file_name"] != name:
-            raise ValueError(f"{feed['file_name']} and {name} in {location} name the same feed")
-        feed["n_bytes"] += file.size
-        feed["received_at"] = max(feed["received_at"], changed_at)
-    return [{"feed_id": feed_id, **feeds[feed_id]} for feed_id in sorted(feeds)]
+def _packed_by_cost(requests: DataFrame) -> DataFrame:
+    """Deal requests into tasks of about equal ``cost``.
+
+    The few classes of similar cost each get their share of the tasks, and fill it at random.
+    """
+    classed = requests.withColumn("class", F.floor(F.log2("cost")))
+    totals = sorted(classed.groupBy("class").sum("cost").collect())
+    total = sum(cost for _, cost in totals)
+    n_cores = requests.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(total / (_ARCHIVE_BYTES_PER_TASK + _OPENING_COST_BYTES)), n_cores)
+    place, before = F.lit(0), 0
+    for number, cost in totals:
+        in_class = before + F.pmod(F.xxhash64("feed_id", "tables"), cost)
+        place, before = F.when(F.col("class") == number, in_class).otherwise(place), before + cost
+    task = (place / max(total, 1) * n_tasks).cast("int")
+    return classed.repartitionById(n_tasks, task).drop("class", "cost")
 
 
 def _parse(blocks: DataFrame) -> DataFrame:

@@ -14,9 +14,12 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitloom.functions.layouts import names_by_table
 from transitloom.model import TABLES
 from transitloom.operators.cleaning import align_columns, clean, reconcile_aliases
+from transitloom.operators.joins import Lookup
 from transitloom.policy import Policy
+from transitloom.storage.files import Folder
 from transitloom.storage.scratch import materialize
 
 REGISTER = "feeds"
@@ -26,6 +29,8 @@ REGISTER_SCHEMA = """
     files array<struct<name: string, header: array<string>>>, archive binary
 """
 
+_PARTNER_REGISTER = "partner_feeds.parquet"
+
 
 class RawFeeds:
     """The text tables of many feeds, with what is known about each delivery.
@@ -36,6 +41,7 @@ class RawFeeds:
             ``deliveries``, with ``feed_id``, ``publisher_id``, ``snapshot_at`` and ``received_at``;
             ``headers``, with ``feed_id``, ``table_name`` and ``header`` for each table present.
         failures: ``feed_id``, ``table_name`` and ``error`` of deliveries that could not be read.
+        policy: How the text is read and checked; by default as the session says.
     """
 
     def __init__(
@@ -43,12 +49,13 @@ class RawFeeds:
         spark: SparkSession,
         read: Callable[[str], DataFrame],
         failures: DataFrame | None = None,
+        policy: Policy | None = None,
     ):
         self._spark = spark
         self._read = cache(read)
         self._reconciled: dict[str, DataFrame] = {}
         self.failures = failures
-        self.policy = Policy.of(spark)
+        self.policy = policy or Policy.of(spark)
 
     @property
     def deliveries(self) -> DataFrame:
@@ -76,25 +83,21 @@ class RawFeeds:
 
     def cleaned(self, name: str) -> DataFrame:
         """All rows of a table as they would be stored."""
-        return clean(self.reconciled(name), TABLES[name])
+        return clean(self.reconciled(name), TABLES[name], self.policy)
 
     def only(self, feed_ids: DataFrame) -> RawFeeds:
         """The same input, narrowed to some feeds."""
+        wanted = Lookup(feed_ids, "feed_id")
 
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows.join(feed_ids, "feed_id", "semi")
-
-        failures = None if self.failures is None else narrowed(self.failures)
-        return RawFeeds(self._spark, lambda name: narrowed(self._read(name)), failures)
-
+        def read(name: str) -> DataFrame:
+            return wanted.join(self._read(name), "semi")
 
-RawSource = str | RawFeeds
+        failures = None if self.failures is None else wanted.join(self.failures, "semi")
+        return RawFeeds(self._spark, read, failures, self.policy)
 
 
-def open_raw(spark: SparkSession, source: RawSource) -> RawFeeds:
-    """The folder feeds of a landing folder. ``RawFeeds`` are passed through."""
-    if isinstance(source, RawFeeds):
-        return source
+def landed_feeds(spark: SparkSession, source: str) -> RawFeeds:
+    """The folder feeds of a landing folder."""
 
     @cache
     def unpacked() -> DataFrame:
@@ -119,6 +122,18 @@ def read_register(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(REGISTER_SCHEMA).parquet(landing_path(folder, REGISTER))
 
 
+def read_partner_feeds(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The zipped deliveries of partners, which a landing folder may hold beside its register."""
+    if not Folder(spark, folder).has(_PARTNER_REGISTER):
+        return None
+    return spark.read.schema(REGISTER_SCHEMA).parquet(f"{folder}/{_PARTNER_REGISTER}")
+
+
+def is_landing(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has a register or any raw table."""
+    return any(Folder(spark, folder).has(landing_path(".", name)) for name in (REGISTER, *TABLES))
+
+
 def snapshot_time() -> Column:
     """When a delivery's timetable was issued: its publication or, if undated, its arrival."""
     return F.coalesce("published_at", "received_at")
@@ -136,6 +151,12 @@ def delivery_facts(register: DataFrame) -> DataFrame:
     )
 
 
+def complete_headers(deliveries: DataFrame) -> DataFrame:
+    """The ``headers`` of feeds that have all tables, each with exactly its stored columns."""
+    names = deliveries.select("feed_id", F.explode(F.lit(list(TABLES))).alias("table_name"))
+    return names.withColumn("header", names_by_table(lambda table: table.columns))
+
+
 def _present_headers(register: DataFrame) -> DataFrame:
     """The header of the last file named after each table, unless that header is empty."""
     last_file = "try_element_at(filter(files, file -> file.name = table_name || '.txt'), -1)"

@@ -56,6 +56,13 @@ class Folder:
             self._system.delete(draft, False)
             raise FileExistsError(self.child(name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder to a name that is free."""
+        target = self._at(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._at(name), target):
+            raise FileExistsError(self.child(new_name))
+
     def _at(self, name: str):
         return self._make_path(self.child(name))
 

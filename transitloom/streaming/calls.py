@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from transitloom.functions.clocks import HOUR_SECS, clock_seconds
+from transitloom.operators.joins import Lookup, fits_broadcast
 from transitloom.plans.reports.views import route_names, spans_of_routes, trip_routes
 from transitloom.storage.scratch import materialize_together
 from transitloom.storage.store import Store, open_output
@@ -53,7 +54,7 @@ def stream_stop_hourly_calls(
 ) -> DataFrame:
     """Replay timetable rows through ``start_stop_hourly_calls``, and give the final counts."""
     store = open_output(spark, output, STOP_HOURLY_CALLS.name)
-    replay(spark, source, ["stop_times"], partial(start_stop_hourly_calls, store))
+    replay(store, source, ["stop_times"], partial(start_stop_hourly_calls, store))
     return STOP_HOURLY_CALLS.read(store)
 
 
@@ -62,9 +63,12 @@ def start_route_service_span(
 ) -> StreamingQuery:
     """Keep ``ROUTE_SERVICE_SPAN`` up to date, for trips and routes known from the start."""
     trips, names = materialize_together(trip_routes(timetable), route_names(timetable))
+    are_few = fits_broadcast(trips)
 
     def upsert(stop_times: DataFrame) -> None:
-        ROUTE_SERVICE_SPAN.upsert(store, spans_of_routes(stop_times, trips).join(names, ROUTE))
+        feeds = stop_times.select("feed_id").distinct()
+        needed = trips if are_few else Lookup(feeds, "feed_id").join(trips, "semi")
+        ROUTE_SERVICE_SPAN.upsert(store, spans_of_routes(stop_times, needed).join(names, ROUTE))
 
     return start_query(arriving_rows(store.spark, inbox, "stop_times"), store, upsert, interval)
 
@@ -75,7 +79,7 @@ def stream_route_service_span(
     """Replay timetable rows through ``start_route_service_span``, and give the final report."""
     store = open_output(spark, output, ROUTE_SERVICE_SPAN.name)
     start = partial(start_route_service_span, store, open_timetable(spark, source))
-    replay(spark, source, ["stop_times"], start)
+    replay(store, source, ["stop_times"], start)
     return ROUTE_SERVICE_SPAN.read(store)
 
 
@@ -99,5 +103,5 @@ def start_orphan_calls(store: Store, inbox: str, interval: str | None = None) ->
 def stream_orphan_calls(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replay trips and timetable rows through ``start_orphan_calls``, and give what stays open."""
     store = open_output(spark, output, ORPHAN_CALLS.name)
-    replay(spark, source, ["stop_times", "trips"], partial(start_orphan_calls, store))
+    replay(store, source, ["stop_times", "trips"], partial(start_orphan_calls, store))
     return ORPHAN_CALLS.read(store)

@@ -35,7 +35,7 @@ def start_feed_etl(store: Store, inbox: str, interval: str | None = None) -> Str
 def stream_feed_etl(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replay deliveries through ``start_feed_etl``, and give each feed's status and stored rows."""
     store = open_output(spark, output, "feeds")
-    replay(spark, source, [REGISTER], partial(start_feed_etl, store))
+    replay(store, source, [REGISTER], partial(start_feed_etl, store))
     snapshot = store.snapshot()
     total = " + ".join(f"n_{name}" for name in TABLES)
     return (
@@ -70,7 +70,7 @@ def start_current_feeds(store: Store, inbox: str, interval: str | None = None) -
 def stream_current_feeds(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Replay deliveries through ``start_current_feeds``, and give the final register."""
     store = open_output(spark, output, CURRENT_FEEDS.name)
-    replay(spark, source, [REGISTER], partial(start_current_feeds, store))
+    replay(store, source, [REGISTER], partial(start_current_feeds, store))
     return CURRENT_FEEDS.read(store)
 
 
@@ -97,5 +97,5 @@ def stream_weekly_deliveries(
 ) -> DataFrame:
     """Replay deliveries through ``start_weekly_deliveries``, and give the final counts."""
     store = open_output(spark, output, WEEKLY_DELIVERIES.name)
-    replay(spark, source, [REGISTER], partial(start_weekly_deliveries, store))
+    replay(store, source, [REGISTER], partial(start_weekly_deliveries, store))
     return WEEKLY_DELIVERIES.read(store)

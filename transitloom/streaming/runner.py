@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -12,11 +14,14 @@ from transitloom.model import TABLES
 from transitloom.operators.cleaning import clean
 from transitloom.session import default_settings, n_partitions
 from transitloom.sources.raw import REGISTER, REGISTER_SCHEMA, landing_path
-from transitloom.storage.scratch import scratch_path, short_lived_scratch
+from transitloom.storage.files import Folder
+from transitloom.storage.scratch import short_lived_scratch
 from transitloom.storage.store import Store
 
 # Bounds the work that a failed batch has to repeat.
 _BYTES_PER_BATCH = 16 * 2**30
+_N_REPLAYED_BATCHES = 3
+_RECEIPT = "cut.json"
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,7 +35,7 @@ _STATE_SETTINGS = {
 def arriving_files(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The rows of the Parquet files that appear at a path or pattern, as a stream."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
-    return reader.parquet(path)
+    return reader.option("recursiveFileLookup", True).parquet(path)
 
 
 def arriving_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
@@ -71,26 +76,46 @@ def start_query(
 
 
 def replay(
-    spark: SparkSession,
-    source: str,
-    names: list[str],
-    start: Callable[[str], StreamingQuery],
-    n_batches: int = 3,
+    store: Store, source: str, names: list[str], start: Callable[[str], StreamingQuery]
 ) -> None:
     """Send tables of a landing folder through a query, in batches that mix all feeds.
 
-    The query is stopped after every batch and started again from its saved progress.
+    The query is stopped after every batch and started again from its saved progress. The batches
+    are cut once and lie in the store, beside that progress. So after a stop, the same call goes on
+    with those that were not delivered yet, and after the end it changes nothing.
 
     Args:
         start: Starts the query on an inbox, so that it stops when it has caught up.
+
+    Raises:
+        ValueError: The store holds a replay of another source.
     """
-    inbox = scratch_path(spark)
-    for batch in range(n_batches):
+    folder = Folder(store.spark, store.folder.child("replay"))
+    cut = _cut_once(folder, Folder(store.spark, source).path, names)
+    for batch in range(_N_REPLAYED_BATCHES):
+        for name in names:
+            waiting = f"{cut}/{name}/batch={batch}"
+            if folder.has(waiting):
+                folder.move(waiting, f"{landing_path('inbox', name)}/{batch}")
+        start(folder.child("inbox")).awaitTermination()
+
+
+def _cut_once(folder: Folder, source: str, names: list[str]) -> str:
+    """Write all batches in one pass over each table, and return the subfolder that has them."""
+    if not folder.has(_RECEIPT):
+        cut = f"batches-{uuid4().hex}"
+        batch = f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), {_N_REPLAYED_BATCHES})"
         for name in names:
-            rows = spark.read.schema(_schema(name)).parquet(landing_path(source, name))
-            arrives = f"pmod(xxhash64(_metadata.file_name, _metadata.row_index), {n_batches})"
-            rows.where(f"{arrives} = {batch}").write.parquet(landing_path(inbox, name), "append")
-        start(inbox).awaitTermination()
+            rows = folder.spark.read.schema(_schema(name)).parquet(landing_path(source, name))
+            numbered = rows.selectExpr("*", f"{batch} AS batch")
+            numbered.write.partitionBy("batch").parquet(folder.child(f"{cut}/{name}"))
+            if not folder.has(first := f"{cut}/{name}/batch=0"):
+                rows.limit(0).write.parquet(folder.child(first))
+        folder.create_text(_RECEIPT, json.dumps({"source": source, "cut": cut}))
+    receipt = json.loads(folder.read_text(_RECEIPT))
+    if receipt["source"] != source:
+        raise ValueError(f"{folder.path} holds a replay of {receipt['source']}")
+    return receipt["cut"]
 
 
 def _read_stream(spark: SparkSession, inbox: str, name: str) -> DataFrame:

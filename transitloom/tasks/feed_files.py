@@ -5,12 +5,27 @@ from __future__ import annotations
 import io
 import re
 from collections.abc import Iterator
-from urllib.parse import quote
+from contextlib import contextmanager
+from itertools import batched
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
 
+ENTRY_SCHEMA = pa.schema(
+    {
+        "feed_id": pa.string(),
+        "file_name": pa.string(),
+        "is_folder": pa.bool_(),
+        "n_bytes": pa.int64(),
+        "received_at": pa.timestamp("us"),
+    }
+)
+
+_ENTRIES_PER_BATCH = 10_000
+_ZIP_SIGNATURES = (b"PK\x03\x04", b"PK\x05\x06")
+
 
 class StorageError(Exception):
     """Storage failed. That says nothing about the feed, so the task fails and is retried."""
@@ -60,22 +75,69 @@ class StoredFile(io.RawIOBase):
         super().close()
 
 
-def write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    """Write each row's ``content`` to its ``file_name`` and yield the names.
+def list_entries(_: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """What lies directly in a folder. Storage hands that out as one list; nothing is opened."""
+    system, parent = file_system(folder)
+    for some in batched(system.get_file_info(fs.FileSelector(parent)), _ENTRIES_PER_BATCH):
+        entries = [
+            {"file_name": it.base_name, "is_folder": not it.is_file, **_size_and_time([it])}
+            for it in some
+        ]
+        yield pa.RecordBatch.from_pylist(entries, ENTRY_SCHEMA)
+
 
-    A file gets its name only once it is complete, and one that exists is left as it is, so a lost
-    or repeated task does no harm.
-    """
+def keep_feeds(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """The entries that are feeds, with their ``feed_id``. Subfolders are listed and measured."""
+    system, parent = file_system(folder)
+    for batch in batches:
+        feeds = [feed for it in batch.to_pylist() if (feed := _as_feed(it, system, parent))]
+        yield pa.RecordBatch.from_pylist(feeds, ENTRY_SCHEMA)
+
+
+def write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Write each row's ``content`` to its ``file_name``, unless that exists, and yield the rest."""
     system, parent = file_system(folder)
     for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            if system.get_file_info(f"{parent}/{name}").is_file:
-                continue
-            draft = f"{parent}/.{uuid4().hex}.draft"
-            with system.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_buffer())
-            system.move(draft, f"{parent}/{name}")
-        yield batch.select(["file_name"])
+        system.create_dir(parent)
+        for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
+            if not system.get_file_info(f"{parent}/{name}").is_file:
+                with whole_file(system, parent, name) as stream:
+                    stream.write(content.as_buffer())
+        yield batch.drop_columns("content")
+
+
+@contextmanager
+def whole_file(system: fs.FileSystem, parent: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file that gets its name only once it is complete, so a lost task does no harm."""
+    draft = f"{parent}/.{uuid4().hex}.draft"
+    with system.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    system.move(draft, f"{parent}/{name}")
+
+
+def _as_feed(entry: dict, system: fs.FileSystem, parent: str) -> dict | None:
+    name, path = entry["file_name"], f"{parent}/{entry['file_name']}"
+    if entry["is_folder"]:
+        if name.startswith((".", "_")):
+            return None
+        inside = system.get_file_info(fs.FileSelector(path, recursive=True))
+        measured = _size_and_time(inside)
+        return entry | measured | {"feed_id": unquote(name)} if measured else None
+    if name.lower().endswith(".zip"):
+        return entry | {"feed_id": unquote(name[: -len(".zip")])}
+    if name.endswith(".draft"):
+        return None
+    with system.open_input_file(path) as file:
+        return entry | {"feed_id": unquote(name)} if file.read(4) in _ZIP_SIGNATURES else None
+
+
+def _size_and_time(entries: list[fs.FileInfo]) -> dict:
+    """The total size and latest change of the files among the entries, if there are any."""
+    files = [entry for entry in entries if entry.is_file]
+    if not files:
+        return {}
+    changed_at = max(file.mtime_ns for file in files) // 1_000
+    return {"n_bytes": sum(file.size for file in files), "received_at": changed_at}
 
 
 def _guarded(operation, *arguments):

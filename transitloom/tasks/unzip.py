@@ -38,11 +38,12 @@ BLOCK_SCHEMA = pa.schema(
 
 _BLOCK_CHARS = 2 * 2**20
 _READ_BUFFER_BYTES = 2**20
-# Beyond this, a record is taken for a quote that never closes, before it fills the task's memory.
-_RECORD_CHARS = 128 * 2**20
+# Before more than this of one record is held, the file is searched for the end of its quotes.
+_RECORD_CHARS = 16 * 2**20
 
 _FIELD = r' *+(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _ENDS_OUTSIDE_QUOTES = re.compile(f"{_FIELD}(?:,{_FIELD})*+")
+_UNCLOSED = "the file ends inside quotes"
 
 # What the ZIP reader and its codecs raise on cut-off, encrypted, garbled or wrongly encoded data.
 _DAMAGE = (
@@ -61,18 +62,17 @@ _Members = list[tuple[str, Callable[[], BinaryIO]]]
 
 
 def unpack(
-    batches: Iterator[pa.RecordBatch], folder: str | None, with_records: bool
+    batches: Iterator[pa.RecordBatch], folder: str, with_records: bool
 ) -> Iterator[pa.RecordBatch]:
     """Turn requests into rows of ``BLOCK_SCHEMA``.
 
-    A request has a ``feed_id``, the ``tables`` to read, and either the ``archive`` as bytes or the
-    ``file_name`` of a ZIP file or, with ``is_folder``, of an unpacked feed inside ``folder``.
+    A request has a ``feed_id``, the ``tables`` to read, and the ``file_name`` of a ZIP file or,
+    with ``is_folder``, of an unpacked feed inside ``folder``.
     """
-    storage = file_system(folder) if folder else None
+    storage = file_system(folder)
     pending, n_chars = [], 0
     for batch in batches:
-        for index in range(batch.num_rows):
-            (request,) = batch.slice(index, 1).to_pylist()
+        for request in batch.to_pylist():
             for row in _unpack_feed(request, storage):
                 if with_records or "records" not in row:
                     pending.append({"feed_id": request["feed_id"], **row})
@@ -84,27 +84,52 @@ def unpack(
         yield pa.RecordBatch.from_pylist(pending, BLOCK_SCHEMA)
 
 
-def split_records(lines: Iterable[str]) -> Iterator[str]:
-    """Join lines that a quoted field spans, drop line ends and skip blank lines."""
-    open_lines, n_chars = [], 0
+def split_records(lines: Iterable[str], check_ahead: Callable[[], None]) -> Iterator[str]:
+    """Join lines that a quoted field spans, drop line ends and skip blank lines.
+
+    Args:
+        check_ahead: Called once if a record grows very long. It is to raise if the file ends inside
+            quotes, so that a quote that never closes doesn't pull the whole file into memory.
+    """
+    open_lines, n_chars, is_checked = [], 0, False
     for line in lines:
-        if n_chars + len(line) >= _RECORD_CHARS:
-            raise ValueError("a record doesn't end")
         if open_lines or '"' in line:
-            is_closed = _ENDS_OUTSIDE_QUOTES.fullmatch(f'"{line}' if open_lines else line)
+            is_open = _ends_inside_quotes(line, starts_inside=bool(open_lines))
             open_lines.append(line)
             n_chars += len(line)
-            if not is_closed:
+            if is_open:
+                if n_chars >= _RECORD_CHARS and not is_checked:
+                    check_ahead()
+                    is_checked = True
                 continue
             line, open_lines, n_chars = "".join(open_lines), [], 0
         record = line.removesuffix("\n").removesuffix("\r")
         if record.strip(" "):
             yield record
     if open_lines:
-        raise ValueError("the file ends inside quotes")
+        raise ValueError(_UNCLOSED)
+
+
+def _ends_inside_quotes(line: str, starts_inside: bool) -> bool:
+    if '"' not in line:
+        return starts_inside
+    return not _ENDS_OUTSIDE_QUOTES.fullmatch(f'"{line}' if starts_inside else line)
+
+
+def _check_quotes(opener: Callable[[], BinaryIO]) -> None:
+    is_inside = False
+    with _as_text(opener) as text:
+        for line in text:
+            is_inside = _ends_inside_quotes(line, is_inside)
+    if is_inside:
+        raise ValueError(_UNCLOSED)
+
+
+def _as_text(opener: Callable[[], BinaryIO]) -> io.TextIOWrapper:
+    return io.TextIOWrapper(opener(), encoding="utf-8-sig", newline="\n")
 
 
-def _unpack_feed(request: dict, storage: tuple[fs.FileSystem, str] | None) -> Iterator[dict]:
+def _unpack_feed(request: dict, storage: tuple[fs.FileSystem, str]) -> Iterator[dict]:
     with ExitStack() as resources:
         try:
             members = _list_members(request, storage, resources)
@@ -120,16 +145,13 @@ def _unpack_feed(request: dict, storage: tuple[fs.FileSystem, str] | None) -> It
 
 
 def _list_members(
-    request: dict, storage: tuple[fs.FileSystem, str] | None, resources: ExitStack
+    request: dict, storage: tuple[fs.FileSystem, str], resources: ExitStack
 ) -> _Members:
-    if storage is None:
-        content = io.BytesIO(request["archive"])
-    else:
-        system, parent = storage
-        path = f"{parent}/{request['file_name']}"
-        if request["is_folder"]:
-            return _list_files(system, path)
-        content = resources.enter_context(_open_stored(system, path))
+    system, parent = storage
+    path = f"{parent}/{request['file_name']}"
+    if request["is_folder"]:
+        return _list_files(system, path)
+    content = resources.enter_context(_open_stored(system, path))
     archive = resources.enter_context(zipfile.ZipFile(content))
     return [(member.filename, partial(archive.open, member)) for member in archive.infolist()]
 
@@ -149,8 +171,8 @@ def _open_stored(system: fs.FileSystem, path: str) -> BinaryIO:
 
 def _read_member(opener: Callable[[], BinaryIO]) -> Iterator[dict]:
     try:
-        with io.TextIOWrapper(opener(), encoding="utf-8-sig", newline="\n") as text:
-            records = split_records(iter(partial(text.readline, _RECORD_CHARS), ""))
+        with _as_text(opener) as text:
+            records = split_records(text, partial(_check_quotes, opener))
             header = next(records, None)
             if header is None:
                 return

@@ -1,8 +1,8 @@
 """Shapes as chains of segments, and the search for the segments that lie nearest to a stop.
 
 Measuring every stop against every segment would be quadratic in the length of a shape. Segments
-are boxed in runs, the boxes in larger boxes, and so on. The search descends one level per join and
-opens only the boxes that could hold something nearer than what it has already seen.
+that lie close together are boxed, the boxes put in larger boxes, and so on. The search descends one
+level per join and opens only the boxes that could hold something nearer than what it has seen.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.functions.geo import EARTH_RADIUS_M, distance_m, short_way
-from transitloom.operators.ordering import following, position, running_sum
+from transitloom.functions.geo import EARTH_RADIUS_M, distance_m, short_way, z_order
+from transitloom.operators.ordering import Ordering, following, position, running_sum
 from transitloom.storage.scratch import materialize
 from transitloom.timetable.tables import SHAPE, Timetable
 
@@ -25,18 +25,20 @@ _ROUNDING_M = 1e-6
 def shape_segments(timetable: Timetable) -> DataFrame:
     """One segment from each point to the next. The last point has one of length 0.
 
-    Columns: the shape, ``place`` from 1, ``lat``, ``lon``, ``end_lat``, ``end_lon``, ``length_m``,
-    and ``end_m``, the distance along the shape at which the segment ends.
+    Columns: the point's key, ``lat``, ``lon``, ``end_lat``, ``end_lon``, ``length_m``, and
+    ``end_m``, the distance along the shape at which the segment ends.
     """
     points, order = timetable.shape_points(), timetable.shape_order
-    linked = order.scan(points, place=position(), to=following("struct(lat, lon)"))
+    linked = order.scan(points, to=following("struct(lat, lon)"))
     segments = linked.selectExpr(
         "* EXCEPT (to)", "coalesce(to.lat, lat) AS end_lat", "coalesce(to.lon, lon) AS end_lon"
     ).withColumn("length_m", distance_m("lat", "lon", "end_lat", "end_lon"))
-    return order.scan(segments, end_m=running_sum("length_m")).drop("shape_pt_sequence")
+    return order.scan(segments, end_m=running_sum("length_m"))
 
 
-def nearest_segments(stops: DataFrame, segments: DataFrame, slack_m: float = 0.0) -> DataFrame:
+def nearest_segments(
+    timetable: Timetable, stops: DataFrame, segments: DataFrame, slack_m: float = 0.0
+) -> DataFrame:
     """For each stop and shape, at least the segments within ``slack_m`` of being the nearest.
 
     Distances are taken in a flat plane centred on the stop.
@@ -46,12 +48,12 @@ def nearest_segments(stops: DataFrame, segments: DataFrame, slack_m: float = 0.0
         segments: As from ``shape_segments``.
 
     Returns:
-        The shape, ``stop_id``, and each segment's nearest spot: its ``offset_m`` from the stop and
-        its distance ``along_m`` the shape.
+        The shape, ``stop_id``, each segment's ``length_m`` and ``end_m``, and its nearest spot: the
+        ``share`` of the segment before it, its ``offset_m`` and its distance ``along_m`` the shape.
     """
     per_stop = Window.partitionBy(*SHAPE, "stop_id")
     open_boxes = stops.withColumn("box", F.lit(0))
-    for level in _box_levels(segments):
+    for level in _box_levels(_by_place(timetable, segments)):
         parents = open_boxes.selectExpr(*stops.columns, "box AS parent")
         inside = parents.join(level, [*SHAPE, "parent"])
         nearest_seen = F.min(F.hypot(*_on_plane("lat", "lon"))).over(per_stop)
@@ -61,6 +63,16 @@ def nearest_segments(stops: DataFrame, segments: DataFrame, slack_m: float = 0.0
     return _nearest_spots(open_boxes.selectExpr(*stops.columns, "inline(segments)"))
 
 
+def _by_place(timetable: Timetable, segments: DataFrame) -> DataFrame:
+    """Number the segments along a space-filling curve. Long ones go apart, to keep boxes small."""
+    sorted_by = {
+        "length_class": F.expr("floor(log(8, 1 + length_m / 128))"),
+        "area": z_order("lat", "lon"),
+    }
+    order = Ordering(SHAPE, [*sorted_by, "shape_pt_sequence"], timetable.shape_order.oversized)
+    return order.scan(segments.withColumns(sorted_by), place=position())
+
+
 def _box_levels(segments: DataFrame) -> list[DataFrame]:
     """The levels of boxes, largest first. A box has its bounds and one point that lies in it."""
     contents = F.struct("lat", "lon", "end_lat", "end_lon", "length_m", "end_m")
@@ -100,6 +112,9 @@ def _nearest_spots(pairs: DataFrame) -> DataFrame:
         .selectExpr(
             *SHAPE,
             "stop_id",
+            "length_m",
+            "end_m",
+            "share",
             "hypot(x + share * dx, y + share * dy) AS offset_m",
             "greatest(0, end_m - (1 - share) * length_m) AS along_m",
         )

@@ -24,9 +24,10 @@ from transitloom.functions.clocks import clock_seconds
 from transitloom.functions.geo import distance_m, is_position
 from transitloom.model import TABLES
 from transitloom.operators.cleaning import clean, one_row_per_key
-from transitloom.operators.joins import broadcast_if_small
+from transitloom.operators.joins import Lookup
 from transitloom.operators.ordering import Ordering, following, oversized_groups
-from transitloom.sources.raw import RawFeeds, open_raw
+from transitloom.sources.opening import open_raw
+from transitloom.sources.raw import RawFeeds
 from transitloom.sources.warehouse import FEED_STATUS, live_table, published_feeds
 from transitloom.storage.store import Snapshot, Store
 
@@ -80,10 +81,8 @@ class Timetable:
 
     def newest(self) -> Timetable:
         """Only each publisher's newest feed."""
-        feed_ids = broadcast_if_small(newest_deliveries(self.deliveries).select("feed_id"))
-        return Timetable(
-            lambda name: self._read(name).join(feed_ids, "feed_id", "semi"), self.is_checked
-        )
+        feed_ids = Lookup(newest_deliveries(self.deliveries).select("feed_id"), "feed_id")
+        return Timetable(lambda name: feed_ids.join(self._read(name), "semi"), self.is_checked)
 
     def cleaned(self, name: str) -> DataFrame:
         """All rows of a table."""
@@ -126,7 +125,8 @@ class Timetable:
             "departure_secs": clock_seconds("departure_time"),
         }
         kept = ["stop_id", *seconds, *columns]
-        keyed = self._keyed(rows.withColumns(seconds), "stop_times", kept, self.trip_order)
+        order = None if self.is_checked else self.trip_order
+        keyed = self._keyed(rows.withColumns(seconds), "stop_times", kept, order)
         return keyed.where("stop_id IS NOT NULL").withColumns(
             {
                 "arrival_secs": F.coalesce("arrival_secs", "departure_secs"),
@@ -190,7 +190,7 @@ Source = str | RawFeeds | Timetable
 
 
 def open_timetable(spark: SparkSession, source: Source, use_headers: bool = False) -> Timetable:
-    """Open the input of an analysis: a landing folder, a published store, or feeds at hand.
+    """Open the input of an analysis: a landing folder, a store, archives, or feeds at hand.
 
     Args:
         use_headers: As in ``Timetable.from_raw``. Without it a job reads only the tables that it
