@@ -3,7 +3,8 @@
 After Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
 Measures" (2011): a neighbour of a neighbour is likely to be a neighbour. In each pass every node is
 a *pivot* whose members, the nodes that it links to or is linked from, are compared with each other.
-Pivots are joined with their members' vectors in blocks, so a vector goes to a block only once.
+Pivots are joined with their members' vectors in blocks, so a vector goes to a block only once, and
+never to more blocks than it has pivots.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ _N_ENTRIES = 32
 # A node with its code and links costs a task about as much as this many rows.
 _ROWS_PER_NODE = 4
 _QUERIES_PER_COPY = 256
+_TASKS_PER_CORE = 3
+_LEAST_NODES_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -106,7 +109,10 @@ def build_graph(points: DataFrame, degree: int = 24, min_change: float = 0.2) ->
     empty = {"neighbours": "array<long>", "distances": "array<int>", "fresh": "array<boolean>"}
     graph = materialize(points.withColumns({it: F.array().cast(empty[it]) for it in empty}))
     n_nodes = graph.count()
-    n_blocks = math.ceil(n_nodes * degree * _ROWS_PER_NODE * 2 / rows_per_task(points.sparkSession))
+    spark = points.sparkSession
+    for_memory = math.ceil(n_nodes * 2 * degree * _ROWS_PER_NODE / rows_per_task(spark))
+    for_speed = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    n_blocks = max(for_memory, min(for_speed, n_nodes // _LEAST_NODES_PER_BLOCK))
     n_groups = math.ceil(n_nodes / (2 * degree)) or 1
     groups = (
         F.pmod(F.xxhash64("node", F.lit(draw)), n_groups) * _N_RANDOM_PIVOTS + draw
