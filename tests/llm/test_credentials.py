@@ -13,6 +13,7 @@ from tests.llm.support import ODD_TEXTS, counted, documents
 from transitloom.llm.credentials import STRONG_RULES, WEAK_RULES, Role, find_secrets
 from transitloom.llm.queries import secret_spans
 
+# Made up for the test: they have the form of real credentials, and open nothing.
 ACCESS = "AKIA" + "MADEUP01" * 2
 KEY = "Made/Up+" * 5
 ASSIGNED = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""

@@ -10,6 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, prose
+from transitloom.llm.__main__ import main
+from transitloom.llm.corpus import read_table
 from transitloom.llm.license_templates import TEMPLATES
 from transitloom.llm.licenses import scan_licenses
 from transitloom.llm.tasks.alignment import Template, align, build_index, winnow
@@ -54,6 +56,15 @@ def test_odd_rows_have_no_matches(spark, rows):
     assert list(map(tuple, found)) == [(doc_id, [], []) for doc_id, _ in rows]
 
 
+def test_the_command_finds_the_notices_of_the_sample(spark, medium_sample, tmp_path):
+    main(["license_matches", medium_sample, str(tmp_path / "found")])
+    found = spark.read.parquet(str(tmp_path / "found")).where("size(licenses) > 0")
+    docs = read_table(spark, medium_sample, "documents")
+    expected = docs.where("text RLIKE '(Released|[Ll]icensed) under|All rights reserved'").collect()
+    assert sorted(row.doc_id for row in found.collect()) == sorted(row.doc_id for row in expected)
+    assert expected
+
+
 def test_a_template_needs_enough_words():
     with pytest.raises(ValueError, match="fewer than 3"):
         build_index({"short": ["two words"]})

@@ -38,7 +38,8 @@ class KneserNey:
     def score(self, texts: DataFrame) -> DataFrame:
         """Replace ``text`` by ``n_tokens`` and its ``log10_probability`` under its ``model``.
 
-        The probability is null if that model had no training text.
+        The probability is null if that model had no training text. A word that comes three or more
+        times in a row counts as unknown from the third time on.
         """
         sums = sum_weights(texts, self.weights, ["weight"], partial(model_keys, order=self.order))
         return (

@@ -11,7 +11,8 @@ from transitloom.operators.joins import Lookup, broadcast_if_small
 from transitloom.session import n_partitions
 from transitloom.storage.scratch import materialize, short_lived_scratch
 
-_QUANTILE_ACCURACY = 100_000
+# Ranks are right to a thousandth, and each task sends on only a small summary.
+_QUANTILE_ACCURACY = 1_000
 
 
 def classify_quality(
