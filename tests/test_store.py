@@ -12,6 +12,7 @@ from tests.support.comparison import tuples
 from transitloom.storage.scratch import (
     materialize,
     materialize_together,
+    release,
     shared_folder,
     short_lived_scratch,
 )
@@ -108,3 +109,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_result_can_outlive_its_block_until_it_is_released(spark):
+    with short_lived_scratch(spark) as keep:
+        step = materialize(spark.range(3, numPartitions=1))
+        result = keep(step)
+        files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (step, result)]
+    assert [file.exists() for file in files] == [False, True] and result.count() == 3
+    release(result)
+    assert not files[1].exists()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.operators.shards import into_shards
-from transitloom.storage.scratch import materialize
+from transitloom.storage.scratch import materialize, release
 from transitloom.tasks.graphs import merge_linked
 
 
@@ -29,12 +29,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     pieces = materialize(shards.groupBy("area", "shard").applyInArrow(merge_linked, schema))
     labels = pieces.groupBy("node").agg(F.min("root").alias("component"))
     bridges = pieces.join(labels, "node").selectExpr("root AS from_node", "component AS to_node")
-    return _shrink(labels, bridges, step=0)
+    return _shrink(labels, _stored(bridges), step=0)
 
 
 def _shrink(labels: DataFrame, links: DataFrame, step: int) -> DataFrame:
-    """Give one name to all the components in ``labels`` that the links connect."""
-    links = materialize(links.where("from_node != to_node").distinct())
+    """Give one name to all the components in ``labels`` that the stored links connect."""
     if links.isEmpty():
         return labels
     # Every node follows whichever of itself and its neighbours draws the lowest random number.
@@ -45,9 +44,13 @@ def _shrink(labels: DataFrame, links: DataFrame, step: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("winner")["node"].alias("component"))
     )
-    for end in links.columns:
-        links = _rename_nodes(links, end, leaders)
-    return _rename_nodes(labels, "component", _shrink(leaders, links, step + 1))
+    fewer = _stored(_rename_nodes(_rename_nodes(links, "from_node", leaders), "to_node", leaders))
+    release(links)
+    return _rename_nodes(labels, "component", _shrink(leaders, fewer, step + 1))
+
+
+def _stored(links: DataFrame) -> DataFrame:
+    return materialize(links.where("from_node != to_node").distinct())
 
 
 def _rename_nodes(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
