@@ -53,7 +53,7 @@ def test_no_markup_is_too_broken(parts):
 @pytest.mark.parametrize("unit", ["<div>x", "<b>", "<a b='", "<!--", "<", "</i>", "&#999999999"])
 def test_long_and_deep_pages_take_linear_time(unit):
     page = Page(f"<p>start</p>&#{'1' * 5_000}{unit * 30_000}")
-    assert page.best_path() and page.extract(["body"])[0].startswith("start")
+    assert page.votes() and page.extract(["body"])[0].startswith("start")
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
@@ -78,6 +78,12 @@ def test_the_host_overrules_a_page_that_would_choose_wrongly(spark, monkeypatch,
     }
 
 
+def test_numbers_that_tell_columns_apart_are_kept():
+    page = Page(f"<div class=col-8>Brief.</div><div class=col-4>{FILLER}</div><div class=col-8>End")
+    assert page.votes() == ["body/div.col-4", "body/div.col-#"]
+    assert page.extract(["body/div.col-8", "body/div.col-#"])[0] == "Brief.\nEnd"
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(spark.createDataFrame([], SCHEMA)).isEmpty()
 

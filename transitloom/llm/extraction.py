@@ -40,10 +40,11 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
 
 
 def host_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) -> DataFrame:
-    """Each ``host`` with its winning ``paths``, the most voted first and ties by path.
+    """Each ``host`` with its winning ``paths``, in the order in which they are to be tried.
 
-    Every page with some prose votes for the path of its best container. A path lists the tags and
-    classes down to it, without positions or numbers.
+    Every page with some prose votes for the path of its best container: the tags and classes down
+    to it. It also votes for that path with all numbers left open. Winners with numbers come first,
+    then those with more votes, and ties go by path.
 
     Args:
         min_votes: The votes that a path needs.
@@ -53,16 +54,18 @@ def host_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.2) ->
         _with_host(pages)
         .where("host IS NOT NULL")
         .select("host", "html")
-        .mapInArrow(cast_votes, "host string, path string")
+        .mapInArrow(cast_votes, "host string, paths array<string>")
+        .selectExpr("host", "posexplode(paths) AS (ballot, path)")
     )
-    tally = materialize(votes.dropna().groupBy("host", "path").agg(F.count("*").alias("n_votes")))
-    turnout = tally.groupBy("host").agg(F.sum("n_votes").alias("turnout"))
+    tally = materialize(votes.groupBy(*votes.columns).agg(F.count("*").alias("n_votes")))
+    turnout = tally.groupBy("host", "ballot").agg(F.sum("n_votes").alias("turnout"))
     return (
-        Lookup(turnout, "host")
+        Lookup(turnout, "host", "ballot")
         .join(tally.where(F.col("n_votes") >= min_votes))
         .where(F.col("n_votes") >= min_share * F.col("turnout"))
         .groupBy("host")
-        .agg(F.expr("sort_array(collect_list(struct(-n_votes, path))).path AS paths"))
+        .agg(F.expr("sort_array(collect_list(struct(ballot, -n_votes, path))) AS winners"))
+        .select("host", F.array_distinct("winners.path").alias("paths"))
     )
 
 

@@ -30,7 +30,7 @@ _MODIFIERS = frozenset("category has is no tag with without".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_DIGITS = re.compile("[0-9]+")
+_ANY_NUMBER = "#"
 
 # A container inherits this share of the prose of the containers inside it. So it beats its largest
 # child only if it has substantially more to offer.
@@ -51,22 +51,25 @@ class Page:
         self._shown = self._find_shown()
         self._scores = self._score_containers()
 
-    def best_path(self) -> str | None:
-        """The path of the best container, or None if the page has no prose."""
+    def votes(self) -> list[str]:
+        """The best container's path, with and without its numbers. Without prose, none.
+
+        Numbers may tell columns apart or be new on every page; only the host's vote can show which.
+        """
         best = max(self._scores, key=self._scores.get)
-        return self._path(best) if self._scores[best] else None
+        path = self._path(best)
+        return [path, _without_numbers(path)] if self._scores[best] else []
 
     def extract(self, winners: Sequence[str]) -> tuple[str, str, bool]:
         """The main text, its path, and whether that is one of the winning paths."""
-        checksums = self._path_checksums() if winners else []
         for path in winners:
-            wanted = zlib.crc32(f"/{path}".encode())
-            found = [number for number in self._scores if checksums[number] == wanted]
+            found = self._containers_at(path)
             if any(map(self._scores.get, found)):
-                # A bare tag names too little to say that all its matches are one article.
-                is_named = "." in path.rpartition("/")[2]
-                chosen = found if is_named else [max(found, key=self._scores.get)]
-                return self._text(chosen), path, True
+                best = max(found, key=self._scores.get)
+                # An article may come in parts of one name. A bare tag says too little for that.
+                name = _step(self._elements[best])
+                parts = [it for it in found if _step(self._elements[it]) == name]
+                return self._text(parts if "." in name else [best]), path, True
         best = max(self._scores, key=self._scores.get)
         return self._text([best]), self._path(best), False
 
@@ -135,13 +138,15 @@ class Page:
             number = element.parent
         return "/".join(reversed(steps))
 
-    def _path_checksums(self) -> list[int]:
+    def _containers_at(self, path: str) -> list[int]:
         """Running checksums stand in for paths, whose total length is quadratic in the depth."""
-        checksums = [zlib.crc32(b"/body")]
+        spell = _without_numbers if _ANY_NUMBER in path else str
+        checksums = [zlib.crc32(b"body")]
         for element in self._elements[1:]:
-            step = f"/{_step(element)}" if element.tag in CONTAINERS else ""
+            step = spell(f"/{_step(element)}") if element.tag in CONTAINERS else ""
             checksums.append(zlib.crc32(step.encode(), checksums[element.parent]))
-        return checksums
+        wanted = zlib.crc32(path.encode())
+        return [number for number in self._scores if checksums[number] == wanted]
 
     def _text(self, containers: list[int]) -> str:
         wanted = [False] * len(self._elements)
@@ -157,10 +162,10 @@ class Page:
 
 
 def cast_votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``host`` of each page, and the ``path`` that the page votes for."""
+    """The ``host`` of each page, and the ``paths`` that the page votes for."""
     for batch in batches:
-        paths = [Page(html.as_py()).best_path() for html in batch["html"]]
-        yield batch.select(["host"]).append_column("path", pa.array(paths, pa.string()))
+        paths = [Page(html.as_py()).votes() for html in batch["html"]]
+        yield batch.select(["host"]).append_column("paths", pa.array(paths, pa.list_(pa.string())))
 
 
 def extract_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,10 +181,14 @@ def extract_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _step(element: Element) -> str:
-    """The tag with its classes, or else its id, less what differs from page to page."""
+    """The tag with its classes, or else its id, but for those that name a state or topic."""
     names = element.attributes.get("class", "").split() or element.attributes.get("id", "").split()
-    general = {_DIGITS.sub("#", name).replace("/", "-") for name in names if _words_of(name)}
-    return ".".join([element.tag, *sorted(general)])
+    lasting = {re.sub(f"[/{_ANY_NUMBER}]", "-", name) for name in names if _words_of(name)}
+    return ".".join([element.tag, *sorted(lasting)])
+
+
+def _without_numbers(path: str) -> str:
+    return re.sub("[0-9]+", _ANY_NUMBER, path)
 
 
 def _words_of(name: str) -> list[str]:
