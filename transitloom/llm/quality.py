@@ -21,7 +21,7 @@ def classify_quality(
     order: int = 3,
     max_trusted: int = 1000,
     quantile: float = 0.9,
-    tolerance: float = 3.0,
+    tolerance: float = 20.0,
     token_deviation: float = 3.0,
 ) -> DataFrame:
     """Return ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and ``kept``.
@@ -39,7 +39,8 @@ def classify_quality(
         labels: ``doc_id`` and ``quality``. An id is trusted if all its non-null labels are 1.
         max_trusted: The most documents of a language that the models are fitted on. Scores and
             quantiles always cover all documents.
-        tolerance: The threshold as a multiple of the quantile.
+        tolerance: The threshold as a multiple of the quantile. It leaves room for good texts that
+            quote another language; junk is typically thousands of times as perplexing.
         token_deviation: How much the log10 probability of one token varies. The mean of few tokens
             is that much less certain, so short texts get more leeway.
     """
