@@ -200,7 +200,7 @@ def _in_open_buckets(members: DataFrame) -> DataFrame:
         )
         .where("n_others > 0")
     )
-    return members.select(*_MEMBER).join(materialize(buckets), "key")
+    return materialize(members.select(*_MEMBER).join(materialize(buckets), "key"))
 
 
 def _by_group(rows: DataFrame, column: str, task: Callable, schema: str) -> DataFrame:
