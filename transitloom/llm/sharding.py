@@ -23,7 +23,8 @@ from transitloom.session import rows_per_task
 
 # Each shard is copied once for so many partitions of text, which bounds the questions of a task.
 _PARTITIONS_PER_SHARD = 2
-_LEAST_COUNT_TO_CACHE = 4
+# A key is worth caching if it is expected more than once, and as this share of all keys.
+_LEAST_SHARE_TO_CACHE = 2**-23
 
 
 def replace_text(
@@ -75,9 +76,11 @@ def sum_weights(
     """
     spark = texts.sparkSession
     table = table.select("key", "count", F.array(*weights).cast("array<double>").alias("weights"))
-    n_keys = table.count()
+    n_keys, total = table.agg(F.count("*"), F.sum("count")).first()
     n_shards = math.ceil(n_keys / rows_per_task(spark)) or 1
-    summaries = spark.sparkContext.broadcast((*_cache(table, len(weights)), _sieve(table, n_keys)))
+    frequent = table.where(F.col("count") > max(1, (total or 0) * _LEAST_SHARE_TO_CACHE))
+    cache, sieve = _cache(frequent, len(weights)), _sieve(table, n_keys)
+    summaries = spark.sparkContext.broadcast((*cache, sieve))
     shards = table.drop("count").mapInArrow(
         partial(questions.pack_weights, n_shards=n_shards), "shard int, keys binary, weights binary"
     )
@@ -94,8 +97,7 @@ def sum_weights(
 def _cache(table: DataFrame, n_weights: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent key that falls into each slot, and its weights."""
     best = (
-        table.where(F.col("count") >= _LEAST_COUNT_TO_CACHE)
-        .groupBy(F.pmod("key", 2**CACHE_BITS).alias("slot"))
+        table.groupBy(F.pmod("key", 2**CACHE_BITS).alias("slot"))
         .agg(F.max(F.struct("count", "key", "weights")).alias("best"))
         .select("slot", "best.key", "best.weights")
         .toArrow()

@@ -19,7 +19,7 @@ from transitloom.llm.tasks.words import blocks
 
 QUESTIONS = "shard int, keys binary, rows binary, block long, n_parts int, header binary"
 ANSWERS = "shard int, block long, n_parts int, header binary, answers binary"
-CACHE_BITS = 18
+CACHE_BITS = 19
 SIEVE_BITS = 20
 SIEVE_SHIFTS = (20, 26, 32)
 
