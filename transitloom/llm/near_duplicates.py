@@ -4,8 +4,8 @@ Signatures within the distance of the ``Scheme`` are sure to meet in a *bucket*
 every link is confirmed on the full sets. Only the groups are wanted, so pairs are never listed:
 
 1. Documents with the same set become one *node*.
-2. Each node is checked against the one earlier node that it meets most often. That connects groups
-   of near copies, however large, in linear time.
+2. Each node is checked against the one central node that it meets most often. That connects the
+   near copies of one text, however many, in linear time.
 3. A passage that many documents share crowds buckets with nodes that are otherwise unlike. Nodes
    leave crowded buckets if too many of their shingles are their own to allow any link there.
 4. Buckets whose nodes are still not all connected are cut into *tiles* of bounded size, in which
@@ -112,8 +112,13 @@ class _Linker:
         return dealt.groupBy("shard").applyInArrow(minhash.shared_entries, "key long, node long")
 
     def _likeliest_pairs(self, entries: DataFrame) -> DataFrame:
-        """A ``cell`` for each node and the first node of most of its buckets, if these are many."""
-        leaders = materialize(entries.groupBy("key").agg(F.min("node").alias("leader")))
+        """A ``cell`` for each node and the leader of most of its buckets, if these are many.
+
+        A bucket is led by its node with the most shared keys, which is nearest to the original.
+        """
+        leader = F.max_by("node", F.col("count") * 2**32 + F.hash("node")).alias("leader")
+        counted = entries.join(entries.groupBy("node").count(), "node")
+        leaders = materialize(counted.groupBy("key").agg(leader))
         return (
             entries.join(leaders, "key")
             .where("node != leader")
