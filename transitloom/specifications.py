@@ -71,7 +71,7 @@ def with_views(statement: str) -> str:
 
 
 def _file_of(job: Callable) -> Traversable:
-    return files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    return files(job.__module__) / f"{job.__name__}.sql"
 
 
 @cache
