@@ -34,7 +34,7 @@ def test_levels_are_never_too_low_and_rarely_too_high():
     assert np.abs(np.log(settings.estimates[found] / counts))[excess == 0].max() < math.log(1.25)
 
 
-def test_scores_follow_the_rounded_counts_whether_the_filter_is_broadcast_or_not(spark):
+def test_scores_follow_the_rounded_counts_whether_the_filter_is_broadcast_or_not(spark, monkeypatch):
     session, random = spark.newSession(), Random(0)
     session.conf.set(ROWS_PER_TASK, 200)
     settings = Settings(order=3, bits_per_entry=2_000)
@@ -68,6 +68,8 @@ def test_scores_follow_the_rounded_counts_whether_the_filter_is_broadcast_or_not
     assert joined == broadcast
     expected = [sum(math.log10(probability(it)) for it in grams(text)[1:]) for text in texts]
     assert broadcast == pytest.approx(expected)
+    monkeypatch.setattr(scoring, "_VOLUME_BYTES", model.n_bytes // 3)
+    assert [row.score for row in model.score(rows).orderBy("doc_id").collect()] == broadcast
 
 
 @pytest.mark.parametrize("n_rows", [0, 200])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from transitloom.llm.sharding import ask_shards, replace_text, sum_weights
 from transitloom.llm.tasks import bloom
-from transitloom.llm.tasks.arrays import offsets_of
+from transitloom.llm.tasks.arrays import offsets_of, unpack
 from transitloom.llm.tasks.bloom import Settings
 from transitloom.llm.tasks.ngrams import unigram_keys
 from transitloom.session import rows_per_task
@@ -20,6 +21,8 @@ from transitloom.storage.scratch import materialize
 
 # A packed n-gram costs a task far less than a row, and takes several bytes of text.
 _TEXT_BYTES_PER_ROW = 32
+# A filter is fetched and broadcast in volumes of about this size, one after the other.
+_VOLUME_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -77,8 +80,18 @@ class BloomModel:
         return self.n_tokens + self.n_types + 1
 
     def _by_broadcast(self, texts: DataFrame) -> DataFrame:
-        whole = texts.sparkSession.sparkContext.broadcast(self._whole_filter())
-        score = partial(bloom.score_texts, whole=whole, settings=self.settings, mass=self._mass)
+        n_volumes = self.n_bytes // _VOLUME_BYTES + 1
+        volumes = {
+            shards[0]: texts.sparkSession.sparkContext.broadcast(self._volume(shards))
+            for shards in batched(range(self.n_shards), math.ceil(self.n_shards / n_volumes))
+        }
+        score = partial(
+            bloom.score_texts,
+            volumes=volumes,
+            n_shards=self.n_shards,
+            settings=self.settings,
+            mass=self._mass,
+        )
         return texts.mapInArrow(score, texts.drop("text").schema.add("score", "double"))
 
     def _by_join(self, texts: DataFrame) -> DataFrame:
@@ -91,16 +104,13 @@ class BloomModel:
             texts.drop("text").schema.add("score", "double"),
         )
 
-    def _whole_filter(self) -> tuple[np.ndarray, np.ndarray]:
-        """The bits of all pages, and where each page begins."""
+    def _volume(self, shards: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """The bits of a run of pages, and where each page begins. All others count as empty."""
+        wanted = self.pages.where(F.col("shard").between(shards[0], shards[-1]))
+        pages = wanted.select("shard", "n_words", "bits").toArrow().sort_by("shard")
         sizes = np.zeros(self.n_shards, np.int64)
-        for shard, n_words in self.pages.select("shard", "n_words").collect():
-            sizes[shard] = n_words
-        starts = offsets_of(sizes)
-        bits = np.zeros(starts[-1], np.uint64)
-        for shard, page in self.pages.select("shard", "bits").toLocalIterator():
-            bits[starts[shard] : starts[shard + 1]] = np.frombuffer(page, np.uint64)
-        return bits, starts
+        sizes[pages["shard"].to_numpy()] = pages["n_words"].to_numpy()
+        return unpack(pages["bits"], np.uint64), offsets_of(sizes)
 
 
 def train(docs: DataFrame, settings: Settings = Settings()) -> BloomModel:

@@ -11,8 +11,9 @@ bits of one probe lie in the same 64-bit word, so a probe costs one access to me
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -116,13 +117,22 @@ def read_levels(keys: np.ndarray, bits: np.ndarray, pages: np.ndarray, most: int
 
 
 def score_texts(
-    batches: Iterable[pa.RecordBatch], whole: Broadcast, settings: Settings, mass: int
+    batches: Iterable[pa.RecordBatch],
+    volumes: Mapping[int, Broadcast],
+    n_shards: int,
+    settings: Settings,
+    mass: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each ``text`` by its ``score``, with the whole filter at hand."""
-    bits, pages = whole.value
+    """Replace each ``text`` by its ``score``, with the whole filter at hand.
+
+    Args:
+        volumes: Runs of pages in their order, each under its first shard.
+    """
+    read = partial(read_levels, most=len(settings.steps))
     for block in blocks(batches):
         tokens, keys, slots = _distinct_grams(block, settings.order)
-        levels = read_levels(keys, bits, pages, len(settings.steps))
+        runs = np.split(keys, np.searchsorted(scale(keys, n_shards), list(volumes))[1:])
+        levels = np.concatenate([read(run, *it.value) for run, it in zip(runs, volumes.values())])
         scores = _log10_probabilities(levels[slots], tokens.offsets, settings, mass)
         yield block.drop_columns("text").append_column("score", pa.array(scores))
 
