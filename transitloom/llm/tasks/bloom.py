@@ -28,6 +28,8 @@ COUNTS = "shard int, keys binary, counts binary, n int"
 PAGES = "shard int, n_words long, bits binary, unigrams array<long>, counts array<long>"
 
 _BITS_PER_PROBE = 5
+# Probing takes some sixty times the size of a block, in a process that also holds the filter.
+_SCORED_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,7 @@ def score_texts(
         volumes: Runs of pages in their order, each under its first shard.
     """
     read = partial(read_levels, most=len(settings.steps))
-    for block in blocks(batches):
+    for block in blocks(batches, _SCORED_BYTES):
         tokens, keys, slots = _distinct_grams(block, settings.order)
         runs = np.split(keys, np.searchsorted(scale(keys, n_shards), list(volumes))[1:])
         levels = np.concatenate([read(run, *it.value) for run, it in zip(runs, volumes.values())])
