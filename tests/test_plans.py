@@ -82,6 +82,7 @@ def test_joins_are_on_keys_and_stay_in_the_jvm(no_broadcasts, small_sample, plan
 def test_joins_that_multiply_rows_are_spread_over_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(ROWS_PER_TASK, 5_000)
+    session.conf.set("spark.sql.shuffle.partitions", 3)
     changes = {
         "frequencies.txt": "trip_id,start_time,end_time,headway_secs\nt1,0:00:00,24:00:00,1",
         "calendar.txt": HARBOUR["calendar.txt"].replace("20251231", "22251231"),
