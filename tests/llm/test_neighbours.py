@@ -74,3 +74,16 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_a_query_without_candidates_gives_no_rows(spark, rows):
     vectors = spark.createDataFrame(rows, SCHEMA).coalesce(1)
     assert nearest_neighbours(vectors, vectors).isEmpty()
+
+
+def test_a_graph_too_large_for_a_task_is_searched_in_one_pass_over_its_shards(spark, capsys):
+    codes = np.rint(unit(np.random.default_rng(1).normal(size=(900, 6))) * CODE_LENGTH).astype(int)
+    points = spark.createDataFrame([*enumerate(codes.tolist())], "node long, code array<short>")
+    graph = build_graph(points, degree=8, shard_size=250)
+    assert (graph.n_shards, graph.nodes.count()) == (4, 900)
+
+    found = graph.search(points.where("node < 30").toDF("query", "code"), width=20, limit=5)
+    distances = ((codes[:30, None] - codes) ** 2).sum(axis=2)
+    assert dict(tuples(found)) == dict(enumerate(distances.argsort(kind="stable")[:, :5].tolist()))
+    found.select("nodes").explain()
+    assert capsys.readouterr().out.count("FlatMapCoGroupsInArrow") == 1

@@ -3,8 +3,10 @@
 After Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
 Measures" (2011): a neighbour of a neighbour is likely to be a neighbour. In each pass every node is
 a *pivot* whose members, the nodes that it links to or is linked from, are compared with each other.
-Pivots are joined with their members' vectors in blocks, so a vector goes to a block only once, and
-never to more blocks than it has pivots.
+Pivots meet their members' vectors in blocks, so a vector goes to a block only once.
+
+The nodes are dealt into *shards* of bounded size, and link only within their own. A task can then
+follow a search to its end, where one graph over all nodes would need a shuffle for every step.
 """
 
 from __future__ import annotations
@@ -13,25 +15,30 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitloom.llm.tasks.descent import FAR, accept, advance, local_join
+from transitloom.llm.tasks.descent import (
+    FAR,
+    accept,
+    deal_links,
+    local_join,
+    search_shard,
+    with_pivots,
+)
 from transitloom.session import rows_per_task
 from transitloom.storage.scratch import materialize, release
 
 _LISTS = "neighbours array<long>, distances array<int>"
 _GRAPH = f"node long, code array<short>, {_LISTS}, fresh array<boolean>"
-_BEAMS = """
-    query long, code array<short>, nodes array<long>, distances array<int>, frontier array<long>
-"""
+_DEALT = "shard long, block long, parcel binary"
+_FINDS = "query long, distances array<int>, nodes array<long>"
 _N_RANDOM_PIVOTS = 4
-_N_ENTRIES = 32
-# A node with its code and links costs a task about as much as this many rows.
-_ROWS_PER_NODE = 4
-_QUERIES_PER_COPY = 256
+_BLOCKS_PER_SHARD = 8
+# A search of one shard costs a task about as much as this many rows.
+_ROWS_PER_SEARCH = 2_000
 _TASKS_PER_CORE = 3
-_LEAST_NODES_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -39,90 +46,60 @@ class NeighbourGraph:
     """An index of vectors.
 
     Attributes:
-        nodes: Each ``node`` with its ``code`` and its ``links``: its ``degree`` nearest neighbours,
-            and up to as many of the nodes that have it as theirs.
+        nodes: Each ``node`` with its ``code`` and its ``links``: its ``degree`` nearest neighbours
+            in its shard, and up to as many of the nodes that have it as theirs.
     """
 
     nodes: DataFrame
-    n_nodes: int
+    n_shards: int
     degree: int
 
-    def search(self, queries: DataFrame, width: int) -> DataFrame:
+    def search(self, queries: DataFrame, width: int, limit: int | None = None) -> DataFrame:
         """For each distinct ``query`` with its ``code``, the nearest ``nodes`` found, in order.
 
-        A search starts at a few fixed nodes, and at the query's own if it is in the graph. Blocks
-        of queries fetch what their next step needs by joins. A graph that is counted and found
-        smaller than a few such steps is fetched at once, with the same result.
+        Every shard is searched, from a few fixed nodes and from the query's own if it is there.
+        Queries go in blocks, and a shard is copied once for each block.
 
         Args:
-            width: The size of the beam, and so the most nodes returned.
+            width: The size of the beam in each shard.
+            limit: The most nodes returned; the width unless given.
         """
-        budget = rows_per_task(queries.sparkSession)
-        is_small = self.n_nodes * _ROWS_PER_NODE <= budget
-        per_block = _QUERIES_PER_COPY if is_small else budget / (width * 2 * self.degree)
-        beams = materialize(self._start(queries))
-        n_blocks = math.ceil(beams.count() / per_block) or 1
-        while not beams.where("size(frontier) > 0").isEmpty():
-            blocked = beams.withColumn("block", _block("query", n_blocks))
-            fetched = self._copies(n_blocks) if is_small else self._surroundings(blocked)
-            meetings = blocked.groupBy("block").cogroup(fetched.groupBy("block"))
-            advanced = materialize(meetings.applyInArrow(partial(advance, width=width), _BEAMS))
-            release(beams)
-            beams = advanced
-        return beams.select("query", "nodes")
-
-    def _start(self, queries: DataFrame) -> DataFrame:
-        entries = [row.node for row in self.nodes.select("node").orderBy("node").take(_N_ENTRIES)]
-        frontier = F.array_distinct(F.array_compact(F.array("node", *map(F.lit, entries))))
-        return queries.join(self.nodes.select("node"), F.expr("query = node"), "left").select(
-            "query",
-            "code",
-            F.array().cast("array<long>").alias("nodes"),
-            F.array().cast("array<int>").alias("distances"),
-            frontier.alias("frontier"),
-        )
-
-    def _copies(self, n_blocks: int) -> DataFrame:
-        return self.nodes.withColumn("block", F.expr(f"explode(sequence(0L, {n_blocks - 1}L))"))
-
-    def _surroundings(self, beams: DataFrame) -> DataFrame:
-        """For each block, its frontier with the links, and the nodes that these lead to."""
-        frontier = beams.selectExpr("block AS asker", "explode(frontier) AS node").distinct()
-        opened = frontier.join(self.nodes.select("node", "links"), "node")
-        reached = opened.selectExpr("asker", "explode(links) AS node")
+        spark, limit = queries.sparkSession, min(limit or width, width)
+        queries = materialize(queries)
+        n_full_tasks = queries.count() / rows_per_task(spark)
+        for_all_cores = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism / self.n_shards
+        for_speed = min(n_full_tasks * _ROWS_PER_SEARCH, for_all_cores)
+        n_blocks = math.ceil(max(for_speed, n_full_tasks * limit)) or 1
+        asked = queries.select("*", _copies("shard", self.n_shards), _block("query", n_blocks))
+        shards = self.nodes.select("*", _shard(self.n_shards), _copies("block", n_blocks))
+        meetings = asked.groupBy("shard", "block").cogroup(shards.groupBy("shard", "block"))
+        nearest_first = "sort_array(flatten(collect_list(arrays_zip(distances, nodes))))"
         return (
-            opened.unionByName(reached, allowMissingColumns=True)
-            .groupBy(F.col("asker").alias("block"), "node")
-            .agg(F.first("links", ignorenulls=True).alias("links"))
-            .join(self.nodes.select("node", "code"), "node")
+            meetings.applyInArrow(partial(search_shard, width=width, limit=limit), _FINDS)
+            .groupBy("query")
+            .agg(F.expr(f"slice({nearest_first}.nodes, 1, {limit}) AS nodes"))
         )
 
 
-def build_graph(points: DataFrame, degree: int = 24, min_change: float = 0.2) -> NeighbourGraph:
+def build_graph(
+    points: DataFrame, degree: int = 24, min_change: float = 0.2, shard_size: int = 125_000
+) -> NeighbourGraph:
     """Index all points, starting from the nearest neighbours within random groups.
 
     Args:
         points: A unique ``node`` and its ``code``.
         min_change: The descent ends once a pass replaces no more than this share of the links. A
             search needs good links, not the very best.
+        shard_size: About the most nodes whose codes and links one task holds.
     """
     empty = {"neighbours": "array<long>", "distances": "array<int>", "fresh": "array<boolean>"}
     graph = materialize(points.withColumns({it: F.array().cast(empty[it]) for it in empty}))
     n_nodes = graph.count()
-    spark = points.sparkSession
-    for_memory = math.ceil(n_nodes * 2 * degree * _ROWS_PER_NODE / rows_per_task(spark))
-    for_speed = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    n_blocks = max(for_memory, min(for_speed, n_nodes // _LEAST_NODES_PER_BLOCK))
-    n_groups = math.ceil(n_nodes / (2 * degree)) or 1
-    groups = (
-        F.pmod(F.xxhash64("node", F.lit(draw)), n_groups) * _N_RANDOM_PIVOTS + draw
-        for draw in range(_N_RANDOM_PIVOTS)
-    )
-    at_random = graph.select("node", F.explode(F.array(*groups)).alias("pivot"))
-    graph = _descend(graph, at_random.withColumn("fresh", F.lit(True)), degree, n_blocks)
+    n_shards = math.ceil(n_nodes / shard_size) or 1
+    graph = _improve(graph, _meet_at_random(graph, n_nodes, degree, n_shards), degree, n_shards)
     n_fresh = F.expr("coalesce(sum(size(array_remove(fresh, false))), 0)")
     while graph.agg(n_fresh).first()[0] > min_change * n_nodes * degree:
-        graph = _descend(graph, _memberships(graph, degree), degree, n_blocks)
+        graph = _improve(graph, _meet_neighbours(graph, degree, n_shards), degree, n_shards)
     links = (
         _memberships(graph, degree)
         .groupBy(F.col("pivot").alias("owner"))
@@ -131,34 +108,67 @@ def build_graph(points: DataFrame, degree: int = 24, min_change: float = 0.2) ->
     nodes = graph.join(links, F.expr("node = owner"), "left")
     nodes = materialize(nodes.selectExpr("node", "code", "coalesce(links, array()) AS links"))
     release(graph)
-    return NeighbourGraph(nodes, n_nodes, degree)
+    return NeighbourGraph(nodes, n_shards, degree)
 
 
 def _memberships(graph: DataFrame, degree: int) -> DataFrame:
     """Each ``pivot`` with its member ``node``s. A hub takes only the nearest that link to it."""
-    links = graph.select("node", F.inline(F.arrays_zip("neighbours", "distances", "fresh")))
+    links = graph.select("node", F.inline(F.arrays_zip("neighbours", "distances")))
     nearest_first = Window.partitionBy("neighbours").orderBy("distances", "node")
     inward = links.withColumn("rank", F.row_number().over(nearest_first)).where(f"rank <= {degree}")
-    outward = links.selectExpr("neighbours AS node", "node AS pivot", "fresh")
-    return inward.selectExpr("node", "neighbours AS pivot", "fresh").unionByName(outward)
+    outward = links.selectExpr("neighbours AS node", "node AS pivot")
+    return inward.selectExpr("node", "neighbours AS pivot").unionByName(outward)
 
 
-def _descend(graph: DataFrame, memberships: DataFrame, degree: int, n_blocks: int) -> DataFrame:
-    """Replace the graph by one in which each node has met the other members of its pivots."""
-    bound = f"coalesce(get(distances, {degree - 1}), {FAR}) AS bound"
-    proposals = (
-        memberships.groupBy("node", _block("pivot", n_blocks))
-        .agg(F.collect_list("pivot").alias("pivots"), F.collect_list("fresh").alias("fresh"))
-        .join(graph.selectExpr("node", "code", bound), "node")
+def _meet_at_random(graph: DataFrame, n_nodes: int, degree: int, n_shards: int) -> DataFrame:
+    """Propose to each node the nearest members of a few random groups of its shard."""
+    n_groups = math.ceil(n_nodes / n_shards / (2 * degree)) or 1
+    first_group = _shard(n_shards) * n_groups
+    groups = (
+        (first_group + F.pmod(F.xxhash64("node", F.lit(draw)), n_groups)) * _N_RANDOM_PIVOTS + draw
+        for draw in range(_N_RANDOM_PIVOTS)
+    )
+    return (
+        graph.select("node", F.explode(F.array(*groups)).alias("pivot"))
+        .groupBy("node", _block("pivot", n_shards * _BLOCKS_PER_SHARD))
+        .agg(F.collect_list("pivot").alias("pivots"), F.expr("collect_list(true) AS fresh"))
+        .join(graph.selectExpr("node", "code", f"{FAR} AS bound"), "node")
         .groupBy("block")
         .applyInArrow(lambda members: local_join(members, degree), f"node long, {_LISTS}")
     )
-    block = _block("node", n_blocks)
+
+
+def _meet_neighbours(graph: DataFrame, degree: int, n_shards: int) -> DataFrame:
+    """Propose to each node the nearest other members of its pivots."""
+
+    def propose(block: pa.Table) -> pa.Table:
+        return local_join(with_pivots(block, degree, _BLOCKS_PER_SHARD), degree)
+
+    return (
+        graph.selectExpr("*", f"coalesce(get(distances, {degree - 1}), {FAR}) AS bound")
+        .withColumn("shard", _shard(n_shards))
+        .mapInArrow(partial(deal_links, n_blocks=_BLOCKS_PER_SHARD), _DEALT)
+        .groupBy("shard", "block")
+        .applyInArrow(propose, f"node long, {_LISTS}")
+    )
+
+
+def _improve(graph: DataFrame, proposals: DataFrame, degree: int, n_shards: int) -> DataFrame:
+    """Replace the graph by one in which each node has taken the best of its proposals."""
+    block = _block("node", n_shards * _BLOCKS_PER_SHARD)
     old, new = (rows.select("*", block).groupBy("block") for rows in (graph, proposals))
     improved = materialize(old.cogroup(new).applyInArrow(partial(accept, degree=degree), _GRAPH))
     release(graph)
     return improved
 
 
+def _shard(n_shards: int) -> Column:
+    return F.pmod(F.xxhash64("node"), n_shards).alias("shard")
+
+
 def _block(column: str, n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64(column), max(n_blocks, 1)).alias("block")
+    return F.pmod(F.xxhash64(column), n_blocks).alias("block")
+
+
+def _copies(name: str, n_copies: int) -> Column:
+    return F.expr(f"explode(sequence(0L, {n_copies - 1}L)) AS {name}")

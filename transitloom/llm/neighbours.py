@@ -30,8 +30,9 @@ def nearest_neighbours(
     The score is the cosine of the original vectors in double precision. Ties go to the smaller id,
     and a query never finds its own id. All vectors are indexed, equal ones as a single node.
 
-    Some queries are also answered by brute force. While their recall is too low, the search is
-    repeated with a beam twice as wide, up to four times; the recall reached is logged.
+    Some queries are also answered by brute force. While their recall is too low, their search is
+    repeated with a beam twice as wide, up to four times. The recall reached is logged, and all
+    queries are searched once, with that beam.
 
     Rows take no part if the id or vector is null, or the vector is zero, holds a null or non-finite
     value, or isn't of the most common length. Repeated rows count once. If an id has several
@@ -49,13 +50,15 @@ def nearest_neighbours(
         asked = materialize(_usable(queries, dimension))
         graph = build_graph(rows.where("rank = 1").select("node", _code()))
         bars = _exact_bars(rows, asked, k)
+        audited = asked.where(F.col("vec_id").isin(list(bars)))
         for widening in range(_MOST_WIDENINGS + 1):
-            found = materialize(_answer(graph, rows, asked, k, max(width, k + 1) << widening))
+            beam = max(width, k + 1) << widening
+            found = materialize(_answer(graph, rows, audited, k, beam))
             if (recall := _recall(found, bars)) >= min_recall:
                 break
         level = logging.INFO if recall >= min_recall else logging.WARNING
         log.log(level, "The recall of %d audited queries is %.3f", len(bars), recall)
-        return keep(found)
+        return keep(found if asked.count() <= _N_AUDITED else _answer(graph, rows, asked, k, beam))
 
 
 def _usable(vectors: DataFrame, dimension: int) -> DataFrame:
@@ -75,9 +78,8 @@ def _answer(
 ) -> DataFrame:
     """Search once for each distinct query vector, and rank the finds by their exact scores."""
     distinct = asked.dropDuplicates(["node"]).select(F.col("node").alias("query"), _code())
-    finds = graph.search(distinct, width).selectExpr(
-        "query", f"explode(slice(nodes, 1, {_RESCORED_PER_RESULT * k})) AS node"
-    )
+    nearest = graph.search(distinct, width, _RESCORED_PER_RESULT * k)
+    finds = nearest.selectExpr("query", "explode(nodes) AS node")
     askers = asked.withColumnsRenamed(
         {"vec_id": "query_id", "node": "query", "vector": "aim", "norm": "size"}
     )

@@ -10,14 +10,67 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-
-from transitloom.llm.tasks.arrays import flatten, lists, offsets_of, owners_of, run_offsets, spans
+import pyarrow.compute as pc
+
+from transitloom.llm.tasks.arrays import (
+    flatten,
+    lists,
+    mix,
+    offsets_of,
+    owners_of,
+    run_offsets,
+    scale,
+    sorted_groups,
+    spans,
+)
 
 # Products of codes of this length stay below 2**24, where single precision is exact.
 CODE_LENGTH = 4000
 FAR = 2**27
 
 _PAIRS_PER_STEP = 2**19
+_MOST_OPEN_PAIRS = 2**22
+_N_ENTRIES = 32
+
+
+def deal_links(batches: Iterable[pa.RecordBatch], n_blocks: int) -> Iterator[pa.RecordBatch]:
+    """Send each node to every ``block`` of its ``shard``, with its links that have an end there.
+
+    Many nodes travel as one binary ``parcel``, which Spark shuffles at no cost per element.
+    """
+    for rows in (it for batch in batches for it in sorted_groups([batch], "shard")):
+        neighbours, offsets = flatten(rows["neighbours"])
+        links = {name: flatten(rows[name])[0] for name in ("neighbours", "distances", "fresh")}
+        owner, shard = owners_of(offsets), rows["shard"][0].as_py()
+        ends = _block_of(rows["node"].to_numpy(), n_blocks)[owner], _block_of(neighbours, n_blocks)
+        for block in range(n_blocks):
+            is_here = (ends[0] == block) | (ends[1] == block)
+            offsets = offsets_of(np.bincount(owner[is_here], minlength=len(rows)))
+            columns = {name: rows[name] for name in ("node", "code", "bound")}
+            columns |= {name: lists(values[is_here], offsets) for name, values in links.items()}
+            parcel = _parcel(pa.table(columns))
+            yield pa.record_batch({"shard": [shard], "block": [block], "parcel": [parcel]})
+
+
+def with_pivots(parcels: pa.Table, degree: int, n_blocks: int) -> pa.Table:
+    """Turn one block of ``deal_links`` into members. A hub takes the nearest that link to it."""
+    opened = (pa.ipc.open_stream(parcel.as_py()).read_all() for parcel in parcels["parcel"])
+    block = pa.concat_tables(opened).sort_by("node")
+    nodes = block["node"].to_numpy()
+    neighbours, offsets = flatten(block["neighbours"])
+    distances, fresh = (flatten(block[name])[0] for name in ("distances", "fresh"))
+    tail, head = owners_of(offsets), np.searchsorted(nodes, neighbours)
+    is_pivot = _block_of(nodes, n_blocks) == parcels["block"][0].as_py()
+    outward, inward = np.flatnonzero(is_pivot[tail]), np.flatnonzero(is_pivot[head])
+    inward = inward[_nearest_of_each(head[inward], tail[inward], distances[inward], degree)]
+    member, pivot = np.hstack([(head[outward], tail[outward]), (tail[inward], head[inward])])
+    order = member.argsort()
+    offsets = offsets_of(np.bincount(member, minlength=len(block)))
+    return (
+        block.select(["node", "code", "bound"])
+        .append_column("pivots", lists(pivot[order], offsets))
+        .append_column("fresh", lists(fresh[np.concatenate([outward, inward])[order]], offsets))
+    )
 
 
 def local_join(members: pa.Table, degree: int) -> pa.Table:
@@ -47,14 +100,15 @@ def local_join(members: pa.Table, degree: int) -> pa.Table:
         seat, column = np.divmod(better, group.shape[1])
         owner, other = group.ravel()[seat], group[seat // group.shape[1], column]
         found.append(np.stack([owner, other, distances.ravel()[better]])[:, owner != other])
-    owner, other, distances = np.concatenate(found, axis=1)
-    kept = _nearest_of_each(owner, other, distances, degree)
-    offsets = run_offsets(owner[kept])
+        if sum(pairs.shape[1] for pairs in found[1:]) > _MOST_OPEN_PAIRS:
+            found = [_best_pairs(found, degree)]
+    owner, other, distances = _best_pairs(found, degree)
+    offsets = run_offsets(owner)
     return pa.table(
         {
-            "node": nodes[owner[kept][offsets[:-1]]],
-            "neighbours": lists(nodes[other[kept]], offsets),
-            "distances": lists(distances[kept], offsets),
+            "node": nodes[owner[offsets[:-1]]],
+            "neighbours": lists(nodes[other], offsets),
+            "distances": lists(distances, offsets),
         }
     )
 
@@ -80,25 +134,20 @@ def accept(graph: pa.Table, proposals: pa.Table, *, degree: int) -> pa.Table:
     )
 
 
-def advance(beams: pa.Table, fetched: pa.Table, *, width: int) -> pa.Table:
-    """Search greedily for each query, as far as the fetched part of the graph allows.
-
-    A step measures the ``frontier`` and all that it links to, and keeps the nearest nodes so far as
-    the beam. Those that weren't expanded before are the next frontier. A node that has left the
-    beam can't return, so nothing else needs to be remembered between steps.
-
-    Args:
-        fetched: Nodes with their ``code``, and with ``links`` if all that they link to is here too.
-    """
-    part = _Part(fetched.sort_by("node"))
-    states = beams.select(["nodes", "distances", "frontier"])
-    advanced = [
-        part.search(code, norm, width, **state) if state["frontier"] else state
-        for code, norm, state in zip(*_codes(beams), states.to_pylist(), strict=True)
-    ]
-    columns = beams.select(["query", "code"]).columns
-    columns += pa.Table.from_pylist(advanced, states.schema).columns
-    return pa.table(columns, ["query", "code", *states.column_names])
+def search_shard(queries: pa.Table, nodes: pa.Table, *, width: int, limit: int) -> pa.Table:
+    """For each ``query``, the nearest ``nodes`` that a greedy search finds, and their distances."""
+    shard = _Shard(nodes.sort_by("node"))
+    asked = zip(queries["query"].to_numpy(), *_codes(queries), strict=True)
+    beams = [shard.search(*query, width)[:limit].copy() for query in asked]
+    offsets = offsets_of(np.fromiter(map(len, beams), np.int64))
+    distances, places = np.divmod(np.concatenate([np.zeros(0, np.int64), *beams]), 2**32)
+    return pa.table(
+        {
+            "query": queries["query"],
+            "distances": lists(distances.astype(np.int32), offsets),
+            "nodes": lists(shard.ids[places], offsets),
+        }
+    )
 
 
 def exact_scores(
@@ -114,36 +163,51 @@ def exact_scores(
         yield pa.record_batch({"query_id": query_ids[rows], "score": best[rows, columns]})
 
 
-class _Part:
-    """Some nodes of a graph, in the order of their ids."""
+class _Shard:
+    """Nodes that link only to each other, in the order of their ids."""
 
     def __init__(self, rows: pa.Table):
-        self._ids = rows["node"].to_numpy()
+        self.ids = rows["node"].to_numpy()
         self._codes, self._norms = _codes(rows)
-        self._has_links = rows["links"].is_valid().to_numpy()
         links, self._offsets = flatten(rows["links"])
-        self._links, self._degrees = np.searchsorted(self._ids, links), np.diff(self._offsets)
-
-    def search(
-        self, code: np.ndarray, norm: int, width: int, nodes: list, distances: list, frontier: list
-    ) -> dict[str, np.ndarray]:
-        """The state of one query after all the steps that this part allows."""
-        beam, scores = np.array(nodes, np.int64), np.array(distances, np.int32)
-        front = np.searchsorted(self._ids, frontier)
-        while len(front) and self._has_links[front].all():
-            linked = self._links[spans(self._offsets[front], self._degrees[front])]
-            new = np.sort(np.concatenate([front, linked]))
+        self._links = pc.index_in(links, pa.array(self.ids)).to_numpy()
+        self._degrees = np.diff(self._offsets)
+
+    def search(self, query: int, code: np.ndarray, norm: int, width: int) -> np.ndarray:
+        """The last beam in order, each node as its distance times 2**32 plus its place.
+
+        A step measures all that the frontier links to, and keeps the nearest nodes so far as the
+        beam. Those of them that are new are the next frontier.
+        """
+        own = np.arange(*(np.searchsorted(self.ids, query, side) for side in ("left", "right")))
+        frontier = np.union1d(np.arange(min(_N_ENTRIES, len(self.ids))), own)
+        is_unseen = np.ones(len(self.ids), bool)
+        is_unseen[frontier] = False
+        beam = self._measure(frontier, code, norm)
+        while len(frontier):
+            linked = self._links[spans(self._offsets[frontier], self._degrees[frontier])]
+            new = np.sort(linked[is_unseen[linked]])
             new = new[run_offsets(new)[:-1]]
-            measured = norm + self._norms[new] - 2 * (self._codes[new] @ code).astype(np.int32)
-            near = np.flatnonzero(measured <= (scores[-1] if len(beam) == width else FAR))
-            near = near[~np.isin(self._ids[new[near]], beam, assume_unique=True)]
-            new, n_old = new[near], len(beam)
-            beam = np.concatenate([beam, self._ids[new]])
-            scores = np.concatenate([scores, measured[near]])
-            best = np.lexsort((beam, scores))[:width]
-            beam, scores = beam[best], scores[best]
-            front = np.setdiff1d(new[best[best >= n_old] - n_old], front, assume_unique=True)
-        return {"nodes": beam, "distances": scores, "frontier": self._ids[front]}
+            is_unseen[new] = False
+            measured = self._measure(new, code, norm)
+            beam = np.sort(np.concatenate([beam, measured]))[:width]
+            frontier = new[measured <= beam[-1]]
+        return beam
+
+    def _measure(self, places: np.ndarray, code: np.ndarray, norm: int) -> np.ndarray:
+        products = (self._codes.take(places, axis=0) @ code).astype(np.int64)
+        return (norm + self._norms[places] - 2 * products) << 32 | places
+
+
+def _parcel(rows: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _block_of(nodes: np.ndarray, n_blocks: int) -> np.ndarray:
+    return scale(mix(nodes.view(np.uint64)), n_blocks)
 
 
 def _codes(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -166,6 +230,12 @@ def _seat(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return seats[is_active], is_fresh[is_active]
 
 
+def _best_pairs(found: list[np.ndarray], degree: int) -> np.ndarray:
+    """Of columns of owner, other and distance, each owner's nearest."""
+    pairs = np.concatenate(found, axis=1)
+    return pairs[:, _nearest_of_each(*pairs, degree)]
+
+
 def _nearest_of_each(
     owner: np.ndarray, other: np.ndarray, distances: np.ndarray, degree: int
 ) -> np.ndarray:
