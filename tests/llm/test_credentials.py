@@ -81,7 +81,7 @@ def test_strong_findings_are_counted_and_digested(spark, tmp_path, capsys, is_em
     expected = Counter()
     for doc_id, text in rows:
         spans = sorted(
-            (found.start(1), order, f"{kind}:{found.start(1)}:{found.end(1)}")
+            (found.start(), order, f"{kind}:{found.start()}:{found.end()}")
             for order, (kind, (pattern, shortest)) in enumerate(BASE.items())
             for found in re.finditer(pattern, text or "", re.ASCII)
             if len(found[1]) >= shortest
@@ -93,3 +93,11 @@ def test_strong_findings_are_counted_and_digested(spark, tmp_path, capsys, is_em
     assert counted(found, *found.columns[:5]) == expected
     found.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    rows = [(1, f"🙂 Token = '{'ab' * 16}' user=nobody")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = secret_spans(spark, str(tmp_path)).first()
+    assert found.spans == "assign:2:43,hex:11:43,user:50:56"
+    assert found.base_sha256 == hashlib.sha256(b"assign:2:43,hex:11:43").hexdigest()
