@@ -42,3 +42,7 @@ def broadcast_by(eager, small_sample, monkeypatch, capsys):
 
 def test_a_departure_board_broadcasts_neither_trips_nor_runs(broadcast_by):
     assert not {"trip_id", "run_start_secs"} & broadcast_by("departure_board")
+
+
+def test_earliest_arrivals_broadcast_neither_trips_nor_runs(broadcast_by):
+    assert not {"trip_id", "run_start_secs"} & broadcast_by("earliest_arrival")

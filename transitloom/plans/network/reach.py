@@ -16,6 +16,7 @@ from transitloom.functions.clocks import HOUR_SECS
 from transitloom.functions.fingerprints import set_fingerprint
 from transitloom.functions.geo import z_order
 from transitloom.model import NOT_POSSIBLE
+from transitloom.operators.joins import never_broadcast
 from transitloom.operators.ordering import following, position
 from transitloom.operators.paths import cheapest_paths
 from transitloom.storage.scratch import materialize, materialize_together
@@ -76,7 +77,8 @@ def earliest_arrival(
     """
     timetable = open_timetable(spark, source)
     calls = timetable.calls()
-    running = with_trip_start(timetable, calls.join(trips_on(timetable, day), TRIP))
+    trips = never_broadcast(trips_on(timetable, day))
+    running = with_trip_start(timetable, calls.join(trips, TRIP))
     connections = (
         in_all_runs(timetable, timetable.hops(running).where("run_secs >= 0"))
         .where(F.col("departure_secs") >= start_secs)
