@@ -46,3 +46,7 @@ def test_a_departure_board_broadcasts_neither_trips_nor_runs(broadcast_by):
 
 def test_earliest_arrivals_broadcast_neither_trips_nor_runs(broadcast_by):
     assert not {"trip_id", "run_start_secs"} & broadcast_by("earliest_arrival")
+
+
+def test_expanding_headways_broadcasts_neither_periods_nor_runs(broadcast_by):
+    assert not broadcast_by("expand_frequencies")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitloom.operators.joins import shuffle_if_large
 from transitloom.operators.ordering import first_so_far, following, position, previous
 from transitloom.timetable.runs import shift_to_run, usable_periods, with_run_starts
 from transitloom.timetable.tables import TRIP, Source, open_timetable, trip_spans
@@ -59,7 +60,7 @@ def expand_frequencies(spark: SparkSession, source: Source) -> DataFrame:
     """
     timetable = open_timetable(spark, source)
     calls = timetable.trip_order.scan(
-        timetable.calls(of_trips=usable_periods(timetable)),
+        timetable.calls(of_trips=shuffle_if_large(usable_periods(timetable).select(*TRIP))),
         trip_start_secs=first_so_far("departure_secs"),
         timed_later=following("departure_secs"),
     ).where("coalesce(trip_start_secs, timed_later) IS NOT NULL")
