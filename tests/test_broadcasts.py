@@ -50,3 +50,7 @@ def test_earliest_arrivals_broadcast_neither_trips_nor_runs(broadcast_by):
 
 def test_expanding_headways_broadcasts_neither_periods_nor_runs(broadcast_by):
     assert not broadcast_by("expand_frequencies")
+
+
+def test_counting_vehicles_broadcasts_neither_trips_nor_runs(broadcast_by):
+    assert not {"trip_id", "run_start_secs"} & broadcast_by("peak_vehicles")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from transitloom.operators.joins import shuffle_if_large
 from transitloom.operators.ordering import Ordering, following, oversized_groups
 from transitloom.plans.geometry.shapes import shape_lengths
 from transitloom.storage.scratch import materialize
@@ -31,7 +32,7 @@ def peak_vehicles(spark: SparkSession, source: Source, day: date = DEFAULT_DAY)
     timetable = open_timetable(spark, source)
     fleet = ["feed_id", "route_type"]
     trips = timetable.trip_modes("service_id").join(running_dates(timetable, day, day), SERVICE)
-    trips = materialize(trips.select(*TRIP, "route_type"))
+    trips = shuffle_if_large(materialize(trips.select(*TRIP, "route_type")))
     journeys = (
         trip_spans(timetable.calls(of_trips=trips))
         .where("end_secs > start_secs")
