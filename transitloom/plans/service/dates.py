@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from transitloom.operators.joins import never_broadcast
 from transitloom.timetable.calendars import on_each_date, running_dates
 from transitloom.timetable.runs import run_totals
 from transitloom.timetable.tables import ROUTE, SERVICE, TRIP, Source, open_timetable, trip_spans
@@ -23,7 +24,7 @@ def feed_service_window(spark: SparkSession, source: Source) -> DataFrame:
     timetable = open_timetable(spark, source)
     trips = timetable.keyed("trips", "service_id").groupBy(*SERVICE).count()
     days = (
-        running_dates(timetable)
+        never_broadcast(running_dates(timetable))
         .join(trips, SERVICE)
         .groupBy("feed_id", "service_date")
         .agg(F.sum("count").alias("n_trips"))
