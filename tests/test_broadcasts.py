@@ -59,3 +59,7 @@ def test_counting_vehicles_broadcasts_neither_trips_nor_runs(broadcast_by):
 @pytest.mark.parametrize("name", ["route_daily_service", "route_vehicle_km", "feed_service_window"])
 def test_expanded_calendars_and_run_totals_are_not_broadcast(broadcast_by, name):
     assert not {"service_date", "month_start", "n_runs"} & broadcast_by(name)
+
+
+def test_timed_transfers_broadcast_neither_trips_nor_runs(broadcast_by):
+    assert not {"trip_id", "run_start_secs"} & broadcast_by("timed_transfers")
