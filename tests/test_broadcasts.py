@@ -63,3 +63,7 @@ def test_expanded_calendars_and_run_totals_are_not_broadcast(broadcast_by, name)
 
 def test_timed_transfers_broadcast_neither_trips_nor_runs(broadcast_by):
     assert not {"trip_id", "run_start_secs"} & broadcast_by("timed_transfers")
+
+
+def test_stop_headways_broadcast_neither_trips_nor_runs(broadcast_by):
+    assert not broadcast_by("stop_headways")
