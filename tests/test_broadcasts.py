@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from transitloom.catalog import all_jobs
 from transitloom.operators import joins
+from transitloom.session import ROWS_PER_TASK
 
 JOBS = all_jobs()
 
@@ -67,3 +68,8 @@ def test_timed_transfers_broadcast_neither_trips_nor_runs(broadcast_by):
 
 def test_stop_headways_broadcast_neither_trips_nor_runs(broadcast_by):
     assert not broadcast_by("stop_headways")
+
+
+def test_ranking_a_large_network_broadcasts_none_of_its_nodes(eager, broadcast_by):
+    eager.conf.set(ROWS_PER_TASK, 100)
+    assert not {"node", "to_node"} & broadcast_by("stop_centrality", n_steps=2)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitloom.operators.joins import broadcast_if_small, never_broadcast
 from transitloom.operators.shards import into_shards
 from transitloom.storage.scratch import materialize, release
 from transitloom.tasks.graphs import rank_nodes
@@ -32,10 +33,10 @@ def _rank_by_joins(links: DataFrame, damping: float, n_steps: int) -> DataFrame:
     links = links.withColumnRenamed("from_node", "node")
     totals = links.groupBy(*_NODE).agg(F.expr("sum(if(to_node IS NULL, 0, weight)) AS total"))
     sizes = totals.groupBy("feed_id").agg(F.count("*").alias("n_nodes"))
-    nodes = materialize(totals.join(sizes, "feed_id").drop("total"))
+    nodes = materialize(totals.join(broadcast_if_small(sizes), "feed_id").drop("total"))
     # A node without links gives all it has to the null node, which stands for the whole feed.
     shares = materialize(
-        links.join(totals, _NODE)
+        links.join(never_broadcast(totals), _NODE)
         .where("to_node IS NOT NULL OR total = 0")
         .selectExpr(*_NODE, "to_node", "coalesce(try_divide(weight, total), 1) AS share")
     )
@@ -46,7 +47,7 @@ def _rank_by_joins(links: DataFrame, damping: float, n_steps: int) -> DataFrame:
     outdated: list[DataFrame] = []
     for _ in range(n_steps):
         received = materialize(
-            scores.join(shares, _NODE)
+            scores.join(never_broadcast(shares), _NODE)
             .groupBy("feed_id", F.col("to_node").alias("node"))
             .agg(F.expr("sum(score * share) AS received"))
         )
@@ -55,7 +56,7 @@ def _rank_by_joins(links: DataFrame, damping: float, n_steps: int) -> DataFrame:
         spread = received.where("node IS NULL").selectExpr("feed_id", "received AS spread")
         scores = (
             nodes.join(spread, "feed_id", "left")
-            .join(received, _NODE, "left")
+            .join(never_broadcast(received), _NODE, "left")
             .select(*_NODE, (teleported + gained).alias("score"))
         )
     return scores
