@@ -109,3 +109,9 @@ def test_every_job_takes_tables_without_rows(spark, nothing):
     with ThreadPoolExecutor(6) as pool:
         outcomes = {name: pool.submit(run, name) for name in JOBS}
     assert not {name: it.exception() for name, it in outcomes.items() if it.exception()}
+
+
+def test_segments_are_not_shuffled_once_for_each_stop(no_broadcasts, small_sample, plan_of):
+    plan = plan_of(JOBS["stop_shape_offsets"](no_broadcasts, small_sample))
+    shuffled = re.findall(r"\) Exchange\nInput (.*segments#.*)", plan)
+    assert len(shuffled) == 1 and "stop_id" not in shuffled[0]

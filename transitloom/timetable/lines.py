@@ -53,14 +53,21 @@ def nearest_segments(
     """
     per_stop = Window.partitionBy(*SHAPE, "stop_id")
     open_boxes = stops.withColumn("box", F.lit(0))
-    for level in _box_levels(_by_place(timetable, segments)):
+    levels = _box_levels(_by_place(timetable, segments))
+    for level in levels:
         parents = open_boxes.selectExpr(*stops.columns, "box AS parent")
-        inside = parents.join(level, [*SHAPE, "parent"])
-        nearest_seen = F.min(F.hypot(*_on_plane("lat", "lon"))).over(per_stop)
-        open_boxes = inside.withColumn("seen_m", nearest_seen).where(
-            _distance_to_box() <= F.col("seen_m") + slack_m + _ROUNDING_M
+        inside = parents.join(level, [*SHAPE, "parent"]).select(
+            *stops.columns,
+            "box",
+            F.hypot(*_on_plane("lat", "lon")).alias("point_m"),
+            _distance_to_box().alias("box_m"),
         )
-    return _nearest_spots(open_boxes.selectExpr(*stops.columns, "inline(segments)"))
+        open_boxes = inside.withColumn("seen_m", F.min("point_m").over(per_stop)).where(
+            F.col("box_m") <= F.col("seen_m") + slack_m + _ROUNDING_M
+        )
+    # Segments are fetched last, so that no shuffle copies them for every stop that comes near.
+    opened = open_boxes.join(levels[-1].select(*SHAPE, "box", "segments"), [*SHAPE, "box"])
+    return _nearest_spots(opened.selectExpr(*stops.columns, "inline(segments)"))
 
 
 def _by_place(timetable: Timetable, segments: DataFrame) -> DataFrame:
