@@ -115,3 +115,9 @@ def test_segments_are_not_shuffled_once_for_each_stop(no_broadcasts, small_sampl
     plan = plan_of(JOBS["stop_shape_offsets"](no_broadcasts, small_sample))
     shuffled = re.findall(r"\) Exchange\nInput (.*segments#.*)", plan)
     assert len(shuffled) == 1 and "stop_id" not in shuffled[0]
+
+
+def test_gaps_are_filled_per_pattern_before_calls_are_joined(no_broadcasts, small_sample, plan_of):
+    plan = plan_of(JOBS["locate_calls_on_shapes"](no_broadcasts, small_sample))
+    shuffled = re.findall(r"\) Exchange\nInput (.*stop_sequence#.*)", plan)
+    assert len(shuffled) == 1 and "along_m" not in shuffled[0]

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitloom.functions.fingerprints import set_fingerprint
-from transitloom.operators.ordering import Ordering, following, position, previous
+from transitloom.operators.joins import never_broadcast
+from transitloom.operators.ordering import Ordering, following, oversized_groups, position, previous
 from transitloom.storage.scratch import materialize
 from transitloom.tasks.polylines import choose_passes
 from transitloom.timetable.lines import nearest_segments, shape_segments
@@ -31,15 +32,17 @@ def locate_calls_on_shapes(spark: SparkSession, source: Source, slack_m: float =
     timetable = open_timetable(spark, source)
     segments = materialize(shape_segments(timetable))
     lengths = segments.groupBy(*SHAPE).agg(F.max("end_m").alias("shape_m"))
-    calls = materialize(
+    calls = (
         timetable.trip_order.scan(timetable.calls(), place=position())
         .select(*TRIP, "place", "stop_sequence", "stop_id")
         .join(timetable.keyed("trips", "shape_id").join(lengths, SHAPE), TRIP)
     )
-    pattern = set_fingerprint(*SHAPE, "place", "stop_id").alias("pattern")
-    trips = materialize(calls.groupBy(*TRIP).agg(pattern))
-    examples = trips.groupBy("feed_id", "pattern").agg(F.min("trip_id").alias("trip_id"))
-    patterns = materialize(calls.join(examples, TRIP).select(*SHAPE, "pattern", "place", "stop_id"))
+    trips = calls.groupBy(*TRIP).agg(set_fingerprint(*SHAPE, "place", "stop_id").alias("pattern"))
+    examples = trips.groupBy("feed_id", "pattern").agg(F.min("trip_id").alias("example_id"))
+    trips = trips.join(examples, ["feed_id", "pattern"])
+    trips = trips.selectExpr(*TRIP, "pattern", "trip_id = example_id AS is_example")
+    calls = materialize(calls.join(never_broadcast(trips), TRIP))
+    patterns = calls.where("is_example").select(*SHAPE, "shape_m", "pattern", "place", "stop_id")
     picks = (
         patterns.join(_close_passes(timetable, patterns, segments, slack_m), [*SHAPE, "stop_id"])
         .select("pattern", "place", "passes")
@@ -47,8 +50,12 @@ def locate_calls_on_shapes(spark: SparkSession, source: Source, slack_m: float =
         .sortWithinPartitions("pattern", "place")
         .mapInArrow(choose_passes, "pattern string, place long, offset_m double, along_m double")
     )
-    picked = calls.join(trips, TRIP).join(materialize(picks), ["pattern", "place"], "left")
-    return _fill_gaps(picked, timetable.trip_order)
+    picked = patterns.join(materialize(picks), ["pattern", "place"], "left")
+    in_order = Ordering(["pattern"], ["place"], oversized_groups(patterns, "pattern"))
+    spots = _fill_gaps(picked, in_order)
+    return calls.join(spots, ["pattern", "place"]).select(
+        *TRIP, "stop_sequence", "stop_id", "shape_id", *spots.drop("pattern", "place").columns
+    )
 
 
 def _close_passes(
@@ -90,10 +97,8 @@ def _fill_gaps(calls: DataFrame, order: Ordering) -> DataFrame:
     between = f"earlier.fixed_m + (later.fixed_m - earlier.fixed_m) * {share}"
     placed = framed.withColumn("along_m", F.expr(f"coalesce(fixed_m, {between})"))
     return order.scan(placed, next_m=following("along_m")).selectExpr(
-        *TRIP,
-        "stop_sequence",
-        "stop_id",
-        "shape_id",
+        "pattern",
+        "place",
         "along_m",
         "if(is_estimated, NULL, offset_m) AS offset_m",
         "next_m - along_m AS to_next_m",

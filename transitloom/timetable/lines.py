@@ -67,7 +67,8 @@ def nearest_segments(
         )
     # Segments are fetched last, so that no shuffle copies them for every stop that comes near.
     opened = open_boxes.join(levels[-1].select(*SHAPE, "box", "segments"), [*SHAPE, "box"])
-    return _nearest_spots(opened.selectExpr(*stops.columns, "inline(segments)"))
+    spots = _nearest_spots(opened.selectExpr(*stops.columns, "seen_m", "inline(segments)"))
+    return spots.where(F.col("offset_m") <= F.col("seen_m") + slack_m + _ROUNDING_M).drop("seen_m")
 
 
 def _by_place(timetable: Timetable, segments: DataFrame) -> DataFrame:
@@ -119,6 +120,7 @@ def _nearest_spots(pairs: DataFrame) -> DataFrame:
         .selectExpr(
             *SHAPE,
             "stop_id",
+            "seen_m",
             "length_m",
             "end_m",
             "share",
