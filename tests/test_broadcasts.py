@@ -73,3 +73,8 @@ def test_stop_headways_broadcast_neither_trips_nor_runs(broadcast_by):
 def test_ranking_a_large_network_broadcasts_none_of_its_nodes(eager, broadcast_by):
     eager.conf.set(ROWS_PER_TASK, 100)
     assert not {"node", "to_node"} & broadcast_by("stop_centrality", n_steps=2)
+
+
+def test_a_search_across_shards_does_not_broadcast_what_it_has_reached(eager, broadcast_by):
+    eager.conf.set(ROWS_PER_TASK, 400)
+    assert not {"known_node", "area", "n_rides", "trip_id"} & broadcast_by("fewest_rides")

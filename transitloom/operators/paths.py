@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.operators.joins import broadcast_if_small, union_all
+from transitloom.operators.joins import broadcast_if_small, never_broadcast, union_all
 from transitloom.operators.ordering import Ordering, oversized_groups, running_sum
 from transitloom.operators.shards import into_shards
 from transitloom.session import n_partitions, rows_per_task
@@ -60,7 +60,7 @@ def _by_area(links: DataFrame, areas: DataFrame) -> DataFrame:
     """Fill the shards with whole stretches, in the order of where these lie."""
     stretch = ["feed_id", "stretch"]
     stretches = materialize(
-        links.join(areas, ["feed_id", "from_node"], "left")
+        links.join(never_broadcast(areas), ["feed_id", "from_node"], "left")
         .groupBy(*stretch)
         .agg(F.count("*").alias("n_links"), F.percentile_approx("area", 0.5, 10).alias("area"))
     )
@@ -68,24 +68,25 @@ def _by_area(links: DataFrame, areas: DataFrame) -> DataFrame:
     shards = by_area.scan(stretches, n_so_far=running_sum("n_links")).selectExpr(
         *stretch, f"(n_so_far - n_links) DIV {rows_per_task(links.sparkSession)} AS shard"
     )
-    return links.drop("shard").join(shards, stretch)
+    return links.drop("shard").join(never_broadcast(shards), stretch)
 
 
 def _search_across_shards(links: DataFrame, starts: DataFrame, limit: float) -> DataFrame:
     """Each pass stores only its improvements. Now and then these are folded into one table."""
     entrances = materialize(links.selectExpr(*_SHARD, "from_node AS node").distinct())
-    known = [materialize(starts.join(entrances, ["feed_id", "node"], "semi"))]
+    known = [materialize(starts.join(never_broadcast(entrances), ["feed_id", "node"], "semi"))]
     is_known = " AND ".join([*(f"{it} = known_{it}" for it in _REACHED), "known_cost <= cost"])
     while not known[-1].isEmpty():
         if len(known) > _MOST_TABLES:
             folded = materialize(_cheapest(union_all(known[:-1])))
             release(*known[:-1])
             known = [folded, known[-1]]
-        entering = known[-1].join(entrances, ["feed_id", "node"])
+        entering = materialize(known[-1].join(never_broadcast(entrances), ["feed_id", "node"]))
         active = links.join(broadcast_if_small(entering.select(*_SHARD).distinct()), _SHARD)
         rivals = union_all(known).selectExpr(*(f"{it} AS known_{it}" for it in starts.columns))
         found = _cheapest(_search(active, entering, limit))
-        known.append(materialize(found.join(rivals, F.expr(is_known), "anti")))
+        known.append(materialize(found.join(never_broadcast(rivals), F.expr(is_known), "anti")))
+        release(entering)
     release(links, entrances)
     return _cheapest(union_all(known))
 

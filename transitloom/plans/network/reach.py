@@ -63,7 +63,7 @@ def fewest_rides(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         visits.join(hubs, "feed_id")
-        .join(at_stops, STOP, "left")
+        .join(never_broadcast(at_stops), STOP, "left")
         .selectExpr(*STOP, "origin AS origin_stop_id", "n_rides")
     )
 
@@ -150,7 +150,7 @@ def _stops_of_distinct_trips(timetable: Timetable) -> DataFrame:
         .drop("pattern")
     )
     return (
-        limited.join(examples, TRIP)
+        limited.join(never_broadcast(examples), TRIP)
         .groupBy(*TRIP, "stop_id")
         .agg(
             F.expr("min(stop_sequence) FILTER (WHERE can_board) AS first_boarding"),
