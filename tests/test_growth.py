@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support.comparison import assert_same_rows
+from tests.support.comparison import assert_same_rows, specified_rows
 from tests.support.landing import HARBOUR, folder_feed, write_landing
 from transitloom.catalog import all_jobs
 from transitloom.operators import joins
@@ -63,3 +63,10 @@ def test_a_sparse_join_gives_the_same_rows_without_a_broadcast(session, monkeypa
     rows, few = rows.toDF(*keys), session.sql("VALUES ('a', 1, 'x')").toDF(*keys, "note")
     expected = rows.join(few, keys, how).toArrow()
     assert_same_rows(joins.join_sparse(rows, few, keys, how).toArrow(), expected)
+
+
+def test_hourly_calls_keep_no_state_per_row_in_the_stream(cramped, awkward, tmp_path):
+    job = JOBS["stream_stop_hourly_calls"]
+    assert_same_rows(job(cramped, awkward, str(tmp_path)).toArrow(), specified_rows(job, awkward))
+    assert (tmp_path / "progress" / "commits").exists()
+    assert not (tmp_path / "progress" / "state").exists()

@@ -14,11 +14,10 @@ from transitloom.plans.reports.views import route_names, spans_of_routes, trip_r
 from transitloom.storage.scratch import materialize_together
 from transitloom.storage.store import Store, open_output
 from transitloom.streaming.runner import arriving_rows, replay, start_query
-from transitloom.streaming.upserts import UpsertTable
-from transitloom.tasks.repeats import distinct_per_batch
+from transitloom.streaming.upserts import DistinctCounts, UpsertTable
 from transitloom.timetable.tables import ROUTE, STOP, TRIP, Timetable, open_timetable
 
-STOP_HOURLY_CALLS = UpsertTable("stop_hourly_calls", [*STOP, "service_hour"])
+STOP_HOURLY_CALLS = DistinctCounts("stop_hourly_calls", [*STOP, "service_hour"], "n_calls")
 ROUTE_SERVICE_SPAN = UpsertTable(
     "route_service_span",
     [*ROUTE, "route_long_name"],
@@ -32,21 +31,16 @@ def start_stop_hourly_calls(
 ) -> StreamingQuery:
     """Keep ``STOP_HOURLY_CALLS``, the scheduled departures per stop and hour of the service day.
 
-    A row that is sent again counts once, however much later it comes.
+    A row that is sent again counts once, however much later it comes. The rows counted so far are
+    a table of the store, which a batch is compared with in bulk, where the stream's own state would
+    take a lookup and a write for every row.
     """
     departures = (
         arriving_rows(store.spark, inbox, "stop_times")
         .select(*TRIP, "stop_sequence", "stop_id", clock_seconds("departure_time").alias("secs"))
-        .dropna()
+        .withColumn("service_hour", F.expr(f"secs DIV {HOUR_SECS}"))
     )
-    # On a stream, dropDuplicates would send every copy of a row to one task.
-    counts = (
-        departures.mapInArrow(distinct_per_batch, departures.schema)
-        .dropDuplicates()
-        .groupBy(*STOP, F.expr(f"secs DIV {HOUR_SECS} AS service_hour"))
-        .agg(F.count("*").alias("n_calls"))
-    )
-    return start_query(counts, store, partial(STOP_HOURLY_CALLS.upsert, store), interval)
+    return start_query(departures, store, partial(STOP_HOURLY_CALLS.add, store), interval)
 
 
 def stream_stop_hourly_calls(

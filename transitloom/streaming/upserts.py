@@ -1,4 +1,4 @@
-"""A stored table that a stream updates by key."""
+"""Stored tables that a stream updates by key."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.operators.joins import union_all
+from transitloom.operators.joins import Lookup, union_all
+from transitloom.operators.locality import FeedLayout
+from transitloom.storage.scratch import materialize
 from transitloom.storage.store import Snapshot, Store
 
 
@@ -67,3 +69,46 @@ class UpsertTable:
         values = F.struct(*(name for name in rows.columns if name not in self.key))
         latest = rows.groupBy(*self.key).agg(F.max_by(values, "version").alias("latest"))
         return latest.select(*self.key, "latest.*").where(self.visible)
+
+
+@dataclass(frozen=True)
+class DistinctCounts:
+    """The number of distinct rows of every key, over all batches. Rows with a null don't count.
+
+    A batch appends its unseen rows and their counts in one commit, so applying it twice is
+    harmless. Of the earlier rows, only those of the batch's own feeds are shuffled.
+    """
+
+    name: str
+    key: Sequence[str]
+    counter: str
+
+    def add(self, store: Store, rows: DataFrame) -> None:
+        """Count those of the rows that no earlier batch had."""
+        run = store.begin()
+        rows = materialize(rows).dropna()
+        marked = rows.withColumn("is_new", F.lit(True))
+        if run.base.n_rows(self._seen):
+            feeds = Lookup(rows.select("feed_id").distinct(), "feed_id")
+            seen = feeds.join(run.base.read(self._seen), "semi")
+            marked = marked.unionByName(seen.withColumn("is_new", F.lit(False)))
+        is_new = F.bool_and("is_new").alias("is_new")
+        parts = FeedLayout(marked).parts(marked)
+        distinct = union_all(part.groupBy(*rows.columns).agg(is_new) for part in parts)
+        run.write(self._seen, distinct.where("is_new").drop("is_new"))
+        counts = run.read(self._seen).groupBy(*self.key).agg(F.count("*").alias(self.counter))
+        run.write(self._counts, counts)
+        run.commit(append=[self._seen, self._counts])
+
+    def read(self, store: Store) -> DataFrame:
+        """The current counts."""
+        counts = store.snapshot().read(self._counts)
+        return counts.groupBy(*self.key).agg(F.sum(self.counter).alias(self.counter))
+
+    @property
+    def _seen(self) -> str:
+        return f"{self.name}_seen"
+
+    @property
+    def _counts(self) -> str:
+        return f"{self.name}_counts"
