@@ -11,6 +11,8 @@ from tests.support.comparison import assert_same_rows, specified_rows
 from tests.support.landing import HARBOUR, folder_feed, write_landing
 from transitloom.catalog import all_jobs
 from transitloom.operators import joins
+from transitloom.session import ROWS_PER_TASK
+from transitloom.timetable.tables import open_timetable
 
 JOBS = all_jobs()
 
@@ -70,3 +72,18 @@ def test_hourly_calls_keep_no_state_per_row_in_the_stream(cramped, awkward, tmp_
     assert_same_rows(job(cramped, awkward, str(tmp_path)).toArrow(), specified_rows(job, awkward))
     assert (tmp_path / "progress" / "commits").exists()
     assert not (tmp_path / "progress" / "state").exists()
+
+
+def test_the_export_shuffles_calls_once(plans_of):
+    assert len(shuffles_with("stop_sequence", plans_of("route_calls_export"))) == 1
+
+
+def test_a_feed_too_large_for_a_task_is_set_apart_and_exported_whole(session, tmp_path):
+    session.conf.set(ROWS_PER_TASK, 40)
+    longer = HARBOUR["stop_times.txt"] + "".join(f"t4,,,A,{place},\n" for place in range(3, 50))
+    large = folder_feed("large", HARBOUR | {"stop_times.txt": longer})
+    folder = write_landing(tmp_path, [folder_feed("small", HARBOUR), large])
+    parts = open_timetable(session, folder).parts("stop_times")
+    assert [part.cleaned("stop_times").count() for part in parts] == [9, 56]
+    job = JOBS["route_calls_export"]
+    assert_same_rows(job(session, folder).toArrow(), specified_rows(job, folder))

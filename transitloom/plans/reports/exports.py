@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitloom.operators.joins import union_all
+from transitloom.operators.locality import joins_in_place
 from transitloom.plans.loading.etl import load_archives
 from transitloom.plans.reports import standard
 from transitloom.sources.archives import open_archives
@@ -68,6 +70,22 @@ def route_calls_export(spark: SparkSession, source: Source, output: str | None =
     are sorted by feed. So ``exported_calls`` reads one feed without scanning the others.
     """
     timetable = open_timetable(spark, source)
+    parts = timetable.parts("stop_times", "stops", "trips", "routes", "agency")
+    flat = union_all(map(_flat_calls, parts))
+    run = open_output(spark, output, _FLAT_TABLE).begin()
+    with joins_in_place(spark):
+        run.write(_FLAT_TABLE, flat.sortWithinPartitions("bucket", "feed_id"), ["bucket"])
+    return run.commit().read(_FLAT_TABLE).drop("bucket")
+
+
+def exported_calls(store: Store, feed_id: str) -> DataFrame:
+    """One feed's rows of the table that ``route_calls_export`` has written to the store."""
+    rows = store.snapshot().read(_FLAT_TABLE).where(F.col("bucket") == _bucket(F.lit(feed_id)))
+    return rows.where(F.col("feed_id") == feed_id).drop("bucket")
+
+
+def _flat_calls(timetable: Timetable) -> DataFrame:
+    """The rows of the flat table with their ``bucket``, of which a partition has only few."""
     routes = (
         timetable.keyed("routes", "agency_id", "route_long_name", "route_type")
         .withColumn("route_type", describe_code("route_type"))
@@ -78,19 +96,10 @@ def route_calls_export(spark: SparkSession, source: Source, output: str | None =
         timetable.calls("arrival_time", "departure_time")
         .join(trips, TRIP)
         .join(timetable.keyed("stops", "stop_name", "stop_lat", "stop_lon"), STOP)
-        .select(*_FLAT_COLUMNS)
+        .select(*_FLAT_COLUMNS, _bucket(F.col("feed_id")).alias("bucket"))
     )
-    run = open_output(spark, output, _FLAT_TABLE).begin()
     # Rebalancing gives a small bucket one file and splits a large one over many tasks.
-    bucketed = flat.withColumn("bucket", _bucket(F.col("feed_id"))).hint("rebalance", "bucket")
-    run.write(_FLAT_TABLE, bucketed.sortWithinPartitions("bucket", "feed_id"), ["bucket"])
-    return run.commit().read(_FLAT_TABLE).drop("bucket")
-
-
-def exported_calls(store: Store, feed_id: str) -> DataFrame:
-    """One feed's rows of the table that ``route_calls_export`` has written to the store."""
-    rows = store.snapshot().read(_FLAT_TABLE).where(F.col("bucket") == _bucket(F.lit(feed_id)))
-    return rows.where(F.col("feed_id") == feed_id).drop("bucket")
+    return flat if timetable.is_gathered else flat.hint("rebalance", "bucket")
 
 
 def _bucket(feed_id: Column) -> Column:
