@@ -87,3 +87,16 @@ def test_a_feed_too_large_for_a_task_is_set_apart_and_exported_whole(session, tm
     assert [part.cleaned("stop_times").count() for part in parts] == [9, 56]
     job = JOBS["route_calls_export"]
     assert_same_rows(job(session, folder).toArrow(), specified_rows(job, folder))
+
+
+def test_a_replay_is_cut_without_the_sort_of_a_partitioned_write(session, awkward, monkeypatch):
+    partition_by, columns = DataFrameWriter.partitionBy, []
+
+    def note_columns(writer, *names):
+        columns.extend(names)
+        return partition_by(writer, *names)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", note_columns)
+    job = JOBS["stream_orphan_calls"]
+    assert_same_rows(job(session, awkward).toArrow(), specified_rows(job, awkward))
+    assert not columns
