@@ -12,6 +12,8 @@ from tests.support.landing import HARBOUR, folder_feed, write_landing
 from transitloom.catalog import all_jobs
 from transitloom.operators import joins
 from transitloom.session import ROWS_PER_TASK
+from transitloom.storage.store import Store
+from transitloom.streaming.runner import arriving_rows, replay, start_query
 from transitloom.timetable.tables import open_timetable
 
 JOBS = all_jobs()
@@ -100,3 +102,21 @@ def test_a_replay_is_cut_without_the_sort_of_a_partitioned_write(session, awkwar
     job = JOBS["stream_orphan_calls"]
     assert_same_rows(job(session, awkward).toArrow(), specified_rows(job, awkward))
     assert not columns
+
+
+def test_a_stream_reads_a_large_file_in_several_tasks(session, tmp_path):
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    rows = session.range(0, 900_000, 1, 1).selectExpr("sha2(string(id), 256) AS trip_id")
+    rows.write.option("parquet.block.size", 2**20).parquet(f"{tmp_path}/raw_stop_times.parquet")
+    loads = []
+
+    def note_loads(batch):
+        counts = batch.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        loads.extend(load for _, load in counts.collect())
+
+    def start(inbox):
+        return start_query(arriving_rows(session, inbox, "stop_times"), store, note_loads, None)
+
+    store = Store(session, str(tmp_path / "store"))
+    replay(store, str(tmp_path), ["stop_times"], start)
+    assert sum(loads) == 900_000 and max(loads) < 200_000
