@@ -120,3 +120,10 @@ def test_a_stream_reads_a_large_file_in_several_tasks(session, tmp_path):
     store = Store(session, str(tmp_path / "store"))
     replay(store, str(tmp_path), ["stop_times"], start)
     assert sum(loads) == 900_000 and max(loads) < 200_000
+
+
+def test_run_times_shuffle_calls_once_and_ask_the_forest_per_cell(plans_of, awkward):
+    plans = plans_of("predict_run_times", awkward)
+    assert len(shuffles_with("stop_sequence", plans)) == 1
+    asked = re.findall(r"Output .*UDF.*", plans)
+    assert asked and not any("trip_id" in columns for columns in asked)

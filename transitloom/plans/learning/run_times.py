@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitloom.functions.clocks import hour_of_day
 from transitloom.model import LOOKUPS
+from transitloom.operators.joins import Lookup
 from transitloom.operators.ordering import position
 from transitloom.plans.learning.evaluation import SEED, publish_report, splits
 from transitloom.storage.scratch import materialize
@@ -34,7 +35,10 @@ def predict_run_times(
         max_run_secs: Longer hops are taken for errors and left out, as are negative ones.
     """
     timetable = open_timetable(spark, source, use_headers=True)
-    hops = materialize(splits(timetable).join(_hop_features(timetable, max_run_secs)))
+    features = timetable.per_feed(
+        lambda part: _hop_features(part, max_run_secs), "stop_times", "stops", "trips", "routes"
+    )
+    hops = splits(timetable).join(features)
     cells = materialize(
         hops.where("split = 'train'")
         .groupBy(*_FEATURES)
@@ -57,7 +61,10 @@ def predict_run_times(
         categories = {"ml_attr": {"type": "nominal", "num_vals": len(_MODES) + 1}}
         assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
         model = Pipeline(stages=[assembler, forest]).fit(cells.withMetadata("mode", categories))
-        predicted = model.transform(hops)
+        # Hops of one cell get the same answer, so the forest is asked once for each cell.
+        answers = model.transform(features.select(*_FEATURES).distinct())
+        answers = materialize(answers.select(*_FEATURES, "prediction"))
+        predicted = Lookup(answers, *_FEATURES).join(hops, "left")
     result = materialize(
         predicted.selectExpr(
             *TRIP, "stop_sequence", "split", "run_secs", "expm1(prediction) AS predicted_secs"
@@ -74,9 +81,13 @@ def predict_run_times(
 def _hop_features(timetable: Timetable, max_run_secs: int) -> DataFrame:
     calls = timetable.calls(stops=timetable.located_stops())
     measured = timetable.measured_hops(timetable.trip_order.scan(calls, place=position()), "place")
-    spacing = F.expr("floor(2 * log1p(percentile_approx(distance_m, 0.25, 20))) AS spacing_class")
+    spacing = F.percentile_approx("distance_m", 0.25, 20)
+    if timetable.trip_order.oversized is None:
+        spaced = measured.withColumn("spacing_m", spacing.over(Window.partitionBy(*TRIP)))
+    else:
+        spaced = measured.join(measured.groupBy(*TRIP).agg(spacing.alias("spacing_m")), TRIP)
     hops = (
-        measured.join(measured.groupBy(*TRIP).agg(spacing), TRIP)
+        spaced.withColumn("spacing_class", F.expr("floor(2 * log1p(spacing_m))"))
         .where(F.col("run_secs").between(0, max_run_secs))
         .join(timetable.trip_modes(), TRIP, "left")
     )
