@@ -127,3 +127,8 @@ def test_run_times_shuffle_calls_once_and_ask_the_forest_per_cell(plans_of, awkw
     assert len(shuffles_with("stop_sequence", plans)) == 1
     asked = re.findall(r"Output .*UDF.*", plans)
     assert asked and not any("trip_id" in columns for columns in asked)
+
+
+def test_route_features_are_computed_where_a_feed_lies(plans_of):
+    keys = re.findall(r"hashpartitioning\((.*?)\)", plans_of("predict_route_mode"))
+    assert keys and not re.search("stop_id|trip_id|route_id", " ".join(keys))

@@ -44,8 +44,10 @@ def predict_route_mode(spark: SparkSession, source: Source, output: str | None =
     """
     timetable = open_timetable(spark, source, use_headers=True)
     split = F.when(F.col("route_type").isin(_MODES), F.col("split")).otherwise("unlabelled")
-    features = _route_features(timetable).join(timetable.keyed("routes", "route_type"), ROUTE)
-    routes = materialize(splits(timetable).join(features).withColumn("split", split))
+    features = timetable.per_feed(_route_features, "stop_times", "stops", "trips", "routes")
+    # The forest draws its samples by position, so the routes get a definite order.
+    routes = splits(timetable).join(features).withColumn("split", split)
+    routes = materialize(routes.orderBy(*ROUTE))
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(_MODES) + 1}}
     training = routes.where("split = 'train'").select(
         *_FEATURES, F.col("route_type").cast("double").alias("label", metadata=classes)
@@ -90,4 +92,5 @@ def _route_features(timetable: Timetable) -> DataFrame:
         per_route(summaries.join(trips, TRIP), _TRIP_FEATURES)
         .join(per_route(speeds, _HOP_FEATURES), ROUTE, "left")
         .fillna(_UNKNOWN, _FEATURES)
+        .join(timetable.keyed("routes", "route_type"), ROUTE)
     )
