@@ -12,6 +12,7 @@ from tests.support.landing import HARBOUR, folder_feed, write_landing
 from transitloom.catalog import all_jobs
 from transitloom.operators import joins
 from transitloom.session import ROWS_PER_TASK
+from transitloom.sources.opening import open_raw
 from transitloom.storage.store import Store
 from transitloom.streaming.runner import arriving_rows, replay, start_query
 from transitloom.timetable.tables import open_timetable
@@ -132,3 +133,9 @@ def test_run_times_shuffle_calls_once_and_ask_the_forest_per_cell(plans_of, awkw
 def test_route_features_are_computed_where_a_feed_lies(plans_of):
     keys = re.findall(r"hashpartitioning\((.*?)\)", plans_of("predict_route_mode"))
     assert keys and not re.search("stop_id|trip_id|route_id", " ".join(keys))
+
+
+def test_rules_are_applied_only_to_the_rows_of_the_chosen_feeds(session, harbour, plans_of):
+    chosen = open_raw(session, harbour).only(session.sql("SELECT 'harbour' AS feed_id"))
+    plans = plans_of("check_raw_values", chosen)
+    assert "LeftSemi" in plans and not re.search("Condition : .*RLIKE", plans)
