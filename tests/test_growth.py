@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support.comparison import assert_same_rows, specified_rows
-from tests.support.landing import HARBOUR, folder_feed, write_landing
+from tests.support.landing import HARBOUR, Feed, folder_feed, write_landing
 from transitloom.catalog import all_jobs
 from transitloom.operators import joins
 from transitloom.session import ROWS_PER_TASK
@@ -139,3 +139,17 @@ def test_rules_are_applied_only_to_the_rows_of_the_chosen_feeds(session, harbour
     chosen = open_raw(session, harbour).only(session.sql("SELECT 'harbour' AS feed_id"))
     plans = plans_of("check_raw_values", chosen)
     assert "LeftSemi" in plans and not re.search("Condition : .*RLIKE", plans)
+
+
+def test_keys_are_counted_singly_only_in_trips_that_repeat_one(session, tmp_path, plans_of):
+    distinct = [0, 63, 64, -1, -64, 2**63 - 1, -(2**63), None, None]
+    numbers = {"sound": distinct, "faulty": [*distinct, 63, "63.0", -1], None: [1, 1]}
+    rows = [
+        {"trip_id": trip_id, "stop_sequence": str(number)}
+        for trip_id in numbers
+        for number in numbers[trip_id]
+    ]
+    folder = write_landing(tmp_path / "keys", [Feed("f", tables={"stop_times": rows})])
+    found = JOBS["check_primary_key"](session, folder).select("bad_value", "second_value", "n_rows")
+    assert sorted(map(tuple, found.collect())) == [("faulty", "-1", 2), ("faulty", "63", 3)]
+    assert "LeftSemi" in plans_of("check_primary_key", folder)

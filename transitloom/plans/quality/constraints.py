@@ -17,12 +17,13 @@ from transitloom.functions.layouts import names_by_table
 from transitloom.functions.values import is_null_token, is_number
 from transitloom.model import LOOKUPS, TABLES, Field, Kind, Table
 from transitloom.operators.cleaning import cleaned_value
-from transitloom.operators.joins import union_all
+from transitloom.operators.joins import join_sparse, union_all
 from transitloom.plans.quality.inputs import missing_inputs
 from transitloom.policy import Policy
 from transitloom.sources.opening import RawSource, open_raw
 from transitloom.sources.raw import RawFeeds
 from transitloom.sources.warehouse import VIOLATIONS
+from transitloom.storage.scratch import materialize
 from transitloom.storage.store import publish_table
 
 UNREADABLE = "unreadable"
@@ -190,11 +191,46 @@ def _repeated_keys(raw: RawFeeds) -> DataFrame:
             "feed_id", "table_name", f"{first} AS bad_value", f"string({second}) AS second_value"
         )
 
-    repeated = _count_rows(union_all(map(keys, TABLES.values()))).where("n_rows > 1")
+    numbered = [table for table in TABLES.values() if _is_numbered(table)]
+    others = union_all(keys(table) for table in TABLES.values() if not _is_numbered(table))
+    repeated = _count_rows(others).unionByName(_suspect_numbers(raw, numbered)).where("n_rows > 1")
     key_names = F.array_join(names_by_table(lambda table: table.key), ",")
     return _as_findings(repeated.withColumn("column_names", key_names), rule="'primary_key'")
 
 
+def _is_numbered(table: Table) -> bool:
+    """Whether the key is an id and a sequence number, as for calls and the points of shapes."""
+    return any(it.name in table.key[1:] and it.kind is Kind.INTEGER for it in table.fields)
+
+
+def _suspect_numbers(raw: RawFeeds, tables: list[Table]) -> DataFrame:
+    """Count the rows of each key, for just those trips and shapes that repeat a sequence number.
+
+    Nearly all keys are distinct, so counting each would hold the whole table. Instead one word has
+    a bit for each of 64 successive numbers. One repeats exactly if the rows outnumber the set bits.
+    """
+
+    def keys(table: Table) -> DataFrame:
+        values = {field.name: cleaned_value(field, raw.policy) for field in table.fields}
+        first, second = (values[name] for name in table.key)
+        named = (f"'{table.name}' AS table_name", f"{first} AS bad_value", f"{second} AS number")
+        return raw.table(table.name).selectExpr("feed_id", *named)
+
+    rows, owner = union_all(map(keys, tables)), ["feed_id", "table_name", "bad_value"]
+    n_keys = "count(if(bad_value IS NULL, NULL, number))"
+    n_distinct = "bit_count(bit_or(shiftleft(1L, int(number & 63))))"
+    words = rows.groupBy(*owner, F.shiftright("number", 6)).agg(
+        F.expr(f"{n_keys} > {n_distinct} AS has_repeats")
+    )
+    suspects = materialize(words.where("has_repeats").select(*owner).distinct())
+    return (
+        join_sparse(rows, suspects, owner, "semi")
+        .groupBy(*owner, "number")
+        .agg(F.count("number").alias("n_rows"))
+        .selectExpr(*owner, "string(number) AS second_value", "n_rows")
+    )
+
+
 def _orphans(raw: RawFeeds) -> DataFrame:
     links = {
         table: fields
