@@ -153,3 +153,12 @@ def test_keys_are_counted_singly_only_in_trips_that_repeat_one(session, tmp_path
     found = JOBS["check_primary_key"](session, folder).select("bad_value", "second_value", "n_rows")
     assert sorted(map(tuple, found.collect())) == [("faulty", "-1", 2), ("faulty", "63", 3)]
     assert "LeftSemi" in plans_of("check_primary_key", folder)
+
+
+def test_trip_fares_shuffle_calls_once(plans_of):
+    assert len(shuffles_with("stop_sequence", plans_of("trip_fares"))) == 1
+
+
+def test_trips_too_large_for_a_task_get_the_same_fares(cramped, awkward):
+    job = JOBS["trip_fares"]
+    assert_same_rows(job(cramped, awkward).toArrow(), specified_rows(job, awkward))

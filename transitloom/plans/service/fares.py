@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitloom.storage.scratch import materialize
-from transitloom.timetable.fares import FARE, priced_fares, with_offers
-from transitloom.timetable.tables import ROUTE, TRIP, Source, open_timetable
+from transitloom.timetable.fares import CONDITIONS, FARE, priced_fares, with_offers
+from transitloom.timetable.tables import ROUTE, TRIP, Source, Timetable, open_timetable
 
 
 def route_fares(spark: SparkSession, source: Source) -> DataFrame:
@@ -44,22 +44,34 @@ def route_fares(spark: SparkSession, source: Source) -> DataFrame:
 def trip_fares(spark: SparkSession, source: Source) -> DataFrame:
     """Price a ride from end to end on every trip: the cheapest applicable fare per currency."""
     timetable = open_timetable(spark, source)
-    zones = materialize(
-        timetable.calls(stops=timetable.keyed("stops", "zone_id"))
-        .groupBy(*TRIP, F.col("zone_id").alias("contains_id"))
-        .agg(F.min("stop_sequence").alias("entered"), F.max("stop_sequence").alias("left_at"))
-    )
-    ends = zones.groupBy(*TRIP).agg(
-        F.min_by("contains_id", "entered").alias("origin_id"),
-        F.max_by("contains_id", "left_at").alias("destination_id"),
-        F.expr("min(entered) < max(left_at) AS has_two_calls"),
-    )
-    rides = zones.join(ends.where("has_two_calls"), TRIP).join(
-        timetable.keyed("trips", "route_id"), TRIP
-    )
+    rides = timetable.per_feed(_whole_rides, "stop_times", "stops", "trips")
     return (
         with_offers(timetable, rides)
         .groupBy(*TRIP, "currency_type")
         .agg(F.min("offer").alias("offer"))
         .select(*TRIP, "currency_type", "offer.fare_id", "offer.price")
     )
+
+
+def _whole_rides(timetable: Timetable) -> DataFrame:
+    """Each trip of two or more calls with its route and end zones, once for each zone it passes."""
+    zones = (
+        timetable.calls(stops=timetable.keyed("stops", "zone_id"))
+        .groupBy(*TRIP, F.col("zone_id").alias("contains_id"))
+        .agg(F.min("stop_sequence").alias("entered"), F.max("stop_sequence").alias("left_at"))
+    )
+    ends = {
+        "origin_id": F.min_by("contains_id", "entered"),
+        "destination_id": F.max_by("contains_id", "left_at"),
+        "first_call": F.min("entered"),
+        "last_call": F.max("left_at"),
+    }
+    if timetable.trip_order.oversized is None:
+        trip = Window.partitionBy(*TRIP)
+        rides = zones.withColumns({name: end.over(trip) for name, end in ends.items()})
+    else:
+        zones = materialize(zones)
+        per_trip = zones.groupBy(*TRIP).agg(*(end.alias(name) for name, end in ends.items()))
+        rides = zones.join(per_trip, TRIP)
+    routed = rides.where("first_call < last_call").join(timetable.keyed("trips", "route_id"), TRIP)
+    return routed.select(*TRIP, *CONDITIONS)
