@@ -162,3 +162,8 @@ def test_trip_fares_shuffle_calls_once(plans_of):
 def test_trips_too_large_for_a_task_get_the_same_fares(cramped, awkward):
     job = JOBS["trip_fares"]
     assert_same_rows(job(cramped, awkward).toArrow(), specified_rows(job, awkward))
+
+
+def test_references_are_counted_before_they_are_labelled(plans_of):
+    stacked = re.findall(r"Arguments: stack\(.*", plans_of("feed_sql"))
+    assert stacked and not re.search("column_names|parent", " ".join(stacked))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.functions.layouts import names_by_table
-from transitloom.functions.values import is_null_token, is_number
+from transitloom.functions.values import is_null_token, is_number, to_text
 from transitloom.model import LOOKUPS, TABLES, Field, Kind, Table
 from transitloom.operators.cleaning import cleaned_value
 from transitloom.operators.joins import join_sparse, union_all
@@ -241,17 +241,28 @@ def _orphans(raw: RawFeeds) -> DataFrame:
     parents = dict.fromkeys(TABLES[field.parent] for fields in links.values() for field in fields)
     key = ["feed_id", "parent", "bad_value"]
     defined = union_all(_cleaned_values(raw, it, *it.key).toDF(*key) for it in parents)
-    # An anti-join would be pushed into every branch of the union, ahead of the counting.
-    matched = _count_rows(named).join(_count_rows(defined).toDF(*key, "n_parents"), key, "left")
+    # An anti-join would be pushed into every branch of the union.
+    matched = named.join(_count_rows(defined).toDF(*key, "n_parents"), key, "left")
     return _as_findings(matched.where("n_parents IS NULL"), rule="'foreign_key'")
 
 
 def _references(raw: RawFeeds, table: Table, fields: list[Field]) -> DataFrame:
-    """Every non-null reference of a table, from one scan of it."""
-    values = (f"'{it.name}', '{it.parent}', {cleaned_value(it, raw.policy)}" for it in fields)
-    stacked = f"stack({len(fields)}, {', '.join(values)}) AS (column_names, parent, bad_value)"
-    rows = raw.table(table.name).selectExpr("feed_id", f"'{table.name}' AS table_name", stacked)
-    return rows.where("bad_value IS NOT NULL")
+    """Every non-null reference of a table with its ``n_rows``, from one scan of it.
+
+    References are counted as delivered, so that only the distinct ones are cleaned and labelled.
+    """
+    values = ", ".join(f"{place}, {it.name}" for place, it in enumerate(fields))
+    stacked = f"stack({len(fields)}, {values}) AS (place, text)"
+    counted = _count_rows(raw.table(table.name).selectExpr("feed_id", stacked))
+    return counted.select(
+        "feed_id",
+        F.lit(table.name).alias("table_name"),
+        F.lit([it.name for it in fields])[F.col("place")].alias("column_names"),
+        F.lit([it.parent for it in fields])[F.col("place")].alias("parent"),
+        # Naming the count keeps the planner from moving the test for nulls ahead of it.
+        F.expr(f"if(n_rows > 0, {to_text('text', raw.policy.null_tokens)}, NULL) AS bad_value"),
+        "n_rows",
+    ).where("bad_value IS NOT NULL")
 
 
 def _cleaned_values(raw: RawFeeds, table: Table, *names: str) -> DataFrame:
