@@ -167,3 +167,9 @@ def test_trips_too_large_for_a_task_get_the_same_fares(cramped, awkward):
 def test_references_are_counted_before_they_are_labelled(plans_of):
     stacked = re.findall(r"Arguments: stack\(.*", plans_of("feed_sql"))
     assert stacked and not re.search("column_names|parent", " ".join(stacked))
+
+
+def test_records_are_exported_without_a_pattern_match_for_each(plans_of):
+    steps = plans_of("feed_archive_export").split(") Project")
+    projections = [step.partition(" AS record#")[0] for step in steps if " AS record#" in step]
+    assert projections and not re.search("regexp_replace|RLIKE", " ".join(projections))

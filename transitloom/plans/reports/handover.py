@@ -22,7 +22,7 @@ from transitloom.tasks.zipping import deflate_records, write_archives
 
 log = logging.getLogger(__name__)
 
-_PIECES = "file_name string, table_name string, checksum long, n_bytes long, packed binary"
+_PIECES = "feed_id string, table_name string, checksum long, n_bytes long, packed binary"
 
 
 def feed_archive_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def export_archives(snapshot: Snapshot, folder: str) -> Archives:
     location = Folder(spark, folder).path
     records = union_all(
         live_table(snapshot, name).select(
-            _file_name(),
+            "feed_id",
             F.lit(name).alias("table_name"),
             join_record(*table.columns).alias("record"),
         )
@@ -60,6 +60,7 @@ def export_archives(snapshot: Snapshot, folder: str) -> Archives:
     write = partial(write_archives, folder=location, headers=headers)
     written = (
         records.mapInArrow(deflate_records, _PIECES)
+        .select(_file_name(), "table_name", "checksum", "n_bytes", "packed")
         .unionByName(empty_tables, allowMissingColumns=True)
         .repartition("file_name")
         .sortWithinPartitions("file_name", "table_name")

@@ -41,9 +41,9 @@ def deflate(content: bytes) -> dict:
 
 
 def deflate_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One piece for the ``record``s that a batch has of each ``file_name`` and ``table_name``."""
+    """One piece for the ``record``s that a batch has of each ``feed_id`` and ``table_name``."""
     for batch in filter(len, batches):
-        member = pa.table(batch).group_by(["file_name", "table_name"], use_threads=False)
+        member = pa.table(batch).group_by(["feed_id", "table_name"], use_threads=False)
         pieces = member.aggregate([("record", "list")]).to_pylist()
         for piece in pieces:
             piece.update(deflate("".join(piece.pop("record_list")).encode()))
