@@ -173,3 +173,7 @@ def test_records_are_exported_without_a_pattern_match_for_each(plans_of):
     steps = plans_of("feed_archive_export").split(") Project")
     projections = [step.partition(" AS record#")[0] for step in steps if " AS record#" in step]
     assert projections and not re.search("regexp_replace|RLIKE", " ".join(projections))
+
+
+def test_the_speed_check_shuffles_calls_once(plans_of):
+    assert len(shuffles_with("stop_sequence", plans_of("check_travel_speed"))) == 1

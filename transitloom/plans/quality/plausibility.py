@@ -11,7 +11,7 @@ from transitloom.model import RAIL
 from transitloom.operators.joins import union_all
 from transitloom.operators.ordering import following, position, previous
 from transitloom.timetable.runs import usable_periods
-from transitloom.timetable.tables import TRIP, Source, open_timetable
+from transitloom.timetable.tables import TRIP, Source, Timetable, open_timetable
 
 # For each table: its id, and the table whose rows put it to use.
 _USED_BY = {
@@ -55,21 +55,25 @@ def check_travel_speed(
     spark: SparkSession, source: Source, limit_kmh: float = 150.0, rail_limit_kmh: float = 500.0
 ) -> DataFrame:
     """Find hops that are impossibly fast, which point to wrong times or misplaced stops."""
-    timetable = open_timetable(spark, source)
     speed = F.expr(f"3.6D * distance_m / greatest(run_secs, {_SHORTEST_RUN_SECS})")
-    fast = (
-        timetable.measured_hops(timetable.calls(stops=timetable.located_stops()))
-        .where("run_secs >= 0")
-        .withColumn("speed_kmh", speed)
-        .where(F.col("speed_kmh") > min(limit_kmh, rail_limit_kmh))
-    )
     limit = F.when(F.col("route_type") == RAIL, rail_limit_kmh).otherwise(limit_kmh)
     hop = [*TRIP, "stop_sequence", "from_stop_id", "to_stop_id"]
-    return (
-        fast.join(timetable.trip_modes(), TRIP, "left")
-        .where(F.col("speed_kmh") > limit)
-        .select(*hop, "distance_m", "run_secs", "speed_kmh")
-    )
+
+    def too_fast(timetable: Timetable) -> DataFrame:
+        fast = (
+            timetable.measured_hops(timetable.calls(stops=timetable.located_stops()))
+            .where("run_secs >= 0")
+            .withColumn("speed_kmh", speed)
+            .where(F.col("speed_kmh") > min(limit_kmh, rail_limit_kmh))
+        )
+        return (
+            fast.join(timetable.trip_modes(), TRIP, "left")
+            .where(F.col("speed_kmh") > limit)
+            .select(*hop, "distance_m", "run_secs", "speed_kmh")
+        )
+
+    timetable = open_timetable(spark, source)
+    return timetable.per_feed(too_fast, "stop_times", "stops", "trips", "routes")
 
 
 def unused_entities(spark: SparkSession, source: Source) -> DataFrame:
