@@ -177,3 +177,8 @@ def test_records_are_exported_without_a_pattern_match_for_each(plans_of):
 
 def test_the_speed_check_shuffles_calls_once(plans_of):
     assert len(shuffles_with("stop_sequence", plans_of("check_travel_speed"))) == 1
+
+
+def test_stops_are_linked_without_working_out_times(plans_of):
+    plans = plans_of("network_components")
+    assert len(shuffles_with("stop_sequence", plans)) == 1 and "arrival_secs" not in plans

@@ -50,5 +50,5 @@ def stop_centrality(
 
 def _stop_links(timetable: Timetable) -> DataFrame:
     """How often each stop is followed by each ``next_stop_id``, which is null at a trip's end."""
-    calls = timetable.trip_order.scan(timetable.calls(), next_stop_id=following("stop_id"))
+    calls = timetable.trip_order.scan(timetable.called_stops(), next_stop_id=following("stop_id"))
     return materialize(calls.groupBy(*STOP, "next_stop_id").count())
