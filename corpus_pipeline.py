@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitloom.llm.corpus import read_table
+from transitloom.llm.corpus import read_table, small_batches
 from transitloom.llm.exact_duplicates import drop_exact_duplicates
 from transitloom.llm.mixing import mix_sources
 from transitloom.llm.near_duplicates import drop_near_duplicates
@@ -57,7 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     stored: list[DataFrame] = []
     for _, stage in STAGES:
-        with short_lived_scratch(spark) as keep:
+        with short_lived_scratch(spark) as keep, small_batches(spark):
             docs = keep(stage(spark, docs, sf_dir))
         release(*stored)
         stored = [docs]

@@ -21,7 +21,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.llm.corpus import keep_once, row_key
+from transitloom.llm.corpus import keep_once, row_key, small_batches
 from transitloom.llm.tasks import minhash
 from transitloom.llm.tasks.minhash import Scheme
 from transitloom.operators.components import connected_components
@@ -48,7 +48,7 @@ def find_near_duplicates(docs: DataFrame, scheme: Scheme = Scheme()) -> DataFram
         docs: ``doc_id`` and ``text``.
     """
     texts = docs.select(row_key().alias("row_key"), "text")
-    with short_lived_scratch(docs.sparkSession) as keep:
+    with short_lived_scratch(docs.sparkSession) as keep, small_batches(docs.sparkSession):
         sketches = _sketch(texts, scheme)
         first_rows = materialize(
             sketches.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("row").alias("node"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitloom.llm import kneser_ney
-from transitloom.llm.corpus import keep_once, row_key
+from transitloom.llm.corpus import keep_once, row_key, small_batches
 from transitloom.operators.joins import Lookup, broadcast_if_small
 from transitloom.session import n_partitions
 from transitloom.storage.scratch import materialize, short_lived_scratch
@@ -45,7 +45,7 @@ def classify_quality(
             is that much less certain, so short texts get more leeway.
     """
     trusted = labels.groupBy("doc_id").agg(F.expr("min(quality) = 1 AS trusted")).where("trusted")
-    with short_lived_scratch(docs.sparkSession) as keep:
+    with short_lived_scratch(docs.sparkSession) as keep, small_batches(docs.sparkSession):
         trusted = broadcast_if_small(materialize(trusted))
         sample = _sample(docs.select("doc_id", "lang", "text"), trusted, max_trusted)
         model = kneser_ney.train(sample.select("text", _model(0)), order)

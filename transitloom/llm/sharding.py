@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from transitloom.llm.tasks import questions
+from transitloom.llm.tasks.memory import release_memory
 from transitloom.llm.tasks.questions import CACHE_BITS, SIEVE_BITS, SIEVE_SHIFTS, KeyMaker
 from transitloom.session import rows_per_task
 
@@ -79,8 +80,9 @@ def sum_weights(
     n_keys, total = table.agg(F.count("*"), F.sum("count")).first()
     n_shards = math.ceil(n_keys / rows_per_task(spark)) or 1
     frequent = table.where(F.col("count") > max(1, (total or 0) * _LEAST_SHARE_TO_CACHE))
-    cache, sieve = _cache(frequent, len(weights)), _sieve(table, n_keys)
-    summaries = spark.sparkContext.broadcast((*cache, sieve))
+    context = spark.sparkContext
+    summaries = context.broadcast((*_cache(frequent, len(weights)), _sieve(table, n_keys)))
+    release_memory()
     shards = table.drop("count").mapInArrow(
         partial(questions.pack_weights, n_shards=n_shards), "shard int, keys binary, weights binary"
     )

@@ -23,6 +23,7 @@ from transitloom.llm.tasks.arrays import (
     spans,
     unpack,
 )
+from transitloom.llm.tasks.memory import releases_memory
 from transitloom.llm.tasks.questions import deal
 from transitloom.llm.tasks.words import blocks, extend, shingles, split_words
 
@@ -118,6 +119,7 @@ def index_keys(signatures: np.ndarray, scheme: Scheme) -> np.ndarray:
     return keys.reshape(len(signatures), -1)
 
 
+@releases_memory
 def sketch_texts(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
     """Replace each ``text`` by the size, a 128-bit ``fingerprint`` and the signature of its set."""
     for block in blocks(batches):
@@ -131,6 +133,7 @@ def sketch_texts(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[
         )
 
 
+@releases_memory
 def shingle_texts(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
     """Replace each ``text`` by its packed set of ``shingles``."""
     for block in blocks(batches):
@@ -149,6 +152,7 @@ def deal_index_keys(
             yield from _deal(keys.ravel(), block["node"].to_numpy().repeat(keys.shape[1]), n_shards)
 
 
+@releases_memory
 def deal_shingles(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
     """Deal the ``shingles`` of each ``node`` to shards, where equal ones meet."""
     for block in blocks(batches, column="shingles"):
@@ -185,6 +189,7 @@ def compare_signatures(
         yield pa.record_batch({"cell": names, "node": np.concatenate(some)})
 
 
+@releases_memory
 def confirm_links(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Compare the full sets of each cell, and link the nodes that are connected within it."""
     links = (link for cell in sorted_groups(batches, "cell") for link in _links(cell, percent))

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from transitloom.llm.tasks.arrays import offsets_of, owners_of, spans
+from transitloom.llm.tasks.memory import releases_memory
 from transitloom.llm.tasks.questions import Keys
 from transitloom.llm.tasks.words import blocks, extend, split_words
 
@@ -82,6 +83,7 @@ def model_keys(block: pa.RecordBatch, order: int) -> Keys:
     return Keys(np.concatenate(levels), np.tile(rows, order), tokens.n_predicted)
 
 
+@releases_memory
 def training_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """For each token, its ``model`` and for each order n its ``gram_n`` and ``context_n``."""
     for block in blocks(batches):

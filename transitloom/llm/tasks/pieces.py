@@ -15,11 +15,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from transitloom.llm.tasks.arrays import flatten, lists, offsets_of, pack
+from transitloom.llm.tasks.memory import release_memory, releases_memory
 from transitloom.llm.tasks.words import blocks, text_bytes
 
 MARKER = "▁"
 
 _WORDS_PER_LINE = 32
+# The tokenizers take a few hundred bytes for each token of a call.
+_WORDS_PER_CALL = 2**13
 _WORDS_TO_REMEMBER = 2**19
 _ROWS_PER_DECODING = 256
 _BLOCK_BYTES = 4 * 2**20
@@ -99,9 +102,11 @@ class WordEncoder(TextEncoder):
         n_old = min(len(self._words), _WORDS_TO_REMEMBER)
         numbered = pa.concat_arrays([self._words[:n_old], words]).dictionary_encode()
         self._words = numbered.dictionary
-        ids, agrees = self._encode_words(self._words[n_old:])
-        self._ids = pa.concat_arrays([self._ids[:n_old], ids])
-        self._agrees = np.concatenate([self._agrees[:n_old], agrees])
+        release_memory()
+        starts = range(n_old, len(self._words), _WORDS_PER_CALL)
+        parts = [self._encode_words(self._words.slice(at, _WORDS_PER_CALL)) for at in starts]
+        self._ids = pa.concat_arrays([self._ids[:n_old], *(ids for ids, _ in parts)])
+        self._agrees = np.concatenate([self._agrees[:n_old], *(agrees for _, agrees in parts)])
         return numbered.indices.to_numpy()[n_old:]
 
     def _encode_words(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -142,6 +147,7 @@ class Decoder:
             yield str(data[start:end], "utf-8", "replace")
 
 
+@releases_memory
 def encode_texts(
     batches: Iterable[pa.RecordBatch], codec: Codec, n_threads: int
 ) -> Iterator[pa.RecordBatch]:

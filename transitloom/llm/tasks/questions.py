@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 
 from transitloom.llm.tasks.arrays import flatten, offsets_of, pack, run_offsets, scale, unpack
+from transitloom.llm.tasks.memory import releases_memory
 from transitloom.llm.tasks.words import blocks
 
 QUESTIONS = "shard int, keys binary, rows binary, block long, n_parts int, header binary"
@@ -93,6 +94,7 @@ def pack_weights(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[p
         yield pa.record_batch(deal(keys[order], n_shards, keys=keys[order], weights=weights[order]))
 
 
+@releases_memory
 def ask_weights(
     batches: Iterable[pa.RecordBatch], keys_of: KeyMaker, summaries: Broadcast, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
