@@ -7,6 +7,7 @@ from concurrent.futures import ProcessPoolExecutor
 from multiprocessing import get_context
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -15,6 +16,8 @@ from transitloom.llm.near_duplicates import find_near_duplicates
 from transitloom.llm.quality import classify_quality
 from transitloom.llm.queries import default_piece_model
 from transitloom.llm.tasks import minhash, pieces, questions
+from transitloom.llm.tasks.arrays import mix, pack_rows
+from transitloom.llm.tasks.memory import release_memory
 from transitloom.llm.tokenizing import load_codec
 
 
@@ -40,6 +43,35 @@ def test_a_worker_gives_its_memory_back_after_encoding():
         assert worker.submit(megabytes_left_by_encoding).result() < 50
 
 
+def megabytes_left_by_weighing() -> tuple[int, int]:
+    """After a shard has answered a question, and after the answer has been added up."""
+    keys = mix(np.arange(500_000, dtype=np.uint64)).reshape(50, -1)
+    shard = pa.table({"keys": pack_rows(keys), "weights": pack_rows(np.ones(keys.shape))})
+    header = pa.record_batch({"sum_0": [0.5]})
+    packed = header.schema.serialize().to_pybytes() + header.serialize().to_pybytes()
+    address = {"shard": [0], "block": [0], "n_parts": [1], "header": [packed]}
+    asked = pa.table(address | {"keys": [np.sort(keys[0, :5]).tobytes()], "rows": [bytes(10)]})
+    release_memory()
+    before = resident_megabytes()
+
+    take_and_drop_a_large_batch()
+    replies = questions.answer_weights(asked, shard, n_weights=1)
+    after_answering = resident_megabytes()
+    take_and_drop_a_large_batch()
+    assert questions.add_weights(replies, ["weight"]).to_pydict() == {"weight": [5.5]}
+    return after_answering - before, resident_megabytes() - before
+
+
+def take_and_drop_a_large_batch() -> None:
+    """Once a buffer this large was freed, the C library keeps such memory for later use."""
+    np.ones(30_000_000, np.uint8)
+
+
+def test_a_worker_gives_its_memory_back_after_looking_up_and_adding_weights():
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        assert max(worker.submit(megabytes_left_by_weighing).result()) < 8
+
+
 def test_new_words_are_encoded_in_bounded_calls_with_the_same_ids():
     sizes = []
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 
 from transitloom.llm.tasks.arrays import flatten, offsets_of, pack, run_offsets, scale, unpack
-from transitloom.llm.tasks.memory import releases_memory
+from transitloom.llm.tasks.memory import release_memory, releases_memory
 from transitloom.llm.tasks.words import blocks
 
 QUESTIONS = "shard int, keys binary, rows binary, block long, n_parts int, header binary"
@@ -119,6 +119,25 @@ def ask_weights(
 
 def answer_weights(asked: pa.Table, shard: pa.Table, *, n_weights: int) -> pa.Table:
     """Join the asked keys with the shard's, and sum the weights for each row of each block."""
+    answers = _look_up(asked, shard, n_weights)
+    release_memory()
+    return reply(asked, answers)
+
+
+def add_weights(replies: pa.Table, names: Sequence[str]) -> pa.Table:
+    """Add what the shards have summed to what the block has summed itself."""
+    header, answers = gather(replies, float)
+    rows, *sums = answers.reshape(-1, len(names) + 1).T
+    for column, name in enumerate(names):
+        total = header[f"sum_{column}"].to_numpy()
+        total = total + np.bincount(rows.astype(np.int64), sums[column], len(header))
+        header = header.drop_columns(f"sum_{column}").append_column(name, pa.array(total))
+    # The questions that this worker has answered are free only now.
+    release_memory()
+    return header
+
+
+def _look_up(asked: pa.Table, shard: pa.Table, n_weights: int) -> pa.Array:
     known = unpack(shard["keys"], np.uint64)
     order = known.argsort()
     known, weights = known[order], unpack(shard["weights"], float).reshape(-1, n_weights)[order]
@@ -131,18 +150,7 @@ def answer_weights(asked: pa.Table, shard: pa.Table, *, n_weights: int) -> pa.Ta
         present = np.flatnonzero(np.bincount(rows))
         sums = [np.bincount(rows, column)[present] for column in weights[places[found]].T]
         answers.append(np.column_stack([present, *sums]).astype(float).tobytes())
-    return reply(asked, pa.array(answers, pa.binary()))
-
-
-def add_weights(replies: pa.Table, names: Sequence[str]) -> pa.Table:
-    """Add what the shards have summed to what the block has summed itself."""
-    header, answers = gather(replies, float)
-    rows, *sums = answers.reshape(-1, len(names) + 1).T
-    for column, name in enumerate(names):
-        total = header[f"sum_{column}"].to_numpy()
-        total = total + np.bincount(rows.astype(np.int64), sums[column], len(header))
-        header = header.drop_columns(f"sum_{column}").append_column(name, pa.array(total))
-    return header
+    return pa.array(answers, pa.binary())
 
 
 def _passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
