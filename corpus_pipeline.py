@@ -2,44 +2,54 @@
 
 Every stage takes all that the one before it kept. All but the last return the columns that they
 were given, whatever these are called. An empty table passes through as an empty table.
+
+A stage's last pass over the texts runs only when its result is written. So a stage that is called
+on its own leaves the settings that bound this pass on the session, where that has none. They change
+memory use, never rows. ``run`` writes the results itself, and leaves the session as it was.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitloom.llm.corpus import read_table, small_batches
+from transitloom.llm.corpus import SMALL_BATCHES, SMALL_READS, read_table, small_batches
 from transitloom.llm.exact_duplicates import drop_exact_duplicates
 from transitloom.llm.mixing import mix_sources
 from transitloom.llm.near_duplicates import drop_near_duplicates
 from transitloom.llm.quality import drop_low_quality
 from transitloom.llm.queries import default_piece_model
 from transitloom.llm.tokenizing import encode
+from transitloom.session import set_defaults
 from transitloom.storage.scratch import release, short_lived_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null and empty texts, and those too unlike the trusted ones of their language."""
+    set_defaults(spark, SMALL_READS)
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space keep the longest, then the one with the least id."""
+    set_defaults(spark, SMALL_READS)
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies keep the least id. Texts without words are in no group."""
+    set_defaults(spark, SMALL_READS)
     return drop_near_duplicates(docs)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out large sources and repeat small ones. A document has one row for each use."""
+    set_defaults(spark, SMALL_READS)
     return mix_sources(docs).select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, a null text as no ids, and verify the ids."""
+    set_defaults(spark, SMALL_BATCHES)
     return encode(docs, default_piece_model())
 
 

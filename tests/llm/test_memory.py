@@ -12,10 +12,11 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+import corpus_pipeline
 from transitloom.llm.near_duplicates import find_near_duplicates
 from transitloom.llm.quality import classify_quality
 from transitloom.llm.queries import default_piece_model
-from transitloom.llm.tasks import minhash, pieces, questions
+from transitloom.llm.tasks import minhash, ngrams, pieces, questions
 from transitloom.llm.tasks.arrays import mix, pack_rows
 from transitloom.llm.tasks.memory import release_memory
 from transitloom.llm.tokenizing import load_codec
@@ -108,3 +109,67 @@ def test_long_texts_reach_python_in_small_batches(spark, monkeypatch, operator,
     docs = ids.selectExpr("id AS doc_id", text, "'en' AS lang", "1 AS quality")
     assert operator(docs).count() == 120
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def direct_megabytes(spark) -> int:
+    """What the JVM holds in buffers outside its heap."""
+    pool = getattr(spark._jvm.org.apache.spark.metrics, "DirectPoolMemory$")
+    return getattr(pool, "MODULE$").getMetricValue(None) // 2**20
+
+
+def test_a_stage_keeps_no_column_of_texts_outside_the_heap(spark, tmp_path):
+    session, folder = spark.newSession(), str(tmp_path / "documents.parquet")
+    # Made-up texts, 50 MB of them in one column chunk.
+    text = "repeat(md5(string(id)) || ' ', 100) AS text"
+    rows = session.range(15_000, numPartitions=1).selectExpr("id AS doc_id", text, "'a' AS source")
+    rows.write.parquet(folder, compression="none")
+    before = direct_megabytes(session)
+    mixed = corpus_pipeline.balance_sources(session, session.read.parquet(folder), str(tmp_path))
+    assert mixed.count() == 15_000
+    assert direct_megabytes(session) - before < 25
+
+
+def test_the_tokenizing_stage_gets_small_batches_when_called_on_its_own(spark, monkeypatch):
+    def checked(batch):
+        if batch.nbytes > 5_000_000:
+            raise ValueError(f"A batch has {batch.nbytes} bytes.")
+        return batch
+
+    task = pieces.encode_texts
+    monkeypatch.setattr(
+        "transitloom.llm.tokenizing.encode_texts",
+        lambda batches, **rest: task(map(checked, batches), **rest),
+    )
+    session = spark.newSession()
+    text = "repeat(md5(string(id)) || ' ', 3000) AS text"
+    docs = session.range(70, numPartitions=1).selectExpr("id AS doc_id", text)
+    assert corpus_pipeline.tokenize(session, docs, "").where("parity AND round_trip").count() == 70
+
+
+def test_a_whole_run_leaves_the_settings_of_the_session_as_they_were(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.columnarReaderBatchSize", 1000)
+    rows = session.createDataFrame([], "doc_id long, text string, lang string, source string")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    rows.selectExpr("doc_id", "1 AS quality").write.parquet(str(tmp_path / "labels.parquet"))
+    before = session.conf.getAll
+    assert corpus_pipeline.run(session, str(tmp_path)).isEmpty()
+    assert session.conf.getAll == before
+
+
+def test_all_training_keys_leave_python_in_small_batches():
+    texts = pa.record_batch({"model": np.zeros(400, np.int64), "text": distinct_words(400)})
+    batches = list(ngrams.training_grams([texts], order=3))
+    assert sum(map(len, batches)) == 400 * 501
+    assert max(it.nbytes for it in batches) < 4_000_000
+
+
+def test_index_entries_leave_python_in_small_batches_and_equal_keys_still_meet():
+    scheme = minhash.Scheme()
+    signatures = np.random.default_rng(0).integers(0, 2**16, (3000, scheme.n_symbols), np.uint16)
+    signatures[[1, 2999]] = signatures[[0, 2]]
+    nodes = pa.record_batch({"node": np.arange(3000), "signature": pack_rows(signatures)})
+    batches = list(minhash.deal_index_keys([nodes], scheme, n_shards=1))
+    shared = minhash.count_shared(pa.Table.from_batches(batches)).to_pydict()
+    assert shared == {"node": [0, 1, 2, 2999], "count": [scheme.n_keys] * 4}
+    assert max(it.nbytes for it in batches) < 4_000_000

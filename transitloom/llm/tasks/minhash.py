@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 from transitloom.llm.tasks.arrays import (
     mix,
     offsets_of,
-    owners_of,
     pack,
     pack_rows,
     run_offsets,
@@ -31,6 +30,8 @@ ENTRIES = "shard int, keys binary, nodes binary, shared binary"
 
 _CHUNK_BITS = 8
 _SIGNATURES_PER_STEP = 4096
+# A dealt entry takes 17 bytes, and the JVM holds a whole batch of them outside its heap.
+_ENTRIES_PER_BATCH = 200_000
 # A cell holds the full sets of two such groups at most, and one more set in each.
 _SHINGLES_PER_GROUP = 2**20
 _RESULTS_PER_BATCH = 512
@@ -145,9 +146,10 @@ def deal_index_keys(
     batches: Iterable[pa.RecordBatch], scheme: Scheme, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
     """Deal the index keys of each ``node``'s signature to shards, where equal keys meet."""
+    step = math.ceil(_ENTRIES_PER_BATCH / scheme.n_keys)
     for batch in batches:
-        for start in range(0, len(batch), _SIGNATURES_PER_STEP):
-            block = batch.slice(start, _SIGNATURES_PER_STEP)
+        for start in range(0, len(batch), step):
+            block = batch.slice(start, step)
             keys = index_keys(_signatures(block), scheme)
             yield from _deal(keys.ravel(), block["node"].to_numpy().repeat(keys.shape[1]), n_shards)
 
@@ -285,5 +287,6 @@ def _signatures(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 def _is_repeated(sorted_keys: np.ndarray) -> np.ndarray:
-    offsets = run_offsets(sorted_keys)
-    return (np.diff(offsets) > 1)[owners_of(offsets)]
+    as_before = np.zeros(len(sorted_keys) + 1, bool)
+    as_before[1:-1] = sorted_keys[1:] == sorted_keys[:-1]
+    return as_before[:-1] | as_before[1:]

@@ -18,6 +18,8 @@ from transitloom.llm.tasks.questions import Keys
 from transitloom.llm.tasks.words import blocks, extend, split_words
 
 _START, _END = 1, 2
+# The keys that are trained on take some ten times the bytes of their text.
+_TRAINING_BLOCK_BYTES = 2**18
 
 
 class Tokens(NamedTuple):
@@ -86,7 +88,7 @@ def model_keys(block: pa.RecordBatch, order: int) -> Keys:
 @releases_memory
 def training_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """For each token, its ``model`` and for each order n its ``gram_n`` and ``context_n``."""
-    for block in blocks(batches):
+    for block in blocks(batches, _TRAINING_BLOCK_BYTES):
         tokens = tokens_of(block["text"])
         roots = block["model"].to_numpy().view(np.uint64)[owners_of(tokens.offsets)]
         levels, at = [roots, *tokens.grams(order, roots)], tokens.predicted
